@@ -99,25 +99,31 @@ def _member_by_member(schema: StructType) -> str:
     loose, members = [], []
     for field in schema:
         value = f"doc.{field.name}"
-        is_text = isinstance(field.dataType, StringType)
-        loose.append(f"{field.name}: {'string' if is_text else 'variant'}")
-        members.append(f"'{field.name}', {value if is_text else _fit(value, field.dataType)}")
+        if isinstance(field.dataType, StringType):
+            loose.append(f"{field.name}: string")
+        else:
+            loose.append(f"{field.name}: variant")
+            value = _fit(value, field.dataType, f"'$.{field.name}'")
+        members.append(f"'{field.name}', {value}")
     return _whole(f"struct<{', '.join(loose)}>", f"named_struct({', '.join(members)})")
 
 
-def _fit(variant: str, kind: DataType) -> str:
-    """A variant as ``kind``, with null wherever it holds something else."""
+def _fit(variant: str, kind: DataType, path: str) -> str:
+    """The variant found at the JSON ``path`` as ``kind``, with null wherever it does not fit."""
     if isinstance(kind, StructType):
         members = []
         for field in kind:
             member = f"try_variant_get({variant}, '$.{field.name}')"
-            members.append(f"'{field.name}', {_fit(member, field.dataType)}")
+            fitted = _fit(member, field.dataType, f"{path} || '.{field.name}'")
+            members.append(f"'{field.name}', {fitted}")
         absent = f"{variant} IS NULL OR is_variant_null({variant})"
         return f"if({absent}, NULL, named_struct({', '.join(members)}))"
     if isinstance(kind, ArrayType):
-        items = f"try_cast({variant} AS array<variant>)"
-        return f"transform({items}, item -> {_fit('item', kind.elementType)})"
+        fitted = _fit("item", kind.elementType, f"{path} || '[' || string(place) || ']'")
+        return f"transform(try_cast({variant} AS array<variant>), (item, place) -> {fitted})"
     if isinstance(kind, DoubleType):
         unfit = f"schema_of_variant({variant}) RLIKE '{_NOT_A_NUMBER}'"
         return f"if({unfit}, NULL, try_cast({variant} AS double))"
-    return f"try_cast({variant} AS string)"
+    # A variant respells numbers and reorders members, so their text is taken from the document.
+    is_respelled = f"schema_of_variant({variant}) NOT IN ('STRING', 'VOID')"
+    return f"if({is_respelled}, get_json_object({_TEXT}, {path}), try_cast({variant} AS string))"

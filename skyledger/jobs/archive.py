@@ -1,14 +1,28 @@
 """Maintenance of the append-only archive. No job changes the archive that it reads."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_text
 from skyledger.operators import keyed, quality, revisions
 from skyledger.schemas import KEY
+from skyledger.session import unless_set
 from skyledger.sources.tables import save
 
 UNKNOWN_MONTH = "unknown"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+_WRITE_FOLDERS_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
+
+class Validated(NamedTuple):
+    """The rows that break no rule, and all others with the ``rules`` that they break."""
+
+    clean: DataFrame
+    quarantine: DataFrame
 
 
 def rebuild_serving(log: DataFrame, output: str) -> DataFrame:
@@ -21,11 +35,19 @@ def write_history(log: DataFrame, output: str) -> DataFrame:
     return save(revisions.history(log), output)
 
 
-def validate(log: DataFrame, output: str) -> DataFrame:
-    """Write the tables ``clean`` and ``quarantine`` under ``output``; return the violations."""
-    clean, faulty = quality.split(log)
-    save(clean, f"{output}/clean")
-    return quality.violations(save(faulty, f"{output}/quarantine"))
+def validate(log: DataFrame, output: str) -> Validated:
+    """Write the clean rows and the quarantine to a folder each, named by their ``verdict``.
+
+    Both come from one pass over the archive and are committed together.
+    """
+    verdict = F.when(F.size("rules") == 0, CLEAN).otherwise(QUARANTINE)
+    checked = quality.with_broken_rules(log).withColumn("verdict", verdict)
+    with unless_set(log.sparkSession, _WRITE_FOLDERS_WITHOUT_SORTING):
+        written = save(checked, output, partition_by=["verdict"])
+    return Validated(
+        clean=written.filter(F.col("verdict") == CLEAN).drop("verdict", "rules"),
+        quarantine=written.filter(F.col("verdict") == QUARANTINE).drop("verdict"),
+    )
 
 
 def compact(log: DataFrame, output: str) -> DataFrame:

@@ -14,19 +14,25 @@ from skyledger.session import materialize
 from skyledger.sources.cursor_store import CursorStore
 from skyledger.sources.history import History
 from skyledger.sources.tables import AppendTable
-from skyledger.sources.topics import Topic
+from skyledger.sources.topics import FolderTopic, Topic
 
 
 @dataclass(frozen=True)
-class IngestRun:
-    """What a run did, read from what it wrote.
+class Delivery:
+    """What became of some requests, read from what was written.
 
-    ``published`` has each published observation with its ``request_date``, ``rejected`` each
-    other request with its ``reason``, and ``ledger`` the saved result of :func:`cursors.advance`.
+    ``published`` has each published observation with its ``request_date``, and ``rejected`` each
+    other request with its ``reason``.
     """
 
     published: DataFrame
     rejected: DataFrame
+
+
+@dataclass(frozen=True)
+class IngestRun(Delivery):
+    """A run's delivery, and as its ``ledger`` the saved result of :func:`cursors.advance`."""
+
     ledger: DataFrame
 
 
@@ -46,23 +52,28 @@ class Ingest:
     rule: CursorRule = CursorRule.FIRST_FAILURE
     lookback_days: int = backfill.LOOKBACK_DAYS
 
+    @classmethod
+    def under(
+        cls, cities: DataFrame, root: str, progress_files: str | None = None, **options
+    ) -> "Ingest":
+        """An ingest with its cursors, topic and quarantine in folders under ``root``."""
+        spark = cities.sparkSession
+        return cls(
+            cities,
+            cursor_store=CursorStore(spark, f"{root}/cursors", progress_files),
+            topic=FolderTopic(spark, f"{root}/topic"),
+            quarantine=f"{root}/rejected_requests",
+            **options,
+        )
+
     def run(self, history: History, run_date: datetime.date) -> IngestRun:
         """Request the open days of the look-back before ``run_date``, once."""
         before = self.cursor_store.read()
         plan = backfill.plan(self.cities, before, run_date, self.lookback_days)
-        assessed = responses.assess(history.fetch(plan))
-        results = materialize(assessed.withColumn("body", responses.rejected_body()), "ingest")
-
-        accepted = results.filter(responses.is_accepted()).select(*REQUEST_KEY, "date", *VALUES)
-        newest_first = -F.unix_date("request_date")
-        self.topic.publish(messages.encode(accepted, send_order=newest_first))
-
-        refused = results.filter(~responses.is_accepted()).withColumnRenamed("outcome", "reason")
-        rejected = self.rejects().append(refused)
-
-        catalogue = backfill.catalogue(self.cities)
-        ledger = cursors.advance(catalogue, before, results, run_date, self.rule)
-        return IngestRun(accepted, rejected, self.cursor_store.save(ledger))
+        results = _fetch(history, plan)
+        delivery = self._deliver(results)
+        ledger = cursors.advance(self.cities, before, results, run_date, self.rule)
+        return IngestRun(delivery.published, delivery.rejected, self.cursor_store.save(ledger))
 
     def catch_up(self, attempts: Iterable[History], run_date: datetime.date) -> list[IngestRun]:
         """Run once per element of ``attempts``, stopping early when no city has an open day."""
@@ -76,6 +87,25 @@ class Ingest:
                 break
         return runs
 
+    def refetch(self, history: History, run_date: datetime.date, held: DataFrame) -> Delivery:
+        """Request the days that the cursors have passed and ``held`` lacks. No cursor moves."""
+        progress = backfill.with_cursors(self.cities, self.cursor_store.read())
+        plan = backfill.skipped_days(progress, held, run_date, self.lookback_days)
+        return self._deliver(_fetch(history, plan))
+
     def rejects(self) -> AppendTable:
         """The rejected requests of all runs, each with its response and ``reason``."""
         return AppendTable(self.cities.sparkSession, self.quarantine, REJECTED_REQUEST)
+
+    def _deliver(self, results: DataFrame) -> Delivery:
+        accepted = results.filter(responses.is_accepted()).select(*REQUEST_KEY, "date", *VALUES)
+        newest_first = -F.unix_date("request_date")
+        self.topic.publish(messages.encode(accepted, send_order=newest_first))
+        refused = results.filter(~responses.is_accepted()).withColumnRenamed("outcome", "reason")
+        return Delivery(accepted, self.rejects().append(refused))
+
+
+def _fetch(history: History, plan: DataFrame) -> DataFrame:
+    """Each request's assessed answer, written down once for all the steps that follow."""
+    assessed = responses.assess(history.fetch(plan))
+    return materialize(assessed.withColumn("body", responses.rejected_body()), "ingest")

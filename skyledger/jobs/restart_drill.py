@@ -22,7 +22,7 @@ def run(
     is_early = F.col("msg_time") < stop_at
     topic.append(recorded.filter(is_early))
     load.job(topic.stream()).drain()
-    # A DataFrame lists its files when it is made, so this one keeps seeing the archive as it is now.
+    # A DataFrame lists its files when it is made, so this one keeps the archive's present state.
     at_stop = load.read_archive().select(*KEY, F.lit(True).alias("at_stop"))
 
     topic.append(recorded.filter(~is_early))

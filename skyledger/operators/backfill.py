@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import has_city
+from skyledger.schemas import REQUEST_KEY
 
 LOOKBACK_DAYS = 25
 
@@ -29,21 +30,41 @@ def lookback(
     """
     if days < 1:
         raise ValueError(f"The look-back must be at least one day, not {days}")
-    expanded = rows.withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(days))))
-    request_date = F.date_sub(F.lit(run_date), F.col("days_back")).alias("request_date")
-    return expanded.select(*rows.columns, request_date, "days_back")
+    today = F.lit(run_date)
+    newest_first = F.sequence(F.date_sub(today, 1), F.date_sub(today, days))
+    expanded = rows.withColumn("request_date", F.explode(newest_first))
+    return expanded.withColumn("days_back", F.datediff(today, "request_date"))
 
 
 def pending_days(
     city_cursors: DataFrame, run_date: datetime.date, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The look-back days from each city's cursor on, or all of them where it has none."""
-    window = lookback(city_cursors, run_date, days)
+    window = _in_reach(city_cursors, run_date, days)
     return window.filter("cursor_date IS NULL OR request_date >= cursor_date")
 
 
+def skipped_days(
+    city_cursors: DataFrame, held: DataFrame, run_date: datetime.date, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The look-back days that a cursor has passed although ``held`` has no row for them.
+
+    They failed, or their message was lost, and no regular run will ask for them again.
+    """
+    passed = _in_reach(city_cursors, run_date, days).filter("request_date < cursor_date")
+    held_days = held.selectExpr("city", "date AS request_date").distinct()
+    return passed.join(held_days, list(REQUEST_KEY), "left_anti")
+
+
 def plan(
     cities: DataFrame, cursors: DataFrame, run_date: datetime.date, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The requests of a run: ``(city, request_date, days_back)``."""
     return pending_days(with_cursors(cities, cursors), run_date, days).drop("cursor_date")
+
+
+def _in_reach(rows: DataFrame, run_date: datetime.date, days: int) -> DataFrame:
+    # This filter drops nothing. Spark copies it to the scan of any table joined on the date.
+    first = run_date - datetime.timedelta(days=days)
+    in_reach = (F.col("request_date") >= first) & (F.col("request_date") < run_date)
+    return lookback(rows, run_date, days).filter(in_reach)

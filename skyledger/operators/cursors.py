@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import day_text, exact_day
+from skyledger.functions.readings import has_city
 from skyledger.functions.strict_json import with_entries
 from skyledger.operators.keyed import latest_per_key
 from skyledger.operators.responses import has_content, is_accepted
@@ -59,7 +60,7 @@ def as_text(cursors: DataFrame) -> DataFrame:
 
 
 def advance(
-    catalogue: DataFrame,
+    cities: DataFrame,
     cursors: DataFrame,
     results: DataFrame,
     run_date: datetime.date,
@@ -81,7 +82,8 @@ def advance(
     }
     # Stacking the three inputs takes one shuffle, where two outer joins would take four.
     stacked = (
-        catalogue.selectExpr("city", "true AS is_listed")
+        cities.filter(has_city())
+        .selectExpr("city", "true AS is_listed")
         .unionByName(cursors.select("city", "cursor_date"), allowMissingColumns=True)
         .unionByName(results.select("city", "request_date", "outcome"), allowMissingColumns=True)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import has_valid_key
-from skyledger.schemas import KEY, OBSERVATION_COLUMNS
+from skyledger.schemas import KEY, OBSERVATION_COLUMNS, VALUES
 
 
 def valid_rows(observations: DataFrame) -> DataFrame:
@@ -52,3 +52,21 @@ def apply_log(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     changes = valid_rows(log).select(*OBSERVATION_COLUMNS, "ingest_seq")
     rows = snapshot.unionByName(changes, allowMissingColumns=True)
     return latest_per_key(rows, KEY, ["ingest_seq"]).drop("ingest_seq")
+
+
+def changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What writing ``incoming`` over ``current`` does to each key. Both have one row per key.
+
+    ``change`` is ``insert``, ``update`` or ``none``. For an update, ``changed_values`` lists the
+    columns that differ.
+    """
+    before = current.select(*KEY, F.struct(*VALUES).alias("before"))
+    differing = [F.expr(f"if({name} <=> before.{name}, NULL, '{name}')") for name in VALUES]
+    changed_values = F.when(F.isnotnull("before"), F.concat_ws(",", *differing))
+    change = (
+        F.when(F.isnull("changed_values"), "insert")
+        .when(F.col("changed_values") != "", "update")
+        .otherwise("none")
+    )
+    compared = incoming.join(before, list(KEY), "left").withColumn("changed_values", changed_values)
+    return compared.select(*KEY, change.alias("change"), "changed_values")

@@ -8,7 +8,9 @@ from skyledger.functions.dates import leading_day
 from skyledger.functions.readings import has_city, has_valid_key
 from skyledger.functions.strict_json import with_object
 from skyledger.functions.wire import observation_json, utf8_text
-from skyledger.schemas import MESSAGE_ID, MESSAGE_JSON, MESSAGE_KEY_JSON
+from skyledger.schemas import ARCHIVED_OBSERVATION, MESSAGE_ID, MESSAGE_JSON, MESSAGE_KEY_JSON
+
+_PARTITION_BITS = 16
 
 
 def encode(observations: DataFrame, send_order: Column) -> DataFrame:
@@ -41,15 +43,26 @@ def decode_keys(messages: DataFrame) -> DataFrame:
     return _decode(messages, MESSAGE_KEY_JSON)
 
 
-def rejects(messages: DataFrame) -> DataFrame:
-    """The messages that the serving table's key refuses, unchanged and with a ``reason``."""
+def as_log(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as archive rows.
+
+    ``ingest_seq`` is made of offset and partition. It is unique, follows the order within each
+    partition, and is the same whenever the message is read again.
+    """
+    ingest_seq = F.shiftleft("msg_offset", _PARTITION_BITS) + F.col("msg_partition")
+    stamped = decoded.withColumns({"ingest_seq": ingest_seq, "ingested_at": F.col("msg_time")})
+    return stamped.select(*ARCHIVED_OBSERVATION.names)
+
+
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that the serving table's key refuses, as sent and with a ``reason``."""
     reason = (
         F.when(F.expr("msg_value IS NULL OR length(msg_value) = 0"), "no_value")
         .when(~F.col("is_object"), "not_object")
         .when(~has_city(), "no_city")
         .otherwise("no_date")
     )
-    refused = decode_keys(messages).filter(~has_valid_key())
+    refused = decoded.filter(~has_valid_key())
     return refused.select(*MESSAGE_ID, "msg_time", reason.alias("reason"), "msg_value")
 
 

@@ -44,16 +44,13 @@ def distinct_keys(log: DataFrame, sketch_bits: int = 15) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("city"), sketch_bits).alias("cities"),
         F.hll_sketch_agg(F.xxhash64(*KEY), sketch_bits).alias("keys"),
     )
-    periods = F.explode(F.array(month_text(F.col("month")), F.lit("all")))
-    return (
-        monthly.withColumn("period", periods)
-        .groupBy("period")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),
-        )
-    )
+    sizes = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
+        F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),
+    ]
+    months = monthly.groupBy(month_text(F.col("month")).alias("period")).agg(*sizes)
+    return months.unionByName(monthly.agg(*sizes).withColumn("period", F.lit("all")))
 
 
 def frequent_cities(log: DataFrame, one_in: int = 1000) -> DataFrame:

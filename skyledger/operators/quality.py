@@ -16,40 +16,36 @@ UNIT_TWINS = {
 }
 UNIT_TOLERANCE = 0.25
 
-# A rule is broken if any of its conditions holds. `finite` is the row's measures with NaN and
-# the infinities as null, so that a missing value breaks no rule but the first.
+# A rule is broken if any of its conditions holds. In the `finite_` columns NaN and the infinities
+# are null, so a missing value breaks no rule but the first.
 _MEASURE_RULES = {
-    "missing_measure": [f"finite.{measure} IS NULL" for measure in MEASURES],
+    "missing_measure": [f"finite_{measure} IS NULL" for measure in MEASURES],
     "out_of_range": [
-        f"finite.{measure} < {low} OR finite.{measure} > {high}"
+        f"finite_{measure} < {low} OR finite_{measure} > {high}"
         for measure, (low, high) in PLAUSIBLE_RANGES.items()
     ],
     "temp_order": [
-        "finite.min_temp_c > finite.avg_temp_c",
-        "finite.min_temp_c > finite.max_temp_c",
-        "finite.avg_temp_c > finite.max_temp_c",
+        "finite_min_temp_c > finite_avg_temp_c",
+        "finite_min_temp_c > finite_max_temp_c",
+        "finite_avg_temp_c > finite_max_temp_c",
     ],
     "unit_mismatch": [
-        f"abs(finite.{measure} - ({factor}D * finite.{twin} + {offset})) > {UNIT_TOLERANCE}D"
+        f"abs(finite_{measure} - ({factor}D * finite_{twin} + {offset})) > {UNIT_TOLERANCE}D"
         for measure, (twin, factor, offset) in UNIT_TWINS.items()
     ],
 }
 
 
-def split(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no rule, and the others with the names of their broken ``rules``."""
-    rules = {"bad_key": ~has_valid_key()}
+def with_broken_rules(observations: DataFrame) -> DataFrame:
+    """Add ``rules``: the names of the rules that a row breaks, none for a clean row."""
+    broken = {"bad_key": ~has_valid_key()}
     for name, conditions in _MEASURE_RULES.items():
-        rules[name] = F.expr(f"({' OR '.join(conditions)}) IS TRUE")
-    rows = observations.withColumn("finite", F.struct(*[finite(m).alias(m) for m in MEASURES]))
-    is_faulty = F.greatest(*rules.values())
-    names = F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
-    return (
-        rows.filter(~is_faulty).drop("finite"),
-        rows.filter(is_faulty).withColumn("rules", F.split(names, ",")).drop("finite"),
-    )
-
-
-def violations(faulty: DataFrame) -> DataFrame:
-    """One row for each faulty archive row and rule that it breaks."""
-    return faulty.select("ingest_seq", F.explode("rules").alias("rule"), "city", "date")
+        broken[name] = F.expr(" OR ".join(conditions))
+    names = [F.when(test, F.lit([name])).otherwise(F.array()) for name, test in broken.items()]
+    rows = observations.withColumns({f"finite_{name}": finite(name) for name in MEASURES})
+    return rows.select(*observations.columns, F.concat(*names).alias("rules"))
+
+
+def violations(checked: DataFrame) -> DataFrame:
+    """One row for each archive row and rule that it breaks."""
+    return checked.select("ingest_seq", F.explode("rules").alias("rule"), "city", "date")

@@ -133,7 +133,7 @@ class Report:
         """
         day = F.struct("position", *[value.alias(name) for name, value in columns.items()])
         blocks = (
-            series.with_positions(self._rows)
+            series.with_positions(series.of_cities(self._rows, self.selections))
             .groupBy("city", _block("position").alias("block"))
             .agg(F.sort_array(F.collect_list(day)).alias("days"))
         )

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import valid_rows
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import KEY, VALUES
-from skyledger.session import materialize
+from skyledger.session import materialize, shuffle_partitions
 
 _CHUNK_KEY = (*KEY, "chunk")
 _VERSION_COLUMNS = (*KEY, "version", "from_seq", "to_seq", "n_deliveries")
@@ -25,8 +26,8 @@ def history(log: DataFrame) -> DataFrame:
     hot = HotKeys.find(rows, KEY)
     if hot:
         ordinary = _versions(rows.filter(~hot.is_hot()), KEY).select(*_VERSION_COLUMNS, "values")
-        chunked = _versions_by_chunk(rows.filter(hot.is_hot()), sum(hot.slices.values()))
-        versions = ordinary.unionByName(_stitch(chunked))
+        chunked = _versions(_in_chunks(rows.filter(hot.is_hot())), _CHUNK_KEY)
+        versions = ordinary.unionByName(_stitch(materialize(chunked, "hot-key-versions")))
     else:
         versions = _versions(rows, KEY)
     return versions.select(*_VERSION_COLUMNS, "values.*")
@@ -54,11 +55,13 @@ def _versions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _versions_by_chunk(rows: DataFrame, n_chunks: int) -> DataFrame:
-    """Versions within chunks of about equal size, written down because the cuts are sampled."""
-    ranges = rows.repartitionByRange(n_chunks, *KEY, "ingest_seq")
-    chunks = materialize(ranges.withColumn("chunk", F.spark_partition_id()), "hot-key-chunks")
-    return materialize(_versions(chunks, _CHUNK_KEY), "hot-key-versions")
+def _in_chunks(rows: DataFrame) -> DataFrame:
+    """Add ``chunk``, which cuts the rows into stretches of ``ingest_seq`` of about equal size."""
+    n_chunks = 2 * shuffle_partitions(rows.sparkSession)
+    cuts = QuantileDiscretizer(
+        numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol="ingest_seq", outputCol="chunk"
+    )
+    return cuts.fit(rows).transform(rows).withColumn("chunk", F.col("chunk").cast("int"))
 
 
 def _stitch(versions: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def _seams(versions: DataFrame) -> DataFrame:
         F.max_by("values", "version").alias("last_values"),
     )
     in_order = Window.partitionBy(*KEY).orderBy("chunk")
-    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    later = in_order.orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumns(
         {
             "continues": F.col("head.values").eqNullSafe(F.lag("last_values").over(in_order)),

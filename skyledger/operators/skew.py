@@ -60,15 +60,16 @@ class HotKeys:
 
         ``how`` is ``inner`` or ``left``, and ``on`` includes the keys. Only the lookup rows of
         hot buckets are copied, once per slice, which adds about half the lookup at the worst.
+        Neither side is broadcast: both grow with the data, and far beyond their size on disk.
         """
         if not self:
-            return rows.join(lookup, list(on), how)
+            return rows.join(lookup.hint("merge"), list(on), how)
         by_bucket = F.create_map(*[F.lit(n) for pair in self.slices.items() for n in pair])
         bucket = _bucket(self.keys, self.n_buckets)
         n_slices = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_slices))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _bucket(keys: Sequence[str], n_buckets: int) -> Column:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.readings import EXTREMES, measures_of
 from skyledger.jobs import archive
-from skyledger.operators import arrivals, keyed, profiles, series
-from skyledger.schemas import KEY
+from skyledger.operators import arrivals, keyed, profiles, quality, series
 from skyledger.session import new_workspace
 from skyledger.sources.datasets import read_table
 
@@ -32,12 +31,6 @@ def first_days_extremes(spark: SparkSession, data_dir: str, n_days: int = 10) ->
     return series.summarize(series.first_days(current, n_days))
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days missing inside each city's series, such as failed ones that a cursor passed."""
-    earlier = read_table(spark, data_dir, "daily_weather").select(*KEY)
-    return series.gaps(earlier.union(valid_keys(spark, data_dir).select(*KEY)).distinct())
-
-
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how much arrives out of date order, and whether it inserts or overwrites."""
     return arrivals.lateness(_log(spark, data_dir))
@@ -51,7 +44,8 @@ def revision_history(spark: SparkSession, data_dir: str, output: str | None = No
 
 def observation_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the archive into clean and quarantined rows; return each rule that a row breaks."""
-    return archive.validate(_log(spark, data_dir), output or new_workspace(spark, "quality"))
+    validated = archive.validate(_log(spark, data_dir), output or new_workspace(spark, "quality"))
+    return quality.violations(validated.quarantine)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

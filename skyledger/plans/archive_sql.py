@@ -30,14 +30,6 @@ FROM (SELECT * FROM ({CURRENT_LOG})
 GROUP BY city
 """
 
-COVERAGE_GAPS = f"""
-SELECT city, date + 1 AS gap_start, next_date - 1 AS gap_end,
-    (next_date - date - 1)::INT AS n_missing
-FROM (SELECT city, date, lead(date) OVER (PARTITION BY city ORDER BY date) AS next_date
-      FROM ({SERVING_SCAN}))
-WHERE next_date > date + 1
-"""
-
 LATE_ARRIVALS = f"""
 SELECT city, count(*) AS n_rows,
     count(*) FILTER (date < newest AND delivery = 1) AS n_late_inserts,

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skyledger.plans import archive, fetching, ingest, load, monitors, planning, report, topic
+from skyledger.plans import (
+    archive,
+    fetching,
+    ingest,
+    load,
+    monitors,
+    planning,
+    report,
+    topic,
+    upkeep,
+)
 
-MODULES = (planning, fetching, ingest, topic, load, monitors, archive, report)
+MODULES = (planning, fetching, ingest, topic, load, monitors, archive, upkeep, report)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -13,10 +13,8 @@ from skyledger.operators.backfill import LOOKBACK_DAYS
 from skyledger.operators.cursors import CursorRule
 from skyledger.plans.planning import RUN_DATE
 from skyledger.session import new_workspace
-from skyledger.sources.cursor_store import CursorStore
 from skyledger.sources.datasets import read_table, table_path
 from skyledger.sources.history import RecordedHistory
-from skyledger.sources.topics import FolderTopic
 from skyledger.streaming.load import Load
 
 
@@ -29,7 +27,8 @@ def incremental_ingest(
     rule: CursorRule = CursorRule.ANY_SUCCESS,
 ) -> DataFrame:
     """The daily ingest. Returns the observations that it published."""
-    ingest = _ingest(spark, data_dir, output or new_workspace(spark, "ingest"), rule, days)
+    output = output or new_workspace(spark, "ingest")
+    ingest = _ingest(spark, data_dir, output, rule=rule, lookback_days=days)
     history = RecordedHistory.latest(read_table(spark, data_dir, "api_responses"))
     return ingest.run(history, run_date).published
 
@@ -42,11 +41,11 @@ def cursor_advance(
     rule: CursorRule = CursorRule.FIRST_FAILURE,
 ) -> DataFrame:
     """Where a run's answers move each cursor under both rules. Those of ``rule`` are saved."""
-    store = _cursor_store(spark, data_dir, output or new_workspace(spark, "cursor-advance"))
+    store = _ingest(spark, data_dir, output or new_workspace(spark, "cursor-advance")).cursor_store
     cities, before = read_table(spark, data_dir, "cities"), store.read()
     history = RecordedHistory.latest(read_table(spark, data_dir, "api_responses"))
     results = responses.assess(history.fetch(backfill.plan(cities, before, run_date)))
-    ledger = cursors.advance(backfill.catalogue(cities), before, results, run_date, rule)
+    ledger = cursors.advance(cities, before, results, run_date, rule)
     return store.save(ledger).selectExpr(
         "city",
         "string(cursor_before) AS old_cursor",
@@ -71,7 +70,7 @@ def ingest_rerun(
     first, last = RecordedHistory.earliest(recorded), RecordedHistory.latest(recorded)
     schedule = [(first, run_date - datetime.timedelta(days=1)), (first, run_date), (last, run_date)]
     runs = [
-        _ingest(spark, data_dir, output, CursorRule.ANY_SUCCESS).run(history, day)
+        _ingest(spark, data_dir, output, rule=CursorRule.ANY_SUCCESS).run(history, day)
         for history, day in schedule
     ]
     listed = _numbered_ledgers(runs).filter("is_listed")
@@ -98,7 +97,7 @@ def backfill_catch_up(
     """
     output = output or new_workspace(spark, "catch-up")
     attempts = RecordedHistory.in_turn(read_table(spark, data_dir, "api_responses"), max_attempts)
-    runs = _ingest(spark, data_dir, output, CursorRule.FIRST_FAILURE).catch_up(attempts, run_date)
+    runs = _ingest(spark, data_dir, output).catch_up(attempts, run_date)
     active = _numbered_ledgers(runs).filter("n_planned > 0")
     return active.selectExpr(
         "city", "run AS round", "n_planned", "n_accepted", "cursor_date AS cursor_after"
@@ -113,31 +112,14 @@ def ingest_load_report(
 ) -> DataFrame:
     """The whole application from a cold start, which takes no notice of the progress files."""
     output = output or new_workspace(spark, "application")
-    ingest = Ingest(
-        cities=read_table(spark, data_dir, "cities"),
-        cursor_store=CursorStore(spark, f"{output}/cursors"),
-        topic=FolderTopic(spark, f"{output}/topic"),
-        quarantine=f"{output}/rejected_requests",
-    )
+    ingest = Ingest.under(read_table(spark, data_dir, "cities"), output)
     history = RecordedHistory.latest(read_table(spark, data_dir, "api_responses"))
     return application.run(ingest, history, run_date, Load.under(spark, output))
 
 
-def _cursor_store(spark: SparkSession, data_dir: str, output: str) -> CursorStore:
-    return CursorStore(spark, f"{output}/cursors", table_path(data_dir, "cursor_files"))
-
-
-def _ingest(
-    spark: SparkSession, data_dir: str, output: str, rule: CursorRule, days: int = LOOKBACK_DAYS
-) -> Ingest:
-    return Ingest(
-        cities=read_table(spark, data_dir, "cities"),
-        cursor_store=_cursor_store(spark, data_dir, output),
-        topic=FolderTopic(spark, f"{output}/topic"),
-        quarantine=f"{output}/rejected_requests",
-        rule=rule,
-        lookback_days=days,
-    )
+def _ingest(spark: SparkSession, data_dir: str, output: str, **options) -> Ingest:
+    cities = read_table(spark, data_dir, "cities")
+    return Ingest.under(cities, output, table_path(data_dir, "cursor_files"), **options)
 
 
 def _numbered_ledgers(runs: list[IngestRun]) -> DataFrame:

@@ -20,7 +20,7 @@ run0 AS (SELECT city, cursor_date AS any_success, cursor_date AS first_failure
 
 
 def _run(number: int, rule: str, turn: str, run_date: str = "2024-01-31") -> str:
-    """The table ``run<number>``: an ingest from the cursors that ``rule`` left in the one before."""
+    """The table ``run<number>``: an ingest from the cursors that ``rule`` left before it."""
     before = f"SELECT city, {rule} AS cursor_date FROM run{number - 1}"
     return f"""
 run{number} AS (

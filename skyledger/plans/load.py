@@ -56,7 +56,7 @@ def stream_fanout(spark: SparkSession, data_dir: str, output: str | None = None)
     held = (
         served.select(F.lit("serving").alias("sink"), *MESSAGE_ID)
         .union(load.read_archive().select(F.lit("archive"), *MESSAGE_ID))
-        .union(load.read_quarantine().select(F.lit("quarantine"), *MESSAGE_ID))
+        .union(load.rejects().read().select(F.lit("quarantine"), *MESSAGE_ID))
     )
     return held.groupBy("sink", "msg_partition").agg(
         F.count("*").alias("n_rows"), F.max("msg_offset").alias("last_offset")

@@ -18,13 +18,16 @@ def json_day(path: str) -> str:
     return f"try_cast(regexp_extract(json_extract_string(doc, '{path}'), '{pattern}', 1) AS DATE)"
 
 
+def json_number(path: str) -> str:
+    """The number at ``path`` in ``doc``. A quoted one does not count."""
+    is_number = f"json_type(doc, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN json_extract_string(doc, '{path}')::DOUBLE END"
+
+
 def json_value(name: str, path: str) -> str:
     """The observation value ``name``, read from ``path`` in ``doc``."""
-    text = f"json_extract_string(doc, '{path}')"
-    if name not in MEASURES:
-        return f"{text} AS {name}"
-    is_number = f"json_type(doc, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
-    return f"CASE WHEN {is_number} THEN {text}::DOUBLE END AS {name}"
+    value = json_number(path) if name in MEASURES else f"json_extract_string(doc, '{path}')"
+    return f"{value} AS {name}"
 
 
 def six_extremes(kind: str = "DOUBLE") -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.wire import observation_json
 from skyledger.operators import messages, responses, topic_checks
 from skyledger.schemas import KEY, MESSAGE_ID, OBSERVATION_COLUMNS
-from skyledger.session import new_workspace
+from skyledger.session import materialize, new_workspace
 from skyledger.sources.datasets import read_table
 from skyledger.sources.tables import save
 from skyledger.sources.topics import FolderTopic
@@ -21,7 +21,8 @@ def encode_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every accepted response in recorded order; return what a subscriber then reads."""
     topic = FolderTopic(spark, f"{output or new_workspace(spark, 'publish')}/topic")
-    accepted = responses.observations(read_table(spark, data_dir, "api_responses"))
+    landed = read_table(spark, data_dir, "api_responses")
+    accepted = materialize(responses.observations(landed), "accepted")
     topic.publish(messages.encode(accepted, send_order=F.col("response_id")))
     received = messages.decode(topic.read())
     return received.selectExpr("topic", "string(msg_key) AS msg_key", *OBSERVATION_COLUMNS)
@@ -45,7 +46,7 @@ def flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the messages without a valid key, unchanged, for repair and replay."""
-    refused = messages.rejects(read_table(spark, data_dir, "topic_messages"))
+    refused = messages.rejects(messages.decode_keys(read_table(spark, data_dir, "topic_messages")))
     return save(refused, f"{output or new_workspace(spark, 'message-rejects')}/rejected_messages")
 
 

@@ -52,6 +52,7 @@ OBSERVATION_VALUES = record(
 )
 OBSERVATION = record(record(city=StringType(), date=DateType()), OBSERVATION_VALUES)
 OBSERVATION_LOG = record(record(ingest_seq=LongType(), ingested_at=TimestampType()), OBSERVATION)
+ARCHIVED_OBSERVATION = record(OBSERVATION_LOG, msg_partition=IntegerType(), msg_offset=LongType())
 LOADED_OBSERVATION = record(
     OBSERVATION, msg_time=TimestampType(), msg_partition=IntegerType(), msg_offset=LongType()
 )
@@ -107,3 +108,4 @@ _DAY_JSON = record(
 RESPONSE_JSON = record(
     forecast=record(forecastday=ArrayType(record(date=StringType(), day=_DAY_JSON)))
 )
+LOCATION_JSON = record(location=record(name=StringType(), lat=DoubleType(), lon=DoubleType()))

@@ -11,8 +11,8 @@ from skyledger.sources.tables import VersionedTable, save
 class CursorStore:
     """The cursors as a versioned table, so a stop while saving leaves the earlier ones in force.
 
-    Until something has been saved at ``path`` they come from ``progress_files``, the location of
-    a table of JSON progress files. State that is missing or corrupt means no progress.
+    Until something has been saved at ``path`` they come from the JSON progress files at
+    ``progress_files``. Files that are missing or corrupt mean no progress.
     """
 
     def __init__(self, spark: SparkSession, path: str, progress_files: str | None = None):
@@ -21,11 +21,26 @@ class CursorStore:
 
     def read(self) -> DataFrame:
         """``(city, cursor_date)`` of every city that has a cursor."""
-        if self._progress_files is None or self._table.folders():
+        if self._progress_files is None or any(self._table.writes()):
             return cursors.usable(self._table.read())
-        saved = files.read_if_present(self._table.spark, self._progress_files, CURSOR_FILE)
+        saved = read_progress_files(self._table.spark, self._progress_files)
         return cursors.usable(cursors.from_files(saved))
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Replace the cursors and return them as written. Further columns are stored alongside."""
         return save(rows, self._table.path)
+
+
+def read_progress_files(spark: SparkSession, location: str) -> DataFrame:
+    """``(file_id, body)`` of each progress file, where a greater id was saved later.
+
+    ``location`` is a Parquet table of these columns, or else a path or glob ending in ``.json``
+    that names the files themselves.
+    """
+    if not location.endswith(".json"):
+        return files.read_if_present(spark, location, CURSOR_FILE)
+    if not files.matching(spark, location):
+        return files.no_rows(spark, CURSOR_FILE)
+    return spark.read.text(location, wholetext=True).selectExpr(
+        "unix_micros(_metadata.file_modification_time) AS file_id", "value AS body"
+    )

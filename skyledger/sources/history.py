@@ -1,9 +1,9 @@
 """The history service, which answers one request per city and day: live, or from a recording."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,9 @@ from skyledger.functions.wire import request_url
 from skyledger.operators.keyed import latest_per_key
 from skyledger.schemas import REQUEST_KEY, RESPONSE
 from skyledger.session import materialize
+from skyledger.sources import files
 from skyledger.sources.http_client import HttpClient
-from skyledger.sources.tables import AppendTable
+from skyledger.sources.tables import WRITE_FOLDERS, AppendTable, completed_writes
 
 _UNNUMBERED_RESPONSE = StructType([column for column in RESPONSE if column.name != "response_id"])
 
@@ -62,7 +63,9 @@ class RecordedHistory:
         ]
 
     def fetch(self, plan: DataFrame) -> DataFrame:
-        answered = plan.select(*REQUEST_KEY).join(self.answers, list(REQUEST_KEY), "left")
+        # Bodies are many times their size on disk, which would mislead a choice to broadcast.
+        answers = self.answers.hint("merge")
+        answered = plan.select(*REQUEST_KEY).join(answers, list(REQUEST_KEY), "left")
         return answered.select(*RESPONSE.names)
 
 
@@ -72,13 +75,15 @@ class LiveHistory:
 
     Fetching has side effects, so it happens in exactly one write, and everything downstream reads
     the landed rows. A task that is retried sends its requests again, but only one attempt of it
-    is committed. At most ``tasks * client.connections_per_task`` requests are open at a time.
+    is committed. At most ``tasks * client.connections_per_task`` requests are open at a time, and
+    together they start no more than ``requests_per_second``.
     """
 
     endpoint: str
     landing: str
     client: HttpClient = field(default_factory=HttpClient)
     tasks: int | None = None
+    requests_per_second: float | None = None
 
     def fetch(self, plan: DataFrame) -> DataFrame:
         spark = plan.sparkSession
@@ -88,8 +93,27 @@ class LiveHistory:
         answers = (
             plan.select(*REQUEST_KEY, url.alias("url"))
             .repartition(n_tasks, *REQUEST_KEY)
-            .mapInArrow(self.client.fetch, _UNNUMBERED_RESPONSE)
+            .mapInArrow(self._paced_client(n_tasks).fetch, _UNNUMBERED_RESPONSE)
         )
         last_id = landed.read().agg(F.max("response_id")).first()[0] or 0
         response_id = F.monotonically_increasing_id() + (last_id + 1)
         return landed.append(answers.withColumn("response_id", response_id))
+
+    def _paced_client(self, n_tasks: int) -> HttpClient:
+        if self.requests_per_second is None:
+            return self.client
+        interval = n_tasks * self.client.connections_per_task / self.requests_per_second
+        return replace(self.client, seconds_between_requests=interval)
+
+
+def read_responses(spark: SparkSession, location: str) -> DataFrame:
+    """The responses that a :class:`LiveHistory` has landed, or those in plain Parquet."""
+    if any(completed_writes(spark, location)):
+        return AppendTable(spark, location, RESPONSE).read()
+    return spark.read.schema(RESPONSE).parquet(location)
+
+
+def stream_responses(spark: SparkSession, location: str) -> DataFrame:
+    """Like :func:`read_responses`, as a stream."""
+    is_landing = any(completed_writes(spark, location))
+    return files.stream(spark, f"{location}/{WRITE_FOLDERS}" if is_landing else location, RESPONSE)

@@ -3,6 +3,7 @@
 import datetime
 import os
 import sys
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -43,11 +44,13 @@ class HttpClient:
     """Sends one GET per row and reports whatever comes of it as data.
 
     The credential is read on the executor and sent as the parameter ``key``. It is in no plan or
-    column, and is blanked out of bodies and error texts that echo it.
+    column, and is blanked out of bodies and error texts that echo it. To stay within a quota, each
+    connection starts its requests at least ``seconds_between_requests`` apart.
     """
 
     timeout_seconds: float = 30.0
     connections_per_task: int = 4
+    seconds_between_requests: float = 0.0
     read_credential: Callable[[], str] = credential_from_environment
     open_session: Callable[[], requests.Session] = requests.Session
 
@@ -67,13 +70,16 @@ class HttpClient:
 
     def _get(self, session: requests.Session, credential: str, url: str) -> tuple:
         status = body = error = None
+        free_at = time.monotonic() + self.seconds_between_requests
         try:
             answer = session.get(url, params={"key": credential}, timeout=self.timeout_seconds)
             status = answer.status_code
             body = _redact(answer.content.decode("utf-8", "replace"), credential)
         except requests.RequestException as failure:
             error = _redact(f"{type(failure).__name__}: {failure}", credential)
-        return datetime.datetime.now(datetime.UTC), status, body, error
+        fetched_at = datetime.datetime.now(datetime.UTC)
+        time.sleep(max(free_at - time.monotonic(), 0))
+        return fetched_at, status, body, error
 
 
 def _redact(text: str, credential: str) -> str:

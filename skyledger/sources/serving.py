@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import latest_per_key
+from skyledger.operators.keyed import latest_per_key, valid_rows
 from skyledger.schemas import KEY, LOADED_OBSERVATION, MESSAGE_ORDER, OBSERVATION_COLUMNS
 from skyledger.sources.tables import KeyedTable
 
@@ -50,6 +50,6 @@ class ConnectorTable:
 
 
 def seed(table: ServingTable, observations: DataFrame) -> None:
-    """Fill a new table from an export. Its rows came in no message, so any message outranks them."""
+    """Fill a new table from an export. Any message outranks its rows, which came in none."""
     no_message = {n: F.lit(None).cast(LOADED_OBSERVATION[n].dataType) for n in MESSAGE_ORDER}
-    table.upsert(observations.select(*OBSERVATION_COLUMNS).withColumns(no_message))
+    table.upsert(valid_rows(observations).select(*OBSERVATION_COLUMNS).withColumns(no_message))

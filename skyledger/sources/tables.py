@@ -7,7 +7,10 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,41 +20,58 @@ from skyledger.operators.keyed import latest_per_key
 from skyledger.schemas import record
 from skyledger.sources import files
 
+WRITE_FOLDERS = "v[0-9]*-*"
 
+
+class Write(NamedTuple):
+    """One write to a table."""
+
+    number: int
+    folder: str
+
+
+def completed_writes(spark: SparkSession, path: str, after: int = -1) -> Iterator[Write]:
+    """The completed writes under ``path`` that are numbered above ``after``, newest first."""
+    folders = files.matching(spark, f"{path}/{WRITE_FOLDERS}")
+    begun = [Write(int(each.rpartition("/v")[2].partition("-")[0]), each) for each in folders]
+    for write in sorted(begun, reverse=True):
+        if write.number > after and files.exists(spark, f"{write.folder}/_SUCCESS"):
+            yield write
+
+
+@dataclass(frozen=True)
 class _NumberedFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    schema: StructType
 
-    def folders(self) -> dict[int, str]:
-        """The completed writes by number."""
-        markers = files.matching(self.spark, f"{self.path}/v[0-9]*-*/_SUCCESS")
-        completed = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in completed}
+    def writes(self, after: int = -1) -> Iterator[Write]:
+        """See :func:`completed_writes`."""
+        return completed_writes(self.spark, self.path, after)
 
     def last_number(self) -> int:
         """The number of the last completed write, or -1."""
-        return max(self.folders(), default=-1)
+        return next((write.number for write in self.writes()), -1)
+
+    def scan(self, writes: Iterable[Write]) -> DataFrame:
+        """The rows of some writes."""
+        folders = [write.folder for write in writes]
+        if not folders:
+            return files.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(
+    def _write_once(
         self, rows: DataFrame, number: int | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        completed = self.folders()
         if number is None:
-            number = max(completed, default=-1) + 1
-        if number not in completed:
-            completed[number] = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-            writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(completed[number])
-        return self._scan([completed[number]])
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
-        if not paths:
-            return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            number = self.last_number() + 1
+        elif done := [write for write in self.writes(number - 1) if write.number == number]:
+            return self.scan(done)
+        write = Write(number, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(write.folder)
+        return self.scan([write])
 
 
 class VersionedTable(_NumberedFolders):
@@ -61,12 +81,11 @@ class VersionedTable(_NumberedFolders):
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
     ) -> DataFrame:
         """Make ``rows`` the table's content and return them as written."""
-        return self._write(rows, version, partition_by)
+        return self._write_once(rows, version, partition_by)
 
     def read(self) -> DataFrame:
         """The newest complete version, or no rows if there is none."""
-        completed = self.folders()
-        return self._scan([completed[max(completed)]] if completed else [])
+        return self.scan(islice(self.writes(), 1))
 
 
 class AppendTable(_NumberedFolders):
@@ -74,11 +93,11 @@ class AppendTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. A ``batch_id`` is never written twice."""
-        return self._write(rows, batch_id)
+        return self._write_once(rows, batch_id)
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all writes, or of those numbered above ``after``."""
-        return self._scan(folder for number, folder in self.folders().items() if number > after)
+    def read(self) -> DataFrame:
+        """The rows of all writes."""
+        return self.scan(self.writes())
 
 
 class KeyedTable:
@@ -88,6 +107,11 @@ class KeyedTable:
     An upsert costs as much as its own rows, and repeating it changes nothing.
     """
 
+    # Every so many upserts the changes are folded into the snapshot, provided that they have
+    # reached this share of its size. A large table is thus not rewritten for a few small batches.
+    COMPACT_EVERY = 16
+    COMPACT_AT_SHARE = 0.25
+
     def __init__(
         self,
         spark: SparkSession,
@@ -97,6 +121,7 @@ class KeyedTable:
         order: Sequence[str] = (),
     ):
         stored = record(schema, write_number=LongType())
+        self.spark = spark
         self.keys = list(keys)
         self.order = list(order)
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", stored)
@@ -108,33 +133,61 @@ class KeyedTable:
             rows = latest_per_key(rows, self.keys, self.order)
         number = max(self._changes.last_number(), self._snapshots.last_number()) + 1
         numbered = rows.withColumn("write_number", F.lit(number).cast("long"))
-        return self._changes.append(numbered, number).drop("write_number")
+        written = self._changes.append(numbered, number)
+        if (number + 1) % self.COMPACT_EVERY == 0:
+            snapshot, changes = self._live()
+            if self._bytes(changes) >= self._bytes(snapshot) * self.COMPACT_AT_SHARE:
+                self.compact()
+        return written.drop("write_number")
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``within`` on the key columns that it has."""
-        return self._current(within).drop("write_number")
+        snapshot, changes = self._live()
+        return self._merge(snapshot + changes, within).drop("write_number")
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, after which a read is a plain scan."""
-        number = self._changes.last_number()
-        if number > self._snapshots.last_number():
-            current = self._current().sortWithinPartitions(*self.keys)
-            self._snapshots.replace(current, version=number)
-
-    def _current(self, within: DataFrame | None = None) -> DataFrame:
-        snapshots = self._snapshots.folders()
-        folded = max(snapshots, default=-1)
-        live = [folder for number, folder in self._changes.folders().items() if number > folded]
-        if snapshots:
-            live.append(snapshots[folded])
-        rows = self._changes._scan(live)
+        """Fold the changes into a new snapshot, after which a read is a plain scan.
+
+        Its files are sorted by key, so that a filter on the first key column skips most pages.
+        """
+        snapshot, changes = self._live()
+        if changes:
+            current = self._merge(snapshot + changes).sortWithinPartitions(*self.keys)
+            self._snapshots.replace(current, version=changes[0].number)
+
+    def _live(self) -> tuple[list[Write], list[Write]]:
+        """The newest snapshot, if any, and the changes after it."""
+        snapshot = list(islice(self._snapshots.writes(), 1))
+        return snapshot, list(self._changes.writes(snapshot[0].number if snapshot else -1))
+
+    def _merge(self, writes: list[Write], within: DataFrame | None = None) -> DataFrame:
+        rows = self._changes.scan(writes)
         if within is not None:
             rows = rows.join(within, within.columns, "left_semi").select(*rows.columns)
-        if len(live) > 1:
+        if len(writes) > 1:
             rows = latest_per_key(rows, self.keys, [*self.order, "write_number"])
         return rows
 
+    def _bytes(self, writes: list[Write]) -> int:
+        return sum(files.size(self.spark, write.folder) for write in writes)
+
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows``, and return them as written."""
     return VersionedTable(rows.sparkSession, path, rows.schema).replace(rows, partition_by)
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """What was last saved at ``path``, with the schema that its files have."""
+    newest = next(completed_writes(spark, path), None)
+    if newest is None:
+        raise FileNotFoundError(f"Nothing has been saved at {path}")
+    return spark.read.parquet(newest.folder)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders that compaction has replaced in a keyed table, for a retention job to remove."""
+    snapshots = list(completed_writes(spark, f"{path}/snapshots"))
+    folded = snapshots[0].number if snapshots else -1
+    changes = [each for each in completed_writes(spark, f"{path}/changes") if each.number <= folded]
+    return [write.folder for write in snapshots[1:] + changes]

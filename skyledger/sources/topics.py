@@ -13,6 +13,9 @@ from skyledger.sources import files
 
 DEFAULT_TOPIC = "daily_observations"
 
+_LANE = ("msg_partition", "stretch", "key_group")
+_STRETCH_BITS = 18
+
 # A message's columns, and what Spark's Kafka source calls them.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -42,33 +45,37 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files.
 
-    Publishing does what a broker would: it picks a partition by key, and continues that
-    partition's offsets and clock. There are as many partitions as the session has shuffle
-    partitions unless ``partitions`` says otherwise. A folder has one publisher at a time.
+    Publishing picks a partition by key, and continues that partition's offsets and clock. A
+    folder has one publisher at a time.
     """
 
     spark: SparkSession
     path: str
     name: str = DEFAULT_TOPIC
-    partitions: int | None = None
+    partitions: int = 2
 
     def publish(self, messages: DataFrame) -> None:
-        n_partitions = self.partitions or shuffle_partitions(self.spark)
-        partition = F.pmod(F.xxhash64("msg_key"), F.lit(n_partitions)).cast("int")
-        ends = (
-            self.read()
-            .groupBy("msg_partition")
-            .agg(F.max("msg_offset").alias("last_offset"), F.max("msg_time").alias("last_time"))
+        """Number the messages in parallel lanes, and lay each partition's lanes end to end.
+
+        A lane holds a share of the keys over a stretch of ``send_order``, so neither a partition
+        nor a busy key has to pass through one task. Sizing the lanes is a pass of its own, so
+        ``messages`` should come from a stored table.
+        """
+        n_key_groups = shuffle_partitions(self.spark)
+        placed = messages.selectExpr(
+            "*",
+            f"int(pmod(xxhash64(msg_key), {self.partitions})) AS msg_partition",
+            f"pmod(hash(msg_key), {n_key_groups}) AS key_group",
+            f"shiftright(send_order, {_STRETCH_BITS}) AS stretch",
         )
-        placed = messages.withColumn("msg_partition", partition).join(ends, "msg_partition", "left")
-        in_order = Window.partitionBy("msg_partition").orderBy("msg_key", "send_order", "msg_value")
+        in_lane = Window.partitionBy(*_LANE).orderBy("msg_key", "send_order", "msg_value")
         stamps = {
-            "msg_offset": F.coalesce("last_offset", F.lit(-1)) + F.row_number().over(in_order),
+            "msg_offset": F.col("first_offset") + F.row_number().over(in_lane) - 1,
             "topic": F.lit(self.name),
             "msg_time": F.greatest(F.current_timestamp(), "last_time"),
             "msg_time_type": F.lit(0),
         }
-        self.append(placed.withColumns(stamps))
+        self.append(placed.join(self._lane_starts(placed), list(_LANE), "left").withColumns(stamps))
 
     def append(self, recorded: DataFrame) -> None:
         """Add messages that have their offsets and times already, as those of another topic do."""
@@ -82,6 +89,18 @@ class FolderTopic:
         files.make_folder(self.spark, self.path)
         return files.stream(self.spark, self.path, MESSAGE)
 
+    def _lane_starts(self, placed: DataFrame) -> DataFrame:
+        """Each lane's ``first_offset``. What a partition holds already counts as its first lane."""
+        held = self.read().groupBy("msg_partition")
+        ends = held.agg(F.expr("max(msg_offset) + 1 AS size"), F.max("msg_time").alias("last_time"))
+        lanes = placed.groupBy(*_LANE).agg(F.count("*").alias("size"))
+        so_far = Window.partitionBy("msg_partition").orderBy("stretch", "key_group")
+        return lanes.unionByName(ends, allowMissingColumns=True).select(
+            *_LANE,
+            (F.sum("size").over(so_far) - F.col("size")).alias("first_offset"),
+            F.max("last_time").over(so_far).alias("last_time"),
+        )
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -1,12 +1,13 @@
 """Running the streaming queries of a job as one."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.session import unless_set
 from skyledger.sources.tables import KeyedTable
 
 # Without a watermark no state expires, so it belongs on disk and not in the heap.
@@ -34,21 +35,22 @@ class StreamJob:
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self._run(availableNow=True)
-        return self.read()
+        return self._run(availableNow=True)
 
-    def follow(self, interval: str) -> None:
+    def follow(self, interval: str) -> DataFrame:
         """Process arrivals every ``interval``, such as ``"1 minute"``, until stopped."""
-        self._run(processingTime=interval)
+        return self._run(processingTime=interval)
 
-    def _run(self, **trigger: bool | str) -> None:
+    def _run(self, **trigger: bool | str) -> DataFrame:
         with ExitStack() as running:
             queries = []
-            with _unless_set(self.spark, _STATE_SETTINGS):
+            # A query copies the session's settings as it starts.
+            with unless_set(self.spark, _STATE_SETTINGS):
                 for sink in self.sinks:
                     queries.append(sink.trigger(**trigger).start())
                     running.callback(queries[-1].stop)
             _await_all(queries)
+        return self.read()
 
 
 def parquet_sink(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -74,16 +76,3 @@ def upsert_job(aggregate: DataFrame, keys: Sequence[str], output: str) -> Stream
 def _await_all(queries: list[StreamingQuery]) -> None:
     while queries:
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open. A query copies them as it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -3,21 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.readings import has_valid_key
 from skyledger.operators import keyed, messages
-from skyledger.schemas import LOADED_OBSERVATION, REJECTED_MESSAGE
+from skyledger.schemas import ARCHIVED_OBSERVATION, LOADED_OBSERVATION, REJECTED_MESSAGE
 from skyledger.sources import files
 from skyledger.sources.serving import ServingTable, parquet_serving_table
+from skyledger.sources.tables import AppendTable
 from skyledger.streaming.job import StreamJob, batch_sink, parquet_sink
 
 
 @dataclass(frozen=True)
 class Load:
-    """The sinks of the load. Each reads the topic at its own pace, under its own checkpoint.
+    """The two sinks of the load. Each reads the topic at its own pace, under its own checkpoint.
 
-    The archive gets every decoded row exactly once, with the message that it came in. The serving
-    table gets the rows with a valid key, and the quarantine the other messages as they were sent.
+    The archive gets every decoded row exactly once. The serving table gets the rows with a valid
+    key, and the messages that it refuses go to the append table at ``quarantine``.
     """
 
     spark: SparkSession
@@ -28,43 +31,49 @@ class Load:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Load":
-        """A load with all its sinks and checkpoints in folders under ``root``."""
-        serving = parquet_serving_table(spark, f"{root}/serving")
-        return cls(spark, f"{root}/archive", serving, f"{root}/quarantine", f"{root}/checkpoints")
+        """A load with all its tables and checkpoints in folders under ``root``."""
+        return cls(
+            spark,
+            archive=f"{root}/archive",
+            serving=parquet_serving_table(spark, f"{root}/serving"),
+            quarantine=f"{root}/rejected_messages",
+            checkpoints=f"{root}/checkpoints",
+        )
 
     def job(self, topic: DataFrame) -> StreamJob:
-        """All three sinks on a stream of messages. The result is the serving table."""
-        sinks = [self._to_archive(topic), self._to_serving(topic), self._to_quarantine(topic)]
+        """Both sinks on a stream of messages. The result is the serving table."""
+        decoded = messages.decode(topic)
+        sinks = [self._to_serving(decoded), self._to_archive(decoded)]
         return StreamJob(self.spark, sinks, self.serving.read)
 
     def archive_job(self, topic: DataFrame) -> StreamJob:
         """The archive sink alone."""
-        return StreamJob(self.spark, [self._to_archive(topic)], self.read_archive)
+        return StreamJob(self.spark, [self._to_archive(messages.decode(topic))], self.read_archive)
 
     def serving_job(self, topic: DataFrame) -> StreamJob:
         """The serving sink alone."""
-        return StreamJob(self.spark, [self._to_serving(topic)], self.serving.read)
+        return StreamJob(self.spark, [self._to_serving(messages.decode(topic))], self.serving.read)
 
     def read_archive(self) -> DataFrame:
         """The committed rows of the archive."""
-        return files.read_if_present(self.spark, self.archive, LOADED_OBSERVATION)
-
-    def read_quarantine(self) -> DataFrame:
-        """The committed rows of the quarantine."""
-        return files.read_if_present(self.spark, self.quarantine, REJECTED_MESSAGE)
-
-    def _to_archive(self, topic: DataFrame) -> DataStreamWriter:
-        return parquet_sink(_decoded(topic), self.archive, f"{self.checkpoints}/archive")
-
-    def _to_serving(self, topic: DataFrame) -> DataStreamWriter:
-        valid = keyed.valid_rows(_decoded(topic))
-        checkpoint = f"{self.checkpoints}/serving"
-        return batch_sink(valid, lambda batch, _: self.serving.upsert(batch), checkpoint)
-
-    def _to_quarantine(self, topic: DataFrame) -> DataStreamWriter:
-        checkpoint = f"{self.checkpoints}/quarantine"
-        return parquet_sink(messages.rejects(topic), self.quarantine, checkpoint)
-
-
-def _decoded(topic: DataFrame) -> DataFrame:
-    return messages.decode(topic).select(*LOADED_OBSERVATION.names)
+        return files.read_if_present(self.spark, self.archive, ARCHIVED_OBSERVATION)
+
+    def rejects(self) -> AppendTable:
+        """The refused messages as they were sent, each with its ``reason``."""
+        return AppendTable(self.spark, self.quarantine, REJECTED_MESSAGE)
+
+    def _to_archive(self, decoded: DataFrame) -> DataStreamWriter:
+        return parquet_sink(messages.as_log(decoded), self.archive, f"{self.checkpoints}/archive")
+
+    def _to_serving(self, decoded: DataFrame) -> DataStreamWriter:
+        refused_value = F.when(~has_valid_key(), F.col("msg_value")).alias("msg_value")
+        rows = decoded.select(*LOADED_OBSERVATION.names, "is_object", refused_value)
+        return batch_sink(rows, self._serve, f"{self.checkpoints}/serving")
+
+    def _serve(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self.serving.upsert(keyed.valid_rows(batch).select(*LOADED_OBSERVATION.names))
+            self.rejects().append(messages.rejects(batch), batch_id)
+        finally:
+            batch.unpersist()

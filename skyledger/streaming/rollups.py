@@ -44,7 +44,8 @@ def city_extremes(log: DataFrame, output: str) -> StreamJob:
         *_WEEK, "n_days", "last_date", *[e.of_array(e.measure).alias(e.name) for e in EXTREMES]
     )
     weeks = KeyedTable(spark, f"{output}/weeks", changed_weeks.schema, _WEEK)
-    cities = KeyedTable(spark, f"{output}/result", changed_weeks.drop("week_start").schema, ["city"])
+    city_schema = changed_weeks.drop("week_start").schema
+    cities = KeyedTable(spark, f"{output}/result", city_schema, ["city"])
 
     def refresh(batch: DataFrame, _: int) -> None:
         touched = weeks.upsert(batch).select("city").distinct()

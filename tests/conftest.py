@@ -3,21 +3,42 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.skew import MIN_HOT_ROWS
 from skyledger.session import build_session
+from skyledger.sources.datasets import TABLES, table_path
+from tests.builders import add_file
+from tests.odd_tables import odd_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    local = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
     }
-    return build_session("skyledger-tests", settings)
+    return build_session("skyledger-tests", local)
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder with the tables of ``odd_tables``."""
+    data_dir = str(tmp_path_factory.mktemp("odd"))
+    for name, rows in odd_tables().items():
+        add_file(table_path(data_dir, name), TABLES[name], rows)
+    return data_dir
+
+
+@pytest.fixture
+def small_hot_keys(spark):
+    """Treat a key as hot however few rows it has, so that small inputs take the skew paths."""
+    with settings(spark, {MIN_HOT_ROWS: "2"}):
+        yield

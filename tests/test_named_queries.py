@@ -3,12 +3,24 @@
 import pytest
 
 from skyledger.plans.catalog import named_queries
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, settings, sql_of
 
-WITH_SQL = [pytest.param(query, id=name) for name, query in named_queries().items() if sql_of(query)]
+WITH_SQL = [pytest.param(each, id=name) for name, each in named_queries().items() if sql_of(each)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_on_sample_data(spark, data_root, query):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+@pytest.mark.usefixtures("small_hot_keys")
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, query):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+        assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+
+
+def test_the_queries_without_sql_are_those_with_tests_of_their_own():
+    without_sql = {name for name, query in named_queries().items() if not sql_of(query)}
+    assert without_sql == {"encode_message", "approx_measure_quantiles", "approx_distinct_keys"}
