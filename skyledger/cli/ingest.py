@@ -10,7 +10,7 @@ from skyledger.cli.options import add_command, place
 from skyledger.cli.streams import LOAD_PLACES, load_from
 from skyledger.jobs import application
 from skyledger.jobs.ingest import Delivery, Ingest
-from skyledger.operators.backfill import LOOKBACK_DAYS
+from skyledger.operators.backfill import LOOKBACK_DAYS, in_reach
 from skyledger.operators.cursors import CursorRule
 from skyledger.sources import locations
 from skyledger.sources.cursor_store import CursorStore
@@ -41,7 +41,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         _log_delivery(job.run(_history(spark, args), args.run_date))
         return
     if args.recorded:
-        attempts = RecordedHistory.in_turn(read_responses(spark, args.recorded), args.attempts)
+        recorded = read_responses(spark, args.recorded)
+        recent = recorded.filter(in_reach(args.run_date, args.lookback_days))
+        attempts = RecordedHistory.in_turn(recent, args.attempts)
     else:
         attempts = [_history(spark, args)] * args.attempts
     for attempt in job.catch_up(attempts, args.run_date):

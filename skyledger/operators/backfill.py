@@ -36,11 +36,17 @@ def lookback(
     return expanded.withColumn("days_back", F.datediff(today, "request_date"))
 
 
+def in_reach(run_date: datetime.date, days: int = LOOKBACK_DAYS) -> Column:
+    """Whether ``request_date`` is one of the ``days`` days before the run date."""
+    first = run_date - datetime.timedelta(days=days)
+    return (F.col("request_date") >= first) & (F.col("request_date") < run_date)
+
+
 def pending_days(
     city_cursors: DataFrame, run_date: datetime.date, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The look-back days from each city's cursor on, or all of them where it has none."""
-    window = _in_reach(city_cursors, run_date, days)
+    window = _reachable_days(city_cursors, run_date, days)
     return window.filter("cursor_date IS NULL OR request_date >= cursor_date")
 
 
@@ -51,7 +57,7 @@ def skipped_days(
 
     They failed, or their message was lost, and no regular run will ask for them again.
     """
-    passed = _in_reach(city_cursors, run_date, days).filter("request_date < cursor_date")
+    passed = _reachable_days(city_cursors, run_date, days).filter("request_date < cursor_date")
     held_days = held.selectExpr("city", "date AS request_date").distinct()
     return passed.join(held_days, list(REQUEST_KEY), "left_anti")
 
@@ -63,8 +69,6 @@ def plan(
     return pending_days(with_cursors(cities, cursors), run_date, days).drop("cursor_date")
 
 
-def _in_reach(rows: DataFrame, run_date: datetime.date, days: int) -> DataFrame:
+def _reachable_days(rows: DataFrame, run_date: datetime.date, days: int) -> DataFrame:
     # This filter drops nothing. Spark copies it to the scan of any table joined on the date.
-    first = run_date - datetime.timedelta(days=days)
-    in_reach = (F.col("request_date") >= first) & (F.col("request_date") < run_date)
-    return lookback(rows, run_date, days).filter(in_reach)
+    return lookback(rows, run_date, days).filter(in_reach(run_date, days))

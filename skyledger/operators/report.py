@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from enum import Enum
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.captions import captions, measure_text, titles
@@ -35,7 +35,7 @@ class Report:
     empty city stands for the first city that has data.
 
     Requests are not joined to single days. Each series is packed into blocks of ``BLOCK_ROWS``
-    rows, and a request meets only the blocks that its range touches. Cities in great demand are
+    rows, and a request opens only the blocks that its range touches. Cities in great demand are
     salted. ``scope`` is a filter on the serving table that keeps all requested cities.
     """
 
@@ -79,18 +79,7 @@ class Report:
 
         An unknown city has ``is_known`` false, a ``last_position`` of 0 and no range.
         """
-        sizes = series.last_positions(self._rows)
-        sized = self._hot.join(self.selections, sizes, ["city"], "left", "request_id")
-        usable = "last_position IS NOT NULL AND range_lo IS NOT NULL AND range_hi IS NOT NULL"
-        clamped = sized.selectExpr(
-            "request_id",
-            "city",
-            "last_position IS NOT NULL AS is_known",
-            "coalesce(last_position, 0) AS last_position",
-            f"if({usable}, greatest(range_lo, 0), NULL) AS lo",
-            f"if({usable}, least(range_hi, last_position), NULL) AS hi",
-        )
-        return clamped.withColumn("n_rows", F.expr("if(lo <= hi, hi - lo + 1L, 0)"))
+        return self._clamped(series.last_positions(self._rows))
 
     def slices(self, values: Sequence[str] = VALUES) -> DataFrame:
         """The selected rows of each request, with their ``position``, date and ``values``."""
@@ -126,25 +115,37 @@ class Report:
     def _hot(self) -> HotKeys:
         return HotKeys.find(self.selections, ["city"])
 
-    def _pieces(self, columns: dict[str, Column]) -> DataFrame:
-        """A row per request and touched block, with the selected part of the block as ``days``.
+    def _clamped(self, by_city: DataFrame) -> DataFrame:
+        """Join the selections to rows that know their city's ``last_position``, and clamp them."""
+        sized = self._hot.join(self.selections, by_city, ["city"], "left", spread_by="request_id")
+        usable = "last_position IS NOT NULL AND range_lo IS NOT NULL AND range_hi IS NOT NULL"
+        clamped = sized.selectExpr(
+            "request_id",
+            *by_city.drop("last_position").columns,
+            "last_position IS NOT NULL AS is_known",
+            "coalesce(last_position, 0) AS last_position",
+            f"if({usable}, greatest(range_lo, 0), NULL) AS lo",
+            f"if({usable}, least(range_hi, last_position), NULL) AS hi",
+        )
+        return clamped.withColumn("n_rows", F.expr("if(lo <= hi, hi - lo + 1L, 0)"))
 
-        A request that selects nothing keeps one row, in which ``days`` is null.
-        """
+    def _blocks(self, columns: dict[str, Column]) -> DataFrame:
+        """The requested cities' series, as arrays ``days`` that begin at the position ``start``."""
         day = F.struct("position", *[value.alias(name) for name, value in columns.items()])
-        blocks = (
+        return (
             series.with_positions(series.of_cities(self._rows, self.selections))
-            .groupBy("city", _block("position").alias("block"))
-            .agg(F.sort_array(F.collect_list(day)).alias("days"))
+            .groupBy("city", F.expr(f"position - position % {BLOCK_ROWS} AS start"))
+            .agg(F.sort_array(F.collect_list(day)).alias("days"), F.max("position").alias("end"))
+            .withColumn("last_position", F.max("end").over(Window.partitionBy("city")))
         )
-        touched = F.when(F.col("n_rows") > 0, F.sequence(_block("lo"), _block("hi")))
-        wanted = self.ranges.withColumn("block", F.explode_outer(touched))
-        pieces = self._hot.join(wanted, blocks, ["city", "block"], "left", "request_id")
-        start = F.col("block") * BLOCK_ROWS
-        first = F.greatest("lo", start)
-        selected = F.slice("days", first - start + 1, F.col("hi") - first + 1)
-        return pieces.withColumn("days", selected)
 
+    def _pieces(self, columns: dict[str, Column]) -> DataFrame:
+        """A row per request and touched block, with the selected part of the block as ``days``.
 
-def _block(position: str) -> Column:
-    return F.expr(f"int({position} div {BLOCK_ROWS})")
+        A request that selects nothing keeps one row, in which ``days`` is null.
+        """
+        is_touched = "if(n_rows > 0, start <= hi AND end >= lo, start IS NULL OR start = 0)"
+        pieces = self._clamped(self._blocks(columns)).filter(is_touched)
+        first = F.greatest("lo", "start")
+        selected = F.slice("days", first - F.col("start") + 1, F.col("hi") - first + 1)
+        return pieces.withColumn("days", F.when(F.col("n_rows") > 0, selected))

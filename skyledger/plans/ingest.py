@@ -96,7 +96,8 @@ def backfill_catch_up(
     Returns a row per city and attempt in which the city requested anything.
     """
     output = output or new_workspace(spark, "catch-up")
-    attempts = RecordedHistory.in_turn(read_table(spark, data_dir, "api_responses"), max_attempts)
+    recorded = read_table(spark, data_dir, "api_responses").filter(backfill.in_reach(run_date))
+    attempts = RecordedHistory.in_turn(recorded, max_attempts)
     runs = _ingest(spark, data_dir, output).catch_up(attempts, run_date)
     active = _numbered_ledgers(runs).filter("n_planned > 0")
     return active.selectExpr(

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Runs and batches repeat their plans. Reused classes keep what the JIT has done for them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -127,11 +127,15 @@ class KeyedTable:
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", stored)
         self._changes = AppendTable(spark, f"{path}/changes", stored)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and return them as written. Without an order their keys must differ."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store ``rows`` and return them as written. Without an order their keys must differ.
+
+        A stream that derives its rows from this very table gives its ``batch_id`` with every
+        upsert, so that a repeated batch is not applied on top of itself.
+        """
         if self.order:
             rows = latest_per_key(rows, self.keys, self.order)
-        number = max(self._changes.last_number(), self._snapshots.last_number()) + 1
+        number = self._next_number() if batch_id is None else batch_id
         numbered = rows.withColumn("write_number", F.lit(number).cast("long"))
         written = self._changes.append(numbered, number)
         if (number + 1) % self.COMPACT_EVERY == 0:
@@ -155,6 +159,9 @@ class KeyedTable:
             current = self._merge(snapshot + changes).sortWithinPartitions(*self.keys)
             self._snapshots.replace(current, version=changes[0].number)
 
+    def _next_number(self) -> int:
+        return max(self._changes.last_number(), self._snapshots.last_number()) + 1
+
     def _live(self) -> tuple[list[Write], list[Write]]:
         """The newest snapshot, if any, and the changes after it."""
         snapshot = list(islice(self._snapshots.writes(), 1))

@@ -12,6 +12,7 @@ from skyledger.session import shuffle_partitions
 from skyledger.sources import files
 
 DEFAULT_TOPIC = "daily_observations"
+BATCH_MESSAGES_PER_TASK = 1_000_000
 
 _LANE = ("msg_partition", "stretch", "key_group")
 _STRETCH_BITS = 18
@@ -119,10 +120,15 @@ class KafkaTopic:
         return self._subscribe(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._subscribe(self.spark.readStream)
-
-    def _subscribe(self, reader) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        batch_size = shuffle_partitions(self.spark) * BATCH_MESSAGES_PER_TASK
+        return self._subscribe(self.spark.readStream, maxOffsetsPerTrigger=str(batch_size))
+
+    def _subscribe(self, reader, **defaults: str) -> DataFrame:
+        """Offset ranges are split, so that a topic of few partitions is read by many tasks."""
+        n_tasks = str(shuffle_partitions(self.spark))
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", minPartitions=n_tasks, **defaults
+        )
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:

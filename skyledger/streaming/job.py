@@ -1,7 +1,7 @@
 """Running the streaming queries of a job as one."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +73,15 @@ def upsert_job(aggregate: DataFrame, keys: Sequence[str], output: str) -> Stream
     return StreamJob(aggregate.sparkSession, [sink], table.read)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block that uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _await_all(queries: list[StreamingQuery]) -> None:
     while queries:
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]

@@ -12,7 +12,7 @@ from skyledger.schemas import ARCHIVED_OBSERVATION, LOADED_OBSERVATION, REJECTED
 from skyledger.sources import files
 from skyledger.sources.serving import ServingTable, parquet_serving_table
 from skyledger.sources.tables import AppendTable
-from skyledger.streaming.job import StreamJob, batch_sink, parquet_sink
+from skyledger.streaming.job import StreamJob, batch_sink, cached, parquet_sink
 
 
 @dataclass(frozen=True)
@@ -71,9 +71,6 @@ class Load:
         return batch_sink(rows, self._serve, f"{self.checkpoints}/serving")
 
     def _serve(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self.serving.upsert(keyed.valid_rows(batch).select(*LOADED_OBSERVATION.names))
             self.rejects().append(messages.rejects(batch), batch_id)
-        finally:
-            batch.unpersist()

@@ -21,5 +21,13 @@ def drop_repeats(log: DataFrame, output: str) -> StreamJob:
     seen = stamped.groupBy(*OBSERVATION_COLUMNS).agg(
         (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    sink = batch_sink(seen.filter("is_new"), table.append, f"{output}/checkpoint")
+
+    def append_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_number():
+            table.append(batch, batch_id)
+        else:
+            # The rows were written before a stop, but the state advances only if they are computed.
+            batch.write.format("noop").mode("append").save()
+
+    sink = batch_sink(seen.filter("is_new"), append_once, f"{output}/checkpoint")
     return StreamJob(log.sparkSession, [sink], table.read)

@@ -1,45 +1,97 @@
 """Recovering each city's ingest runs from bursts of arrivals."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
 from skyledger.functions.dates import time_slot
-from skyledger.operators.keyed import valid_rows
-from skyledger.streaming.job import StreamJob, upsert_job
+from skyledger.operators.keyed import latest_per_key, valid_rows
+from skyledger.schemas import record
+from skyledger.sources.tables import KeyedTable
+from skyledger.streaming.job import StreamJob, batch_sink, cached
+
+_SESSION = record(
+    city=StringType(),
+    session_start=TimestampType(),
+    session_end=TimestampType(),
+    n_rows=LongType(),
+    oldest_date=DateType(),
+    newest_date=DateType(),
+)
+# Keyed by their end, the sessions that are too old for a batch are skipped in the scan.
+_SESSION_KEY = ("city", "session_end")
 
 
 def track(log: DataFrame, output: str, gap_minutes: int = 30) -> StreamJob:
-    """Per city, the sessions of arrivals that lie at most ``gap_minutes`` apart.
+    """Keep a table of each city's sessions, in which arrivals lie at most ``gap_minutes`` apart.
 
     Without a watermark ``session_window`` rewrites all sessions in every batch, and it sends all
-    rows of a city to one task. The stream therefore keeps a summary per city and time slot as
-    long as the gap. The rows of a slot always share a session, so sessions are runs of slots,
-    which are linked when the result is read. That also lets a late row join two sessions.
+    rows of a city to one task. Here a batch is merged with only the stored sessions near it, and a
+    late row can still join two of them. A session that is absorbed is stored again with no rows.
+    """
+    spark, gap = log.sparkSession, gap_minutes * 60
+    table = KeyedTable(spark, f"{output}/result", _SESSION, _SESSION_KEY)
+
+    def read() -> DataFrame:
+        return table.read().filter("n_rows > 0")
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            table.upsert(_link(_bursts(batch, gap), gap), batch_id)
+            return
+        with cached(_bursts(batch, gap)) as bursts, cached(_near(read(), bursts, gap)) as near:
+            linked = _link(bursts.union(near), gap)
+            emptied = near.withColumn("n_rows", F.lit(0))
+            table.upsert(latest_per_key(linked.union(emptied), _SESSION_KEY, ["n_rows"]), batch_id)
+
+    arrivals = valid_rows(log).select("city", "date", "ingested_at")
+    return StreamJob(spark, [batch_sink(arrivals, extend, f"{output}/checkpoint")], read)
+
+
+def _bursts(arrivals: DataFrame, gap: int) -> DataFrame:
+    """One session per city and time slot as long as the gap, since a slot's rows belong together.
+
+    The clock bounds what is then left of a city, however many rows it has.
     """
-    slot = time_slot(F.col("ingested_at"), gap_minutes * 60).alias("slot")
-    slots = valid_rows(log).groupBy("city", slot).agg(
-        F.min("ingested_at").alias("first_at"),
-        F.max("ingested_at").alias("last_at"),
-        F.count("*").alias("n_rows"),
-        F.min("date").alias("oldest_date"),
-        F.max("date").alias("newest_date"),
+    singles = arrivals.selectExpr(
+        "city",
+        "ingested_at AS session_start",
+        "ingested_at AS session_end",
+        "1L AS n_rows",
+        "date AS oldest_date",
+        "date AS newest_date",
     )
-    job = upsert_job(slots, ["city", "slot"], output)
-    return replace(job, read=lambda: _link(job.read(), gap_minutes))
-
-
-def _link(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """Merge slots into sessions. The clock bounds a city's slots, however many rows it has."""
-    in_order = Window.partitionBy("city").orderBy("slot")
-    pause = F.unix_micros("first_at") - F.lag(F.unix_micros("last_at")).over(in_order)
-    opens_at = F.when(pause <= gap_minutes * 60_000_000, None).otherwise(F.col("first_at"))
-    opened = slots.withColumn("opens_at", opens_at)
-    linked = opened.withColumn("session_start", F.max("opens_at").over(in_order))
-    return linked.groupBy("city", "session_start").agg(
-        F.max("last_at").alias("session_end"),
+    return _merge(singles.groupBy("city", time_slot(F.col("session_start"), gap)))
+
+
+def _near(sessions: DataFrame, bursts: DataFrame, gap: int) -> DataFrame:
+    """The sessions that come within the gap of the span of their city's bursts."""
+    spans = bursts.groupBy("city").agg(
+        (F.min(F.unix_seconds("session_start")) - gap).alias("since"),
+        (F.max(F.unix_seconds("session_end")) + gap).alias("until"),
+    )
+    earliest = F.timestamp_seconds(F.lit(spans.agg(F.min("since")).first()[0]))
+    recent = sessions.filter(F.col("session_end") >= earliest).join(spans, "city")
+    is_near = "unix_seconds(session_end) >= since AND unix_seconds(session_start) <= until"
+    return recent.filter(is_near).select(*_SESSION.names)
+
+
+def _link(pieces: DataFrame, gap: int) -> DataFrame:
+    """Merge each unbroken chain of a city's pieces into one session."""
+    in_order = Window.partitionBy("city").orderBy("session_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("session_start") - F.unix_micros(F.max("session_end").over(earlier))
+    opens_at = F.when(pause <= gap * 1_000_000, None).otherwise(F.col("session_start"))
+    opened = pieces.withColumn("opens_at", opens_at)
+    chained = opened.withColumn("chain", F.max("opens_at").over(in_order))
+    return _merge(chained.groupBy("city", "chain"))
+
+
+def _merge(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
         F.sum("n_rows").alias("n_rows"),
         F.min("oldest_date").alias("oldest_date"),
         F.max("newest_date").alias("newest_date"),
-    )
+    ).select(*_SESSION.names)
