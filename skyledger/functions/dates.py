@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 
 _DAY = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
 

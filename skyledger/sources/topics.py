@@ -111,9 +111,10 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame) -> None:
-        writer = to_kafka_records(messages).write.format("kafka").mode("append")
+        writer = _to_kafka_records(messages).write.format(self.connector).mode("append")
         writer.options(**self._options(topic=self.name)).save()
 
     def read(self) -> DataFrame:
@@ -129,18 +130,18 @@ class KafkaTopic:
         options = self._options(
             subscribe=self.name, startingOffsets="earliest", minPartitions=n_tasks, **defaults
         )
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        return _from_kafka_records(reader.format(self.connector).options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def _to_kafka_records(messages: DataFrame) -> DataFrame:
     """``(key, value)`` rows arranged so that one task sends all of a key's messages, in order."""
     arranged = messages.repartition("msg_key").sortWithinPartitions("msg_key", "send_order")
     return arranged.selectExpr("msg_key AS key", "msg_value AS value")
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()])

@@ -1,5 +1,6 @@
 """Running the streaming queries of a job as one."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,6 +53,8 @@ class StreamJob:
                     queries.append(sink.trigger(**trigger).start())
                     running.callback(queries[-1].stop)
             _await_all(queries)
+        for last in filter(None, (query.lastProgress for query in queries)):
+            _log.info("%s stopped at batch %d", last.sink.description, last.batchId)
         return self.read()
 
 

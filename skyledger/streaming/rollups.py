@@ -58,25 +58,21 @@ def city_extremes(log: DataFrame, output: str) -> StreamJob:
 def _weeks(log: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Per city and week: ``n_days``, ``last_date`` and each measure's current non-null values."""
     weekday = F.weekday("date")
-    days = valid_rows(log).select(
+    rows = valid_rows(log).select(
         "city",
         F.date_sub("date", weekday).alias("week_start"),
         weekday.alias("weekday"),
-        "date",
         "ingest_seq",
-        *[value.alias(name) for name, value in measures.items()],
+        F.struct("date", *[value.alias(name) for name, value in measures.items()]).alias("day"),
     )
-    weeks = days.groupBy(*_WEEK).agg(
-        F.expr("bigint(bit_count(bit_or(shiftleft(1, weekday)))) AS n_days"),
-        F.max("date").alias("last_date"),
-        *[_current_by_weekday(name).alias(name) for name in measures],
+    current = [F.expr(f"max_by(day, ingest_seq) FILTER (WHERE weekday = {n})") for n in range(7)]
+    weeks = rows.groupBy(*_WEEK).agg(F.array_compact(F.array(*current)).alias("days"))
+    return weeks.select(
+        *_WEEK,
+        F.size("days").cast("long").alias("n_days"),
+        F.array_max("days.date").alias("last_date"),
+        *[F.array_compact(f"days.{name}").alias(name) for name in measures],
     )
-    return weeks.withColumns({name: F.array_compact(name) for name in measures})
-
-
-def _current_by_weekday(measure: str) -> Column:
-    days = [f"max_by({measure}, if(weekday = {day}, ingest_seq, NULL))" for day in range(7)]
-    return F.expr(f"array({', '.join(days)})")
 
 
 def _total(values: str) -> Column:

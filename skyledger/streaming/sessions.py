@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 
-from skyledger.functions.dates import time_slot
+from skyledger.functions.dates import MICROS_PER_SECOND, time_slot
 from skyledger.operators.keyed import latest_per_key, valid_rows
 from skyledger.schemas import record
 from skyledger.sources.tables import KeyedTable
@@ -29,7 +29,8 @@ def track(log: DataFrame, output: str, gap_minutes: int = 30) -> StreamJob:
     rows of a city to one task. Here a batch is merged with only the stored sessions near it, and a
     late row can still join two of them. A session that is absorbed is stored again with no rows.
     """
-    spark, gap = log.sparkSession, gap_minutes * 60
+    spark = log.sparkSession
+    gap = gap_minutes * 60  # In seconds, as in the helpers below.
     table = KeyedTable(spark, f"{output}/result", _SESSION, _SESSION_KEY)
 
     def read() -> DataFrame:
@@ -81,7 +82,7 @@ def _link(pieces: DataFrame, gap: int) -> DataFrame:
     in_order = Window.partitionBy("city").orderBy("session_start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     pause = F.unix_micros("session_start") - F.unix_micros(F.max("session_end").over(earlier))
-    opens_at = F.when(pause <= gap * 1_000_000, None).otherwise(F.col("session_start"))
+    opens_at = F.when(pause <= gap * MICROS_PER_SECOND, None).otherwise(F.col("session_start"))
     opened = pieces.withColumn("opens_at", opens_at)
     chained = opened.withColumn("chain", F.max("opens_at").over(in_order))
     return _merge(chained.groupBy("city", "chain"))

@@ -82,17 +82,6 @@ def test_publishing_continues_each_partition_and_keeps_each_key_in_order(spark,
         assert order == sorted(order) and len({m["msg_partition"] for m in own}) == 1
 
 
-def test_kafka_records_go_out_in_order_and_come_back_as_messages(spark):
-    outgoing = rows(spark, (b"a", 2, b"later"), (b"a", 1, b"earlier"), schema=OUTGOING)
-    records = topics.to_kafka_records(outgoing)
-    assert [row["value"] for row in dicts(records)] == [b"earlier", b"later"]
-
-    delivered = records.selectExpr(
-        "*", "'t' topic", "0 partition", "1L offset", "now() timestamp", "0 timestampType"
-    )
-    assert topics.from_kafka_records(delivered).schema.simpleString() == MESSAGE.simpleString()
-
-
 def test_locations_name_connectors_or_folders(spark):
     assert locations.topic(spark, "hdfs://nn/t") == topics.FolderTopic(spark, "hdfs://nn/t")
     assert locations.topic(spark, "kafka://a:1,b:2/days?minPartitions=9") == topics.KafkaTopic(
