@@ -12,11 +12,12 @@ from skyledger.jobs import application
 from skyledger.jobs.ingest import Delivery, Ingest
 from skyledger.operators.backfill import LOOKBACK_DAYS, in_reach
 from skyledger.operators.cursors import CursorRule
+from skyledger.schemas import RESPONSE
 from skyledger.sources import locations
 from skyledger.sources.cursor_store import CursorStore
-from skyledger.sources.history import History, LiveHistory, RecordedHistory, read_responses
+from skyledger.sources.history import History, LiveHistory, RecordedHistory
 from skyledger.sources.http_client import CREDENTIAL_VARIABLE
-from skyledger.sources.tables import save
+from skyledger.sources.tables import read_saved, save
 
 _PLACES = ("cursors", "responses", "rejected_requests")
 
@@ -41,7 +42,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         _log_delivery(job.run(_history(spark, args), args.run_date))
         return
     if args.recorded:
-        recorded = read_responses(spark, args.recorded)
+        recorded = read_saved(spark, args.recorded, RESPONSE)
         recent = recorded.filter(in_reach(args.run_date, args.lookback_days))
         attempts = RecordedHistory.in_turn(recent, args.attempts)
     else:
@@ -103,7 +104,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> Ingest:
 
 def _history(spark: SparkSession, args: Namespace) -> History:
     if args.recorded:
-        return RecordedHistory.latest(read_responses(spark, args.recorded))
+        return RecordedHistory.latest(read_saved(spark, args.recorded, RESPONSE))
     return LiveHistory(
         args.endpoint,
         landing=place(args, "responses"),

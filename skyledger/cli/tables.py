@@ -8,13 +8,15 @@ from skyledger.cli.options import add_command, place
 from skyledger.jobs import archive
 from skyledger.jobs.report import write_report
 from skyledger.operators.report import DEFAULT_RANGE, Compare, Report
-from skyledger.schemas import OBSERVATION, REPORT_REQUEST
-from skyledger.sources import locations, serving, tables
+from skyledger.schemas import REPORT_REQUEST
+from skyledger.sources import keyed_table, locations, serving
+from skyledger.sources.tables import VersionedTable, read_saved
 
 _ARCHIVE_JOBS = {
     "rebuild": archive.rebuild_serving,
     "history": archive.write_history,
     "validate": archive.validate,
+    "repair": archive.write_repaired,
     "compact": archive.compact,
 }
 
@@ -46,33 +48,33 @@ def register(commands) -> None:
     parser.add_argument("--output", required=True, help="where to save the result")
 
     parser = add_command(commands, "seed", seed, "serving")
-    parser.add_argument("export", help="Parquet with the 14 observation columns")
+    parser.add_argument("export", help="observations in Parquet, or another serving table")
 
     add_command(commands, "compact-serving", compact_serving, "serving")
 
     parser = add_command(commands, "superseded", superseded)
-    parser.add_argument("table", help="the folder of a serving table or of a monitor's result")
+    parser.add_argument("table", help="the folder of a serving table, of cursors or of a result")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Save the chart points, extremes and city list for one selection or many."""
     rows = locations.serving_rows(spark, place(args, "serving"))
     if args.requests:
-        asked = Report(rows, spark.read.schema(REPORT_REQUEST).parquet(args.requests))
+        asked = Report(rows, read_saved(spark, args.requests, REPORT_REQUEST))
     else:
         asked = Report.for_city(rows, args.city, args.range)
     write_report(asked, args.output, Compare(args.compare)).show(3, truncate=False, vertical=True)
 
 
 def maintain_archive(spark: SparkSession, args: Namespace) -> None:
-    """Derive the current rows, their history, a validated copy or a compacted copy."""
-    _ARCHIVE_JOBS[args.job](spark.read.parquet(place(args, "archive")), args.output)
+    """Derive the current rows, their history, or a validated, repaired or compacted copy."""
+    _ARCHIVE_JOBS[args.job](read_saved(spark, place(args, "archive")), args.output)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
     """Fill a new serving table from an export."""
     table = locations.serving_table(spark, place(args, "serving"))
-    serving.seed(table, spark.read.schema(OBSERVATION).parquet(args.export))
+    serving.seed(table, locations.serving_rows(spark, args.export))
 
 
 def compact_serving(spark: SparkSession, args: Namespace) -> None:
@@ -81,6 +83,7 @@ def compact_serving(spark: SparkSession, args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of a keyed table that compaction has replaced. Nothing is removed."""
-    for folder in tables.superseded(spark, args.table):
+    """Print the folders of a table that later writes have replaced. Nothing is removed."""
+    versions = VersionedTable(spark, args.table).superseded()
+    for folder in versions + keyed_table.superseded(spark, args.table):
         print(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_text
-from skyledger.operators import keyed, quality, revisions
+from skyledger.operators import keyed, quality, repairs, revisions
 from skyledger.schemas import KEY
 from skyledger.session import unless_set
 from skyledger.sources.tables import save
@@ -50,6 +50,11 @@ def validate(log: DataFrame, output: str) -> Validated:
     )
 
 
+def write_repaired(log: DataFrame, output: str) -> DataFrame:
+    """Write a copy of every row with its faulty readings mended; return what was changed."""
+    return repairs.journal(save(repairs.repair(log), output))
+
+
 def compact(log: DataFrame, output: str) -> DataFrame:
     """Rewrite every row into a folder per month of ``date``; return the manifest of the folders.
 

@@ -38,4 +38,5 @@ def run(
             F.count_if(~F.col("at_stop")).alias("n_archived"),
         )
     )
-    return serving.join(counts, list(KEY), "left").fillna(0, ["n_archived_first", "n_archived"])
+    counted = serving.join(counts.hint("merge"), list(KEY), "left")
+    return counted.fillna(0, ["n_archived_first", "n_archived"])

@@ -60,7 +60,7 @@ def changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ``change`` is ``insert``, ``update`` or ``none``. For an update, ``changed_values`` lists the
     columns that differ.
     """
-    before = current.select(*KEY, F.struct(*VALUES).alias("before"))
+    before = current.select(*KEY, F.struct(*VALUES).alias("before")).hint("merge")
     differing = [F.expr(f"if({name} <=> before.{name}, NULL, '{name}')") for name in VALUES]
     changed_values = F.when(F.isnotnull("before"), F.concat_ws(",", *differing))
     change = (

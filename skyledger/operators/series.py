@@ -39,6 +39,11 @@ def with_positions(serving: DataFrame) -> DataFrame:
     return serving.withColumn("position", _rank() - 1)
 
 
+def in_order(serving: DataFrame) -> DataFrame:
+    """All rows sorted by city and date, with their ``position``. One shuffle serves both."""
+    return with_positions(serving.repartitionByRange("city")).sortWithinPartitions("city", "date")
+
+
 def first_days(serving: DataFrame, n_days: int) -> DataFrame:
     """Each city's first ``n_days`` rows. Spark applies the limit before the shuffle as well."""
     return serving.withColumn("_rank", _rank()).filter(F.col("_rank") <= n_days).drop("_rank")

@@ -48,6 +48,12 @@ def observation_quality(spark: SparkSession, data_dir: str, output: str | None =
     return quality.violations(validated.quarantine)
 
 
+def observation_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy the archive with faulty readings restored from their other unit; return the changes."""
+    output = output or new_workspace(spark, "repaired")
+    return archive.write_repaired(_log(spark, data_dir), output)
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the archive into monthly folders of few files; return their manifest."""
     return archive.compact(_log(spark, data_dir), output or new_workspace(spark, "compacted"))

@@ -75,6 +75,34 @@ WHERE greatest(abs(max_temp_f - (1.8 * max_temp_c + 32)), abs(min_temp_f - (1.8
                abs(precipitation_mm - 25.4 * precipitation_in)) > 0.25
 """
 
+
+def _repairs(measure: str, twin: str, low: int, high: int, fahrenheit: str = "NULL") -> str:
+    return f"""
+    SELECT ingest_seq, city, date, '{measure}' AS measure,
+        CASE WHEN isfinite({measure}) IS NOT TRUE AND restored IS NOT NULL THEN 'missing'
+             WHEN isfinite({measure}) AND {measure} NOT BETWEEN {low} AND {high} THEN 'implausible'
+             WHEN {fahrenheit} IS NULL OR (abs({measure} - restored) > 0.25) IS NOT TRUE THEN NULL
+             WHEN {measure} = {fahrenheit} THEN 'wrong_unit'
+             WHEN avg_temp_c NOT BETWEEN min_temp_c AND max_temp_c
+                 AND avg_temp_f BETWEEN min_temp_f AND max_temp_f THEN 'out_of_order' END AS fault,
+        {measure} AS old_value, restored AS new_value
+    FROM (SELECT *, CASE WHEN {twin} BETWEEN {low} AND {high}
+                         THEN floor(({twin}) * 10 + 0.5) / 10 END AS restored
+          FROM observation_log)
+    WHERE fault IS NOT NULL"""
+
+
+OBSERVATION_REPAIR = " UNION ALL ".join(
+    [
+        _repairs("max_temp_c", "(max_temp_f - 32) / 1.8", -90, 60, "max_temp_f"),
+        _repairs("min_temp_c", "(min_temp_f - 32) / 1.8", -90, 60, "min_temp_f"),
+        _repairs("avg_temp_c", "(avg_temp_f - 32) / 1.8", -90, 60, "avg_temp_f"),
+        _repairs("wind_kph", "wind_mph * 1.609344", 0, 500),
+        _repairs("precipitation_mm", "precipitation_in * 25.4", 0, 2000),
+        _repairs("humidity", "NULL::DOUBLE", 0, 100),
+    ]
+)
+
 ARCHIVE_COMPACTION = """
 SELECT coalesce(strftime(date, '%Y-%m'), 'unknown') AS month, count(*) AS n_rows,
     count(DISTINCT city) AS n_cities, min(ingest_seq) AS min_seq, max(ingest_seq) AS max_seq

@@ -9,7 +9,7 @@ from skyledger.functions.readings import HUMIDITY_EXTREMES, TEMPERATURE_EXTREMES
 from skyledger.jobs.report import write_report
 from skyledger.operators import series
 from skyledger.operators.report import Compare, Report
-from skyledger.schemas import KEY, MEASURES
+from skyledger.schemas import MEASURES
 from skyledger.session import new_workspace
 from skyledger.sources.datasets import read_table
 
@@ -31,7 +31,7 @@ def last_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table sorted by city and date, with each row's position in its city."""
-    return series.with_positions(_serving(spark, data_dir)).orderBy(*KEY)
+    return series.in_order(_serving(spark, data_dir))
 
 
 def city_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parquet on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,11 +33,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read(spark: SparkSession, locations: Sequence[str], schema: StructType | None) -> DataFrame:
+    """Parquet files or folders, with the given schema or else their own."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*locations)
+
+
 def read_if_present(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """An output's rows, or none if nothing has been written to it yet."""
-    if not exists(spark, location):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(location)
+    return read(spark, [location], schema) if exists(spark, location) else no_rows(spark, schema)
 
 
 def stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.schemas import REQUEST_KEY, RESPONSE
 from skyledger.session import materialize
 from skyledger.sources import files
 from skyledger.sources.http_client import HttpClient
-from skyledger.sources.tables import WRITE_FOLDERS, AppendTable, completed_writes
+from skyledger.sources.tables import AppendTable
 
 _UNNUMBERED_RESPONSE = StructType([column for column in RESPONSE if column.name != "response_id"])
 
@@ -106,14 +106,7 @@ class LiveHistory:
         return replace(self.client, seconds_between_requests=interval)
 
 
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
-    """The responses that a :class:`LiveHistory` has landed, or those in plain Parquet."""
-    if any(completed_writes(spark, location)):
-        return AppendTable(spark, location, RESPONSE).read()
-    return spark.read.schema(RESPONSE).parquet(location)
-
-
 def stream_responses(spark: SparkSession, location: str) -> DataFrame:
-    """Like :func:`read_responses`, as a stream."""
-    is_landing = any(completed_writes(spark, location))
-    return files.stream(spark, f"{location}/{WRITE_FOLDERS}" if is_landing else location, RESPONSE)
+    """The responses that a :class:`LiveHistory` lands, or those in plain Parquet, as a stream."""
+    landing = AppendTable(spark, location)
+    return files.stream(spark, landing.pattern if any(landing.writes()) else location, RESPONSE)

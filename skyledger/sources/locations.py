@@ -8,8 +8,9 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import CITY, OBSERVATION
-from skyledger.sources import files
+from skyledger.sources import keyed_table
 from skyledger.sources.serving import ConnectorTable, ServingTable, parquet_serving_table
+from skyledger.sources.tables import read_saved
 from skyledger.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 
 CASSANDRA_PORT = 9042
@@ -42,17 +43,14 @@ def serving_table(spark: SparkSession, location: str) -> ServingTable:
 
 
 def serving_rows(spark: SparkSession, location: str) -> DataFrame:
-    """The current rows of a serving table, or those of an export if it ends in ``.parquet``."""
-    if location.endswith(".parquet"):
-        return spark.read.schema(OBSERVATION).parquet(location)
-    table = serving_table(spark, location)
-    if not isinstance(table, ConnectorTable) and not files.exists(spark, location):
-        raise FileNotFoundError(f"There is no serving table at {location}")
-    return table.read()
+    """The current rows of a serving table, or those of an export or a rebuilt one."""
+    if urlsplit(location).scheme == "cassandra" or keyed_table.exists(spark, location):
+        return serving_table(spark, location).read()
+    return read_saved(spark, location, OBSERVATION)
 
 
 def city_list(spark: SparkSession, location: str) -> DataFrame:
     """The cities in a Parquet table, or one per line if ``location`` ends in ``.txt``."""
     if location.endswith(".txt"):
         return spark.read.text(location).toDF("city")
-    return spark.read.schema(CITY).parquet(location)
+    return read_saved(spark, location, CITY)

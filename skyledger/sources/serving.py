@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import latest_per_key, valid_rows
 from skyledger.schemas import KEY, LOADED_OBSERVATION, MESSAGE_ORDER, OBSERVATION_COLUMNS
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.keyed_table import KeyedTable
 
 CASSANDRA = "org.apache.spark.sql.cassandra"
 

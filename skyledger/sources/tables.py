@@ -10,18 +10,13 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from skyledger.operators.keyed import latest_per_key
-from skyledger.schemas import record
 from skyledger.sources import files
 
-WRITE_FOLDERS = "v[0-9]*-*"
-
 
 class Write(NamedTuple):
     """One write to a table."""
@@ -30,24 +25,28 @@ class Write(NamedTuple):
     folder: str
 
 
-def completed_writes(spark: SparkSession, path: str, after: int = -1) -> Iterator[Write]:
-    """The completed writes under ``path`` that are numbered above ``after``, newest first."""
-    folders = files.matching(spark, f"{path}/{WRITE_FOLDERS}")
-    begun = [Write(int(each.rpartition("/v")[2].partition("-")[0]), each) for each in folders]
-    for write in sorted(begun, reverse=True):
-        if write.number > after and files.exists(spark, f"{write.folder}/_SUCCESS"):
-            yield write
-
-
 @dataclass(frozen=True)
 class _NumberedFolders:
+    """Without a ``schema`` a table can be read, as its files have it, but not written."""
+
+    PREFIX: ClassVar[str]
+
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None = None
+
+    @property
+    def pattern(self) -> str:
+        """The glob of the folders of all writes, finished or not."""
+        return f"{self.path}/{self.PREFIX}-[0-9]*-*"
 
     def writes(self, after: int = -1) -> Iterator[Write]:
-        """See :func:`completed_writes`."""
-        return completed_writes(self.spark, self.path, after)
+        """The completed writes numbered above ``after``, newest first."""
+        folders = files.matching(self.spark, self.pattern)
+        begun = [Write(int(folder.split("-")[-2]), folder) for folder in folders]
+        for write in sorted(begun, reverse=True):
+            if write.number > after and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
+                yield write
 
     def last_number(self) -> int:
         """The number of the last completed write, or -1."""
@@ -58,7 +57,7 @@ class _NumberedFolders:
         folders = [write.folder for write in writes]
         if not folders:
             return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return files.read(self.spark, folders, self.schema)
 
     def _write_once(
         self, rows: DataFrame, number: int | None, partition_by: Sequence[str] = ()
@@ -67,7 +66,7 @@ class _NumberedFolders:
             number = self.last_number() + 1
         elif done := [write for write in self.writes(number - 1) if write.number == number]:
             return self.scan(done)
-        write = Write(number, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+        write = Write(number, f"{self.path}/{self.PREFIX}-{number:08d}-{uuid.uuid4().hex[:8]}")
         writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(write.folder)
@@ -77,6 +76,8 @@ class _NumberedFolders:
 class VersionedTable(_NumberedFolders):
     """A table that each write replaces as a whole."""
 
+    PREFIX = "version"
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
     ) -> DataFrame:
@@ -87,10 +88,16 @@ class VersionedTable(_NumberedFolders):
         """The newest complete version, or no rows if there is none."""
         return self.scan(islice(self.writes(), 1))
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job to remove."""
+        return [write.folder for write in islice(self.writes(), 1, None)]
+
 
 class AppendTable(_NumberedFolders):
     """A table that each write adds to."""
 
+    PREFIX = "batch"
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. A ``batch_id`` is never written twice."""
         return self._write_once(rows, batch_id)
@@ -100,101 +107,14 @@ class AppendTable(_NumberedFolders):
         return self.scan(self.writes())
 
 
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and a log of later changes.
-
-    Of two rows with one key the greater in ``order`` wins, and after that the one written later.
-    An upsert costs as much as its own rows, and repeating it changes nothing.
-    """
-
-    # Every so many upserts the changes are folded into the snapshot, provided that they have
-    # reached this share of its size. A large table is thus not rewritten for a few small batches.
-    COMPACT_EVERY = 16
-    COMPACT_AT_SHARE = 0.25
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-    ):
-        stored = record(schema, write_number=LongType())
-        self.spark = spark
-        self.keys = list(keys)
-        self.order = list(order)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", stored)
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store ``rows`` and return them as written. Without an order their keys must differ.
-
-        A stream that derives its rows from this very table gives its ``batch_id`` with every
-        upsert, so that a repeated batch is not applied on top of itself.
-        """
-        if self.order:
-            rows = latest_per_key(rows, self.keys, self.order)
-        number = self._next_number() if batch_id is None else batch_id
-        numbered = rows.withColumn("write_number", F.lit(number).cast("long"))
-        written = self._changes.append(numbered, number)
-        if (number + 1) % self.COMPACT_EVERY == 0:
-            snapshot, changes = self._live()
-            if self._bytes(changes) >= self._bytes(snapshot) * self.COMPACT_AT_SHARE:
-                self.compact()
-        return written.drop("write_number")
-
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``within`` on the key columns that it has."""
-        snapshot, changes = self._live()
-        return self._merge(snapshot + changes, within).drop("write_number")
-
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, after which a read is a plain scan.
-
-        Its files are sorted by key, so that a filter on the first key column skips most pages.
-        """
-        snapshot, changes = self._live()
-        if changes:
-            current = self._merge(snapshot + changes).sortWithinPartitions(*self.keys)
-            self._snapshots.replace(current, version=changes[0].number)
-
-    def _next_number(self) -> int:
-        return max(self._changes.last_number(), self._snapshots.last_number()) + 1
-
-    def _live(self) -> tuple[list[Write], list[Write]]:
-        """The newest snapshot, if any, and the changes after it."""
-        snapshot = list(islice(self._snapshots.writes(), 1))
-        return snapshot, list(self._changes.writes(snapshot[0].number if snapshot else -1))
-
-    def _merge(self, writes: list[Write], within: DataFrame | None = None) -> DataFrame:
-        rows = self._changes.scan(writes)
-        if within is not None:
-            rows = rows.join(within, within.columns, "left_semi").select(*rows.columns)
-        if len(writes) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.order, "write_number"])
-        return rows
-
-    def _bytes(self, writes: list[Write]) -> int:
-        return sum(files.size(self.spark, write.folder) for write in writes)
-
-
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows``, and return them as written."""
     return VersionedTable(rows.sparkSession, path, rows.schema).replace(rows, partition_by)
 
 
-def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    """What was last saved at ``path``, with the schema that its files have."""
-    newest = next(completed_writes(spark, path), None)
-    if newest is None:
-        raise FileNotFoundError(f"Nothing has been saved at {path}")
-    return spark.read.parquet(newest.folder)
-
-
-def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders that compaction has replaced in a keyed table, for a retention job to remove."""
-    snapshots = list(completed_writes(spark, f"{path}/snapshots"))
-    folded = snapshots[0].number if snapshots else -1
-    changes = [each for each in completed_writes(spark, f"{path}/changes") if each.number <= folded]
-    return [write.folder for write in snapshots[1:] + changes]
+def read_saved(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the versioned table, append table or plain Parquet that has to be at ``path``."""
+    for table in (VersionedTable(spark, path, schema), AppendTable(spark, path, schema)):
+        if any(table.writes()):
+            return table.read()
+    return files.read(spark, [path], schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import unless_set
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.keyed_table import KeyedTable
 
 # Without a watermark no state expires, so it belongs on disk and not in the heap.
 _STATE_SETTINGS = {

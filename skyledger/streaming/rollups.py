@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.readings import EXTREMES, measures_of, plausible, without_nan
 from skyledger.operators.keyed import valid_rows
-from skyledger.sources.tables import KeyedTable
+from skyledger.sources.keyed_table import KeyedTable
 from skyledger.streaming.job import StreamJob, batch_sink, upsert_job
 
 _WEEK = ("city", "week_start")

@@ -11,7 +11,7 @@ from skyledger.schemas import MEASURES
 from tests import builders as b
 
 HOT_CITY, HOT_DAY = "Hotby", b.jan(20)
-CITIES = [HOT_CITY, "Arby", "arby", "Arby ", "Å", "Å", "O'Dale & \"Co\", +~*", "東京", " ", "7"]
+CITIES = [HOT_CITY, "Arby", "arby", "Arby ", "Å", "A\u030a", "O'Dale & \"Co\", +~*", "東京", " ", "7"]
 
 _READINGS = [None, b.NAN, b.INF, -b.INF, -999.0, 9999.0, -90.0, 60.0, 0.0, 9.5, 10.2, -12.5]
 _CONDITIONS = [None, "", " fair ", 'a "humidity":"NaN"', "x" * 3000]

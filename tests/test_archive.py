@@ -7,9 +7,10 @@ from collections import defaultdict
 from itertools import groupby, zip_longest
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs import archive
-from skyledger.operators import arrivals, profiles, revisions
+from skyledger.operators import arrivals, profiles, quality, repairs, revisions
 from skyledger.plans.archive import approx_distinct_keys, approx_measure_quantiles
 from skyledger.schemas import OBSERVATION_LOG
 from skyledger.sources.datasets import read_table
@@ -44,6 +45,24 @@ def test_validation_puts_each_row_in_exactly_one_table(spark, tmp_path):
     assert tuples(quarantine, "ingest_seq", "rules") == expected
 
 
+def test_damaged_readings_are_restored_to_within_the_rounding_of_their_twins(spark, data_root):
+    log = read_table(spark, str(data_root / "sf0.001"), "observation_log")
+    truth = quality.with_broken_rules(log).filter("size(rules) = 0").drop("rules")
+    # The damage is made up for the test.
+    damage = {
+        "max_temp_c": "min_temp_c",
+        "min_temp_c": "max_temp_c",
+        "avg_temp_c": "avg_temp_f",
+        "wind_kph": "9999D",
+        "precipitation_mm": "double('nan')",
+    }
+    damaged = truth.withColumns({name: F.expr(value) for name, value in damage.items()})
+    restored = {row["ingest_seq"]: row for row in dicts(repairs.repair(damaged))}
+    errors = [abs(row[m] - restored[row["ingest_seq"]][m]) for row in dicts(truth) for m in damage]
+    assert max(errors) < 0.35
+    assert repairs.journal(repairs.repair(truth)).count() == 0
+
+
 def test_compacting_twice_keeps_every_row_once_in_one_file_per_month(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "observation_log")
     for _ in range(2):

@@ -1,6 +1,7 @@
 """The commands, run one after another as an operator would."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from skyledger.cli import main
 from skyledger.schemas import OBSERVATION, RESPONSE
@@ -36,6 +37,8 @@ def test_two_days_in_the_life_of_an_installation(spark, tmp_path, skyledger):
     skyledger("load --root @/live")
     skyledger("compact-serving --root @/live")
     assert len(skyledger("superseded @/live/serving").splitlines()) == 3
+    assert len(skyledger("superseded @/live/cursors").splitlines()) == 1
+    assert skyledger("superseded @/live/rejected_requests") == ""
     assert locations.serving_rows(spark, f"{tmp_path}/live/serving").count() == 4
 
     shown = skyledger("report --root @/live --range 0 2 --output @/report")
@@ -46,7 +49,7 @@ def test_two_days_in_the_life_of_an_installation(spark, tmp_path, skyledger):
     assert '"date":"2024-01-30"' in skyledger("replay --root @/live --output @/texts")
     assert "2024-01-29" in skyledger("monitor weekly-summary --root @/live --output @/weeks")
     skyledger("archive rebuild --root @/live --output @/rebuilt")
-    assert read_saved(spark, f"{tmp_path}/rebuilt").count() == 3
+    assert locations.serving_rows(spark, f"{tmp_path}/rebuilt").count() == 3
 
 
 def test_a_named_query_is_shown_and_saved(spark, tmp_path, odd_dir, skyledger):
@@ -57,5 +60,5 @@ def test_a_named_query_is_shown_and_saved(spark, tmp_path, odd_dir, skyledger):
 def test_a_location_has_to_be_given_and_to_exist(skyledger):
     with pytest.raises(SystemExit, match="--archive or --root"):
         skyledger("load --topic @/topic")
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="mistyped"):
         skyledger("report --serving @/mistyped --output @/report")

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 
 from skyledger.schemas import RESPONSE
 from skyledger.sources import http_client
-from skyledger.sources.history import LiveHistory, read_responses, stream_responses
+from skyledger.sources.history import LiveHistory, stream_responses
+from skyledger.sources.tables import read_saved
 from skyledger.streaming import replay
 from tests.builders import frame, jan
 from tests.support import assert_same_rows, dicts, tuples
@@ -59,7 +60,7 @@ def plan(spark, cities, days=(1,)):
 def test_each_answer_or_error_is_landed_once_and_without_the_credential(spark, live):
     live.fetch(plan(spark, ["Å & B", "Nowhere", "Slowby"]))
 
-    landed = read_responses(spark, live.landing)
+    landed = read_saved(spark, live.landing)
     url = "https://history.example/days?q=Slowby&dt=2024-01-01&key=[redacted]"
     assert tuples(landed, "city", "http_status", "body", "fetch_error") == [
         ("Nowhere", 400, "Nowhere 2024-01-01 [redacted]", None),

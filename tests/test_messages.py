@@ -22,7 +22,9 @@ GOOD = json.dumps(observation(), default=str)
 ODD_VALUES = [
     *[None, b"", b" ", b"null", b"[]", b"{}", b"7", b'"text"', b'{"city": "\xc3"}'],
     *[f"[{GOOD}]", f"{GOOD} x", f"{GOOD}{GOOD}", f"{GOOD},{GOOD}", f"{GOOD}]", f" \n{GOOD}\t"],
-    *[GOOD[:-1], GOOD[:-1] + ",}", GOOD.replace('"', "'"), "﻿" + GOOD, GOOD.encode("utf-16")],
+    *[GOOD[:-1], GOOD[:-1] + ",}", GOOD.replace('"', "'"), "\ufeff" + GOOD],
+    GOOD.encode("utf-16"),
+    *[b'{"city": "\xed\xa0\x80"}', b'{"city": "\xc0\xaf"}', b'{"city": "\xf4\x90\x80\x80"}'],
     '{}],"seal":1}',
     '{"city": "A", "city": "B", "humidity": 1, "humidity": "2", "wind_kph": "3", "wind_kph": 4}',
     '{"city": "A", "city": null, "extra": {"a": 1, "a": 2}, "humidity": {"a": 1, "a": 2}}',

@@ -4,11 +4,12 @@ import shutil
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
 from skyledger.schemas import LOADED_OBSERVATION, MESSAGE, record
-from skyledger.sources import locations, tables, topics
+from skyledger.sources import keyed_table, locations, tables, topics
 from skyledger.sources.serving import ConnectorTable
 from tests.builders import after, frame, message, observation
 from tests.support import dicts, tuples
@@ -22,7 +23,7 @@ def rows(spark, *values, schema=ROW):
 
 
 def test_saving_replaces_a_table_without_disturbing_its_readers(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException):
         tables.read_saved(spark, str(tmp_path))
     first = tables.save(rows(spark, ("a", 1, "old")), str(tmp_path))
     tables.save(first.withColumn("value", F.lit("new")), str(tmp_path))
@@ -40,12 +41,12 @@ def test_a_batch_is_appended_once_and_an_unfinished_write_not_at_all(spark, tmp_
 
 
 def test_a_keyed_table_compacts_itself_and_needs_no_superseded_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables.KeyedTable, "COMPACT_EVERY", 2)
-    table = tables.KeyedTable(spark, str(tmp_path), ROW, ["key"], ["seq"])
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ROW, ["key"], ["seq"])
     table.upsert(rows(spark, ("a", 1, "replaced"), ("a", 5, "kept"), ("b", 1, "replaced")))
     table.upsert(rows(spark, ("a", 3, "late"), ("b", 2, None)))
 
-    replaced = tables.superseded(spark, str(tmp_path))
+    replaced = keyed_table.superseded(spark, str(tmp_path))
     assert len(replaced) == 2
     for folder in replaced:
         shutil.rmtree(urlsplit(folder).path)
