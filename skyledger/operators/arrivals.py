@@ -1,6 +1,6 @@
 """How far the order of arrival departs from the order of dates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import valid_rows
@@ -11,32 +11,44 @@ from skyledger.schemas import KEY
 def lateness(log: DataFrame) -> DataFrame:
     """Per city: how many rows came after a newer date, and by how many days at most.
 
-    A late row is an insert if it is the first for its date, and an overwrite otherwise. The
-    windows run over a city's distinct dates, which the calendar bounds, and never over its rows.
+    A late row is an insert if it is the first for its date, and an overwrite otherwise. Ordinary
+    cities take one shuffle. Hot ones are cut into chunks, each of which is told the newest date
+    of the chunks before it.
     """
     rows = valid_rows(log).select(*KEY, "ingest_seq")
-    placed = HotKeys.find(rows, KEY).join(rows, _timeline(rows), KEY, "inner", "ingest_seq")
-    is_late = F.col("ingest_seq") > F.col("overtaken_at")
-    is_first = F.col("ingest_seq") == F.col("first_seq")
-    return placed.groupBy("city").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_late & is_first).alias("n_late_inserts"),
-        F.count_if(is_late & ~is_first).alias("n_late_overwrites"),
-        F.max("days_behind").alias("max_days_behind"),
-    )
+    hot = HotKeys.find(rows, ["city"])
+    if not hot:
+        return _tally(rows, _newest_so_far("city"))
+    ordinary, chunked = hot.split(rows, "ingest_seq")
+    informed = chunked.join(_newest_before(chunked), ["city", "chunk"], "left")
+    newest = F.greatest("newest_before", _newest_so_far("city", "chunk"))
+    return _tally(ordinary, _newest_so_far("city")).union(_tally(informed, newest))
+
+
+def _newest_so_far(*group: str) -> Column:
+    arrival = Window.partitionBy(*group).orderBy("ingest_seq")
+    return F.max("date").over(arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _timeline(rows: DataFrame) -> DataFrame:
-    """Per key: its first arrival, that of any newer date, and how far behind its last one was."""
-    keys = rows.groupBy(*KEY).agg(
-        F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq")
+def _newest_before(chunked: DataFrame) -> DataFrame:
+    chunks = chunked.groupBy("city", "chunk").agg(F.max("date").alias("date"))
+    earlier = Window.partitionBy("city").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.select("city", "chunk", F.max("date").over(earlier).alias("newest_before"))
+
+
+def _tally(rows: DataFrame, newest: Column) -> DataFrame:
+    """Count up the rows, given the ``newest`` date of their city at the time that each arrived."""
+    placed = rows.withColumn("days_behind", F.datediff(newest, "date"))
+    is_late = (F.col("days_behind") > 0).cast("int")
+    dates = placed.groupBy(*KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(is_late).alias("n_late"),
+        F.min_by(is_late, "ingest_seq").alias("n_late_inserts"),
+        F.max("days_behind").alias("days_behind"),
+    )
+    return dates.groupBy("city").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_late_inserts").alias("n_late_inserts"),
+        F.sum(F.col("n_late") - F.col("n_late_inserts")).alias("n_late_overwrites"),
+        F.max("days_behind").alias("max_days_behind"),
     )
-    city = Window.partitionBy("city")
-    newer_dates = city.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("overtaken_at", F.min("first_seq").over(newer_dates))
-
-    # Only a first arrival can raise a city's newest date, and a last one is the furthest behind.
-    ends = keys.withColumn("seq", F.explode(F.array_distinct(F.array("first_seq", "last_seq"))))
-    so_far = city.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = ends.withColumn("days_behind", F.datediff(F.max("date").over(so_far), "date"))
-    return ends.filter("seq = last_seq").select(*KEY, "first_seq", "overtaken_at", "days_behind")

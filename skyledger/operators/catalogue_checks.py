@@ -48,7 +48,7 @@ def aliases(responses: DataFrame) -> DataFrame:
         .agg(F.min_by("city", preference).alias("main_name"), F.count("*").alias("n_names"))
         .filter("n_names > 1")
     )
-    named = HotKeys.find(places, _PLACE).join(places, shared, _PLACE, "inner", spread_by="city")
+    named = HotKeys.find(places, _PLACE).join(places, shared, "inner", spread_by="city")
     return named.select("city", "main_name", "n_names", *_PLACE)
 
 

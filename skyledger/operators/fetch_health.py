@@ -24,9 +24,8 @@ def daily(responses: DataFrame) -> DataFrame:
         F.min("response_id").alias("first_id"),
         F.max(F.when(~F.col("failed"), F.col("response_id"))).alias("last_good_id"),
     )
-    attempts = HotKeys.find(rows, REQUEST_KEY).join(
-        rows.distinct(), requests, REQUEST_KEY, "inner", spread_by="response_id"
-    )
+    hot = HotKeys.find(rows, REQUEST_KEY)
+    attempts = hot.join(rows.distinct(), requests, "inner", spread_by="response_id")
     days = attempts.groupBy("fetch_day").agg(
         F.count("*").alias("n_attempts"),
         F.count_distinct("city").alias("n_cities"),

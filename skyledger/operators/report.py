@@ -117,7 +117,7 @@ class Report:
 
     def _clamped(self, by_city: DataFrame) -> DataFrame:
         """Join the selections to rows that know their city's ``last_position``, and clamp them."""
-        sized = self._hot.join(self.selections, by_city, ["city"], "left", spread_by="request_id")
+        sized = self._hot.join(self.selections, by_city, "left", spread_by="request_id")
         usable = "last_position IS NOT NULL AND range_lo IS NOT NULL AND range_hi IS NOT NULL"
         clamped = sized.selectExpr(
             "request_id",

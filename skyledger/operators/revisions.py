@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import valid_rows
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import KEY, VALUES
-from skyledger.session import materialize, shuffle_partitions
+from skyledger.session import materialize
 
 _CHUNK_KEY = (*KEY, "chunk")
-_VERSION_COLUMNS = (*KEY, "version", "from_seq", "to_seq", "n_deliveries")
+_HISTORY_COLUMNS = (*KEY, "version", "from_seq", "to_seq", "n_deliveries", "values.*")
 
 
 def history(log: DataFrame) -> DataFrame:
@@ -24,13 +23,11 @@ def history(log: DataFrame) -> DataFrame:
     """
     rows = valid_rows(log).select(*KEY, "ingest_seq", F.struct(*VALUES).alias("values"))
     hot = HotKeys.find(rows, KEY)
-    if hot:
-        ordinary = _versions(rows.filter(~hot.is_hot()), KEY).select(*_VERSION_COLUMNS, "values")
-        chunked = _versions(_in_chunks(rows.filter(hot.is_hot())), _CHUNK_KEY)
-        versions = ordinary.unionByName(_stitch(materialize(chunked, "hot-key-versions")))
-    else:
-        versions = _versions(rows, KEY)
-    return versions.select(*_VERSION_COLUMNS, "values.*")
+    if not hot:
+        return _versions(rows, KEY).select(*_HISTORY_COLUMNS)
+    ordinary, chunked = hot.split(rows, "ingest_seq")
+    stitched = _stitch(materialize(_versions(chunked, _CHUNK_KEY), "hot-key-versions"))
+    return _versions(ordinary, KEY).unionByName(stitched).select(*_HISTORY_COLUMNS)
 
 
 def _versions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -55,18 +52,9 @@ def _versions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_chunks(rows: DataFrame) -> DataFrame:
-    """Add ``chunk``, which cuts the rows into stretches of ``ingest_seq`` of about equal size."""
-    n_chunks = 2 * shuffle_partitions(rows.sparkSession)
-    cuts = QuantileDiscretizer(
-        numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol="ingest_seq", outputCol="chunk"
-    )
-    return cuts.fit(rows).transform(rows).withColumn("chunk", F.col("chunk").cast("int"))
-
-
 def _stitch(versions: DataFrame) -> DataFrame:
     """Renumber chunk-local versions across their key, merging those that span a cut."""
-    joined = versions.join(_seams(versions), list(_CHUNK_KEY))
+    joined = versions.join(_seams(versions), list(_CHUNK_KEY), "left")
     return joined.filter("version > 1 OR NOT continues").selectExpr(
         *KEY,
         "int(versions_before + version - int(continues)) AS version",

@@ -1,13 +1,14 @@
-"""Finding keys that are too large for one task, and salting joins on them.
+"""Finding keys that are too large for one task, and splitting them for joins and windows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
-side that was just aggregated on the join key does not, and that is the usual case here.
+Adaptive execution splits no window, and a skewed join only if both sides come straight from a
+shuffle. A lookup side that was just aggregated on the join key does not.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +16,29 @@ from skyledger.session import shuffle_partitions
 
 # Session setting: fewer rows than this are never worth splitting.
 MIN_HOT_ROWS = "spark.skyledger.minHotRows"
-_DEFAULT_MIN_HOT_ROWS = 20_000
+_DEFAULT_MIN_HOT_ROWS = 30_000
 
+# Keys are counted in this many hash buckets per task. A bucket is hot from 8 times the mean size,
+# which is a quarter of a task's share, and is then cut into slices of twice the mean.
 _BUCKETS_PER_TASK = 32
 _MAX_BUCKETS = 65_536
 _HOT_OVER_MEAN = 8
 _SLICE_OVER_MEAN = 2
 
+_SAMPLES_PER_CHUNK = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The crowded hash buckets of a table's keys, and into how many slices to cut each."""
+    """The crowded hash buckets of a table's keys, and into how many slices to cut each.
+
+    It is false if there are none. ``n_rows`` is the number of rows in all of them.
+    """
 
     keys: Sequence[str]
     n_buckets: int
     slices: Mapping[int, int]
+    n_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -38,38 +47,45 @@ class HotKeys:
         n_buckets = min(shuffle_partitions(spark) * _BUCKETS_PER_TASK, _MAX_BUCKETS)
         counts = dict(rows.groupBy(_bucket(keys, n_buckets)).count().collect())
         mean = sum(counts.values()) / n_buckets
-        least = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-        slices = {
-            bucket: math.ceil(count / (mean * _SLICE_OVER_MEAN))
-            for bucket, count in counts.items()
-            if count >= max(least, mean * _HOT_OVER_MEAN)
-        }
-        return cls(tuple(keys), n_buckets, slices)
+        floor = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        hot = {bucket: n for bucket, n in counts.items() if n >= max(floor, mean * _HOT_OVER_MEAN)}
+        slices = {bucket: math.ceil(n / (mean * _SLICE_OVER_MEAN)) for bucket, n in hot.items()}
+        return cls(tuple(keys), n_buckets, slices, sum(hot.values()))
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
-    def is_hot(self) -> Column:
-        """Whether a row's key lies in a crowded bucket."""
-        return _bucket(self.keys, self.n_buckets).isin(*self.slices)
-
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
-    ) -> DataFrame:
-        """``rows.join(lookup, on, how)`` with hot rows spread by the column ``spread_by``.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
+        """An ``inner`` or ``left`` join on the keys, with hot rows spread by a further column.
 
-        ``how`` is ``inner`` or ``left``, and ``on`` includes the keys. Only the lookup rows of
-        hot buckets are copied, once per slice, which adds about half the lookup at the worst.
-        Neither side is broadcast: both grow with the data, and far beyond their size on disk.
+        Only the lookup rows of hot buckets are copied, once per slice, which adds about half the
+        lookup at the worst. Neither side is broadcast: both grow with the data, and far beyond
+        their size on disk.
         """
         if not self:
-            return rows.join(lookup.hint("merge"), list(on), how)
-        by_bucket = F.create_map(*[F.lit(n) for pair in self.slices.items() for n in pair])
+            return rows.join(lookup.hint("merge"), list(self.keys), how)
+        by_bucket = F.expr(f"map({', '.join(f'{b}, {n}' for b, n in self.slices.items())})")
         bucket = _bucket(self.keys, self.n_buckets)
         n_slices = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_slices))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def split(self, rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys with the number of their ``chunk``.
+
+        Chunks are consecutive stretches of the numeric column ``order``. A sample decides where
+        they are cut, so it affects their balance and nothing else.
+        """
+        is_hot = _bucket(self.keys, self.n_buckets).isin(*self.slices)
+        hot = rows.filter(is_hot)
+        n_chunks = sum(self.slices.values())
+        sample = hot.sample(min(_SAMPLES_PER_CHUNK * n_chunks / self.n_rows, 1.0), seed=0)
+        cuts = QuantileDiscretizer(
+            numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol=order, outputCol="chunk"
+        )
+        chunked = cuts.fit(sample).transform(hot)
+        return rows.filter(~is_hot), chunked.withColumn("chunk", F.col("chunk").cast("int"))
 
 
 def _bucket(keys: Sequence[str], n_buckets: int) -> Column:

@@ -75,7 +75,7 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert not HotKeys.find(rows.filter("key != -1"), ["key"])
 
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = HotKeys.find(rows, ["key"]).join(rows, lookup, ["key"], "left", spread_by="id")
+        joined = HotKeys.find(rows, ["key"]).join(rows, lookup, "left", spread_by="id")
         tasks = joined.filter("key = -1").groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 10_000
         assert_same_rows(joined, rows.join(lookup, "key", "left"))
