@@ -15,6 +15,7 @@ DEFAULT_TOPIC = "daily_observations"
 BATCH_MESSAGES_PER_TASK = 1_000_000
 
 _LANE = ("msg_partition", "stretch", "key_group")
+# A stretch spans 2**18 values of `send_order`, and so at most as many messages of one key.
 _STRETCH_BITS = 18
 
 # A message's columns, and what Spark's Kafka source calls them.
@@ -137,7 +138,10 @@ class KafkaTopic:
 
 
 def _to_kafka_records(messages: DataFrame) -> DataFrame:
-    """``(key, value)`` rows arranged so that one task sends all of a key's messages, in order."""
+    """``(key, value)`` rows arranged so that one task sends all of a key's messages, in order.
+
+    Kafka keeps no order between senders. In an ingest, the look-back bounds a key's messages.
+    """
     arranged = messages.repartition("msg_key").sortWithinPartitions("msg_key", "send_order")
     return arranged.selectExpr("msg_key AS key", "msg_value AS value")
 
