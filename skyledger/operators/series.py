@@ -3,10 +3,12 @@
 The table has one row per city and date, so the calendar bounds every window over a city.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.readings import series_summary
+from skyledger.functions.readings import plausible, series_summary
 
 
 def cities(serving: DataFrame) -> DataFrame:
@@ -66,5 +68,26 @@ def gaps(serving: DataFrame) -> DataFrame:
     return steps.filter("n_missing > 0")
 
 
+def fill_gaps(serving: DataFrame, measures: Sequence[str], max_missing: int = 4) -> DataFrame:
+    """The plausible ``measures`` of each day, with gaps of up to ``max_missing`` days bridged.
+
+    An added day has ``is_filled`` set, and lies on the straight line between its gap's two ends.
+    """
+    known = serving.select("city", "date", *[plausible(name).alias(name) for name in measures])
+    following = F.lead(F.struct("date", *measures)).over(Window.partitionBy("city").orderBy("date"))
+    distance = F.datediff("next.date", "date")
+    n_added = F.when(distance - 1 <= max_missing, distance - 1).otherwise(0)
+    days = known.withColumn("next", following)
+    days = days.withColumn("step", F.explode(F.sequence(F.lit(0), n_added)))
+    is_filled, share = F.col("step") > 0, F.col("step") / distance
+
+    def value(name: str) -> Column:
+        on_the_line = F.col(name) + (F.col(f"next.{name}") - F.col(name)) * share
+        return F.when(is_filled, on_the_line).otherwise(F.col(name)).alias(name)
+
+    date = F.date_add("date", F.col("step")).alias("date")
+    return days.select("city", date, *map(value, measures), is_filled.alias("is_filled"))
+
+
 def _rank() -> Column:
     return F.row_number().over(Window.partitionBy("city").orderBy("date"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.plans import (
     archive,
+    climate,
     fetching,
     ingest,
     load,
@@ -17,7 +18,7 @@ from skyledger.plans import (
     upkeep,
 )
 
-MODULES = (planning, fetching, ingest, topic, load, monitors, archive, upkeep, report)
+MODULES = (planning, fetching, ingest, topic, load, monitors, archive, upkeep, report, climate)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from skyledger.sources.datasets import TABLES, table_path
 
 # Results of arithmetic, whose last digits depend on the order of the operations.
-_COMPUTED = {"mean_temp_c", "total_precipitation_mm"}
+_COMPUTED = {"mean_temp_c", "total_precipitation_mm", "normal_c", "anomaly_c", "z_score"}
 
 
 def duckdb_over(data_dir):
