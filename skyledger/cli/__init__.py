@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
 
 from skyledger import __version__
 from skyledger.cli import ingest, queries, streams, tables
@@ -21,9 +20,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main() -> None:
     """Run one command. An error is raised, so that the process ends with a failing status."""
-    args = build_parser().parse_args(argv)
+    args = build_parser().parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    args.handler(build_session(f"skyledger {args.command}"), args)
+    with build_session(f"skyledger {args.command}") as spark:
+        args.handler(spark, args)

@@ -70,7 +70,7 @@ def observations(responses: DataFrame) -> DataFrame:
     Copies of a response are dropped after flattening, so that no body is shuffled.
     """
     accepted = assess(responses).filter(is_accepted())
-    return accepted.select("response_id", *OBSERVATION_COLUMNS).distinct()
+    return accepted.select("response_id", *OBSERVATION_COLUMNS).dropDuplicates(["response_id"])
 
 
 def rejected_body() -> Column:

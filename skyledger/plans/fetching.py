@@ -46,7 +46,7 @@ def first_forecast_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_day.date AS date_text",
         "first_day.day.*",
     )
-    return days.withColumn("condition", F.col("condition.text")).distinct()
+    return days.withColumn("condition", F.col("condition.text")).dropDuplicates(["response_id"])
 
 
 def response_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

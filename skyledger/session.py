@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,21 +29,30 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those ``settings`` that the session leaves open."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """For the length of a block, apply those ``settings`` that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    return overriding(spark, {name: settings[name] for name in left_open})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:

@@ -1,14 +1,14 @@
 """Running the streaming queries of a job as one."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.session import unless_set
+from skyledger.session import overriding, unless_set
 from skyledger.sources.keyed_table import KeyedTable
 
 # Without a watermark no state expires, so it belongs on disk and not in the heap.
@@ -29,12 +29,13 @@ class StreamJob:
     """Queries that have not been started, and a way to read what they have stored.
 
     Each query has its own checkpoint and resumes from it. If one fails, the others are stopped
-    and its error is raised.
+    and its error is raised. ``settings`` take the place of the session's for these queries.
     """
 
     spark: SparkSession
     sinks: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
@@ -48,27 +49,26 @@ class StreamJob:
         with ExitStack() as running:
             queries = []
             # A query copies the session's settings as it starts.
-            with unless_set(self.spark, _STATE_SETTINGS):
+            with unless_set(self.spark, _STATE_SETTINGS), overriding(self.spark, self.settings):
                 for sink in self.sinks:
                     queries.append(sink.trigger(**trigger).start())
                     running.callback(queries[-1].stop)
             _await_all(queries)
         for last in filter(None, (query.lastProgress for query in queries)):
-            _log.info("%s stopped at batch %d", last.sink.description, last.batchId)
+            _log.info("%s stopped at batch %d", last.name, last.batchId)
         return self.read()
 
 
 def parquet_sink(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append ``rows`` to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    return _writer(rows, checkpoint).format("parquet").option("path", path)
 
 
 def batch_sink(
     rows: DataFrame, write: Callable[[DataFrame, int], object], checkpoint: str
 ) -> DataStreamWriter:
     """Hand each batch's new or changed rows and its id to ``write``, which must be repeatable."""
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write)
+    return _writer(rows, checkpoint).outputMode("update").foreachBatch(write)
 
 
 def upsert_job(aggregate: DataFrame, keys: Sequence[str], output: str) -> StreamJob:
@@ -87,6 +87,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _writer(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """A query goes by its checkpoint in logs and metrics, since no two may share one."""
+    return rows.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+
+
 def _await_all(queries: list[StreamingQuery]) -> None:
     while queries:
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]

@@ -1,13 +1,19 @@
 """The topic's volume, rejects and backfill share over sliding windows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import utc_day
 from skyledger.functions.readings import has_valid_key
 from skyledger.operators import messages
+from skyledger.session import SHUFFLE_PARTITIONS
 from skyledger.streaming.job import StreamJob, upsert_job
 
+# The state is one row per window, however many messages there are, and tasks sum up their own.
+_FEW_STATE_STORES = {SHUFFLE_PARTITIONS: "4"}
+
 
 def watch(
     topic: DataFrame, output: str, length: str = "1 hour", every: str = "15 minutes"
@@ -33,4 +39,4 @@ def watch(
         *[figure.alias(name) for name, figure in figures.items()]
     )
     health = windows.select(F.col("window.start").alias("window_start"), *figures)
-    return upsert_job(health, ["window_start"], output)
+    return replace(upsert_job(health, ["window_start"], output), settings=_FEW_STATE_STORES)

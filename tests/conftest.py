@@ -4,11 +4,10 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators.skew import MIN_HOT_ROWS
-from skyledger.session import build_session
+from skyledger.session import build_session, overriding
 from skyledger.sources.datasets import TABLES, table_path
 from tests.builders import add_file
 from tests.odd_tables import odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -40,5 +39,5 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_hot_keys(spark):
     """Treat a key as hot however few rows it has, so that small inputs take the skew paths."""
-    with settings(spark, {MIN_HOT_ROWS: "2"}):
+    with overriding(spark, {MIN_HOT_ROWS: "2"}):
         yield

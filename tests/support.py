@@ -1,8 +1,7 @@
-"""Helpers for comparing results and changing settings."""
+"""Helpers for comparing results."""
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
@@ -59,22 +58,6 @@ def bag(rows) -> Counter:
     return Counter(tuple(_comparable(*item) for item in row.items()) for row in rows)
 
 
-@contextmanager
-def settings(spark, overrides):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _comparable(name, value):
     if not isinstance(value, float):
         return value

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from skyledger.cli import main
+from skyledger.cli import build_parser
 from skyledger.schemas import OBSERVATION, RESPONSE
 from skyledger.sources import locations
 from skyledger.sources.tables import read_saved
@@ -16,7 +16,9 @@ def skyledger(spark, tmp_path, capsys):
     """Run a command line in which ``@`` stands for a scratch folder, and return its output."""
 
     def run(line: str) -> str:
-        main([word.replace("@", str(tmp_path)) for word in line.split()])
+        words = [word.replace("@", str(tmp_path)) for word in line.split()]
+        args = build_parser().parse_args(words)
+        args.handler(spark, args)
         return capsys.readouterr().out
 
     return run

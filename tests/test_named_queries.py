@@ -3,7 +3,8 @@
 import pytest
 
 from skyledger.plans.catalog import named_queries
-from tests.support import assert_matches_sql, settings, sql_of
+from skyledger.session import overriding
+from tests.support import assert_matches_sql, sql_of
 
 WITH_SQL = [pytest.param(each, id=name) for name, each in named_queries().items() if sql_of(each)]
 
@@ -17,7 +18,7 @@ def test_on_sample_data(spark, data_root, query):
 @pytest.mark.usefixtures("small_hot_keys")
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, query):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
         assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
 
 

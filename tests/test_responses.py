@@ -15,6 +15,11 @@ def test_the_city_comes_from_the_request_and_the_rest_from_the_first_day(spark):
     assert dicts(responses.observations(landed)) == [expected]
 
 
+def test_a_negative_zero_is_copied_with_its_sign(spark):
+    landed = frame(spark, RESPONSE, [response(1, body=body(forecast_day(jan(3), min_temp_c=-0.0)))])
+    assert str(responses.observations(landed).first()["min_temp_c"]) == "-0.0"
+
+
 def test_a_response_gets_the_first_outcome_that_applies(spark):
     good = body(forecast_day(jan(3)))
     cases = {

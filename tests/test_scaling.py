@@ -1,6 +1,7 @@
 """What has to hold for large inputs: pruned scans, spread hot keys and shared storage."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from skyledger.operators.report import Report
 from skyledger.operators.skew import HotKeys
 from skyledger.plans import archive, fetching, planning, report, topic, upkeep
 from skyledger.sources.datasets import read_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -74,13 +75,23 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     lookup = spark.range(-1, 500).selectExpr("id AS key", "id * 2 AS value")
     assert not HotKeys.find(rows.filter("key != -1"), ["key"])
 
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with session.overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = HotKeys.find(rows, ["key"]).join(rows, lookup, "left", spread_by="id")
         tasks = joined.filter("key = -1").groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 10_000
         assert_same_rows(joined, rows.join(lookup, "key", "left"))
 
 
+def test_a_hot_key_is_cut_into_even_chunks_however_its_rows_are_spaced(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id * id AS seq")
+    ordinary, chunked = HotKeys.find(rows, ["key"]).split(rows, "seq")
+    assert_same_rows(ordinary.union(chunked.drop("chunk")), rows)
+    figures = map(F.expr, ["min(seq) AS first", "max(seq) AS last", "count(*) AS size"])
+    chunks = chunked.groupBy("chunk").agg(*figures).orderBy("chunk").collect()
+    assert all(earlier["last"] < later["first"] for earlier, later in pairwise(chunks))
+    assert max(chunk["size"] for chunk in chunks) < 2_000
+
+
 def cluster_session(configured):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=configured, sparkContext=context)
