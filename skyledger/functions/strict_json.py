@@ -9,11 +9,15 @@ The expressions follow the schema and have hundreds of nodes, so they are writte
 which reaches the JVM in one call.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 _TEXT = "_json_text"
+# A member name that no text can know, and so cannot fake.
+_SEAL = f"s{secrets.token_hex(8)}"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 # JSON types, and how the names that `schema_of_variant` has for them begin. The rest are numbers.
@@ -67,16 +71,15 @@ def _with_parsed(rows: DataFrame, name: str, text: Column, parsed: str) -> DataF
 def _whole(kind: str, result: str) -> str:
     """``result`` of ``doc``, the text read as exactly one value of ``kind``; null if it is not.
 
-    The text is wrapped in a document that ends with the text's hash. The parser gets to that
-    seal only if the text leaves nothing over and nothing open. Going through one-element arrays
-    gives the parsed value a name, so that it is evaluated once.
+    The text becomes the first member of an object whose second is the seal. The object comes back
+    with just these two only if the text leaves nothing over and nothing open.
     """
-    seal = f"xxhash64({_TEXT})"
-    sealed = f"""concat('{{"body":[', {_TEXT}, '],"seal":', string({seal}), '}}')"""
-    parsed = f"from_json({sealed}, 'body array<{kind}>, seal long, fault string', {_OPTIONS})"
-    intact = f"p.fault IS NULL AND p.seal = {seal} AND size(p.body) = 1 AND p.body[0] IS NOT NULL"
-    unwrapped = f"if({intact}, transform(p.body, doc -> {result})[0], NULL)"
-    return f"transform(array({parsed}), p -> {unwrapped})[0]"
+    sealed = f"""concat('{{"{_SEAL}":{{"":', {_TEXT}, ',"{_SEAL}":null}}}}')"""
+    parsed = f"from_json({sealed}, '{_SEAL} map<string, {kind}>, fault string', {_OPTIONS})"
+    intact = f"p.fault IS NULL AND map_keys(p.{_SEAL}) = array('', '{_SEAL}')"
+    results = f"transform(map_values(p.{_SEAL}), doc -> if(doc IS NULL, NULL, {result}))"
+    # Going through a one-element array gives the parsed value a name, so that it is parsed once.
+    return f"transform(array({parsed}), p -> if({intact}, {results}[0], NULL))[0]"
 
 
 def _well_typed(schema: StructType) -> str:
@@ -96,6 +99,7 @@ def _magnitudes(value: str, kind: DataType) -> list[str]:
 
 def _member_by_member(schema: StructType) -> str:
     """The document with its unfit members nulled. Any value fits a string, as its JSON text."""
+    lenient = f"from_json({_TEXT}, '{schema.simpleString()}')"
     loose, members = [], []
     for field in schema:
         value = f"doc.{field.name}"
@@ -103,27 +107,30 @@ def _member_by_member(schema: StructType) -> str:
             loose.append(f"{field.name}: string")
         else:
             loose.append(f"{field.name}: variant")
-            value = _fit(value, field.dataType, f"'$.{field.name}'")
+            value = _fit(value, field.dataType, f"{lenient}.{field.name}")
         members.append(f"'{field.name}', {value}")
     return _whole(f"struct<{', '.join(loose)}>", f"named_struct({', '.join(members)})")
 
 
-def _fit(variant: str, kind: DataType, path: str) -> str:
-    """The variant found at the JSON ``path`` as ``kind``, with null wherever it does not fit."""
+def _fit(variant: str, kind: DataType, lenient: str) -> str:
+    """A variant as ``kind``, with null wherever it holds something else.
+
+    ``lenient`` is the same value as plain ``from_json`` reads it. It supplies the text of what is
+    not a string, since a variant respells numbers and reorders members.
+    """
     if isinstance(kind, StructType):
         members = []
         for field in kind:
             member = f"try_variant_get({variant}, '$.{field.name}')"
-            fitted = _fit(member, field.dataType, f"{path} || '.{field.name}'")
+            fitted = _fit(member, field.dataType, f"{lenient}.{field.name}")
             members.append(f"'{field.name}', {fitted}")
         absent = f"{variant} IS NULL OR is_variant_null({variant})"
         return f"if({absent}, NULL, named_struct({', '.join(members)}))"
     if isinstance(kind, ArrayType):
-        fitted = _fit("item", kind.elementType, f"{path} || '[' || string(place) || ']'")
+        fitted = _fit("item", kind.elementType, f"get({lenient}, place)")
         return f"transform(try_cast({variant} AS array<variant>), (item, place) -> {fitted})"
     if isinstance(kind, DoubleType):
         unfit = f"schema_of_variant({variant}) RLIKE '{_NOT_A_NUMBER}'"
         return f"if({unfit}, NULL, try_cast({variant} AS double))"
-    # A variant respells numbers and reorders members, so their text is taken from the document.
     is_respelled = f"schema_of_variant({variant}) NOT IN ('STRING', 'VOID')"
-    return f"if({is_respelled}, get_json_object({_TEXT}, {path}), try_cast({variant} AS string))"
+    return f"if({is_respelled}, {lenient}, try_cast({variant} AS string))"

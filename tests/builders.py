@@ -2,7 +2,10 @@
 
 import datetime
 import json
+import random
+import re
 import uuid
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,6 +34,8 @@ FAIR_DAY = {
     "humidity": 61.0,
 }
 
+_OTHER_VALUES = ["null", "true", "2.5", '""', '"NaN"', "[]", "[null]", "{}", '{"b":1,"a":2}']
+
 
 def jan(day: int) -> datetime.date:
     """A day counted from the start of January 2024."""
@@ -93,6 +98,23 @@ def request(request_id, city, lo, hi) -> dict:
     return {"request_id": request_id, "requested_at": NOON, "city": city, **bounds}
 
 
+def damaged(*texts: str, count: int = 4000) -> list[str]:
+    """JSON texts cut short at every point, and then with random slips and repeated members."""
+    draw = random.Random(7)
+    variants = [text[:end] for text in texts for end in range(len(text))]
+    for _ in range(count):
+        text = draw.choice(texts)
+        start = draw.randrange(len(text))
+        patch = draw.choice(["", *'{}[]",:\\ 0-.e', "null", '"x":'])
+        variants.append(text[:start] + patch + text[start + draw.randrange(3) :])
+    for text in texts:
+        for name, other in product(re.finditer(r'"\w+":', text), _OTHER_VALUES):
+            before, rest = text[: name.end()], text[name.end() :]
+            variants += [f"{before}{other},{name[0]}{rest}", f'{before}{other},"moved":{rest}']
+            variants.append(f'{before}1,{name[0]}{other},"moved":{rest}')
+    return variants
+
+
 def frame(spark, schema, rows):
     """Dictionaries as a DataFrame. Absent columns are null."""
     return spark.createDataFrame(_table(schema, rows), schema)

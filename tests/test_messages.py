@@ -1,9 +1,6 @@
 """Decoding and encoding, against Python's own JSON parser. The broken texts are made up."""
 
-import datetime
 import json
-import random
-import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -13,7 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.operators import messages, topic_checks
 from skyledger.plans.topic import encode_message
 from skyledger.schemas import MEASURES, MESSAGE, OBSERVATION, OBSERVATION_COLUMNS
-from tests.builders import frame, jan, message, observation
+from tests.builders import damaged, frame, jan, message, observation
+from tests.models import decode_message
 from tests.odd_tables import odd_tables
 from tests.support import bag, dicts, tuples
 
@@ -25,7 +23,9 @@ ODD_VALUES = [
     *[GOOD[:-1], GOOD[:-1] + ",}", GOOD.replace('"', "'"), "\ufeff" + GOOD],
     GOOD.encode("utf-16"),
     *[b'{"city": "\xed\xa0\x80"}', b'{"city": "\xc0\xaf"}', b'{"city": "\xf4\x90\x80\x80"}'],
-    '{}],"seal":1}',
+    *['{}],"seal":1}', f'{GOOD}],"more":[1', f'1],"body":[{{}},{GOOD}'],
+    *[f'{GOOD},"more":1', f'1,"":{GOOD}', f'{GOOD}}},"more":{{"":1', GOOD + "}}"],
+    '{"city": "A", "seal": []}',
     '{"city": "A", "city": "B", "humidity": 1, "humidity": "2", "wind_kph": "3", "wind_kph": 4}',
     '{"city": "A", "city": null, "extra": {"a": 1, "a": 2}, "humidity": {"a": 1, "a": 2}}',
     '{"City": "A", "DATE": "2024-01-01", "c\\u0069ty": "\\u00e5\\n\\ud83c\\udf26", "fault": "x"}',
@@ -47,35 +47,11 @@ ODD_VALUES = [
 ]
 
 
-def decode_in_python(value: bytes | None) -> dict:
-    try:
-        document = json.loads((value or b"").decode())
-    except ValueError:
-        document = None
-    members = document if isinstance(document, dict) else {}
-    row = {name: _member(name, members.get(name)) for name in OBSERVATION_COLUMNS}
-    return {"is_object": isinstance(document, dict), **row}
-
-
-def _member(name, value):
-    if name in MEASURES:
-        return float(value) if type(value) in (int, float) else None
-    if name == "date":
-        day = re.match(r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]|\Z)", str(value))
-        try:
-            return day and datetime.date.fromisoformat(day[1])
-        except ValueError:
-            return None
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"))
-
-
 def assert_decodes_like_python(spark, values):
     sent = [message(offset, value) for offset, value in enumerate(values)]
     decoded = messages.decode(frame(spark, MESSAGE, sent))
     actual = dicts(decoded.select("msg_value", "is_object", *OBSERVATION_COLUMNS))
-    expected = [{"msg_value": m["msg_value"], **decode_in_python(m["msg_value"])} for m in sent]
+    expected = [{"msg_value": m["msg_value"], **decode_message(m["msg_value"])} for m in sent]
     assert bag(actual) - bag(expected) == bag(expected) - bag(actual) == {}
 
 
@@ -84,15 +60,8 @@ def test_odd_values_decode_like_python(spark):
 
 
 def test_randomly_damaged_values_decode_like_python(spark):
-    draw = random.Random(7)
-    whole = GOOD[:-1] + ', "extra": {"list": [1, "two", null]}, "wind_mph": "5"}'
-    values = [whole[:end] for end in range(len(whole))]
-    for _ in range(4000):
-        text = draw.choice([GOOD, whole])
-        start = draw.randrange(len(text))
-        patch = draw.choice(["", *'{}[]",:\\ 0-.e', "null", '"x":'])
-        values.append(text[:start] + patch + text[start + draw.randrange(3) :])
-    assert_decodes_like_python(spark, values)
+    with_extras = GOOD[:-1] + ', "extra": {"list": [1, "two", null]}, "wind_mph": "5"}'
+    assert_decodes_like_python(spark, damaged(GOOD, with_extras))
 
 
 def test_decoding_only_the_key_agrees_with_decoding_everything(spark):
@@ -122,7 +91,7 @@ def test_encoded_rows_have_all_members_and_read_back_in_python(spark, odd_dir):
     values = [row["msg_value"] for row in dicts(encode_message(spark, odd_dir))]
     assert {tuple(json.loads(value)) for value in values} == {OBSERVATION_COLUMNS}
     expected = [{"is_object": True, **row} for row in odd_tables()["daily_weather"]]
-    assert bag(map(decode_in_python, values)) == bag(expected)
+    assert bag(map(decode_message, values)) == bag(expected)
 
 
 def test_a_reject_gets_the_first_reason_that_applies(spark):

@@ -4,7 +4,8 @@ import json
 
 from skyledger.operators import responses
 from skyledger.schemas import RESPONSE, VALUES
-from tests.builders import NAN, body, forecast_day, frame, jan, observation, response
+from tests.builders import NAN, body, damaged, forecast_day, frame, jan, observation, response
+from tests.models import assess_body
 from tests.support import bag, dicts, tuples
 
 
@@ -60,3 +61,12 @@ def test_an_unfit_member_nulls_only_its_own_column(spark):
     rows = [response(number, body=body(day)) for number, (day, _) in enumerate(cases)]
     expected = [{"response_id": n, **observation(**values)} for n, (_, values) in enumerate(cases)]
     assert bag(dicts(responses.observations(frame(spark, RESPONSE, rows)))) == bag(expected)
+
+
+def test_randomly_damaged_bodies_are_read_like_python_reads_them(spark):
+    hourly = forecast_day(jan(3), humidity="61") | {"hour": [{"temp_c": 1}, {"temp_c": NAN}]}
+    texts = damaged(body(forecast_day(jan(3))), body(hourly, {"date": "2024-01-04"}, location={}))
+    landed = frame(spark, RESPONSE, [response(n, body=text) for n, text in enumerate(texts)])
+    actual = bag(dicts(responses.assess(landed).select("body", "outcome", "date", *VALUES)))
+    expected = bag({"body": text, **assess_body(text)} for text in texts)
+    assert (sorted(actual - expected)[:2], sorted(expected - actual)[:2]) == ([], [])
