@@ -6,6 +6,7 @@ from skyledger.plans.shared_sql import (
     VALID_KEY,
     VALID_LOG,
     VALUE_LIST,
+    in_range,
     six_extremes,
 )
 from skyledger.schemas import MEASURES, VALUES
@@ -86,7 +87,7 @@ def _repairs(measure: str, twin: str, low: int, high: int, fahrenheit: str = "NU
              WHEN avg_temp_c NOT BETWEEN min_temp_c AND max_temp_c
                  AND avg_temp_f BETWEEN min_temp_f AND max_temp_f THEN 'out_of_order' END AS fault,
         {measure} AS old_value, restored AS new_value
-    FROM (SELECT *, CASE WHEN {twin} BETWEEN {low} AND {high}
+    FROM (SELECT *, CASE WHEN {in_range(twin, low, high)}
                          THEN floor(({twin}) * 10 + 0.5) / 10 END AS restored
           FROM observation_log)
     WHERE fault IS NOT NULL"""

@@ -2,10 +2,10 @@
 
 from skyledger.functions.captions import CHARTED_MEASURES
 from skyledger.functions.readings import PLAUSIBLE_RANGES
-from skyledger.plans.shared_sql import CURRENT_LOG
+from skyledger.plans.shared_sql import CURRENT_LOG, in_range
 
 _PLAUSIBLE_LIST = ", ".join(
-    f"CASE WHEN {measure} BETWEEN {low} AND {high} THEN {measure} END AS {measure}"
+    f"CASE WHEN {in_range(measure, low, high)} THEN {measure} END AS {measure}"
     for measure, (low, high) in PLAUSIBLE_RANGES.items()
 )
 _PLAUSIBLE = f"SELECT city, date, {_PLAUSIBLE_LIST} FROM daily_weather"
@@ -49,7 +49,7 @@ TEMPERATURE_ANOMALIES = f"""
 SELECT d.city, d.date, d.avg_temp_c,
     CASE WHEN count(b.avg_temp_c) >= 10 THEN avg(b.avg_temp_c) END AS normal_c,
     d.avg_temp_c - normal_c AS anomaly_c, anomaly_c / nullif(stddev(b.avg_temp_c), 0) AS z_score
-FROM (SELECT *, {_PENTAD} FROM ({CURRENT_LOG}) WHERE avg_temp_c BETWEEN -90 AND 60) d
+FROM (SELECT *, {_PENTAD} FROM ({CURRENT_LOG}) WHERE {in_range("avg_temp_c", -90, 60)}) d
 LEFT JOIN (SELECT *, {_PENTAD} FROM ({_PLAUSIBLE})) b
     ON b.city = d.city AND abs(b.pentad - d.pentad) IN (0, 1, 72)
 GROUP BY d.city, d.date, d.avg_temp_c

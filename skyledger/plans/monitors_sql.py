@@ -7,6 +7,7 @@ from skyledger.plans.shared_sql import (
     OBSERVATION_LIST,
     VALID_KEY,
     VALID_LOG,
+    in_range,
     six_extremes,
 )
 
@@ -19,9 +20,10 @@ FROM ({CURRENT_LOG}) GROUP BY city
 
 STREAM_WEEKLY_SUMMARY = f"""
 SELECT city, date_trunc('week', date)::DATE AS week_start, count(*) AS n_days,
-    avg(avg_temp_c) FILTER (avg_temp_c BETWEEN -90 AND 60) AS mean_temp_c,
-    max(wind_kph) FILTER (wind_kph BETWEEN 0 AND 500) AS max_wind_kph,
-    sum(precipitation_mm) FILTER (precipitation_mm BETWEEN 0 AND 2000) AS total_precipitation_mm
+    avg(avg_temp_c) FILTER ({in_range("avg_temp_c", -90, 60)}) AS mean_temp_c,
+    max(wind_kph) FILTER ({in_range("wind_kph", 0, 500)}) AS max_wind_kph,
+    sum(precipitation_mm) FILTER ({in_range("precipitation_mm", 0, 2000)})
+        AS total_precipitation_mm
 FROM ({CURRENT_LOG}) GROUP BY 1, 2
 """
 

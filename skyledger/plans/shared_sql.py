@@ -7,6 +7,11 @@ OBSERVATION_LIST = f"city, date, {VALUE_LIST}"
 VALID_KEY = "coalesce(city <> '' AND date IS NOT NULL, false)"
 
 
+def in_range(value: str, low: int, high: int) -> str:
+    """``BETWEEN`` alone lets NaN pass where Parquet statistics, which omit it, lie in the range."""
+    return f"({value} BETWEEN {low} AND {high} AND NOT isnan({value}))"
+
+
 def json_object(text: str) -> str:
     """``text`` if it is a JSON object."""
     return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"
