@@ -1,9 +1,11 @@
 """The Spark session, and the shared folder for intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,17 @@ _SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    share_import_path(spark)
+    return spark
+
+
+def share_import_path(spark: SparkSession) -> None:
+    """Let local Python workers import the library from a checkout. Clusters use ``--py-files``."""
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[1])
+    paths = [each for each in context.environment.get("PYTHONPATH", "").split(os.pathsep) if each]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 @contextmanager
