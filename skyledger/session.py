@@ -8,10 +8,15 @@ from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Session setting: the library broadcasts no table whose rows take more bytes than this.
+MAX_BROADCAST_BYTES = "spark.skyledger.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,6 +84,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block that uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` as JSON, since their size on disk says little about that in memory."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    return (rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if configured:

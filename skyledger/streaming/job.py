@@ -1,8 +1,8 @@
 """Running the streaming queries of a job as one."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +78,6 @@ def upsert_job(aggregate: DataFrame, keys: Sequence[str], output: str) -> Stream
     return StreamJob(aggregate.sparkSession, [sink], table.read)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block that uses them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _writer(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
     """A query goes by its checkpoint in logs and metrics, since no two may share one."""
     return rows.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)

@@ -7,8 +7,9 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampType
 from skyledger.functions.dates import MICROS_PER_SECOND, time_slot
 from skyledger.operators.keyed import latest_per_key, valid_rows
 from skyledger.schemas import record
+from skyledger.session import cached
 from skyledger.sources.keyed_table import KeyedTable
-from skyledger.streaming.job import StreamJob, batch_sink, cached
+from skyledger.streaming.job import StreamJob, batch_sink
 
 _SESSION = record(
     city=StringType(),
