@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
-
-# Session setting: a lookup table whose rows take more bytes than this is never broadcast.
-MAX_BROADCAST_BYTES = "spark.skyledger.maxBroadcastBytes"
-_DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
+from skyledger.session import fits_broadcast, materialize
 
 ROW_KEY = ["row_id", "row_tag"]
 
@@ -35,9 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     join come straight from a shuffle, which lets adaptive execution split the hot keys.
     """
     table = materialize(table, "lookup")
-    n_bytes = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    return rows.join(table.hint("broadcast" if n_bytes <= limit else "merge"), list(keys), how)
+    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), list(keys), how)
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:

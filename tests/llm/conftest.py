@@ -1,7 +1,6 @@
 import pytest
 
-from skyledger.llm.joins import MAX_BROADCAST_BYTES
-from skyledger.session import overriding
+from skyledger.session import MAX_BROADCAST_BYTES, overriding
 
 
 @pytest.fixture(scope="session")
