@@ -131,7 +131,8 @@ def _estimate_prior(trusted: np.ndarray, unlabelled: DataFrame) -> float:
     """Where only good documents score, unlabelled rows are as dense as positives times the prior.
 
     The score is the least-squares direction from the unlabelled rows to half of the positives. It
-    flatters those, so the other half measures the ratio, in the bin where its upper bound is least.
+    flatters those, so the other half measures the ratio. Bad documents can only raise it, and chance
+    lowers it in narrow bins, so the widest bin counts that exceeds no other bin's upper bound.
     """
     fitted, held_out = trusted[: len(trusted) // 2 + 1], trusted[len(trusted) // 2 :]
     moments = _mean(unlabelled, lambda rows: rows.T @ rows).reshape(_WIDTH, _WIDTH)
@@ -142,10 +143,11 @@ def _estimate_prior(trusted: np.ndarray, unlabelled: DataFrame) -> float:
     def n_above(rows: np.ndarray) -> np.ndarray:
         return (rows @ direction >= floors[:, None]).sum(axis=1)
 
-    of_trusted, of_mixed = n_above(held_out) / len(held_out), _mean(unlabelled, n_above)
-    error = np.sqrt(2 * np.log(4 / _DOUBT) / len(held_out))
-    best = np.argmin((of_mixed + error) / of_trusted)
-    return min(float(of_mixed[best] / of_trusted[best]), 1.0)
+    shares = n_above(held_out) / len(held_out)
+    ratios = _mean(unlabelled, n_above) / shares
+    errors = np.sqrt(2 * np.log(4 / _DOUBT) * (1 - shares) / n_above(held_out))
+    widest = np.argmax(ratios <= np.min(ratios * (1 + errors)))
+    return min(float(ratios[widest]), 1.0)
 
 
 def _mean(described: DataFrame, sums_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
