@@ -7,6 +7,8 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 _DAY = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
+_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::(?:[0-5][0-9]|60)(?:[.,][0-9]+)?)?"
+_ZONE = r"(?:Z| ?UTC| ?[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)"
 
 
 def exact_day(text: Column) -> Column:
@@ -15,8 +17,17 @@ def exact_day(text: Column) -> Column:
 
 
 def leading_day(text: Column) -> Column:
-    """Like :func:`exact_day`, but a time of day after a space or ``T`` is ignored."""
-    return F.regexp_extract(text, _DAY + r"(?:[ T]|\z)", 1).try_cast("date")
+    """Like :func:`exact_day`, but a time of day after a space or ``T`` is ignored.
+
+    It has to be a real time, of hours and minutes with optional seconds, fraction and zone.
+    """
+    return F.regexp_extract(text, rf"{_DAY}(?:[ T]{_TIME}{_ZONE}?)?\z", 1).try_cast("date")
+
+
+def dotted_day(text: Column) -> Column:
+    """The day that ``text`` spells as exactly ``dd.MM.yyyy``, or null."""
+    dotted = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
+    return F.when(text.rlike(dotted), exact_day(F.regexp_replace(text, dotted, "$3-$2-$1")))
 
 
 def day_text(day: Column) -> Column:

@@ -1,9 +1,15 @@
 """Strict JSON reading on top of ``from_json``.
 
-On its own ``from_json`` accepts text after the document, reads the *string* ``"NaN"`` as a
-number, and reports a member of the wrong type just like broken syntax. Here a document is either
-valid as a whole or null, and a member of the wrong type nulls nothing but itself. Bare ``NaN``
-and ``Infinity`` are numbers, and of a repeated member the last one counts.
+On its own ``from_json`` accepts text after the document and tokens such as ``+INF``, reads the
+*string* ``"NaN"`` as a number, respells numbers, and reports a member of the wrong type just like
+broken syntax. Here a document is either valid as a whole or null, and a member of the wrong type
+nulls nothing but itself. Bare ``NaN`` and ``Infinity`` are numbers, of a repeated member the last
+one counts, and an unknown member may have any size.
+
+A document that the plain parse leaves in doubt gets a second reading. There every string and
+number is first *marked*, as in ``{" humidity": "61.50 "}``: a string gets a space before it, and a
+number becomes a string with a space behind it. Read as text, each value then shows both its type
+and its exact spelling.
 
 The expressions follow the schema and have hundreds of nodes, so they are written as SQL text,
 which reaches the JVM in one call.
@@ -13,124 +19,132 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 _TEXT = "_json_text"
 # A member name that no text can know, and so cannot fake.
 _SEAL = f"s{secrets.token_hex(8)}"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'fault')"
-
-# JSON types, and how the names that `schema_of_variant` has for them begin. The rest are numbers.
-_TYPE_PREFIXES = {
-    "string": "STRING",
-    "null": "VOID",
-    "boolean": "BOOLEAN",
-    "object": "OBJECT",
-    "array": "ARRAY",
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    "maxNestingDepth": str(2**31 - 1),
 }
-_NOT_A_NUMBER = "^(" + "|".join(_TYPE_PREFIXES.values()) + ")"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+
+# The parser refuses a name of over 50,000 UTF-16 units, so names are cut to this many characters.
+MAX_NAME_CHARS = 24_000
+
+# JSON types, and the characters that their marked values begin with. The rest are numbers.
+_TYPE_STARTS = {"string": " ", "boolean": "tf", "object": "{", "array": "["}
 
 
 def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the struct column ``name``: ``text`` read as a JSON object, or null if it is not one.
 
-    A well-typed document costs one parse. Only the others are read again as variants, whose
-    types can be checked member by member.
+    A well-typed document costs one parse. Any value fits a string field, as its JSON text.
     """
-    parsed = f"coalesce({_well_typed(schema)}, {_member_by_member(schema)})"
-    return _with_parsed(rows, name, text, parsed)
+    doubts = " OR ".join(_doubts("doc", schema))
+    plain = _whole(_TEXT, schema.simpleString(), f"if({doubts}, NULL, doc)")
+    careful = _whole(_marked(), _as_texts(schema), _fit_members("doc", schema))
+    return _with_parsed(rows, name, text, f"coalesce({plain}, {careful})")
 
 
 def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the map column ``name``: a JSON object's members as variants, or null for other text."""
-    parsed = _whole("variant", "try_cast(doc AS map<string, variant>)")
-    return _with_parsed(rows, name, text, parsed)
+    """Add the array column ``name``: a JSON object's members in order, or null for other text.
+
+    Each has its ``name``, its ``json_type`` and its value as ``text``.
+    """
+    starts = _TYPE_STARTS.items()
+    cases = " ".join(f"WHEN contains('{s}', left(m.value, 1)) THEN '{kind}'" for kind, s in starts)
+    json_type = f"CASE WHEN m.value IS NULL THEN 'null' {cases} ELSE 'number' END"
+    fields = f"'name', substr(m.key, 2), 'json_type', {json_type}, 'text', {_unmarked('m.value')}"
+    is_last = "NOT array_contains(slice(map_keys(doc), place + 2, size(doc)), m.key)"
+    last_of_each = (
+        "if(size(array_distinct(map_keys(doc))) = size(doc), map_entries(doc),"
+        f" filter(map_entries(doc), (m, place) -> {is_last}))"
+    )
+    members = f"transform({last_of_each}, m -> named_struct({fields}))"
+    return _with_parsed(rows, name, text, _whole(_marked(), "map<string, string>", members))
 
 
 def with_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the array column ``name``: a JSON object's ``(key, value)`` texts, repeats included."""
-    return _with_parsed(rows, name, text, _whole("map<string, string>", "map_entries(doc)"))
-
-
-def json_type(variant_type: Column) -> Column:
-    """JSON's name for a type named by ``schema_of_variant``."""
-    others = [
-        F.when(variant_type.startswith(prefix), name) for name, prefix in _TYPE_PREFIXES.items()
-    ]
-    return F.coalesce(*others, F.lit("number"))
+    return _with_parsed(rows, name, text, _whole(_TEXT, "map<string, string>", "map_entries(doc)"))
 
 
 def _with_parsed(rows: DataFrame, name: str, text: Column, parsed: str) -> DataFrame:
-    # Variants refuse repeated members unless the session says otherwise; there is no option.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Filters cannot be pushed through a generator, so they never get their own copy of the parse.
     single_row = F.expr(f"explode(array({parsed}))")
     return rows.withColumn(_TEXT, text).withColumn(name, single_row).drop(_TEXT)
 
 
-def _whole(kind: str, result: str) -> str:
+def _whole(text: str, kind: str, result: str) -> str:
     """``result`` of ``doc``, the text read as exactly one value of ``kind``; null if it is not.
 
     The text becomes the first member of an object whose second is the seal. The object comes back
     with just these two only if the text leaves nothing over and nothing open.
     """
-    sealed = f"""concat('{{"{_SEAL}":{{"":', {_TEXT}, ',"{_SEAL}":null}}}}')"""
-    parsed = f"from_json({sealed}, '{_SEAL} map<string, {kind}>, fault string', {_OPTIONS})"
+    sealed = f"""concat('{{"{_SEAL}":{{"":', {text}, ',"{_SEAL}":null}}}}')"""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    parsed = f"from_json({sealed}, '{_SEAL} map<string, {kind}>, fault string', map({options}))"
     intact = f"p.fault IS NULL AND map_keys(p.{_SEAL}) = array('', '{_SEAL}')"
     results = f"transform(map_values(p.{_SEAL}), doc -> if(doc IS NULL, NULL, {result}))"
-    # Going through a one-element array gives the parsed value a name, so that it is parsed once.
-    return f"transform(array({parsed}), p -> if({intact}, {results}[0], NULL))[0]"
+    return _let("p", parsed, f"if({intact}, {results}[0], NULL)")
 
 
-def _well_typed(schema: StructType) -> str:
-    """The document if all its members fit. A non-finite number may have been a string."""
-    largest = f"array_max(array({', '.join(['0D', *_magnitudes('doc', schema)])}))"
-    return _whole(schema.simpleString(), f"if({largest} < double('inf'), doc, NULL)")
+def _let(name: str, value: str, result: str) -> str:
+    """Going through a one-element array gives a value a name, so that it is computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
-def _magnitudes(value: str, kind: DataType) -> list[str]:
+def _doubts(value: str, kind: DataType) -> list[str]:
+    """A non-finite number may have been a string, and text that looks like JSON is respelled."""
     if isinstance(kind, StructType):
-        return [m for field in kind for m in _magnitudes(f"{value}.{field.name}", field.dataType)]
+        return [d for field in kind for d in _doubts(f"{value}.{field.name}", field.dataType)]
     if isinstance(kind, ArrayType):
-        inner = ", ".join(["0D", *_magnitudes("item", kind.elementType)])
-        return [f"array_max(transform({value}, item -> array_max(array({inner}))))"]
-    return [f"abs({value})"] if isinstance(kind, DoubleType) else []
-
-
-def _member_by_member(schema: StructType) -> str:
-    """The document with its unfit members nulled. Any value fits a string, as its JSON text."""
-    lenient = f"from_json({_TEXT}, '{schema.simpleString()}')"
-    loose, members = [], []
-    for field in schema:
-        value = f"doc.{field.name}"
-        if isinstance(field.dataType, StringType):
-            loose.append(f"{field.name}: string")
-        else:
-            loose.append(f"{field.name}: variant")
-            value = _fit(value, field.dataType, f"{lenient}.{field.name}")
-        members.append(f"'{field.name}', {value}")
-    return _whole(f"struct<{', '.join(loose)}>", f"named_struct({', '.join(members)})")
-
-
-def _fit(variant: str, kind: DataType, lenient: str) -> str:
-    """A variant as ``kind``, with null wherever it holds something else.
-
-    ``lenient`` is the same value as plain ``from_json`` reads it. It supplies the text of what is
-    not a string, since a variant respells numbers and reorders members.
-    """
+        return [f"exists({value}, item -> {' OR '.join(_doubts('item', kind.elementType))})"]
+    if isinstance(kind, DoubleType):
+        return [f"abs({value}) >= double('inf')"]
+    return [rf"""{value} RLIKE r'\A(?:[\[{{"]|-?[0-9]++(?:\.|\z))'"""]
+
+
+def _marked() -> str:
+    """The text with its strings and numbers marked, which is valid JSON only if the text is."""
+    long_name = rf'({_STRING_CHARACTER}{{{MAX_NAME_CHARS}}}+){_STRING_CHARACTER}*+"(?=\s*+:)'
+    cut = f"""regexp_replace({_TEXT}, r'"(?:{long_name}|({_STRING_BODY})(?:"|\\z))', '"$1$2"')"""
+    short = f"if(octet_length({_TEXT}) > {MAX_NAME_CHARS}, {cut}, {_TEXT})"
+    token = rf'"({_STRING_BODY})(?:"|\z)|({_NUMBER})(?!\s*+:)'
+    return f"""regexp_replace({short}, r'{token}', '"$2 $1"')"""
+
+
+def _unmarked(marked: str) -> str:
+    """A string's own text, or the JSON text of any other value."""
+    token = f'"([^ "]++) "|(") ({_STRING_BODY}")'
+    json_text = f"rtrim(regexp_replace({marked}, r'{token}', '$1$2$3'))"
+    return f"if(startswith({marked}, ' '), substr({marked}, 2), {json_text})"
+
+
+def _as_texts(schema: StructType) -> str:
+    return f"struct<{', '.join(f'` {field.name}`: string' for field in schema)}>"
+
+
+def _fit_members(texts: str, schema: StructType) -> str:
+    fitted = [f"'{each.name}', {_fit(f'{texts}.` {each.name}`', each.dataType)}" for each in schema]
+    return f"named_struct({', '.join(fitted)})"
+
+
+def _fit(marked: str, kind: DataType) -> str:
+    """A marked value as ``kind``, with null wherever it holds something else."""
     if isinstance(kind, StructType):
-        members = []
-        for field in kind:
-            member = f"try_variant_get({variant}, '$.{field.name}')"
-            fitted = _fit(member, field.dataType, f"{lenient}.{field.name}")
-            members.append(f"'{field.name}', {fitted}")
-        absent = f"{variant} IS NULL OR is_variant_null({variant})"
-        return f"if({absent}, NULL, named_struct({', '.join(members)}))"
+        texts = f"from_json(if(startswith({marked}, '{{'), {marked}, NULL), '{_as_texts(kind)}')"
+        return f"if({marked} IS NULL, NULL, {_let('texts', texts, _fit_members('texts', kind))})"
     if isinstance(kind, ArrayType):
-        fitted = _fit("item", kind.elementType, f"get({lenient}, place)")
-        return f"transform(try_cast({variant} AS array<variant>), (item, place) -> {fitted})"
+        items = f"from_json(if(startswith({marked}, '['), {marked}, NULL), 'array<string>')"
+        return f"transform({items}, item -> {_fit('item', kind.elementType)})"
     if isinstance(kind, DoubleType):
-        unfit = f"schema_of_variant({variant}) RLIKE '{_NOT_A_NUMBER}'"
-        return f"if({unfit}, NULL, try_cast({variant} AS double))"
-    is_respelled = f"schema_of_variant({variant}) NOT IN ('STRING', 'VOID')"
-    return f"if({is_respelled}, {lenient}, try_cast({variant} AS string))"
+        return f"if(startswith({marked}, ' '), NULL, try_cast({marked} AS double))"
+    return _unmarked(marked)

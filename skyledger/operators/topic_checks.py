@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import json_type, with_members
+from skyledger.functions.strict_json import with_members
 from skyledger.functions.wire import utf8_text
 from skyledger.schemas import OBSERVATION_COLUMNS
 
@@ -20,13 +20,9 @@ def audit(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level member and JSON type that senders use, how often and since when."""
     parsed = with_members(messages, "members", utf8_text(F.col("msg_value")))
-    members = parsed.select("msg_time", F.explode("members").alias("member", "value"))
-    typed = members.withColumn("variant_type", F.schema_of_variant("value"))
-    return typed.groupBy(
-        "member",
-        json_type(F.col("variant_type")).alias("json_type"),
-        F.col("member").isin(*OBSERVATION_COLUMNS).alias("in_schema"),
-    ).agg(
+    members = parsed.select("msg_time", F.inline("members"))
+    in_schema = F.col("name").isin(*OBSERVATION_COLUMNS).alias("in_schema")
+    return members.groupBy(F.col("name").alias("member"), "json_type", in_schema).agg(
         F.count("*").alias("n_messages"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),

@@ -19,7 +19,9 @@ def json_object(text: str) -> str:
 
 def json_day(path: str) -> str:
     """The day at ``path`` in ``doc``, ignoring a time after it."""
-    pattern = "^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]|$)"
+    time = "([01]?[0-9]|2[0-3]):[0-5][0-9](:([0-5][0-9]|60)([.,][0-9]+)?)?"
+    zone = "(Z| ?UTC| ?[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)"
+    pattern = f"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})([ T]{time}{zone}?)?$"
     return f"try_cast(regexp_extract(json_extract_string(doc, '{path}'), '{pattern}', 1) AS DATE)"
 
 

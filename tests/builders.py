@@ -34,6 +34,33 @@ FAIR_DAY = {
     "humidity": 61.0,
 }
 
+# Date texts, and whether each reads as the 5th of January.
+DATE_TEXTS = {
+    "2024-01-05 8:00": True,
+    "2024-01-05T23:59:60Z": True,
+    "2024-01-05 10:00:00.123456+05:30": True,
+    "2024-01-05 garbage": False,
+    "2024-01-05Tuesday": False,
+    "2024-01-05 to 2024-01-09": False,
+    "2024-01-05 25:00": False,
+    "2024-01-05 10:00 or so": False,
+    "2024-01-05 ": False,
+}
+
+# Members that no schema knows, and whether a document is valid JSON with each.
+UNKNOWN_MEMBERS = {
+    f'"{"n" * 60_000}": 1': True,
+    f'"{"😀" * 30_000}": {{"{"n" * 60_000}": "{"v" * 60_000}"}}': True,
+    f'"big": {"9" * 1200}': True,
+    f'"deep": {"[" * 50_000}{"]" * 50_000}': True,
+    f'"deep": {"[" * 1100}{"]" * 1099}': False,
+    f'"{"n" * 60_000}\\q": 1': False,
+    '"odd": +INF': False,
+    '"odd": -INF': False,
+    '"odd": [+Infinity]': False,
+    '"odd": "+INF"': True,
+}
+
 _OTHER_VALUES = ["null", "true", "2.5", '""', '"NaN"', "[]", "[null]", "{}", '{"b":1,"a":2}']
 
 

@@ -48,9 +48,9 @@ def _as_column(name: str, value):
     if name in MEASURES:
         return float(value) if type(value) in (int, float) else None
     if name == "date":
-        day = re.match(r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]|\Z)", str(value))
+        day = re.fullmatch(r"(\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d.*))?", str(value), re.ASCII)
         try:
-            return day and datetime.date.fromisoformat(day[1])
+            return day and datetime.datetime.fromisoformat(f"{day[1]} {day[2] or '00:00'}").date()
         except ValueError:
             return None
     if value is None or isinstance(value, str):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import messages, topic_checks
 from skyledger.plans.topic import encode_message
 from skyledger.schemas import MEASURES, MESSAGE, OBSERVATION, OBSERVATION_COLUMNS
-from tests.builders import damaged, frame, jan, message, observation
+from tests.builders import DATE_TEXTS, UNKNOWN_MEMBERS, damaged, frame, jan, message, observation
 from tests.models import decode_message
 from tests.odd_tables import odd_tables
 from tests.support import bag, dicts, tuples
@@ -64,6 +64,28 @@ def test_randomly_damaged_values_decode_like_python(spark):
     assert_decodes_like_python(spark, damaged(GOOD, with_extras))
 
 
+def decoded(spark, values, *columns):
+    sent = frame(spark, MESSAGE, [message(*each) for each in enumerate(values)])
+    return [row[1:] for row in tuples(messages.decode(sent), "msg_offset", *columns)]
+
+
+def test_only_a_real_time_may_follow_the_date(spark):
+    dates = decoded(spark, [{"date": text} for text in DATE_TEXTS], "date")
+    assert dates == [(jan(5) if reads else None,) for reads in DATE_TEXTS.values()]
+
+
+def test_an_unknown_member_of_any_size_is_ignored_but_has_to_be_json(spark):
+    values = [f'{{{member}, "city": "A", "humidity": 5}}' for member in UNKNOWN_MEMBERS]
+    expected = [("A", 5.0) if is_valid else (None, None) for is_valid in UNKNOWN_MEMBERS.values()]
+    assert decoded(spark, values, "city", "humidity") == expected
+
+
+def test_numbers_keep_their_spelling_and_their_sign(spark):
+    values = ['{"city": 1.50}', '{"city": [-0, 1e2, "a b", NaN], "humidity": -0.0, "wind_kph": ""}']
+    found = [(city, str(humidity)) for city, humidity in decoded(spark, values, "city", "humidity")]
+    assert found == [("1.50", "None"), ('[-0,1e2,"a b",NaN]', "-0.0")]
+
+
 def test_decoding_only_the_key_agrees_with_decoding_everything(spark):
     sent = frame(spark, MESSAGE, [message(*each) for each in enumerate(ODD_VALUES)])
     columns = ("msg_offset", "is_object", "city", "date")

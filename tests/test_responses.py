@@ -4,7 +4,18 @@ import json
 
 from skyledger.operators import responses
 from skyledger.schemas import RESPONSE, VALUES
-from tests.builders import NAN, body, damaged, forecast_day, frame, jan, observation, response
+from tests.builders import (
+    DATE_TEXTS,
+    NAN,
+    UNKNOWN_MEMBERS,
+    body,
+    damaged,
+    forecast_day,
+    frame,
+    jan,
+    observation,
+    response,
+)
 from tests.models import assess_body
 from tests.support import bag, dicts, tuples
 
@@ -44,6 +55,15 @@ def test_a_response_gets_the_first_outcome_that_applies(spark):
     assert tuples(judged, "response_id", "outcome") == expected
 
 
+def test_dates_and_unknown_members_are_read_as_strictly_as_in_messages(spark):
+    cases = {body(forecast_day(d)): "accepted" if ok else "no_day" for d, ok in DATE_TEXTS.items()}
+    for member, is_valid in UNKNOWN_MEMBERS.items():
+        text = body(forecast_day(jan(5))).replace('"day": ', f'{member}, "day": ')
+        cases[text] = "accepted" if is_valid else "empty"
+    landed = frame(spark, RESPONSE, [response(n, body=text) for n, text in enumerate(cases)])
+    assert tuples(responses.assess(landed), "response_id", "outcome") == [*enumerate(cases.values())]
+
+
 def test_an_unfit_member_nulls_only_its_own_column(spark):
     flat_condition = forecast_day(jan(1))
     flat_condition["day"]["condition"] = "Fair"
