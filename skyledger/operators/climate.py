@@ -1,9 +1,9 @@
-"""What is usual for a city, and when its weather was not."""
+"""What is usual for a city, and which of its days were not."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.readings import plausible
+from skyledger.functions.readings import plausible, without_nan
 
 # A year has 73 periods of five days. The last one takes a leap year's extra day.
 PENTADS = 73
@@ -17,51 +17,60 @@ SPELLS = {
 }
 
 
-def normals(baseline: DataFrame, min_days: int = 10) -> DataFrame:
-    """Per city and ``pentad``: the mean temperature's usual value and spread.
+def normals(baseline: DataFrame) -> DataFrame:
+    """Per city and ``pentad``: the mean temperature's usual value and spread, from ``n_days``.
 
-    Each pools the pentad and its two neighbours over all years, and needs ``min_days`` of them.
+    Each pools the plausible readings of the pentad and its two neighbours over all years.
     """
     around = F.array(*[F.pmod(_pentad() + step, F.lit(PENTADS)) for step in (-1, 0, 1)])
-    pooled = _temperatures(baseline).withColumn("pentad", F.explode(around))
-    figures = pooled.groupBy("city", "pentad").agg(
+    readings = baseline.filter(plausible("avg_temp_c").isNotNull())
+    pooled = readings.select("city", "avg_temp_c", F.explode(around).alias("pentad"))
+    return pooled.groupBy("city", "pentad").agg(
         F.count("*").alias("n_days"),
         F.avg("avg_temp_c").alias("normal_c"),
         F.stddev("avg_temp_c").alias("spread_c"),
     )
-    return figures.filter(F.col("n_days") >= min_days)
 
 
 def anomalies(current: DataFrame, city_normals: DataFrame) -> DataFrame:
-    """Each day's departure from its normal, in degrees and in spreads. Null without a normal."""
-    days = _temperatures(current).withColumn("pentad", _pentad())
-    return days.join(city_normals.hint("merge"), ["city", "pentad"], "left").selectExpr(
+    """Every day's departure from its normal of ``n_days`` days, in degrees and in spreads.
+
+    Where a figure is null, ``reason`` has the first cause: ``no_reading``, ``implausible_reading``,
+    ``no_normal``, or ``no_spread`` if the normal's days are all alike.
+    """
+    days = current.select("city", "date", "avg_temp_c", _pentad().alias("pentad"))
+    departure = plausible("avg_temp_c") - F.col("normal_c")
+    z_score = F.try_divide(departure, "spread_c")
+    reason = (
+        F.when(without_nan("avg_temp_c").isNull(), "no_reading")
+        .when(plausible("avg_temp_c").isNull(), "implausible_reading")
+        .when(F.isnull("normal_c"), "no_normal")
+        .when(z_score.isNull(), "no_spread")
+    )
+    return days.join(city_normals.hint("merge"), ["city", "pentad"], "left").select(
         "city",
         "date",
         "avg_temp_c",
         "normal_c",
-        "avg_temp_c - normal_c AS anomaly_c",
-        "try_divide(avg_temp_c - normal_c, spread_c) AS z_score",
+        F.coalesce("n_days", F.lit(0)).alias("n_days"),
+        departure.alias("anomaly_c"),
+        z_score.alias("z_score"),
+        reason.alias("reason"),
     )
 
 
-def spells(serving: DataFrame, min_days: int = 5) -> DataFrame:
-    """Each run of at least ``min_days`` days of one ``kind``. A day without a reading ends it."""
+def spells(serving: DataFrame) -> DataFrame:
+    """Every run of days of one ``kind``, however short. A day without a reading ends it."""
     kinds = [F.when(test(plausible(measure)), kind) for kind, (measure, test) in SPELLS.items()]
     days = serving.select("city", "date", F.explode(F.array(*kinds)).alias("kind")).dropna()
     # Within a run, the date and its rank rise together.
     rank = F.row_number().over(Window.partitionBy("city", "kind").orderBy("date"))
     runs = days.withColumn("run", F.unix_date("date") - rank).groupBy("city", "kind", "run")
-    found = runs.agg(
+    return runs.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("n_days"),
-    )
-    return found.filter(F.col("n_days") >= min_days).drop("run")
-
-
-def _temperatures(rows: DataFrame) -> DataFrame:
-    return rows.filter(plausible("avg_temp_c").isNotNull()).select("city", "date", "avg_temp_c")
+    ).drop("run")
 
 
 def _pentad() -> Column:

@@ -7,14 +7,15 @@ from skyledger.operators import climate, keyed, series, twins
 from skyledger.sources.datasets import read_table
 
 
-def twin_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def twin_series(spark: SparkSession, data_dir: str, n_days: int = 3) -> DataFrame:
     """The names between which one place's history is split, as their equal readings show."""
-    return twins.groups(read_table(spark, data_dir, "daily_weather"))
+    return twins.groups(read_table(spark, data_dir, "daily_weather"), n_days)
 
 
-def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_series(spark: SparkSession, data_dir: str, max_missing: int = 4) -> DataFrame:
     """The charted measures with short gaps bridged and marked, so that charts run unbroken."""
-    return series.fill_gaps(read_table(spark, data_dir, "daily_weather"), CHARTED_MEASURES)
+    serving = read_table(spark, data_dir, "daily_weather")
+    return series.fill_gaps(serving, CHARTED_MEASURES, max_missing)
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,6 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.anomalies(current, climate.normals(read_table(spark, data_dir, "daily_weather")))
 
 
-def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's spells of frost, heat, drought and rain, which single extremes do not show."""
     return climate.spells(read_table(spark, data_dir, "daily_weather"))

@@ -46,16 +46,20 @@ LEFT JOIN ({_PLAUSIBLE}) b ON b.city = a.city AND b.date = a.date + distance
 _PENTAD = "least((dayofyear(date) - 1) // 5, 72) AS pentad"
 
 TEMPERATURE_ANOMALIES = f"""
-SELECT d.city, d.date, d.avg_temp_c,
-    CASE WHEN count(b.avg_temp_c) >= 10 THEN avg(b.avg_temp_c) END AS normal_c,
-    d.avg_temp_c - normal_c AS anomaly_c, anomaly_c / nullif(stddev(b.avg_temp_c), 0) AS z_score
-FROM (SELECT *, {_PENTAD} FROM ({CURRENT_LOG}) WHERE {in_range("avg_temp_c", -90, 60)}) d
+SELECT d.city, d.date, d.avg_temp_c, avg(b.avg_temp_c) AS normal_c, count(b.avg_temp_c) AS n_days,
+    CASE WHEN {in_range("d.avg_temp_c", -90, 60)} THEN d.avg_temp_c - normal_c END AS anomaly_c,
+    anomaly_c / nullif(stddev(b.avg_temp_c), 0) AS z_score,
+    CASE WHEN coalesce(isnan(d.avg_temp_c), true) THEN 'no_reading'
+         WHEN NOT {in_range("d.avg_temp_c", -90, 60)} THEN 'implausible_reading'
+         WHEN n_days = 0 THEN 'no_normal'
+         WHEN min(b.avg_temp_c) = max(b.avg_temp_c) THEN 'no_spread' END AS reason
+FROM (SELECT *, {_PENTAD} FROM ({CURRENT_LOG})) d
 LEFT JOIN (SELECT *, {_PENTAD} FROM ({_PLAUSIBLE})) b
     ON b.city = d.city AND abs(b.pentad - d.pentad) IN (0, 1, 72)
 GROUP BY d.city, d.date, d.avg_temp_c
 """
 
-WEATHER_SPELLS = f"""
+CLIMATE_SPELLS = f"""
 WITH days AS (
     SELECT city, date, 'frost' AS kind FROM ({_PLAUSIBLE}) WHERE min_temp_c < 0
     UNION ALL SELECT city, date, 'heat' FROM ({_PLAUSIBLE}) WHERE max_temp_c >= 30
@@ -66,5 +70,5 @@ SELECT days.city, days.kind, starts.date AS first_date, max(days.date) AS last_d
     count(*) AS n_days
 FROM days ASOF JOIN starts
     ON starts.city = days.city AND starts.kind = days.kind AND days.date >= starts.date
-GROUP BY ALL HAVING n_days >= 5
+GROUP BY ALL
 """

@@ -70,19 +70,24 @@ def test_held_out_temperatures_are_filled_in_to_within_two_degrees_on_average(sp
     assert errors.agg(F.expr("avg(abs(guess - avg_temp_c))")).first()[0] < 2
 
 
-def test_normals_reach_across_the_turn_of_the_year(spark):
-    december = {27: -1.0, 29: 1.0, 31: 3.0, 20: 50.0, 30: NAN}
-    baseline = [observation(date=jan(day - 31), avg_temp_c=t) for day, t in december.items()]
-    normals = climate.normals(frame(spark, OBSERVATION, baseline), min_days=3)
-    current = frame(spark, OBSERVATION, [observation(date=jan(d), avg_temp_c=5.0) for d in (5, 6)])
-    assert tuples(climate.anomalies(current, normals), "date", "anomaly_c", "z_score") == [
-        (jan(5), 4.0, 2.0),
-        (jan(6), None, None),
+def test_normals_reach_across_the_turn_of_the_year_and_every_day_keeps_its_row(spark):
+    earlier = {-4: -1.0, -2: 1.0, 0: 3.0, -11: 50.0, -1: NAN}
+    baseline = [observation(date=jan(day), avg_temp_c=t) for day, t in earlier.items()]
+    days = {3: NAN, 4: -999.0, 5: 5.0, 6: 5.0, 350: 5.0}
+    current = [observation(date=jan(day), avg_temp_c=t) for day, t in days.items()]
+    normals = climate.normals(frame(spark, OBSERVATION, baseline))
+    found = climate.anomalies(frame(spark, OBSERVATION, current), normals)
+    assert tuples(found, "date", "n_days", "anomaly_c", "z_score", "reason") == [
+        (jan(3), 3, None, None, "no_reading"),
+        (jan(4), 3, None, None, "implausible_reading"),
+        (jan(5), 3, 4.0, 2.0, None),
+        (jan(6), 0, None, None, "no_normal"),
+        (jan(350), 1, -45.0, None, "no_spread"),
     ]
 
 
-def test_a_missing_day_or_a_stand_in_ends_a_spell(spark):
+def test_a_missing_day_or_a_stand_in_ends_a_spell_of_any_length(spark):
     lows = {1: -1.0, 2: -1.0, 3: -999.0, 4: -1.0, 6: -1.0, 7: -1.0, 8: -1.0, 9: 0.0}
     rows = [observation(date=jan(day), min_temp_c=low) for day, low in lows.items()]
-    frosts = climate.spells(frame(spark, OBSERVATION, rows), min_days=2).filter("kind = 'frost'")
-    assert tuples(frosts, "first_date", "n_days") == [(jan(1), 2), (jan(6), 3)]
+    frosts = climate.spells(frame(spark, OBSERVATION, rows)).filter("kind = 'frost'")
+    assert tuples(frosts, "first_date", "n_days") == [(jan(1), 2), (jan(4), 1), (jan(6), 3)]
