@@ -9,11 +9,19 @@ from skyledger.session import shuffle_partitions
 
 BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
+_BETWEEN_PATHS = "\0\0"
+
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    # Joined in the JVM, the paths take one call in place of several each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+    return sorted(joined.split(_BETWEEN_PATHS))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -67,6 +75,17 @@ def make_folder(spark: SparkSession, location: str) -> None:
         file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder an unused name."""
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"Cannot rename {location} to {new_location}")
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import islice
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.sources import files
@@ -30,23 +30,17 @@ class _NumberedFolders:
     """Without a ``schema`` a table can be read, as its files have it, but not written."""
 
     PREFIX: ClassVar[str]
+    # Writes are filed in nested folders of so many numbers each, so that no listing grows long.
+    SHELVES: ClassVar[tuple[int, ...]] = ()
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
 
-    @property
-    def pattern(self) -> str:
-        """The glob of the folders of all writes, finished or not."""
-        return f"{self.path}/{self.PREFIX}-[0-9]*-*"
-
     def writes(self, after: int = -1) -> Iterator[Write]:
-        """The completed writes numbered above ``after``, newest first."""
-        folders = files.matching(self.spark, self.pattern)
-        begun = [Write(int(folder.split("-")[-2]), folder) for folder in folders]
-        for write in sorted(begun, reverse=True):
-            if write.number > after and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
-                yield write
+        """The completed writes numbered above ``after``, newest first. Older ones cost nothing."""
+        for shelf in self._shelves(self.path, self.SHELVES, after):
+            yield from self._completed(f"{shelf}/{self.PREFIX}-[0-9]*-*", after)
 
     def last_number(self) -> int:
         """The number of the last completed write, or -1."""
@@ -59,19 +53,40 @@ class _NumberedFolders:
             return files.no_rows(self.spark, self.schema)
         return files.read(self.spark, folders, self.schema)
 
+    def _shelves(self, folder: str, spans: Sequence[int], after: int) -> Iterator[str]:
+        if not spans:
+            yield folder
+            return
+        names = [path.rpartition("/")[2] for path in files.matching(self.spark, f"{folder}/from-*")]
+        for first in sorted((int(name.removeprefix("from-")) for name in names), reverse=True):
+            if first + spans[0] > after + 1:
+                yield from self._shelves(f"{folder}/from-{first}", spans[1:], after)
+
+    def _completed(self, pattern: str, after: int = -1) -> Iterator[Write]:
+        folders = files.matching(self.spark, pattern)
+        begun = [Write(int(folder.split("-")[-2]), folder) for folder in folders]
+        for write in sorted(begun, reverse=True):
+            if write.number > after and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
+                yield write
+
     def _write_once(
         self, rows: DataFrame, number: int | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         if number is None:
             number = self.last_number() + 1
-        elif done := [write for write in self.writes(number - 1) if write.number == number]:
+        shelves = [f"from-{number - number % span}" for span in self.SHELVES]
+        stem = "/".join([self.path, *shelves, f"{self.PREFIX}-{number:08d}"])
+        if done := list(self._completed(f"{stem}-*")):
             return self.scan(done)
-        write = Write(number, f"{self.path}/{self.PREFIX}-{number:08d}-{uuid.uuid4().hex[:8]}")
+        write = Write(number, f"{stem}-{uuid.uuid4().hex[:8]}")
         writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(write.folder)
+        self._store(writer, write.folder)
         return self.scan([write])
 
+    def _store(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
 
 class VersionedTable(_NumberedFolders):
     """A table that each write replaces as a whole."""
@@ -97,6 +112,7 @@ class AppendTable(_NumberedFolders):
     """A table that each write adds to."""
 
     PREFIX = "batch"
+    SHELVES = (10_000, 100)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. A ``batch_id`` is never written twice."""
@@ -107,6 +123,23 @@ class AppendTable(_NumberedFolders):
         return self.scan(self.writes())
 
 
+class StreamedTable(AppendTable):
+    """An append table that streams can follow.
+
+    A file stream takes no notice of ``_SUCCESS``, so a write gets its name only once complete.
+    """
+
+    def stream(self) -> DataFrame:
+        """The rows of all writes, those to come included. The table need not exist yet."""
+        pattern = "/".join([self.path, *["from-*"] * len(self.SHELVES), f"{self.PREFIX}-*"])
+        return files.stream(self.spark, pattern, self.schema)
+
+    def _store(self, writer: DataFrameWriter, folder: str) -> None:
+        unfinished = "/unfinished-".join(folder.rsplit("/", 1))
+        writer.parquet(unfinished)
+        files.rename(self.spark, unfinished, folder)
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the versioned table at ``path`` with ``rows``, and return them as written."""
     return VersionedTable(rows.sparkSession, path, rows.schema).replace(rows, partition_by)

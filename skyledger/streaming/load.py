@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.readings import has_valid_key
 from skyledger.operators import keyed, messages
-from skyledger.schemas import ARCHIVED_OBSERVATION, LOADED_OBSERVATION, REJECTED_MESSAGE
-from skyledger.sources import files
+from skyledger.schemas import LOADED_OBSERVATION, REJECTED_MESSAGE
+from skyledger.session import cached
+from skyledger.sources.archive import Archive
 from skyledger.sources.serving import ServingTable, parquet_serving_table
 from skyledger.sources.tables import AppendTable
-from skyledger.streaming.job import StreamJob, batch_sink, cached, parquet_sink
+from skyledger.streaming.job import StreamJob, batch_sink, parquet_sink
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class Load:
 
     def read_archive(self) -> DataFrame:
         """The committed rows of the archive."""
-        return files.read_if_present(self.spark, self.archive, ARCHIVED_OBSERVATION)
+        return Archive(self.spark, self.archive).read()
 
     def rejects(self) -> AppendTable:
         """The refused messages as they were sent, each with its ``reason``."""
@@ -73,4 +74,6 @@ class Load:
     def _serve(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.serving.upsert(keyed.valid_rows(batch).select(*LOADED_OBSERVATION.names))
-            self.rejects().append(messages.rejects(batch), batch_id)
+            refused = messages.rejects(batch)
+            if not refused.isEmpty():
+                self.rejects().append(refused, batch_id)

@@ -53,6 +53,22 @@ def tuples(frame, *columns) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(frame.select(*columns).orderBy(*columns))]
 
 
+def row_counts(frame, node_name: str, metric: str = "numOutputRows") -> list[int]:
+    """Run a DataFrame and give a metric of each node of that name in its final plan."""
+    frame.collect()
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == node_name:
+            counts.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def bag(rows) -> Counter:
     """Dictionaries as a multiset in which NaN equals NaN."""
     return Counter(tuple(_comparable(*item) for item in row.items()) for row in rows)
