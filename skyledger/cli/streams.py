@@ -5,8 +5,8 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cli.options import add_command, place
-from skyledger.schemas import OBSERVATION_LOG
-from skyledger.sources import files, locations
+from skyledger.sources import locations
+from skyledger.sources.archive import Archive
 from skyledger.sources.history import stream_responses
 from skyledger.streaming import publish_audit, repeats, replay, rollups, sessions, topic_health
 from skyledger.streaming.job import StreamJob
@@ -79,7 +79,7 @@ def _stream(spark: SparkSession, args: Namespace, source: str) -> DataFrame:
         return locations.topic(spark, location).stream()
     if source == "responses":
         return stream_responses(spark, location)
-    return files.stream(spark, location, OBSERVATION_LOG)
+    return Archive(spark, location).stream()
 
 
 def _run(job: StreamJob, args: Namespace) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import has_valid_key
-from skyledger.schemas import KEY, OBSERVATION_COLUMNS, VALUES
+from skyledger.schemas import KEY, MESSAGE_ID, OBSERVATION_COLUMNS, VALUES
 
 
 def valid_rows(observations: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def valid_rows(observations: DataFrame) -> DataFrame:
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **aggregates: Column
 ) -> DataFrame:
     """Each key's whole row that is greatest in ``order``, where null is least.
 
@@ -31,27 +31,44 @@ def latest_per_key(
     return winners.select(*unpacked, *aggregates)
 
 
+def is_loaded(log: DataFrame) -> bool:
+    """Whether an archive says which message each row came in, as the load's does."""
+    return "msg_offset" in log.columns
+
+
+def write_order(log: DataFrame) -> Column:
+    """The order of an archive's writes: of two rows for one key, the greater is the later.
+
+    Rows that came in messages go by time, partition and offset, exactly as in the serving table.
+    All others come before them, in order of ``ingest_seq``.
+    """
+    if not is_loaded(log):
+        return F.col("ingest_seq")
+    sent_at = F.when(F.isnotnull("msg_offset"), F.col("ingested_at")).alias("sent_at")
+    return F.struct(sent_at, *MESSAGE_ID, "ingest_seq")
+
+
 def current_rows(log: DataFrame) -> DataFrame:
     """The serving table that an archive amounts to, with each key's number of writes."""
-    rows = valid_rows(log).select(*OBSERVATION_COLUMNS, "ingest_seq")
-    return latest_per_key(rows, KEY, ["ingest_seq"], n_writes=F.count("*"))
+    current = latest_per_key(valid_rows(log), KEY, [write_order(log)], n_writes=F.count("*"))
+    return current.select(*OBSERVATION_COLUMNS, "ingest_seq", "n_writes")
 
 
 def current_measures(log: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Some measures of each key's current row.
 
-    ``ingest_seq`` is unique, so one ``max_by`` per measure picks the same row each time. Their
+    No two writes tie, so one ``max_by`` per measure picks the same row each time. Their
     fixed-width buffers let Spark aggregate by hash, where a struct would need a sort.
     """
-    latest = [F.max_by(measure, "ingest_seq").alias(measure) for measure in measures]
+    latest = [F.max_by(measure, write_order(log)).alias(measure) for measure in measures]
     return valid_rows(log).groupBy(*KEY).agg(*latest)
 
 
 def apply_log(snapshot: DataFrame, log: DataFrame) -> DataFrame:
     """The serving table that results from loading ``log`` on top of an earlier ``snapshot``."""
-    changes = valid_rows(log).select(*OBSERVATION_COLUMNS, "ingest_seq")
+    changes = valid_rows(log).select(*OBSERVATION_COLUMNS, write_order(log).alias("order"))
     rows = snapshot.unionByName(changes, allowMissingColumns=True)
-    return latest_per_key(rows, KEY, ["ingest_seq"]).drop("ingest_seq")
+    return latest_per_key(rows, KEY, ["order"]).drop("order")
 
 
 def changes(current: DataFrame, incoming: DataFrame) -> DataFrame:

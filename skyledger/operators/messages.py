@@ -47,7 +47,8 @@ def as_log(decoded: DataFrame) -> DataFrame:
     """Decoded messages as archive rows.
 
     ``ingest_seq`` is made of offset and partition. It is unique, follows the order within each
-    partition, and is the same whenever the message is read again.
+    partition, and is the same whenever the message is read again. Across partitions it says
+    nothing, which is why readers of the archive go by ``keyed.write_order``.
     """
     ingest_seq = F.shiftleft("msg_offset", _PARTITION_BITS) + F.col("msg_partition")
     stamped = decoded.withColumns({"ingest_seq": ingest_seq, "ingested_at": F.col("msg_time")})

@@ -5,34 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import valid_rows
+from skyledger.operators.keyed import is_loaded, valid_rows, write_order
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import KEY, VALUES
 from skyledger.session import materialize
 
 _CHUNK_KEY = (*KEY, "chunk")
-_HISTORY_COLUMNS = (*KEY, "version", "from_seq", "to_seq", "n_deliveries", "values.*")
+_PERIOD = ("from_seq", "to_seq")
 
 
 def history(log: DataFrame) -> DataFrame:
-    """One row per unbroken run of equal values of a key, in ``ingest_seq`` order.
+    """One row per unbroken run of equal values of a key, in the order of its writes.
 
-    A version is valid from ``from_seq`` to before ``to_seq``, which is null for the current one.
-    Ordinary keys take one window. Hot keys are cut into chunks that are versioned in parallel
-    and stitched together.
+    A version is valid from the write ``from_seq`` to before the write ``to_seq``, which is null
+    for the current one. Ordinary keys take one window. Hot keys are cut into chunks that are
+    versioned in parallel and stitched together.
     """
-    rows = valid_rows(log).select(*KEY, "ingest_seq", F.struct(*VALUES).alias("values"))
-    hot = HotKeys.find(rows, KEY)
-    if not hot:
-        return _versions(rows, KEY).select(*_HISTORY_COLUMNS)
-    ordinary, chunked = hot.split(rows, "ingest_seq")
-    stitched = _stitch(materialize(_versions(chunked, _CHUNK_KEY), "hot-key-versions"))
-    return _versions(ordinary, KEY).unionByName(stitched).select(*_HISTORY_COLUMNS)
+    order = write_order(log).alias("order")
+    rows = valid_rows(log).select(*KEY, order, F.struct(*VALUES).alias("values"))
+    if hot := HotKeys.find(rows, KEY):
+        clock = "nvl(double(order.sent_at), -1e18)" if is_loaded(log) else "order"
+        ordinary, chunked = hot.split(rows.withColumn("clock", F.expr(clock)), "clock")
+        stitched = _stitch(materialize(_versions(chunked, _CHUNK_KEY), "hot-key-versions"))
+        versions = _versions(ordinary, KEY).unionByName(stitched)
+    else:
+        versions = _versions(rows, KEY)
+    if is_loaded(log):
+        versions = versions.withColumns({end: F.col(f"{end}.ingest_seq") for end in _PERIOD})
+    return versions.select(*KEY, "version", *_PERIOD, "n_deliveries", "values.*")
 
 
 def _versions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """The versions within each group. Structs compare null as equal to null, and NaN to NaN."""
-    in_order = Window.partitionBy(*group).orderBy("ingest_seq")
+    in_order = Window.partitionBy(*group).orderBy("order")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = rows.withColumns(
         {
@@ -45,8 +50,8 @@ def _versions(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return starts.select(
         *group,
         F.row_number().over(in_order).alias("version"),
-        F.col("ingest_seq").alias("from_seq"),
-        F.lead("ingest_seq").over(in_order).alias("to_seq"),
+        F.col("order").alias("from_seq"),
+        F.lead("order").over(in_order).alias("to_seq"),
         (rows_before_next - F.col("rows_before")).alias("n_deliveries"),
         "values",
     )

@@ -13,6 +13,8 @@ from skyledger.sources.keyed_table import KeyedTable
 
 CASSANDRA = "org.apache.spark.sql.cassandra"
 
+_WRITE_TIME = "write_time"
+
 
 class ServingTable(Protocol):
     """Holds the current observation of each city and date."""
@@ -33,8 +35,9 @@ def parquet_serving_table(spark: SparkSession, path: str) -> KeyedTable:
 class ConnectorTable:
     """A serving table behind a Spark connector whose appends are upserts, as Cassandra's are.
 
-    Within a write the latest message wins. Between writes the database decides, so the topic has
-    to deliver each city's messages in order.
+    Each row's write time is its message's time, and a seeded row's is 0, so the latest message wins
+    in whatever order the batches come. Two messages of the very same time go by partition and
+    offset within a batch. Across batches the database's own rule breaks that tie.
     """
 
     spark: SparkSession
@@ -42,8 +45,10 @@ class ConnectorTable:
     connector: str = CASSANDRA
 
     def upsert(self, rows: DataFrame) -> None:
-        winners = latest_per_key(rows, KEY, MESSAGE_ORDER).select(*OBSERVATION_COLUMNS)
-        winners.write.format(self.connector).options(**self.options).mode("append").save()
+        write_time = F.coalesce(F.unix_micros("msg_time"), F.lit(0)).alias(_WRITE_TIME)
+        winners = latest_per_key(rows, KEY, MESSAGE_ORDER).select(*OBSERVATION_COLUMNS, write_time)
+        writer = winners.write.format(self.connector).option("writetime", _WRITE_TIME)
+        writer.options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format(self.connector).options(**self.options).load()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.readings import EXTREMES, measures_of, plausible, without_nan
-from skyledger.operators.keyed import valid_rows
+from skyledger.operators.keyed import valid_rows, write_order
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.streaming.job import StreamJob, batch_sink, upsert_job
 
@@ -36,23 +36,29 @@ def weekly_summary(log: DataFrame, output: str) -> StreamJob:
 def city_extremes(log: DataFrame, output: str) -> StreamJob:
     """Per city: its number of days, its last date and the report's six extremes.
 
-    A batch stores the extremes of the weeks that it touches, and then folds the stored weeks of
-    the cities that it touches.
+    A batch stores the extremes of the weeks that it touches. It then folds the stored weeks of the
+    touched years of each city, and the stored years of these cities.
     """
-    spark = log.sparkSession
+    figures = ["n_days", "last_date", *[e.of_array(e.measure).alias(e.name) for e in EXTREMES]]
     changed_weeks = _weeks(log, {m: without_nan(m) for m in measures_of(EXTREMES)}).select(
-        *_WEEK, "n_days", "last_date", *[e.of_array(e.measure).alias(e.name) for e in EXTREMES]
+        F.year("week_start").alias("year"), *_WEEK, *figures
     )
-    weeks = KeyedTable(spark, f"{output}/weeks", changed_weeks.schema, _WEEK)
-    city_schema = changed_weeks.drop("week_start").schema
-    cities = KeyedTable(spark, f"{output}/result", city_schema, ["city"])
+
+    def table(name: str, *keys: str) -> KeyedTable:
+        schema = _fold(changed_weeks, *keys).schema
+        return KeyedTable(log.sparkSession, f"{output}/{name}", schema, keys)
+
+    weeks, years = table("weeks", "year", *_WEEK), table("years", "year", "city")
+    cities = table("result", "city")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        touched = weeks.upsert(batch).select("city").distinct()
-        cities.upsert(_fold_weeks(weeks.read(within=touched)))
+        touched = weeks.upsert(batch).select("year", "city")
+        in_those_years = F.col("year").isin(touched.agg(F.collect_set("year")).first()[0])
+        refolded = years.upsert(_fold(weeks.lookup(touched, in_those_years), "year", "city"))
+        cities.upsert(_fold(years.lookup(refolded.select("city")), "city"))
 
     sink = batch_sink(changed_weeks, refresh, f"{output}/checkpoint")
-    return StreamJob(spark, [sink], cities.read)
+    return StreamJob(log.sparkSession, [sink], cities.read)
 
 
 def _weeks(log: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -62,10 +68,10 @@ def _weeks(log: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         "city",
         F.date_sub("date", weekday).alias("week_start"),
         weekday.alias("weekday"),
-        "ingest_seq",
+        write_order(log).alias("order"),
         F.struct("date", *[value.alias(name) for name, value in measures.items()]).alias("day"),
     )
-    current = [F.expr(f"max_by(day, ingest_seq) FILTER (WHERE weekday = {n})") for n in range(7)]
+    current = [F.expr(f"max_by(day, order) FILTER (WHERE weekday = {n})") for n in range(7)]
     weeks = rows.groupBy(*_WEEK).agg(F.array_compact(F.array(*current)).alias("days"))
     return weeks.select(
         *_WEEK,
@@ -79,8 +85,8 @@ def _total(values: str) -> Column:
     return F.expr(f"if(size({values}) > 0, aggregate({values}, 0D, (sum, x) -> sum + x), NULL)")
 
 
-def _fold_weeks(weeks: DataFrame) -> DataFrame:
-    return weeks.groupBy("city").agg(
+def _fold(periods: DataFrame, *keys: str) -> DataFrame:
+    return periods.groupBy(*keys).agg(
         F.sum("n_days").alias("n_days"),
         F.max("last_date").alias("last_date"),
         *[extreme.of_rows(extreme.name) for extreme in EXTREMES],
