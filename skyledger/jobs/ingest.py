@@ -107,5 +107,4 @@ class Ingest:
 
 def _fetch(history: History, plan: DataFrame) -> DataFrame:
     """Each request's assessed answer, written down once for all the steps that follow."""
-    assessed = responses.assess(history.fetch(plan))
-    return materialize(assessed.withColumn("body", responses.rejected_body()), "ingest")
+    return materialize(history.results(plan), "ingest")

@@ -64,6 +64,11 @@ def assess(responses: DataFrame) -> DataFrame:
     return dated.select(*responses.columns, outcome.alias("outcome"), "date", *values)
 
 
+def flatten(responses: DataFrame) -> DataFrame:
+    """Like :func:`assess`, but only a rejected response keeps its body."""
+    return assess(responses).withColumn("body", rejected_body())
+
+
 def observations(responses: DataFrame) -> DataFrame:
     """The observation of each accepted response, with its ``response_id``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import application
 from skyledger.jobs.ingest import Ingest, IngestRun
-from skyledger.operators import backfill, cursors, responses
+from skyledger.operators import backfill, cursors
 from skyledger.operators.backfill import LOOKBACK_DAYS
 from skyledger.operators.cursors import CursorRule
 from skyledger.plans.planning import RUN_DATE
@@ -44,7 +44,7 @@ def cursor_advance(
     store = _ingest(spark, data_dir, output or new_workspace(spark, "cursor-advance")).cursor_store
     cities, before = read_table(spark, data_dir, "cities"), store.read()
     history = RecordedHistory.latest(read_table(spark, data_dir, "api_responses"))
-    results = responses.assess(history.fetch(backfill.plan(cities, before, run_date)))
+    results = history.results(backfill.plan(cities, before, run_date))
     ledger = cursors.advance(cities, before, results, run_date, rule)
     return store.save(ledger).selectExpr(
         "city",

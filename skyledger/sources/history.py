@@ -1,6 +1,8 @@
 """The history service, which answers one request per city and day: live, or from a recording."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.wire import request_url
+from skyledger.operators import responses
 from skyledger.operators.keyed import latest_per_key
 from skyledger.schemas import REQUEST_KEY, RESPONSE
 from skyledger.session import materialize
 from skyledger.sources import files
 from skyledger.sources.http_client import HttpClient
-from skyledger.sources.tables import AppendTable
+from skyledger.sources.tables import StreamedTable, VersionedTable
 
 _UNNUMBERED_RESPONSE = StructType([column for column in RESPONSE if column.name != "response_id"])
 
@@ -27,56 +30,66 @@ class History(Protocol):
         A request without an answer has a null ``response_id``.
         """
 
+    def results(self, plan: DataFrame) -> DataFrame:
+        """The same rows after :func:`responses.flatten`."""
+        return responses.flatten(self.fetch(plan))
+
 
 @dataclass(frozen=True)
-class RecordedHistory:
-    """Answers from landed responses, for reprocessing and rehearsals. One answer per request."""
+class RecordedHistory(History):
+    """Answers from landed responses, for reprocessing and rehearsals.
+
+    ``choose`` keeps one attempt per request. For ``results`` it is given the attempts flattened,
+    from ``stored`` if they have been written down, so that no accepted body is shuffled.
+    """
 
-    answers: DataFrame
+    recorded: DataFrame
+    choose: Callable[[DataFrame], DataFrame]
+    stored: DataFrame | None = None
 
     @classmethod
-    def latest(cls, responses: DataFrame) -> "RecordedHistory":
+    def latest(cls, recorded: DataFrame) -> "RecordedHistory":
         """Every request gets its last recorded attempt."""
-        return cls(latest_per_key(responses, REQUEST_KEY, ["response_id"]))
+        return cls(recorded, _last_attempt)
 
     @classmethod
-    def earliest(cls, responses: DataFrame) -> "RecordedHistory":
+    def earliest(cls, recorded: DataFrame) -> "RecordedHistory":
         """Every request gets its first recorded attempt."""
-        aged = responses.withColumn("age", F.bitwise_not("response_id"))
-        return cls(latest_per_key(aged, REQUEST_KEY, ["age"]))
+        age = F.bitwise_not("response_id")
+        return cls(recorded, partial(latest_per_key, keys=REQUEST_KEY, order=[age]))
 
     @classmethod
-    def in_turn(cls, responses: DataFrame, n_turns: int) -> list["RecordedHistory"]:
+    def in_turn(cls, recorded: DataFrame, n_turns: int) -> list["RecordedHistory"]:
         """The k-th history gives each request its k-th attempt, or its last if it has fewer.
 
-        The attempts are ranked once and written down, so each turn is a filter of that table.
+        The attempts are parsed once and written down for all turns.
         """
-        in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
-        ranked = responses.distinct().withColumn("turn", F.row_number().over(in_order))
-        first = ranked.filter(F.col("turn") <= n_turns)
-        attempts = materialize(
-            first.withColumn("is_last", F.lead("turn").over(in_order).isNull()), "attempts"
-        )
-        return [
-            cls(attempts.filter(f"turn = {turn} OR (turn < {turn} AND is_last)"))
-            for turn in range(1, n_turns + 1)
-        ]
+        attempts = responses.flatten(recorded).dropDuplicates(["response_id"])
+        stored = materialize(attempts, "attempts")
+        return [cls(recorded, partial(_attempt, turn=n), stored) for n in range(1, n_turns + 1)]
 
     def fetch(self, plan: DataFrame) -> DataFrame:
+        return self._answer(plan, self.recorded).select(*RESPONSE.names)
+
+    def results(self, plan: DataFrame) -> DataFrame:
+        attempts = responses.flatten(self.recorded) if self.stored is None else self.stored
+        return self._answer(plan, attempts).fillna({"outcome": responses.UNANSWERED})
+
+    def _answer(self, plan: DataFrame, attempts: DataFrame) -> DataFrame:
         # Bodies are many times their size on disk, which would mislead a choice to broadcast.
-        answers = self.answers.hint("merge")
-        answered = plan.select(*REQUEST_KEY).join(answers, list(REQUEST_KEY), "left")
-        return answered.select(*RESPONSE.names)
+        answers = self.choose(attempts).hint("merge")
+        return plan.select(*REQUEST_KEY).join(answers, list(REQUEST_KEY), "left")
 
 
 @dataclass(frozen=True)
-class LiveHistory:
+class LiveHistory(History):
     """Answers from the service at ``endpoint``, landed in the append table at ``landing``.
 
-    Fetching has side effects, so it happens in exactly one write, and everything downstream reads
-    the landed rows. A task that is retried sends its requests again, but only one attempt of it
-    is committed. At most ``tasks * client.connections_per_task`` requests are open at a time, and
-    together they start no more than ``requests_per_second``.
+    Fetching has side effects, so everything downstream reads the landed rows. They are committed
+    in slices of about ``requests_per_slice``, and a fetch that follows a stopped one asks only for
+    what that has not landed. A task that is retried sends its requests again, but only one attempt
+    of it is committed. At most ``tasks * client.connections_per_task`` requests are open at a
+    time, and together they start no more than ``requests_per_second``.
     """
 
     endpoint: str
@@ -84,20 +97,33 @@ class LiveHistory:
     client: HttpClient = field(default_factory=HttpClient)
     tasks: int | None = None
     requests_per_second: float | None = None
+    requests_per_slice: int = 100_000
 
     def fetch(self, plan: DataFrame) -> DataFrame:
-        spark = plan.sparkSession
-        landed = AppendTable(spark, self.landing, RESPONSE)
+        spark, key = plan.sparkSession, list(REQUEST_KEY)
+        landed = StreamedTable(spark, self.landing, RESPONSE)
+        # Its versions hold no rows. Each is numbered as the last slice of a finished fetch.
+        finished = VersionedTable(spark, f"{self.landing}/finished", RESPONSE)
+        asked, settled = materialize(plan.select(*key), "requests"), finished.last_number()
+        unanswered = asked.join(landed.scan(landed.writes(settled)), key, "left_anti")
+        n_slices = unanswered.count() // self.requests_per_slice + 1
+        numbered = unanswered.withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(n_slices)))
+        slices = materialize(numbered.sortWithinPartitions("slice"), "request-slices")
+        for number in range(n_slices):
+            landed.append(self._ask(slices.filter(F.col("slice") == number), _last_id(landed) + 1))
+        finished.replace(files.no_rows(spark, RESPONSE), version=landed.last_number())
+        answers = landed.scan(landed.writes(settled))
+        return answers.join(asked, key, "left_semi").select(*RESPONSE.names)
+
+    def _ask(self, requests: DataFrame, first_id: int) -> DataFrame:
         url = request_url(self.endpoint, F.col("city"), F.col("request_date"))
-        n_tasks = self.tasks or spark.sparkContext.defaultParallelism
-        answers = (
-            plan.select(*REQUEST_KEY, url.alias("url"))
+        n_tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        return (
+            requests.select(*REQUEST_KEY, url.alias("url"))
             .repartition(n_tasks, *REQUEST_KEY)
             .mapInArrow(self._paced_client(n_tasks).fetch, _UNNUMBERED_RESPONSE)
+            .withColumn("response_id", F.monotonically_increasing_id() + first_id)
         )
-        last_id = landed.read().agg(F.max("response_id")).first()[0] or 0
-        response_id = F.monotonically_increasing_id() + (last_id + 1)
-        return landed.append(answers.withColumn("response_id", response_id))
 
     def _paced_client(self, n_tasks: int) -> HttpClient:
         if self.requests_per_second is None:
@@ -106,7 +132,21 @@ class LiveHistory:
         return replace(self.client, seconds_between_requests=interval)
 
 
-def stream_responses(spark: SparkSession, location: str) -> DataFrame:
-    """The responses that a :class:`LiveHistory` lands, or those in plain Parquet, as a stream."""
-    landing = AppendTable(spark, location)
-    return files.stream(spark, landing.pattern if any(landing.writes()) else location, RESPONSE)
+def stream_responses(spark: SparkSession, landing: str) -> DataFrame:
+    """The responses that a :class:`LiveHistory` has landed or will land, as a stream."""
+    return StreamedTable(spark, landing, RESPONSE).stream()
+
+
+def _last_attempt(attempts: DataFrame) -> DataFrame:
+    return latest_per_key(attempts, REQUEST_KEY, ["response_id"])
+
+
+def _attempt(attempts: DataFrame, turn: int) -> DataFrame:
+    rank = F.dense_rank().over(Window.partitionBy(*REQUEST_KEY).orderBy("response_id"))
+    return _last_attempt(attempts.withColumn("turn", rank).filter(f"turn <= {turn}").drop("turn"))
+
+
+def _last_id(landed: StreamedTable) -> int:
+    """Ids rise from write to write, so the newest write that has rows has the greatest."""
+    by_write = (landed.scan([each]).agg(F.max("response_id")).first()[0] for each in landed.writes())
+    return next(filter(None, by_write), 0)

@@ -6,10 +6,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, TimestampType
 
-from skyledger.schemas import MESSAGE
+from skyledger.schemas import MESSAGE, record
 from skyledger.session import shuffle_partitions
 from skyledger.sources import files
+from skyledger.sources.tables import VersionedTable
 
 DEFAULT_TOPIC = "daily_observations"
 BATCH_MESSAGES_PER_TASK = 1_000_000
@@ -17,6 +19,14 @@ BATCH_MESSAGES_PER_TASK = 1_000_000
 _LANE = ("msg_partition", "stretch", "key_group")
 # A stretch spans 2**18 values of `send_order`, and so at most as many messages of one key.
 _STRETCH_BITS = 18
+_CLAIM = record(
+    msg_partition=IntegerType(),
+    stretch=LongType(),
+    key_group=IntegerType(),
+    first_offset=LongType(),
+    end_offset=LongType(),
+    msg_time=TimestampType(),
+)
 
 # A message's columns, and what Spark's Kafka source calls them.
 _KAFKA_COLUMNS = {
@@ -47,8 +57,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files.
 
-    Publishing picks a partition by key, and continues that partition's offsets and clock. A
-    folder has one publisher at a time.
+    Publishing picks a partition by key, and continues that partition's offsets and clock. It
+    first stores its claim to the next offsets, so the publish after it reads no older message, and
+    one that fails leaves only a gap. A folder has one publisher at a time.
     """
 
     spark: SparkSession
@@ -68,20 +79,22 @@ class FolderTopic:
             "*",
             f"int(pmod(xxhash64(msg_key), {self.partitions})) AS msg_partition",
             f"pmod(hash(msg_key), {n_key_groups}) AS key_group",
-            f"shiftright(send_order, {_STRETCH_BITS}) AS stretch",
+            f"shiftright(bigint(send_order), {_STRETCH_BITS}) AS stretch",
         )
         in_lane = Window.partitionBy(*_LANE).orderBy("msg_key", "send_order", "msg_value")
         stamps = {
             "msg_offset": F.col("first_offset") + F.row_number().over(in_lane) - 1,
             "topic": F.lit(self.name),
-            "msg_time": F.greatest(F.current_timestamp(), "last_time"),
             "msg_time_type": F.lit(0),
         }
-        self.append(placed.join(self._lane_starts(placed), list(_LANE), "left").withColumns(stamps))
+        claim = self._claims().replace(self._lane_starts(placed))
+        self._write(placed.join(claim, list(_LANE), "left").withColumns(stamps))
 
     def append(self, recorded: DataFrame) -> None:
         """Add messages that have their offsets and times already, as those of another topic do."""
-        recorded.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        ends = self._ends(recorded)
+        self._claims().replace(files.no_rows(self.spark, _CLAIM).unionByName(ends, True))
+        self._write(recorded)
 
     def read(self) -> DataFrame:
         return files.read_if_present(self.spark, self.path, MESSAGE)
@@ -91,16 +104,30 @@ class FolderTopic:
         files.make_folder(self.spark, self.path)
         return files.stream(self.spark, self.path, MESSAGE)
 
+    def _claims(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/_claims", _CLAIM)
+
+    def _write(self, messages: DataFrame) -> None:
+        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+
+    def _ends(self, *more: DataFrame) -> DataFrame:
+        """Each partition's ``end_offset`` and last time. Only a folder without claims is scanned."""
+        claims, columns = self._claims(), ("msg_partition", "end_offset", "msg_time")
+        ends = claims.read().select(*columns)
+        for held in more if any(claims.writes()) else (self.read(), *more):
+            ends = ends.union(held.selectExpr("msg_partition", "msg_offset + 1", "msg_time"))
+        return ends.groupBy(columns[0]).agg(*[F.max(name).alias(name) for name in columns[1:]])
+
     def _lane_starts(self, placed: DataFrame) -> DataFrame:
-        """Each lane's ``first_offset``. What a partition holds already counts as its first lane."""
-        held = self.read().groupBy("msg_partition")
-        ends = held.agg(F.expr("max(msg_offset) + 1 AS size"), F.max("msg_time").alias("last_time"))
+        """Each lane's offsets and time. What a partition holds already counts as its first lane."""
+        held = self._ends().withColumnRenamed("end_offset", "size")
         lanes = placed.groupBy(*_LANE).agg(F.count("*").alias("size"))
         so_far = Window.partitionBy("msg_partition").orderBy("stretch", "key_group")
-        return lanes.unionByName(ends, allowMissingColumns=True).select(
+        return lanes.unionByName(held, allowMissingColumns=True).select(
             *_LANE,
             (F.sum("size").over(so_far) - F.col("size")).alias("first_offset"),
-            F.max("last_time").over(so_far).alias("last_time"),
+            F.sum("size").over(so_far).alias("end_offset"),
+            F.greatest(F.current_timestamp(), F.max("msg_time").over(so_far)).alias("msg_time"),
         )
 
 

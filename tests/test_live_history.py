@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 from skyledger.schemas import RESPONSE
 from skyledger.sources import http_client
 from skyledger.sources.history import LiveHistory, stream_responses
-from skyledger.sources.tables import read_saved
+from skyledger.sources.tables import AppendTable, StreamedTable, read_saved
 from skyledger.streaming import replay
-from tests.builders import frame, jan
+from tests.builders import add_file, frame, jan, response
 from tests.support import assert_same_rows, dicts, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,6 +82,33 @@ def test_later_fetches_get_greater_ids_and_reading_does_not_fetch_again(spark, l
     assert_same_rows(streamed, first.union(second))
 
 
+def test_a_stream_started_before_the_first_fetch_sees_all_finished_writes(spark, live, tmp_path):
+    job = replay.mirror(stream_responses(spark, live.landing), f"{tmp_path}/copy")
+    assert job.drain().count() == 0
+    live.fetch(plan(spark, ["Arby", "Belby"]))
+    add_file(f"{live.landing}/from-0/from-0/unfinished-batch-00000001-0", RESPONSE, [response(9)])
+    assert tuples(job.drain(), "city") == [("Arby",), ("Belby",)]
+
+
+def test_a_stopped_fetch_keeps_its_slices_and_the_next_asks_for_the_rest(spark, live, monkeypatch):
+    sliced, asked = replace(live, requests_per_slice=10), plan(spark, ["Arby"], range(1, 26))
+
+    def append_only_once(table, rows):
+        if any(table.writes()):
+            raise OSError("power cut")
+        AppendTable.append(table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(StreamedTable, "append", append_only_once)
+        sliced.fetch(asked)
+    kept = tuples(read_saved(spark, live.landing), "response_id", "fetched_at")
+
+    answers = tuples(sliced.fetch(asked), "response_id", "fetched_at")
+    assert 0 < len(kept) < len(answers) == 25 and answers[: len(kept)] == kept
+    assert read_saved(spark, live.landing).count() == 25
+    assert tuples(sliced.fetch(asked), "response_id")[0] > answers[-1]
+
+
 def test_requests_keep_to_the_quota(spark, live):
     client = replace(live.client, connections_per_task=1)
     paced = replace(live, client=client, tasks=1, requests_per_second=10)

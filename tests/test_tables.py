@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
 from skyledger.schemas import LOADED_OBSERVATION, MESSAGE, record
-from skyledger.sources import keyed_table, locations, tables, topics
+from skyledger.session import MAX_BROADCAST_BYTES, overriding
+from skyledger.sources import files, keyed_table, locations, tables, topics
 from skyledger.sources.serving import ConnectorTable
 from tests.builders import after, frame, message, observation
-from tests.support import dicts, tuples
+from tests.support import dicts, row_counts, tuples
 
 ROW = record(key=StringType(), seq=LongType(), value=StringType())
 OUTGOING = record(msg_key=BinaryType(), send_order=LongType(), msg_value=BinaryType())
@@ -34,7 +35,7 @@ def test_saving_replaces_a_table_without_disturbing_its_readers(spark, tmp_path)
 def test_a_batch_is_appended_once_and_an_unfinished_write_not_at_all(spark, tmp_path):
     table = tables.AppendTable(spark, str(tmp_path), ROW)
     table.append(rows(spark, ("a", 1, "unfinished")), batch_id=0)
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    next(tmp_path.rglob("_SUCCESS")).unlink()
     for batch_id, value in [(0, "first"), (1, "second"), (0, "repeat")]:
         table.append(rows(spark, ("a", 1, value)), batch_id)
     assert tuples(table.read(), "value") == [("first",), ("second",)]
@@ -55,11 +56,59 @@ def test_a_keyed_table_compacts_itself_and_needs_no_superseded_folder(spark, tmp
     assert tuples(table.read(), "key", "value") == [("a", "kept"), ("b", None), ("c", "new")]
 
 
-def test_a_connector_gets_the_winner_of_each_key(spark, tmp_path):
+def test_small_changes_to_a_large_table_are_bundled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ROW, ["key"])
+    table.upsert(spark.range(9000).selectExpr("string(id) AS key", "0L AS seq", "uuid() AS value"))
+    for seq in range(1, 11):
+        table.upsert(rows(spark, (str(seq % 3), seq, None)))
+    assert tuples(table.read().filter("seq > 0"), "key", "seq") == [("0", 9), ("1", 10), ("2", 8)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+
+
+@pytest.mark.parametrize(("limit", "n_shuffled"), [(1000, 3), (30, 100), (-1, 5000)])
+def test_a_read_shuffles_only_the_rows_near_a_change(spark, tmp_path, limit, n_shuffled):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), ROW, ["key", "seq"])
+    table.upsert(spark.range(5000).selectExpr("string(id div 50) key", "id % 50 seq", "'old' value"))
+    table.upsert(rows(spark, *[(key, 7, "new") for key in "123"]))
+    with overriding(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        current = table.read()
+    assert tuples(current.groupBy("value").count(), "value", "count") == [("new", 3), ("old", 4997)]
+    assert max(row_counts(current, "Exchange", "shuffleRecordsWritten")) <= n_shuffled + 3
+
+
+def test_a_late_batch_lists_no_more_than_an_early_one(spark, tmp_path, monkeypatch):
+    for number in range(1005):
+        folder = tmp_path / f"from-0/from-{number // 100 * 100}/batch-{number:08d}-0"
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *a: listed.extend(found := matching(*a)) or found)
+    table = tables.AppendTable(spark, str(tmp_path), ROW)
+    table.append(rows(spark, ("a", 1, "new")), batch_id=1005)
+    assert listed == []
+    assert table.last_number() == 1005 and len(listed) < 20
+
+
+def test_a_connector_gets_the_winner_of_each_key_with_its_write_time(spark, tmp_path):
     table = ConnectorTable(spark, {"path": str(tmp_path)}, connector="orc")
     loaded = [observation(humidity=float(n), msg_time=after(seconds=-n)) for n in (2, 1, 3)]
-    table.upsert(frame(spark, LOADED_OBSERVATION, loaded))
-    assert dicts(table.read()) == [observation(humidity=1.0)]
+    table.upsert(frame(spark, LOADED_OBSERVATION, [*loaded, observation("Seeded")]))
+    assert dicts(table.read().orderBy("city")) == [
+        observation(humidity=1.0, write_time=after(seconds=-1).timestamp() * 1e6),
+        observation("Seeded", write_time=0),
+    ]
+
+
+def test_publishing_reads_no_older_message(spark, tmp_path):
+    topic = topics.FolderTopic(spark, str(tmp_path), partitions=1)
+    outgoing = rows(spark, (b"a", 1, b""), (b"b", 1, b""), schema=OUTGOING)
+    topic.publish(outgoing)
+    for expired in tmp_path.glob("*.parquet"):
+        expired.unlink()
+    topic.publish(outgoing.limit(0))
+    topic.publish(outgoing)
+    assert tuples(topic.read(), "msg_offset") == [(2,), (3,)]
 
 
 def test_publishing_continues_each_partition_and_keeps_each_key_in_order(spark, tmp_path):
