@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.readings import EXTREMES, Extreme
+from skyledger.functions.readings import EXTREMES, Extreme, measures_of
 
 NO_DATA = "No data available"
 
-# The report's three charts: the measure that each plots, and its subject in the title.
+# The report's three charts: the measure that each plots, its subject in the title, and its unit.
 CHARTS = {
-    "temperature": ("avg_temp_c", "Average Temperature"),
-    "humidity": ("humidity", "Humidity"),
-    "wind": ("wind_kph", "Wind Speed"),
+    "temperature": ("avg_temp_c", "Average Temperature", "°C"),
+    "humidity": ("humidity", "Humidity", "%"),
+    "wind": ("wind_kph", "Wind Speed", "kph"),
 }
-CHARTED_MEASURES = tuple(measure for measure, _ in CHARTS.values())
+CHARTED_MEASURES = tuple(measure for measure, _, _ in CHARTS.values())
+REPORTED_MEASURES = tuple(dict.fromkeys([*CHARTED_MEASURES, *measures_of(EXTREMES)]))
 
 
 def measure_text(measure: Column) -> Column:
@@ -25,10 +26,16 @@ def titles() -> list[Column]:
     """The three chart titles for the row's ``city``."""
     return [
         F.concat(F.lit(f"{subject} Over Time - "), "city").alias(f"{chart}_title")
-        for chart, (_, subject) in CHARTS.items()
+        for chart, (_, subject, _) in CHARTS.items()
     ]
 
 
+def axis_labels() -> dict[str, Column]:
+    """By column name, the label of the date axis and that of each chart's value axis."""
+    labels = {f"{chart}_axis": f"{subject} ({unit})" for chart, (_, subject, unit) in CHARTS.items()}
+    return {name: F.lit(label) for name, label in ({"date_axis": "Date"} | labels).items()}
+
+
 def captions() -> list[Column]:
     """A caption for each of the row's six extremes, such as ``Maximum Humidity: 94.0%``."""
     return [_caption(extreme).alias(f"{extreme.name}_caption") for extreme in EXTREMES]

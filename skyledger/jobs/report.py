@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.captions import CHARTED_MEASURES
+from skyledger.functions.captions import CHARTED_MEASURES, REPORTED_MEASURES, axis_labels
 from skyledger.operators import series
-from skyledger.operators.report import Compare, Report
+from skyledger.operators.past_report import PastReport
+from skyledger.operators.report import Compare, Report, slices_of, summary_of
+from skyledger.session import cached
 from skyledger.sources.tables import save
 
 
@@ -12,8 +14,18 @@ def write_report(report: Report, output: str, compare: Compare = Compare.NUMBERS
     """Write the tables ``options``, ``series`` and ``summary`` under ``output``; return the last.
 
     They hold the city drop-down, the points of the three charts, and the extremes with their
-    captions, the chart titles and the end of the slider.
+    captions, the chart titles, the axis labels and the end of the slider.
     """
     save(series.city_options(report.serving), f"{output}/options")
-    save(report.slices(CHARTED_MEASURES), f"{output}/series")
-    return save(report.summary(compare), f"{output}/summary")
+    with cached(report.pieces(REPORTED_MEASURES)) as pieces:
+        save(slices_of(pieces, CHARTED_MEASURES), f"{output}/series")
+        return _save_summary(summary_of(pieces, compare), output)
+
+
+def write_past_report(report: PastReport, output: str) -> DataFrame:
+    """Write ``series`` and ``summary`` as each request saw them; return the latter."""
+    return _save_summary(report.summary(save(report.slices(), f"{output}/series")), output)
+
+
+def _save_summary(summary: DataFrame, output: str) -> DataFrame:
+    return save(summary.withColumns(axis_labels()), f"{output}/summary")

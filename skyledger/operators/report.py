@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from enum import Enum
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.captions import captions, measure_text, titles
-from skyledger.functions.readings import EXTREMES, Extreme, has_city, measures_of, without_nan
+from skyledger.functions.readings import EXTREMES, Extreme, has_city, measures_of
 from skyledger.operators import series
 from skyledger.operators.skew import HotKeys
 from skyledger.schemas import VALUES
@@ -35,8 +35,8 @@ class Report:
     empty city stands for the first city that has data.
 
     Requests are not joined to single days. Each series is packed into blocks of ``BLOCK_ROWS``
-    rows, and a request opens only the blocks that its range touches. Cities in great demand are
-    salted. ``scope`` is a filter on the serving table that keeps all requested cities.
+    rows, and a request is joined to just the blocks that its range touches. Cities in great demand
+    are salted. ``scope`` is a filter on the serving table that keeps all requested cities.
     """
 
     def __init__(self, serving: DataFrame, requests: DataFrame, scope: Column | None = None):
@@ -79,27 +79,44 @@ class Report:
 
         An unknown city has ``is_known`` false, a ``last_position`` of 0 and no range.
         """
-        return self._clamped(series.last_positions(self._rows))
+        sizes = series.last_positions(self._rows)
+        sized = self._hot.join(self.selections, sizes, "left", spread_by="request_id")
+        usable = "last_position IS NOT NULL AND range_lo IS NOT NULL AND range_hi IS NOT NULL"
+        clamped = sized.selectExpr(
+            "request_id",
+            "city",
+            "last_position IS NOT NULL AS is_known",
+            "coalesce(last_position, 0) AS last_position",
+            f"if({usable}, greatest(range_lo, 0), NULL) AS lo",
+            f"if({usable}, least(range_hi, last_position), NULL) AS hi",
+        )
+        return clamped.withColumn("n_rows", F.expr("if(lo <= hi, hi - lo + 1L, 0)"))
+
+    def pieces(self, values: Sequence[str]) -> DataFrame:
+        """A row per request and touched block, with the selected part of the block as ``days``.
+
+        A request that selects nothing keeps one row, in which ``days`` is null.
+        """
+        touched = f"if(n_rows > 0, sequence(lo div {BLOCK_ROWS}, hi div {BLOCK_ROWS}), NULL)"
+        wanted = self.ranges.withColumn("block", F.explode_outer(F.expr(touched)))
+        met = self._hot.join(wanted, self._blocks(values), "left", "request_id", also=["block"])
+        start = (F.col("block") * BLOCK_ROWS).cast("int")
+        first = F.greatest("lo", start)
+        return met.withColumn("days", F.slice("days", first - start + 1, F.col("hi") - first + 1))
 
     def slices(self, values: Sequence[str] = VALUES) -> DataFrame:
         """The selected rows of each request, with their ``position``, date and ``values``."""
-        pieces = self._pieces({name: F.col(name) for name in ("date", *values)})
-        return pieces.select("request_id", "city", F.inline("days"))
+        return slices_of(self.pieces(values), values)
 
     def extremes(
         self, which: Sequence[Extreme] = EXTREMES, compare: Compare = Compare.NUMBERS
     ) -> DataFrame:
         """One row per request with the extremes of its slice, skipping nulls and NaN."""
-        measures = {name: without_nan(name) for name in measures_of(which)}
-        if compare is Compare.TEXT:
-            measures = {name: measure_text(value) for name, value in measures.items()}
-        pieces = self._pieces(measures)
-        found = [e.of_rows(e.of_array(f"days.{e.measure}")) for e in which]
-        return pieces.groupBy("request_id", "city", "last_position", "n_rows").agg(*found)
+        return _extremes_of(self.pieces(measures_of(which)), which, compare)
 
     def summary(self, compare: Compare = Compare.NUMBERS) -> DataFrame:
         """One row per request with all that is shown around the charts."""
-        return self.extremes(compare=compare).select("*", *captions(), *titles())
+        return summary_of(self.pieces(measures_of(EXTREMES)), compare)
 
     def unanswerable(self) -> DataFrame:
         """The requests that select no row, with the ``reason``."""
@@ -115,37 +132,31 @@ class Report:
     def _hot(self) -> HotKeys:
         return HotKeys.find(self.selections, ["city"])
 
-    def _clamped(self, by_city: DataFrame) -> DataFrame:
-        """Join the selections to rows that know their city's ``last_position``, and clamp them."""
-        sized = self._hot.join(self.selections, by_city, "left", spread_by="request_id")
-        usable = "last_position IS NOT NULL AND range_lo IS NOT NULL AND range_hi IS NOT NULL"
-        clamped = sized.selectExpr(
-            "request_id",
-            *by_city.drop("last_position").columns,
-            "last_position IS NOT NULL AS is_known",
-            "coalesce(last_position, 0) AS last_position",
-            f"if({usable}, greatest(range_lo, 0), NULL) AS lo",
-            f"if({usable}, least(range_hi, last_position), NULL) AS hi",
-        )
-        return clamped.withColumn("n_rows", F.expr("if(lo <= hi, hi - lo + 1L, 0)"))
-
-    def _blocks(self, columns: dict[str, Column]) -> DataFrame:
-        """The requested cities' series, as arrays ``days`` that begin at the position ``start``."""
-        day = F.struct("position", *[value.alias(name) for name, value in columns.items()])
+    def _blocks(self, values: Sequence[str]) -> DataFrame:
+        """The requested cities' series, as one array ``days`` per ``block``."""
+        day = F.struct("position", "date", *values)
         return (
             series.with_positions(series.of_cities(self._rows, self.selections))
-            .groupBy("city", F.expr(f"position - position % {BLOCK_ROWS} AS start"))
-            .agg(F.sort_array(F.collect_list(day)).alias("days"), F.max("position").alias("end"))
-            .withColumn("last_position", F.max("end").over(Window.partitionBy("city")))
+            .groupBy("city", F.expr(f"position div {BLOCK_ROWS} AS block"))
+            .agg(F.sort_array(F.collect_list(day)).alias("days"))
         )
 
-    def _pieces(self, columns: dict[str, Column]) -> DataFrame:
-        """A row per request and touched block, with the selected part of the block as ``days``.
 
-        A request that selects nothing keeps one row, in which ``days`` is null.
-        """
-        is_touched = "if(n_rows > 0, start <= hi AND end >= lo, start IS NULL OR start = 0)"
-        pieces = self._clamped(self._blocks(columns)).filter(is_touched)
-        first = F.greatest("lo", "start")
-        selected = F.slice("days", first - F.col("start") + 1, F.col("hi") - first + 1)
-        return pieces.withColumn("days", F.when(F.col("n_rows") > 0, selected))
+def slices_of(pieces: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The rows in :meth:`Report.pieces`, with some of their values."""
+    days = pieces.select("request_id", "city", F.inline("days"))
+    return days.select("request_id", "city", "position", "date", *values)
+
+
+def summary_of(pieces: DataFrame, compare: Compare = Compare.NUMBERS) -> DataFrame:
+    """Each request's extremes, captions and titles, from :meth:`Report.pieces`."""
+    return _extremes_of(pieces, EXTREMES, compare).select("*", *captions(), *titles())
+
+
+def _extremes_of(pieces: DataFrame, which: Sequence[Extreme], compare: Compare) -> DataFrame:
+    def found(extreme: Extreme) -> Column:
+        values = F.array_remove(f"days.{extreme.measure}", float("nan"))
+        comparable = F.transform(values, measure_text) if compare is Compare.TEXT else values
+        return extreme.of_rows(extreme.of_array(comparable))
+
+    return pieces.groupBy("request_id", "city", "last_position", "n_rows").agg(*map(found, which))

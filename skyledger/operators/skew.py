@@ -55,21 +55,23 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
-        """An ``inner`` or ``left`` join on the keys, with hot rows spread by a further column.
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """An ``inner`` or ``left`` join on the keys and ``also``, with hot rows spread by a column.
 
         Only the lookup rows of hot buckets are copied, once per slice, which adds about half the
         lookup at the worst. Neither side is broadcast: both grow with the data, and far beyond
         their size on disk.
         """
         if not self:
-            return rows.join(lookup.hint("merge"), list(self.keys), how)
+            return rows.join(lookup.hint("merge"), [*self.keys, *also], how)
         by_bucket = F.expr(f"map({', '.join(f'{b}, {n}' for b, n in self.slices.items())})")
         bucket = _bucket(self.keys, self.n_buckets)
         n_slices = F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_slices))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*self.keys, *also, "_salt"], how).drop("_salt")
 
     def split(self, rows: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys with the number of their ``chunk``.

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.captions import NO_DATA, captions, measure_text, titles
+from skyledger.functions.captions import NO_DATA, axis_labels, captions, measure_text, titles
 from skyledger.functions.dates import day_text
-from skyledger.functions.readings import HUMIDITY_EXTREMES, TEMPERATURE_EXTREMES, WIND_EXTREMES
-from skyledger.jobs.report import write_report
+from skyledger.functions.readings import (
+    EXTREMES,
+    HUMIDITY_EXTREMES,
+    TEMPERATURE_EXTREMES,
+    WIND_EXTREMES,
+)
+from skyledger.jobs.report import write_past_report, write_report
 from skyledger.operators import series
+from skyledger.operators.past_report import PastReport
 from skyledger.operators.report import Compare, Report
 from skyledger.schemas import MEASURES
 from skyledger.session import new_workspace
@@ -103,7 +109,8 @@ def no_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the city list, chart points and summary of every request; return the summaries."""
-    return write_report(_report(spark, data_dir), output or new_workspace(spark, "report"))
+    stored = write_report(_report(spark, data_dir), output or new_workspace(spark, "report"))
+    return stored.drop(*axis_labels())
 
 
 def city_report_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,20 @@ def city_report_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).summary(Compare.TEXT)
 
 
+def report_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: DataFrame | None = None
+) -> DataFrame:
+    """Store each request's answer from the archive as it stood then; return the figures.
+
+    ``start`` has the rows of a serving table from before the archive began, if there was one.
+    """
+    log, requests = (read_table(spark, data_dir, n) for n in ("observation_log", "report_requests"))
+    output = output or new_workspace(spark, "past-report")
+    stored = write_past_report(PastReport(log, requests, start), output)
+    span = ("last_position", "n_rows", "first_date", "last_date")
+    return stored.select("request_id", "city", *span, *[extreme.name for extreme in EXTREMES])
+
+
 def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_weather")
 

@@ -1,6 +1,6 @@
 """The results of ``report`` in DuckDB's SQL."""
 
-from skyledger.plans.shared_sql import VALUE_LIST, six_extremes
+from skyledger.plans.shared_sql import VALID_LOG, VALUE_LIST, six_extremes
 from skyledger.schemas import VALUES
 
 DISTINCT_CITIES = "SELECT DISTINCT city FROM daily_weather"
@@ -98,3 +98,24 @@ FROM ({CLAMP_RANGE}) WHERE n_rows = 0
 CITY_REPORT = f"SELECT *, {_WORDS} FROM ({_extremes('DOUBLE')})"
 
 CITY_REPORT_TEXT_ORDER = f"SELECT *, {_WORDS} FROM ({_extremes('VARCHAR')})"
+
+REPORT_AS_OF = f"""
+WITH debuts AS (SELECT city, min(ingested_at) AS since FROM ({VALID_LOG}) GROUP BY city),
+asked AS (
+    SELECT request_id, requested_at, coalesce(range_lo, 0) AS lo, coalesce(range_hi, 1) AS hi,
+        coalesce(nullif(r.city, ''), (SELECT min(city) FROM debuts WHERE since <= requested_at))
+            AS city
+    FROM report_requests r),
+seen AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY date) - 1 AS position
+    FROM (SELECT request_id, lo, hi, max(ingest_seq) AS ingest_seq
+          FROM asked JOIN ({VALID_LOG}) USING (city) WHERE ingested_at <= requested_at
+          GROUP BY request_id, lo, hi, date)
+    JOIN observation_log USING (ingest_seq))
+SELECT request_id, asked.city,
+    (SELECT coalesce(max(position), 0) FROM seen s WHERE s.request_id = asked.request_id)
+        AS last_position,
+    count(date) AS n_rows, min(date) AS first_date, max(date) AS last_date, {six_extremes()}
+FROM asked LEFT JOIN (SELECT * FROM seen WHERE position BETWEEN lo AND hi) USING (request_id)
+GROUP BY request_id, asked.city
+"""

@@ -11,8 +11,11 @@ from skyledger import session
 from skyledger.operators.report import Report
 from skyledger.operators.skew import HotKeys
 from skyledger.plans import archive, fetching, planning, report, topic, upkeep
+from skyledger.schemas import RESPONSE
 from skyledger.sources.datasets import read_table
-from tests.support import assert_same_rows
+from skyledger.sources.history import RecordedHistory
+from tests.builders import body, forecast_day, frame, jan, response
+from tests.support import assert_same_rows, row_counts
 
 
 @pytest.fixture
@@ -65,6 +68,24 @@ def test_one_city_is_filtered_in_every_scan(spark, odd_dir, plan_of):
         assert "EqualTo(city,Arby)" in scan and "condition_text" not in scan
 
 
+def test_a_request_on_thirty_years_meets_only_the_blocks_that_it_touches(spark, plan_of):
+    city = "string(id div 99999) AS city"
+    days = [city, "date_from_unix_date(int(id)) AS date", "double(id) AS humidity"]
+    weeks = ["id AS request_id", city, "int(id * 128 - id % 2) AS range_lo"]
+    requests = spark.range(80).selectExpr(*weeks, "range_lo + 6 AS range_hi")
+    points = Report(spark.range(30 * 365).selectExpr(*days), requests).slices(["humidity"])
+    assert re.search(r"Left keys \[2\]: \[city#\d+, block#", plan_of(points))
+    assert max(row_counts(points, "SortMergeJoin")) == 40 + 40 * 2
+    assert points.count() == 80 * 7
+
+
+def test_an_ingest_shuffles_no_accepted_body(spark):
+    padded = [response(n, body=body(forecast_day(jan(30)), padding="x" * 9000)) for n in range(9)]
+    recorded = frame(spark, RESPONSE, padded)
+    results = RecordedHistory.latest(recorded).results(recorded.limit(1))
+    assert max(row_counts(results, "Exchange", "dataSize")) < 9000
+
+
 def test_a_filter_on_the_outcome_does_not_repeat_the_parse(spark, odd_dir, plan_of):
     nodes = plan_of(fetching.extract_daily(spark, odd_dir)).split("\n\n")
     assert sum("from_json" in node for node in nodes) == 1
