@@ -5,12 +5,14 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from skyledger.cli.options import add_command, place
-from skyledger.jobs import archive
-from skyledger.jobs.report import write_report
+from skyledger.jobs import archive, recovery
+from skyledger.jobs.report import write_past_report, write_report
+from skyledger.operators.past_report import PastReport
 from skyledger.operators.report import DEFAULT_RANGE, Compare, Report
-from skyledger.schemas import REPORT_REQUEST
+from skyledger.schemas import REJECTED_MESSAGE, REPORT_REQUEST
 from skyledger.sources import keyed_table, locations, serving
-from skyledger.sources.tables import VersionedTable, read_saved
+from skyledger.sources.archive import Archive
+from skyledger.sources.tables import AppendTable, VersionedTable, read_saved
 
 _ARCHIVE_JOBS = {
     "rebuild": archive.rebuild_serving,
@@ -22,7 +24,7 @@ _ARCHIVE_JOBS = {
 
 
 def register(commands) -> None:
-    """Add ``report``, ``archive``, ``seed``, ``compact-serving`` and ``superseded``."""
+    """Add the commands that report on, maintain and repair the tables."""
     parser = add_command(commands, "report", report, "serving")
     selection = parser.add_mutually_exclusive_group()
     selection.add_argument("--city", help="(default: the first that has data)")
@@ -43,6 +45,17 @@ def register(commands) -> None:
     )
     parser.add_argument("--output", required=True, help="folder for the report's three tables")
 
+    parser = add_command(commands, "report-as-of", report_as_of, "archive")
+    parser.add_argument("--requests", required=True, help="a Parquet table of past selections")
+    parser.add_argument("--start", help="the serving table's rows from before the archive began")
+    parser.add_argument("--output", required=True, help="folder for the report's two tables")
+
+    parser = add_command(commands, "reconcile", reconcile, "archive", "serving")
+    parser.add_argument("--output", required=True, help="where to save the drift that was found")
+
+    parser = add_command(commands, "salvage", salvage, "rejected_messages", "serving")
+    parser.add_argument("--output", required=True, help="folder for the outcomes and what is left")
+
     parser = add_command(commands, "archive", maintain_archive, "archive")
     parser.add_argument("job", choices=_ARCHIVE_JOBS)
     parser.add_argument("--output", required=True, help="where to save the result")
@@ -66,9 +79,31 @@ def report(spark: SparkSession, args: Namespace) -> None:
     write_report(asked, args.output, Compare(args.compare)).show(3, truncate=False, vertical=True)
 
 
+def report_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Answer past selections from the archive as it stood when each was made."""
+    log = locations.archive_rows(spark, place(args, "archive"))
+    start = locations.serving_rows(spark, args.start) if args.start else None
+    asked = PastReport(log, read_saved(spark, args.requests, REPORT_REQUEST), start)
+    write_past_report(asked, args.output).show(3, truncate=False, vertical=True)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Find where the archive and the serving table have drifted apart, and repair both."""
+    table = locations.serving_table(spark, place(args, "serving"))
+    found = recovery.reconcile(Archive(spark, place(args, "archive")), table, args.output)
+    found.groupBy("status").count().show()
+
+
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Mend the messages without a valid key and serve them, unless a newer one has come."""
+    refused = AppendTable(spark, place(args, "rejected_messages"), REJECTED_MESSAGE).read()
+    table = locations.serving_table(spark, place(args, "serving"))
+    recovery.replay_quarantine(refused, table, args.output).groupBy("status").count().show()
+
+
 def maintain_archive(spark: SparkSession, args: Namespace) -> None:
     """Derive the current rows, their history, or a validated, repaired or compacted copy."""
-    _ARCHIVE_JOBS[args.job](read_saved(spark, place(args, "archive")), args.output)
+    _ARCHIVE_JOBS[args.job](locations.archive_rows(spark, place(args, "archive")), args.output)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:

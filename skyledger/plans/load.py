@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs import restart_drill
+from skyledger.jobs import recovery, restart_drill
 from skyledger.schemas import KEY, MESSAGE_ID, OBSERVATION_COLUMNS
 from skyledger.session import new_workspace
 from skyledger.sources import serving
@@ -38,7 +38,8 @@ def archive_append(spark: SparkSession, data_dir: str, output: str | None = None
 def serving_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into a serving table that starts from ``daily_weather``; return it."""
     load = _load(spark, output)
-    serving.seed(load.serving, read_table(spark, data_dir, "daily_weather"))
+    if load.serving.read().isEmpty():
+        serving.seed(load.serving, read_table(spark, data_dir, "daily_weather"))
     topic = stream_table(spark, data_dir, "topic_messages")
     return load.serving_job(topic).drain().select(*OBSERVATION_COLUMNS)
 
@@ -74,5 +75,14 @@ def stream_resume(
     return drilled.select(*KEY, "n_archived_first", "n_archived", *MESSAGE_ID, "avg_temp_c")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the topic, then mend and serve the refused messages; return what became of each."""
+    output = output or new_workspace(spark, "quarantine-replay")
+    load = Load.under(spark, output)
+    load.serving_job(stream_table(spark, data_dir, "topic_messages")).drain()
+    outcomes = recovery.replay_quarantine(load.rejects().read(), load.serving, f"{output}/replay")
+    return outcomes.select(*MESSAGE_ID, "status", *OBSERVATION_COLUMNS)
+
+
 def _load(spark: SparkSession, output: str | None) -> Load:
     return Load.under(spark, output or new_workspace(spark, "load"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import CITY, OBSERVATION
 from skyledger.sources import keyed_table
+from skyledger.sources.archive import Archive
 from skyledger.sources.serving import ConnectorTable, ServingTable, parquet_serving_table
 from skyledger.sources.tables import read_saved
 from skyledger.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -49,6 +50,12 @@ def serving_rows(spark: SparkSession, location: str) -> DataFrame:
     return read_saved(spark, location, OBSERVATION)
 
 
+def archive_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the load's archive, or those of an export or a compacted copy."""
+    archive = Archive(spark, location)
+    return archive.read() if any(archive.additions().writes()) else read_saved(spark, location)
+
+
 def city_list(spark: SparkSession, location: str) -> DataFrame:
     """The cities in a Parquet table, or one per line if ``location`` ends in ``.txt``."""
     if location.endswith(".txt"):

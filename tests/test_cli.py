@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skyledger.cli import build_parser
-from skyledger.schemas import OBSERVATION, RESPONSE
+from skyledger.schemas import OBSERVATION, REPORT_REQUEST, RESPONSE
 from skyledger.sources import locations
 from skyledger.sources.tables import read_saved
-from tests.builders import add_file, jan, observation, response
+from tests.builders import add_file, jan, observation, request, response
 from tests.support import tuples
 
 
@@ -53,6 +53,13 @@ def test_two_days_in_the_life_of_an_installation(spark, tmp_path, skyledger):
     skyledger("archive rebuild --root @/live --output @/rebuilt")
     assert locations.serving_rows(spark, f"{tmp_path}/rebuilt").count() == 3
 
+    add_file(tmp_path / "asked", REPORT_REQUEST, [request(1, "Arby", 0, 9)])
+    past = skyledger("report-as-of --root @/live --requests @/asked --start @/export --output @/past")
+    assert "Maximum Humidity: 12.0%" in past
+    assert "applied" not in skyledger("salvage --root @/live --output @/salvaged")
+    assert "not_archived" in skyledger("reconcile --root @/live --output @/drift")
+    assert locations.archive_rows(spark, f"{tmp_path}/live/archive").count() == 4
+
 
 def test_a_named_query_is_shown_and_saved(spark, tmp_path, odd_dir, skyledger):
     assert "Nowhere" in skyledger(f"query city_catalog --data {odd_dir} --output @/catalogue")

@@ -6,9 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from skyledger.operators import keyed
+from skyledger.operators import keyed, revisions
+from skyledger.plans.load import serving_sink
 from skyledger.schemas import MESSAGE, OBSERVATION_COLUMNS
+from skyledger.sources.archive import Archive
+from skyledger.sources.datasets import stream_table
 from skyledger.sources.topics import FolderTopic
+from skyledger.streaming import rollups
 from skyledger.streaming.job import StreamJob, batch_sink, parquet_sink
 from skyledger.streaming.load import Load
 from tests.builders import add_file, after, jan, message, observation
@@ -55,6 +59,40 @@ def test_time_then_partition_then_offset_decides_whatever_the_order_of_batches(t
     assert tuples(serving, "msg_partition", "msg_offset") == [(1, 5)]
 
 
+@pytest.mark.usefixtures("small_hot_keys")
+def test_the_archive_has_the_serving_order_where_offsets_contradict_times(
+    spark, topic, load, tmp_path
+):
+    earlier = [message(90 + n, observation(humidity=1.0), 0, after(seconds=-9)) for n in range(3)]
+    add_file(topic.path, MESSAGE, [*earlier, message(5, observation(humidity=2.0), partition=1)])
+    assert tuples(load.job(topic.stream()).drain(), "humidity") == [(2.0,)]
+
+    assert tuples(keyed.current_rows(load.read_archive()), "humidity") == [(2.0,)]
+    versions = revisions.history(load.read_archive())
+    assert tuples(versions, "version", "n_deliveries", "humidity") == [(1, 3, 1.0), (2, 1, 2.0)]
+    extremes = rollups.city_extremes(Archive(spark, load.archive).stream(), f"{tmp_path}/extremes")
+    assert tuples(extremes.drain(), "min_humidity") == [(2.0,)]
+
+
+def test_the_sample_archive_rebuilds_the_serving_table(spark, data_root, load):
+    serving = load.job(stream_table(spark, str(data_root / "sf0.1"), "topic_messages")).drain()
+    rebuilt = keyed.current_rows(load.read_archive())
+    assert_same_rows(rebuilt.select(*OBSERVATION_COLUMNS), serving.select(*OBSERVATION_COLUMNS))
+
+
+def test_a_resumed_sink_is_not_seeded_again(spark, odd_dir, tmp_path):
+    serving_sink(spark, odd_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*.parquet"))
+    serving_sink(spark, odd_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*.parquet")) == written
+
+
+def test_a_batch_without_rejects_adds_nothing_to_the_quarantine(topic, load):
+    add_file(topic.path, MESSAGE, [message(0, observation())])
+    load.serving_job(topic.stream()).drain()
+    assert list(load.rejects().writes()) == []
+
+
 class FailsAfterWriting:
     def __init__(self, table):
         self.table, self.read = table, table.read
