@@ -1,3 +1,3 @@
-"""Ingest, load and report on daily per-city weather observations with Apache Spark."""
+"""Ingest, load and report on daily per-city observations with Apache Spark."""
 
 __version__ = "0.1.0"

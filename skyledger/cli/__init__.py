@@ -11,7 +11,7 @@ from skyledger.session import build_session
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets ``handler`` to a function of session and arguments."""
     parser = argparse.ArgumentParser(
-        prog="skyledger", description="Ingest, load and report on daily weather per city."
+        prog="skyledger", description="Ingest, load and report on daily observations per city."
     )
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
