@@ -76,14 +76,13 @@ def train(
     penalty: float = 0.03,
     max_steps: int = 20,
 ) -> QualityModel:
-    """Minimise the non-negative risk under the sigmoid loss, over stored rows with ``features``.
+    """Minimise the non-negative risk under the sigmoid loss, over stored ``with_features`` rows.
 
     All unlabelled rows count, as often as they occur. Of the positives, a sample of at most
     ``max_positives`` is used. ``prior`` is estimated unless given, and the squared weights cost
     ``penalty`` over the number of positives. If either table is empty, every text scores 0.5.
     """
-    sample = positives.orderBy(F.xxhash64(*positives.columns)).limit(max_positives)
-    trusted = _matrix(sample.select("features").toArrow()["features"].combine_chunks())
+    trusted = _sample(positives, max_positives)
     if not len(trusted) or unlabelled.isEmpty():
         return QualityModel((0.0,) * _WIDTH, 0.5)
     prior = _estimate_prior(trusted, unlabelled) if prior is None else prior
@@ -107,6 +106,14 @@ def train(
     return QualityModel(tuple(best.weights.tolist()), prior)
 
 
+def _sample(positives: DataFrame, size: int) -> np.ndarray:
+    """At most ``size`` rows. They are thinned by hash first, so only about so many ever meet."""
+    lot = F.xxhash64("doc_id", "features")
+    thinned = positives.filter(F.pmod(lot, F.lit(max(positives.count(), 1))) < size)
+    sample = thinned.orderBy(lot).limit(size).select("features").toArrow()
+    return _matrix(sample["features"].combine_chunks())
+
+
 def _assess(
     weights: np.ndarray, mixed: np.ndarray, trusted: np.ndarray, prior: float, penalties: np.ndarray
 ) -> _Point:
@@ -131,8 +138,8 @@ def _estimate_prior(trusted: np.ndarray, unlabelled: DataFrame) -> float:
     """Where only good documents score, unlabelled rows are as dense as positives times the prior.
 
     The score is the least-squares direction from the unlabelled rows to half of the positives. It
-    flatters those, so the other half measures the ratio. Bad documents can only raise it, and chance
-    lowers it in narrow bins, so the widest bin counts that exceeds no other bin's upper bound.
+    flatters those, so the other half measures the ratio. Bad documents can only raise it, and
+    chance lowers it in narrow bins, so the widest bin counts that exceeds no bin's upper bound.
     """
     fitted, held_out = trusted[: len(trusted) // 2 + 1], trusted[len(trusted) // 2 :]
     moments = _mean(unlabelled, lambda rows: rows.T @ rows).reshape(_WIDTH, _WIDTH)
