@@ -113,9 +113,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the corpus."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(2, 4), "text", "lang")
-    model = language.train(docs.filter("NOT held_out"))
-    return language.with_language(docs, model).drop("text", "lang")
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(2, 4)
+    model = language.train(docs.filter(~held_out))
+    return language.with_language(docs, model).select("doc_id", held_out, "lang_pred", "score")
 
 
 def _held_out(fold: int, n_folds: int) -> Column:

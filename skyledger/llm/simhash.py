@@ -111,7 +111,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hashes = map(xxhash.xxh64_intdigest, words.runs(firsts, lengths), repeat(SEED))
     hash_bytes = np.fromiter(hashes, np.uint64, len(firsts)).view(np.uint8).reshape(-1, 8)
     # Counting each text's byte values takes eight passes where counting its bits would take 64.
-    tallies = [np.bincount(owners * 256 + each, minlength=len(texts) * 256) for each in hash_bytes.T]
+    slots = owners * 256
+    tallies = [np.bincount(slots + each, minlength=len(texts) * 256) for each in hash_bytes.T]
     votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
     majority = votes * 2 > np.bincount(owners, minlength=len(texts))[:, None]
     return pa.array(np.packbits(majority, axis=1).view(np.int64).ravel())

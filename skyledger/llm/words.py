@@ -70,7 +70,7 @@ class Words:
     def runs(self, firsts: np.ndarray, lengths: np.ndarray | int) -> Iterator[bytes]:
         """Runs of one or more words, joined by single spaces."""
         begins, ends = self.starts[firsts], self.starts[firsts + lengths] - 1
-        return map(self.data.__getitem__, map(slice, begins.tolist(), ends.tolist()))
+        return map(self.data.__getitem__, map(slice, memoryview(begins), memoryview(ends)))
 
     def windows(self, length: int) -> np.ndarray:
         """The first word of each run of ``length`` words that lies within one text."""

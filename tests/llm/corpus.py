@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple]:
         (0, ""),
         (1001, " \t\r\n\x0b\x0c "),
         (1002, "One"),
-        (1003, "no break ÉCOLE 日本語 😀 ﻿ nul\x00byte"),
+        (1003, "no\u00a0break\u2003ÉCOLE 日本語 😀 \ufeff nul\x00byte"),
         (1004, prose(1, 30_000)),
         (1005, "x" * 100_000),
         (None, prose(2, 60)),

@@ -47,7 +47,8 @@ def test_odd_rows_and_odd_items_in_one_shard_or_several(spark, shard_bytes):
     items += [(None, prose(2, 15)), (7, prose(1, 14)), (8, rest + " end")]
     texts = [f"So: {ITEM.replace(' w', ', W')} END", twelve, rest, "one-one two", ITEM.upper()]
     rows = odd_rows() + list(enumerate(texts))
-    found = with_overlap(documents(spark, rows, 1), benchmark(spark, items), shard_bytes=shard_bytes)
+    docs = documents(spark, rows, partitions=1)
+    found = with_overlap(docs, benchmark(spark, items), shard_bytes=shard_bytes)
     figures = dicts(found.select("doc_id", "overlap.*").drop("hits"))
     actual, expected = [tuple(row.values()) for row in figures], by_comparing(rows, items)
     assert sorted(actual, key=str) == sorted(expected, key=str)

@@ -33,7 +33,8 @@ def test_clusters_around_the_threshold_with_a_crowd_and_copies(spark, n_dims, ti
     vectors = np.vstack([vectors, vectors[[3] * 40]]).astype(np.float32).astype(float)
     expected = by_all_cosines(vectors)
     assert sum(row[1] for row in expected) > 5000
-    assert grouped(spark, list(enumerate(vectors.tolist())), "float", tile_size=tile_size) == expected
+    rows = list(enumerate(vectors.tolist()))
+    assert grouped(spark, rows, "float", tile_size=tile_size) == expected
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -35,7 +35,8 @@ def test_the_automaton_finds_the_longest_matches(sample, text):
 def test_whole_texts_decide_whatever_their_case_and_marks(spark):
     model = trained(spark, [("en", ENGLISH), ("de", GERMAN), (None, "?"), ("fr", None), ("x", "a")])
     texts = ["their paper", "WÄHREND!! IHRE!!", GERMAN * 300 + ENGLISH * 900, None, "", "12 + 3 €"]
-    found = tuples(language.with_language(documents(spark, enumerate(texts)), model), "doc_id", "lang_pred")
+    judged = language.with_language(documents(spark, enumerate(texts)), model)
+    found = tuples(judged, "doc_id", "lang_pred")
     assert model.languages == ["de", "en", "x"]
     assert found == list(enumerate(["en", "de", "en", "und", "und", "und"]))
 

@@ -61,10 +61,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(), 0, capacity=512)
     packed = pack(pieces, capacity=512, group_size=60, regroupings=2)
     placed, ids = dicts(packed), {r["sequence_id"]: r["ids"] for r in dicts(sequences(packed))}
-    read_back = [
-        (r["doc_id"], r["piece"], r["start"], ids[r["sequence_id"]][r["offset"] * 4 :][: r["length"] * 4])
-        for r in placed
-    ]
+    stored = [ids[r["sequence_id"]][r["offset"] * 4 :][: r["length"] * 4] for r in placed]
+    read_back = [(r["doc_id"], r["piece"], r["start"], own) for r, own in zip(placed, stored)]
     assert Counter(read_back) == Counter(expected_pieces(rows, 512))
     assert len(ids) <= math.ceil(sum(fills(placed, 512)) / 512) + 3
 

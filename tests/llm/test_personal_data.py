@@ -46,9 +46,10 @@ def assert_report(report, rows, rules):
     texts = dict(rows)
     assert len(report) == len(texts)
     for row in report:
-        spelled = [f"{k}:{start}:{end}" for start, end, k in plain_spans(texts[row["doc_id"]], rules)]
+        plain = plain_spans(texts[row["doc_id"]], rules)
+        spelled = [f"{kind}:{start}:{end}" for start, end, kind in plain]
         assert row["base_sha256"] == hashlib.sha256(",".join(spelled).encode()).hexdigest()
-        assert [each for each in row["spans"].split(",") if each.startswith(tuple(rules))] == spelled
+        assert [s for s in row["spans"].split(",") if s.startswith(tuple(rules))] == spelled
         assert all(row[f"n_{k}"] == sum(each.startswith(k) for each in spelled) for k in rules)
 
 
@@ -59,7 +60,8 @@ def discovered(spark, texts, **options):
 
 def test_seeds_in_random_mixtures_of_their_parts(spark):
     # Addresses and numbers made up for the test.
-    parts = [*"@@..-- +()\n😀éa0", "b@c.de", "1.2.3", "255", "256", "4111 1111 1111 1111", "+1 555 0100"]
+    parts = [*"@@..-- +()\n😀éa0", "b@c.de", "1.2.3", "255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
     found = dicts(with_personal_data(documents(spark, enumerate(texts)), Bootstrap(max_rounds=0)))
@@ -86,7 +88,7 @@ def test_copies_of_one_seed_do_not_make_a_cue(spark):
 def test_odd_rows_long_runs_and_overlaps_are_redacted(spark):
     # Addresses and numbers made up for the test.
     cases = {
-        "😀 a@b.example﻿, 10.0.0.1.": "😀 [EMAIL]﻿, [IP].",
+        "😀 a@b.example\ufeff, 10.0.0.1.": "😀 [EMAIL]\ufeff, [IP].",
         "x 10.0.0.1@b.example +4222222222222": "x [IP] [PHONE]",
         "7 " * 100_000 + "and a@b" + ".c" * 50_000: "7 " * 100_000 + "and [EMAIL]",
         "a" * 200_000 + " @ " + "1" * 200_000: "a" * 200_000 + " @ " + "1" * 200_000,

@@ -23,7 +23,7 @@ def data_folder(spark, folder, rows):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean, other = prose(20, 3000), prose(21, 50)
     # The address is made up for the test.
-    rows = [(1, clean), (2, f"{clean} too"), (3, "404"), (4, ITEM), (5, f"{other} ann@mail.example")]
+    rows = [(1, clean), (2, f"{clean} too"), (3, "404"), (4, ITEM), (5, f"{other} ann@a.example")]
     folder = data_folder(spark, tmp_path, rows + odd_rows())
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     gone = []

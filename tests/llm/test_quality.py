@@ -13,7 +13,8 @@ from tests.support import dicts, tuples
 def spam(seed):
     """Deliberately corrupted text, made up for the test."""
     text = prose(seed, 80)
-    return [text.replace(" ", " | "), text.upper().replace(" ", "!! "), f"{text[:5]} " * 80][seed % 3]
+    kinds = [text.replace(" ", " | "), text.upper().replace(" ", "!! "), f"{text[:5]} " * 80]
+    return kinds[seed % 3]
 
 
 def described(spark, texts):

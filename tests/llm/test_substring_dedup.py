@@ -1,6 +1,7 @@
 """Seed and extend against counting every window."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -58,5 +59,4 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
         row["kept_sha256"] = hashlib.sha256(row.pop("text").encode()).hexdigest()
     assert bag(row.asDict() for row in result.collect()) == bag(expected)
     final = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    exchanges = [line for line in final.splitlines() if "- Exchange hashpartitioning(row_id" in line]
-    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(row_id.*REPARTITION_BY_COL", final)) == 1
