@@ -32,7 +32,7 @@ def titles() -> list[Column]:
 
 def axis_labels() -> dict[str, Column]:
     """By column name, the label of the date axis and that of each chart's value axis."""
-    labels = {f"{chart}_axis": f"{subject} ({unit})" for chart, (_, subject, unit) in CHARTS.items()}
+    labels = {f"{name}_axis": f"{subject} ({unit})" for name, (_, subject, unit) in CHARTS.items()}
     return {name: F.lit(label) for name, label in ({"date_axis": "Date"} | labels).items()}
 
 

@@ -25,7 +25,8 @@ def reconcile(archive: Archive, serving: ServingTable, output: str) -> DataFrame
     compared = materialize(drift.compare(archive.read(), serving.read()), "drift")
     found = save(drift.report(compared), output)
     _write_any(serving.upsert, drift.missed_by(compared, drift.SERVING))
-    _write_any(archive.additions().append, messages.as_log(drift.missed_by(compared, drift.ARCHIVE)))
+    unarchived = messages.as_log(drift.missed_by(compared, drift.ARCHIVE))
+    _write_any(archive.additions().append, unarchived)
     return found
 
 

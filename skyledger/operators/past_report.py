@@ -60,9 +60,9 @@ class PastReport:
         arrivals = materialize(self._writes.groupBy(*KEY).agg(F.min("at").alias("at")), "arrivals")
         asked = materialize(self._with_cities(arrivals), "past-requests")
         met = HotKeys.find(asked, ["city"]).join(asked, _calendars(arrivals), "left", "request_id")
-        selected = met.withColumn("seen", _walk_blocks()).selectExpr(
-            "request_id", "city", "at", "lo", "greatest(seen.n - 1, 0) AS last_position", "seen.dates"
-        )
+        walked = met.withColumn("seen", _walk_blocks())
+        last_position = F.expr("greatest(seen.n - 1, 0) AS last_position")
+        selected = walked.select("request_id", "city", "at", "lo", last_position, "seen.dates")
         return materialize(selected, "past-selections")
 
     def _with_cities(self, arrivals: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ class PastReport:
             F.expr(f"bigint(nvl(range_hi, {DEFAULT_RANGE[1]})) AS hi"),
         )
         anywhere = F.lit(0).alias("anywhere")
-        cities = arrivals.groupBy(anywhere, F.col("city").alias("value")).agg(F.expr("min(at) AS at"))
+        names = arrivals.groupBy(anywhere, F.col("city").alias("value"))
+        cities = names.agg(F.min("at").alias("at"))
         unnamed = asked.filter(~has_city()).select("*", anywhere)
         defaults = known_at(unnamed, cities, ["anywhere"], F.min).withColumn("city", F.col("value"))
         return asked.filter(has_city()).union(defaults.select(*asked.columns))

@@ -54,7 +54,8 @@ def _member(name: str) -> str:
 
 QUARANTINE_REPLAY = f"""
 WITH unwrapped AS (
-    SELECT *, if(try(json_array_length(sent)) = 1, try(json_extract(sent, '$[0]'))::TEXT, sent) AS text
+    SELECT *,
+        if(try(json_array_length(sent)) = 1, try(json_extract(sent, '$[0]'))::TEXT, sent) AS text
     FROM (SELECT *, try(decode(msg_value)) AS sent FROM ({MESSAGE_REJECTS}))),
 members AS (
     SELECT msg_partition, msg_offset, msg_time, {_member("city")} ->> '$' AS city,

@@ -148,5 +148,7 @@ def _attempt(attempts: DataFrame, turn: int) -> DataFrame:
 
 def _last_id(landed: StreamedTable) -> int:
     """Ids rise from write to write, so the newest write that has rows has the greatest."""
-    by_write = (landed.scan([each]).agg(F.max("response_id")).first()[0] for each in landed.writes())
-    return next(filter(None, by_write), 0)
+    for write in landed.writes():
+        if last_id := landed.scan([write]).agg(F.max("response_id")).first()[0]:
+            return last_id
+    return 0

@@ -111,7 +111,7 @@ class FolderTopic:
         messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
     def _ends(self, *more: DataFrame) -> DataFrame:
-        """Each partition's ``end_offset`` and last time. Only a folder without claims is scanned."""
+        """Each partition's ``end_offset`` and last time. A folder without claims is scanned."""
         claims, columns = self._claims(), ("msg_partition", "end_offset", "msg_time")
         ends = claims.read().select(*columns)
         for held in more if any(claims.writes()) else (self.read(), *more):

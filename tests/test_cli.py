@@ -54,8 +54,8 @@ def test_two_days_in_the_life_of_an_installation(spark, tmp_path, skyledger):
     assert locations.serving_rows(spark, f"{tmp_path}/rebuilt").count() == 3
 
     add_file(tmp_path / "asked", REPORT_REQUEST, [request(1, "Arby", 0, 9)])
-    past = skyledger("report-as-of --root @/live --requests @/asked --start @/export --output @/past")
-    assert "Maximum Humidity: 12.0%" in past
+    past = "report-as-of --root @/live --requests @/asked --start @/export --output @/past"
+    assert "Maximum Humidity: 12.0%" in skyledger(past)
     assert "applied" not in skyledger("salvage --root @/live --output @/salvaged")
     assert "not_archived" in skyledger("reconcile --root @/live --output @/drift")
     assert locations.archive_rows(spark, f"{tmp_path}/live/archive").count() == 4

@@ -56,7 +56,7 @@ def test_a_correction_or_a_backfill_changes_later_answers_only(spark, tmp_path):
 def test_a_long_series_that_arrives_in_any_order_matches_replaying_the_log(spark):
     draw = random.Random(2)
     days = [draw.choice([7, draw.randrange(600), draw.randrange(600)]) for _ in range(1500)]
-    hours = [day // 30 + draw.choice([0, 0, 0, 3]) + (day == 7) * draw.randrange(25) for day in days]
+    hours = [n // 30 + draw.choice([0, 0, 0, 3]) + (n == 7) * draw.randrange(25) for n in days]
     log = [
         logged(seq, date=jan(day), at=after(hours=hour), humidity=float(seq))
         for seq, (day, hour) in enumerate(zip(days, hours))

@@ -86,9 +86,9 @@ def test_mended_messages_are_served_unless_a_newer_one_has_come(spark, tmp_path,
     sent = [message(offset, value) for offset, (value, _) in enumerate(cases)]
     load.serving_job(topic_of(spark, tmp_path, sent)).drain()
 
-    after_each = []
+    after_each, refused = [], load.rejects().read()
     for _ in range(2):
-        outcomes = recovery.replay_quarantine(load.rejects().read(), load.serving, f"{tmp_path}/out")
+        outcomes = recovery.replay_quarantine(refused, load.serving, f"{tmp_path}/out")
         expected = [(offset, status) for offset, (_, status) in enumerate(cases) if status]
         assert tuples(outcomes, "msg_offset", "status") == expected
         after_each.append(stored_files(tmp_path))

@@ -61,7 +61,8 @@ def test_dates_and_unknown_members_are_read_as_strictly_as_in_messages(spark):
         text = body(forecast_day(jan(5))).replace('"day": ', f'{member}, "day": ')
         cases[text] = "accepted" if is_valid else "empty"
     landed = frame(spark, RESPONSE, [response(n, body=text) for n, text in enumerate(cases)])
-    assert tuples(responses.assess(landed), "response_id", "outcome") == [*enumerate(cases.values())]
+    outcomes = tuples(responses.assess(landed), "response_id", "outcome")
+    assert outcomes == list(enumerate(cases.values()))
 
 
 def test_an_unfit_member_nulls_only_its_own_column(spark):

@@ -69,7 +69,8 @@ def test_small_changes_to_a_large_table_are_bundled(spark, tmp_path, monkeypatch
 @pytest.mark.parametrize(("limit", "n_shuffled"), [(1000, 3), (30, 100), (-1, 5000)])
 def test_a_read_shuffles_only_the_rows_near_a_change(spark, tmp_path, limit, n_shuffled):
     table = keyed_table.KeyedTable(spark, str(tmp_path), ROW, ["key", "seq"])
-    table.upsert(spark.range(5000).selectExpr("string(id div 50) key", "id % 50 seq", "'old' value"))
+    grid = ["string(id div 50) AS key", "id % 50 AS seq", "'old' AS value"]
+    table.upsert(spark.range(5000).selectExpr(*grid))
     table.upsert(rows(spark, *[(key, 7, "new") for key in "123"]))
     with overriding(spark, {MAX_BROADCAST_BYTES: str(limit)}):
         current = table.read()
