@@ -1,6 +1,8 @@
 """The Spark session, and the shared folder for intermediate results."""
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -107,5 +109,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        own_folder = tempfile.mkdtemp(prefix="skyledger-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
