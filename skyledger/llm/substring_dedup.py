@@ -10,14 +10,14 @@
 3. **Keep.** Matches that reach ``min_words`` are merged into each document's maximal repeats.
 
 An anchor with more occurrences than a task should hold is extended where it stands instead: to the
-windows that picked it, which are then counted by a 128-bit digest with a map-side combine.
+windows that picked it. These are counted by a 128-bit digest with a map-side combine. All of them
+are repeats but those that occur once, so no count has to find its way back to a crowd.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
-from skyledger.llm.joins import ROW_KEY, lookup, row_key
+from skyledger.llm.joins import ROW_KEY, row_key
 from skyledger.llm.words import NON_BLANK, RollingHash, Words
 from skyledger.session import materialize
 
 MAX_GROUP = 500
 
 _KEY = "row_id long, row_tag long"
-_ANCHOR = f"{_KEY}, anchor long, position int"
-_CONTEXT = f"{_KEY}, anchor long, start int, lead int, context binary"
+_PICK = f"{_KEY}, start int, anchor long, n_windows int, lead int"
+_CONTEXT = f"{_KEY}, start int, anchor long, lead int, context binary"
 _WINDOW = f"{_KEY}, start int, high long, low long"
-_MATCH = f"{_KEY}, start int, end int"
+_MATCH = f"{_KEY}, start int, n_windows int"
 _RESULT = "n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string"
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -58,54 +58,49 @@ def remove_repeats(
     """
     search = _Search(min_words, anchor_words)
     texts = docs.select("doc_id", *row_key(), arrays.plain_text("text").alias("text"))
-    seeds = _seeds(texts.mapInArrow(search.anchors, _ANCHOR), max_group)
+    seeds = _seeds(texts.mapInArrow(search.anchors, _PICK), max_group)
 
     # The texts are shuffled once. The three joins below read that same exchange.
     placed = texts.repartition(*ROW_KEY)
 
     def seeded(which: str) -> DataFrame:
-        chosen = seeds.filter(F.size(which) > 0).select(*ROW_KEY, F.col(which).alias("positions"))
+        chosen = seeds.filter(F.size(which) > 0).select(*ROW_KEY, F.col(which).alias("seeds"))
         return placed.join(chosen.hint("merge"), ROW_KEY)
 
     contexts = seeded("ordinary").mapInArrow(search.contexts, _CONTEXT)
     grouped = contexts.repartition("anchor").sortWithinPartitions("anchor")
-    windows = seeded("crowded").mapInArrow(search.windows, _WINDOW)
-    matches = grouped.mapInArrow(search.extend, _MATCH).union(_repeated(windows, min_words))
+    presumed = seeds.select(*ROW_KEY, F.inline("crowded")).drop("lead")
+    matches = grouped.mapInArrow(search.extend, _MATCH).unionByName(presumed)
+    unique = _unique(seeded("crowded").mapInArrow(search.windows, _WINDOW))
+    found = matches.unionByName(unique, allowMissingColumns=True).groupBy(*ROW_KEY).agg(
+        F.expr("collect_set(struct(start, n_windows)) FILTER (WHERE start IS NOT NULL) AS matches"),
+        F.collect_list("unique").alias("unique"),
+    )
 
-    found = matches.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches"))
-    listed = F.coalesce("matches", F.array())
-    result = arrays.map_texts(_without_matches, _RESULT, "text", listed).alias("result")
+    listed = [F.coalesce(name, F.array()) for name in ("matches", "unique")]
+    result = arrays.map_texts(search.remove, _RESULT, "text", *listed).alias("result")
     cleaned = placed.join(found.hint("merge"), ROW_KEY, "left").select("doc_id", result)
     return cleaned.select("doc_id", "result.*")
 
 
-def _seeds(anchors: DataFrame, max_group: int) -> DataFrame:
-    """For each document, the positions of its ``ordinary`` and its ``crowded`` seeds."""
-    counts = anchors.groupBy("anchor").count().filter("count > 1")
-    shared = counts.select("anchor", (F.col("count") > max_group).alias("is_crowded"))
-    per_document = lookup(anchors, shared, ["anchor"], "inner").groupBy(*ROW_KEY)
-    positions = per_document.agg(
-        F.expr("collect_set(position) FILTER (WHERE NOT is_crowded) AS ordinary"),
-        F.expr("collect_set(position) FILTER (WHERE is_crowded) AS crowded"),
+def _seeds(picks: DataFrame, max_group: int) -> DataFrame:
+    """For each document, its ``ordinary`` and its ``crowded`` seeds."""
+    counts = picks.groupBy("anchor").count().filter("count > 1")
+    # Stored, this side too comes straight from a shuffle, so adaptive execution splits hot anchors.
+    shared = materialize(counts.selectExpr("anchor", f"count > {max_group} AS crowded"), "anchors")
+    seed = "struct(start, n_windows, lead)"
+    per_document = picks.join(shared.hint("merge"), "anchor").groupBy(*ROW_KEY).agg(
+        F.expr(f"collect_set({seed}) FILTER (WHERE NOT crowded) AS ordinary"),
+        F.expr(f"collect_set({seed}) FILTER (WHERE crowded) AS crowded"),
     )
-    return materialize(positions, "seeds")
-
-
-def _repeated(windows: DataFrame, min_words: int) -> DataFrame:
-    """The windows whose digest occurs more than once, as matches."""
-    digests = windows.groupBy("high", "low").count().filter("count > 1").drop("count")
-    # Dealt out anew, this side too comes straight from a shuffle, so hot digests can be split.
-    repeated = windows.join(digests.hint("rebalance").hint("merge"), ["high", "low"], "left_semi")
-    return repeated.select(*ROW_KEY, "start", (F.col("start") + min_words).alias("end"))
+    return materialize(per_document, "seeds")
 
 
-class _Picks(NamedTuple):
-    """Anchors with their hashes, each picked by the windows from ``first`` to ``last``."""
-
-    position: np.ndarray
-    anchor: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
+def _unique(windows: DataFrame) -> DataFrame:
+    """Where each window starts whose digest occurs only once."""
+    place = [F.any_value(name).alias(name) for name in (*ROW_KEY, "start")]
+    counted = windows.groupBy("high", "low").agg(F.count("*").alias("count"), *place)
+    return counted.filter("count = 1").select(*ROW_KEY, F.col("start").alias("unique"))
 
 
 @dataclass(frozen=True)
@@ -125,60 +120,64 @@ class _Search:
         return self.min_words - self.anchor_words
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every document's anchors."""
+        """Each anchor, ``lead`` words after the ``start`` of the ``n_windows`` that pick it."""
         for batch in arrays.text_batches(batches):
             words = Words.of(batch["text"], NON_BLANK)
-            picks = self._winnow(words)
-            key, position = _locate(batch, words, picks.position)
-            yield pa.record_batch(key | {"anchor": picks.anchor, "position": position})
+            hashes = RollingHash(words).of_all(self.anchor_words)
+            windows = words.windows(self.min_words)
+            picked = _leftmost_minima(hashes, self.reach + 1)[windows]
+            changes = np.flatnonzero(np.diff(picked, prepend=-1))
+            picks = {
+                "anchor": hashes[picked[changes]].view(np.int64),
+                "n_windows": np.int32(np.diff(changes, append=len(picked))),
+                "lead": np.int32(picked[changes] - windows[changes]),
+            }
+            yield _located(batch, words, windows[changes], picks)
 
     def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each seed with the words of all windows that picked it, ``lead`` of them before it."""
-        for batch, words, seeds in self._seeded(batches):
-            key, start = _locate(batch, words, seeds.first)
-            runs = words.runs(seeds.first, seeds.last - seeds.first + self.min_words)
-            lead, context = np.int32(seeds.position - seeds.first), pa.array(runs, pa.binary())
-            columns = {"anchor": seeds.anchor, "start": start, "lead": lead, "context": context}
-            yield pa.record_batch(key | columns)
+        """Each seed with the words of all windows that picked it."""
+        for batch, words, starts, n_windows, lead in _seeded(batches):
+            anchors = map(xxhash.xxh3_64_intdigest, words.runs(starts + lead, self.anchor_words))
+            runs = words.runs(starts, n_windows - 1 + self.min_words)
+            contexts = {
+                "anchor": np.fromiter(anchors, np.uint64).view(np.int64),
+                "lead": lead,
+                "context": pa.array(runs, pa.binary()),
+            }
+            yield _located(batch, words, starts, contexts)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The digest of each window that picked a seed."""
-        for batch, words, seeds in self._seeded(batches):
-            firsts = arrays.ranges(seeds.first, seeds.last - seeds.first + 1)
+        for batch, words, starts, n_windows, _ in _seeded(batches):
+            firsts = arrays.ranges(starts, n_windows)
             digests = b"".join(map(xxhash.xxh3_128_digest, words.runs(firsts, self.min_words)))
             high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-            key, start = _locate(batch, words, firsts)
-            yield pa.record_batch(key | {"start": start, "high": high, "low": low})
+            yield _located(batch, words, firsts, {"high": high, "low": low})
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From contexts in order of anchor, how far each matches any other of its anchor."""
+        """From contexts in order of anchor, the windows over which each matches any other."""
         for batch in _whole_groups(batches):
             most_left, most_right = self._extensions(batch)
-            position = batch["start"].to_numpy() + batch["lead"].to_numpy()
+            start = batch["start"].to_numpy() + batch["lead"].to_numpy() - most_left
+            match = {"start": start, "n_windows": most_left + most_right - self.reach + 1}
             key = {name: batch[name] for name in ROW_KEY}
-            ends = {"start": position - most_left, "end": position + self.anchor_words + most_right}
-            yield pa.record_batch(key | ends).filter(most_left >= 0)
-
-    def _winnow(self, words: Words) -> _Picks:
-        hashes = RollingHash(words).of_all(self.anchor_words)
-        # With the position in its low bits, the least key also says where the leftmost minimum is.
-        least = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        width = 1
-        while step := min(width, self.reach + 1 - width):
-            least, width = np.minimum(least[:-step], least[step:]), width + step
-        windows = words.windows(self.min_words)
-        picked = (least[windows] & _POSITION_BITS).view(np.int64)
-        opens, closes = np.diff(picked, prepend=-1) != 0, np.diff(picked, append=-1) != 0
-        position = picked[opens]
-        return _Picks(position, hashes[position].view(np.int64), windows[opens], windows[closes])
-
-    def _seeded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in arrays.text_batches(batches):
-            words, listed = Words.of(batch["text"], NON_BLANK), batch["positions"]
-            base = np.repeat(words.bounds[:-1], listed.value_lengths().to_numpy())
-            picks = self._winnow(words)
-            is_seed = np.isin(picks.position, base + listed.flatten().to_numpy())
-            yield batch, words, _Picks(*(each[is_seed] for each in picks))
+            yield pa.record_batch(key | match).filter(most_left >= 0)
+
+    def remove(self, texts: pa.Array, matches: pa.Array, unique: pa.Array) -> pa.Array:
+        """Take out the words of the matched windows that are not unique."""
+        words = Words.of(texts, NON_BLANK)
+        starts, n_windows = (each.to_numpy() for each in matches.flatten().flatten())
+        starts = starts + _bases(words, matches)
+        is_repeat = words.covered(starts, starts + n_windows)
+        is_repeat[unique.flatten().to_numpy() + _bases(words, unique)] = False
+        repeats = np.flatnonzero(is_repeat)
+        removed = words.covered(repeats, repeats + self.min_words)
+        return arrays.to_struct(
+            n_words=words.counts,
+            n_removed=np.diff(arrays.bounds_of(removed)[words.bounds]),
+            repeats=words.stretches(removed),
+            text=words.joined(~removed),
+        )
 
     def _extensions(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The furthest that matches of ``min_words`` reach to either side of the anchor, or -1."""
@@ -206,10 +205,33 @@ class _Search:
         return most_left, most_right
 
 
-def _locate(batch: pa.RecordBatch, words: Words, at: np.ndarray) -> tuple[dict, np.ndarray]:
-    """The row keys of the documents that some words lie in, and their positions there."""
+def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where the least of the ``span`` hashes from each position on lies, by their high bits."""
+    least = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
+    while step := min(width, span - width):
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return (least & _POSITION_BITS).view(np.int64)
+
+
+def _located(batch: pa.RecordBatch, words: Words, at: np.ndarray, columns: dict) -> pa.RecordBatch:
+    """Put before ``columns`` the document of each word ``at``, and its ``start`` there."""
     rows = words.text_of(at)
-    return {name: batch[name].take(rows) for name in ROW_KEY}, np.int32(at - words.bounds[rows])
+    key = {name: batch[name].take(rows) for name in ROW_KEY}
+    return pa.record_batch(key | {"start": np.int32(at - words.bounds[rows])} | columns)
+
+
+def _bases(words: Words, lists: pa.Array) -> np.ndarray:
+    """For each element of one list per text, the number of that text's first word."""
+    return np.repeat(words.bounds[:-1], lists.value_lengths().to_numpy())
+
+
+def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Some documents, their words, and the first word, windows and lead of all their seeds."""
+    for batch in arrays.text_batches(batches):
+        words = Words.of(batch["text"], NON_BLANK)
+        starts, n_windows, lead = (each.to_numpy() for each in batch["seeds"].flatten().flatten())
+        yield batch, words, starts + _bases(words, batch["seeds"]), n_windows, lead
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
