@@ -2,20 +2,21 @@
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased.
 Every window of a document is looked up by its hash, and each hit is compared with the item's own
-words, so a collision cannot flag anything. The corpus is never shuffled.
+words, so a collision cannot flag anything.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, spans
+from skyledger.llm.joins import ROW_KEY, keyed, lookup, row_key
 from skyledger.llm.words import LOWER_ALPHANUMERIC, RollingHash, Words
 from skyledger.session import materialize
 
@@ -23,6 +24,7 @@ from skyledger.session import materialize
 SHARD_BYTES = 8 << 20
 
 _OVERLAP = "n_words long, hits array<struct<start: int, end: int>>, item_ids array<string>"
+_LISTS = ("hits", "item_ids")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SLOTS_PER_WINDOW = 16
 
@@ -94,19 +96,19 @@ def with_overlap(
     ``contaminated``, which says that some words and at least ``min_hit_percent`` of all are hit.
 
     A benchmark of more than ``shard_bytes`` of text is broadcast in shards of about that size,
-    with one pass over the documents for each.
+    with one scan of the documents for each. Under that size no document is shuffled.
 
     A null or empty text, in either table, has no words. Each row is judged alone and whole,
     whatever its length or id. Items with one id count once, and one without an id hits but is not
     listed. An empty benchmark hits nothing, and no documents give no rows.
     """
-    nothing = F.lit(None).cast(f"struct<{_OVERLAP}>")
-    rows = docs.drop("overlap").select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number, index in enumerate(_indexes(benchmark, window_words, shard_bytes)):
-        earlier = materialize(rows, "overlap") if number else rows
-        scanned = earlier.withColumn("new", _scan(index, F.col("row.text")))
-        found = _together(F.col("found"), F.col("new")) if number else F.col("new")
-        rows = scanned.select("row", found.alias("found"))
+    first, *others = _shards(benchmark, shard_bytes)
+    rows = keyed(docs.drop("overlap")).withColumn("found", _scan(first, window_words, "row.text"))
+    if others:
+        rows = lookup(rows, _hits(docs, others, window_words), ROW_KEY)
+        hits, item_ids = (F.concat(f"found.{n}", F.coalesce(n, F.array())) for n in _LISTS)
+        found = F.col("found").withField("hits", spans.merged(hits))
+        rows = rows.withColumn("found", found.withField("item_ids", F.array_distinct(item_ids)))
 
     n_hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
     contaminated = (n_hit > 0) & (n_hit * 100 >= F.col("found.n_words") * min_hit_percent)
@@ -128,7 +130,7 @@ def decontaminate(
     With ``cut_spans`` every document stays instead, and loses its runs of hit words. A text
     without hits stays as it is, even if null.
     """
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
+    wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text")
     judged = with_overlap(wrapped, benchmark, **options)
     if not cut_spans:
         return judged.filter(~F.col("overlap.contaminated")).select("document.*")
@@ -137,24 +139,29 @@ def decontaminate(
     return cut.select(F.col("document").withField("text", text).alias("clean")).select("clean.*")
 
 
-def _indexes(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterator[Broadcast]:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     columns = F.col("item_id").cast("string"), arrays.plain_text("text").alias("text")
     items = benchmark.select(*columns).distinct()
     n_bytes = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_shards = (n_bytes or 0) // shard_bytes + 1
-    for shard in range(n_shards):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        yield items.sparkSession.sparkContext.broadcast(WindowIndex(part.toArrow(), window_words))
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+    return [items.filter(shard == number) for number in range(n_shards)]
 
 
-def _scan(index: Broadcast, text: Column) -> Column:
+def _scan(shard: DataFrame, window_words: int, text: str) -> Column:
+    index = shard.sparkSession.sparkContext.broadcast(WindowIndex(shard.toArrow(), window_words))
     return arrays.map_texts(lambda texts: index.value.scan(texts), _OVERLAP, text)
 
 
-def _together(found: Column, new: Column) -> Column:
-    hits = spans.merged(F.concat(found["hits"], new["hits"]))
-    item_ids = F.array_union(found["item_ids"], new["item_ids"])
-    return new.withField("hits", hits).withField("item_ids", item_ids)
+def _hits(docs: DataFrame, shards: list[DataFrame], window_words: int) -> DataFrame:
+    """The ``hits`` and ``item_ids`` of the documents that have any, one shard at a time."""
+
+    def stored_hits(shard: DataFrame) -> DataFrame:
+        scanned = docs.select(*row_key(), _scan(shard, window_words, "text").alias("found"))
+        return materialize(scanned.filter("size(found.hits) > 0"), "benchmark-hits")
+
+    lists = [F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in _LISTS]
+    return reduce(DataFrame.union, map(stored_hits, shards)).groupBy(*ROW_KEY).agg(*lists)
 
 
 def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
