@@ -5,6 +5,7 @@ by the exchanges of ``bins``. The sequences that are still underfull are then de
 and searched again, so that the leftovers of different groups meet.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from skyledger.session import materialize
 
 GROUP_SIZE = 16_384
 
-_PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -30,8 +31,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 204
     alone. Each row gives its own pieces, even if its id is null or repeated.
     """
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
-    listed = docs.select("doc_id", arrays.map_texts(cut, _PIECES, "text").alias("pieces"))
-    return listed.select("doc_id", F.inline("pieces"))
+    texts = docs.select(F.col("doc_id").cast("long"), arrays.plain_text("text").alias("text"))
+    return texts.mapInArrow(cut, _PIECE)
 
 
 def pack(
@@ -82,18 +83,23 @@ def _with_lots(rows: DataFrame) -> DataFrame:
     return counted.withColumn("lot", lot)
 
 
-def _cut(texts: pa.Array, tokenizer: str, end_id: int, capacity: int) -> pa.Array:
-    ids, bounds = encoder(tokenizer).encode(texts, end_id)
-    n_pieces = (np.diff(bounds) + capacity - 1) // capacity
-    text, piece = arrays.owners(n_pieces), arrays.ranges(np.zeros_like(n_pieces), n_pieces)
-    cuts = np.concatenate([[0], bounds[text + 1] - (n_pieces[text] - 1 - piece) * capacity])
-    pieces = arrays.to_struct(
-        piece=np.int32(piece),
-        start=cuts[:-1] - bounds[text],
-        length=np.diff(cuts),
-        ids=arrays.to_binary(ids, cuts),
-    )
-    return pa.ListArray.from_arrays(arrays.bounds_of(n_pieces), pieces)
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_batches(batches):
+        ids, bounds = encoder(tokenizer).encode(batch["text"], end_id)
+        n_pieces = (np.diff(bounds) + capacity - 1) // capacity
+        text, piece = arrays.owners(n_pieces), arrays.ranges(np.zeros_like(n_pieces), n_pieces)
+        cuts = np.concatenate([[0], bounds[text + 1] - (n_pieces[text] - 1 - piece) * capacity])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "piece": np.int32(piece),
+                "start": cuts[:-1] - bounds[text],
+                "length": np.diff(cuts),
+                "ids": arrays.to_binary(ids, cuts),
+            }
+        )
 
 
 def _place(group: pa.Table, capacity: int, turn: int, n_turns: int) -> pa.Table:

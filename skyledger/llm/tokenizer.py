@@ -3,11 +3,12 @@
 import os
 import re
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm import arrays
@@ -43,7 +44,7 @@ class Encoder:
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _is_plain_byte_level(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = self._learn(pa.array([], pa.binary()))
         # The library looks for added tokens before it looks for words, so no cut may touch one.
         added = [str(each).encode() for each in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = ~_is_among(_BLANK_STARTS | {each[0] for each in added})
@@ -55,9 +56,9 @@ class Encoder:
         ids, bounds = self._encode_words(texts) if self._by_word else self._ask(texts.to_pylist())
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    def _ask(self, texts: Iterable, **options: bool) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False, **options)
+        ids = [np.array(encode([text])[0].ids, ID_TYPE) for text in texts]
         return np.concatenate([np.empty(0, ID_TYPE), *ids]), arrays.bounds_of(list(map(len, ids)))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +66,7 @@ class Encoder:
         cuts = self._cuts(data, text_bounds)
         words = arrays.to_binary(data, cuts).dictionary_encode()
 
-        known = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        known_bytes, known_bounds = arrays.to_bytes(pa.array(known, pa.large_binary()))
+        known_bytes, known_bounds = arrays.to_bytes(self._recall(words.dictionary))
         known_bounds, numbers = known_bounds // ID_TYPE.itemsize, words.indices.to_numpy()
         sizes = np.diff(known_bounds)[numbers]
         ids = known_bytes.view(ID_TYPE)[arrays.ranges(known_bounds[numbers], sizes)]
@@ -82,26 +82,24 @@ class Encoder:
         is_cut[1:-1] |= breaks | (self._is_letter[data[:-1]] & self._is_mark[data[1:]])
         return np.flatnonzero(is_cut)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as raw bytes."""
-        known = list(map(self._remembered.get, words))
-        unknown = [number for number, ids in enumerate(known) if ids is None]
-        for number, ids in zip(unknown, self._ask_words([words[number] for number in unknown])):
-            known[number] = self._remembered[words[number]] = ids
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered = dict(zip(words, known))
-        return known
-
-    def _ask_words(self, words: list[bytes]) -> list[bytes]:
-        spelled = list(map(bytes.decode, words))
-        calls = [spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(
-            calls, is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array([each for encoding in encodings for each in encoding.ids], ID_TYPE)
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        learned = self._learn(words.take(unknown))
+        needed = pa.concat_batches([self._remembered.filter(places.is_valid()), learned])
+        is_full = len(self._remembered) > _REMEMBERED_WORDS
+        self._remembered = needed if is_full else pa.concat_batches([self._remembered, learned])
+        return needed["ids"].take(np.argsort(np.concatenate([known, unknown])))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids, _ = self._ask(calls, is_pretokenized=True)
         byte_bounds = arrays.bounds_of(self._token_bytes[ids])
-        bounds = np.searchsorted(byte_bounds, arrays.bounds_of(list(map(len, words))))
-        return arrays.to_binary(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        bounds = np.searchsorted(byte_bounds, arrays.to_bytes(words)[1])
+        return pa.record_batch({"word": words, "ids": arrays.to_binary(ids, bounds)})
 
 
 @lru_cache(maxsize=1)
