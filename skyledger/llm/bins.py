@@ -5,6 +5,7 @@ bins beside empty ones over half-full ones (Loh, Golden and Wasil, "Solving the
 packing problem with a weight annealing heuristic", 2008).
 """
 
+import random
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
@@ -12,8 +13,9 @@ from itertools import combinations
 Bin = list[int]
 Bundle = tuple[int, ...]
 
-# The search ends after this many sweeps in a row that emptied no bin.
+# Improving ends after this many sweeps in a row that emptied no bin.
 _PATIENCE = 3
+_OPENED_PER_UNDERFULL = 3
 
 
 class _Shelves:
@@ -55,6 +57,27 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
     return bins
 
 
+def search(bins: list[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]:
+    """Improve a packing, and shake it loose where it gets stuck, for as long as that saves bins.
+
+    Bins of equal or similar items have nothing to exchange. They are therefore mixed with the
+    items of some full bins and improved again, and the better packing stays.
+    """
+    draw, best = random.Random(0), improve(bins, lengths, capacity)
+    while (len(best) - 1) * capacity >= sum(lengths):
+        is_full = [sum(lengths[item] for item in each) == capacity for each in best]
+        order = sorted(range(len(best)), key=lambda number: (is_full[number], draw.random()))
+        n_opened = is_full.count(False) * _OPENED_PER_UNDERFULL
+        loose = [item for number in order[:n_opened] for item in best[number]]
+        draw.shuffle(loose)
+        tried = improve(_next_fit(loose, lengths, capacity), lengths, capacity)
+        tried += [best[number] for number in order[n_opened:]]
+        if len(tried) >= len(best):
+            break
+        best = tried
+    return best
+
+
 def improve(bins: list[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]:
     """The same items in as many bins or fewer, none above ``capacity``."""
     bins = [list(each) for each in bins]
@@ -66,6 +89,17 @@ def improve(bins: list[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]
     return bins
 
 
+def _next_fit(items: list[int], lengths: Sequence[int], capacity: int) -> list[Bin]:
+    bins, room = [], 0
+    for item in items:
+        if lengths[item] > room:
+            bins.append([])
+            room = capacity
+        bins[-1].append(item)
+        room -= lengths[item]
+    return bins
+
+
 class _Sweep:
     """Fills up each underfull bin in turn, fullest first, from the bins that come after it.
 

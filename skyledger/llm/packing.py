@@ -21,6 +21,8 @@ from skyledger.session import materialize
 GROUP_SIZE = 16_384
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_SIZE = ("doc_id", "piece", "length")
+_PLACE = ", ".join(f"{name} long" for name in ("number", *_SIZE, "sequence_id", "offset", "fill"))
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -40,28 +42,27 @@ def pack(
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    A piece needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Its other columns
-    travel with it, and a task holds about ``group_size`` pieces at a time. Every row is placed
-    exactly once, repeated rows included. Ties in length go by ``doc_id`` and ``piece``, so with
-    distinct ids the result does not depend on partitioning. No pieces give no rows.
+    A piece needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. The search sees
+    only these, for about ``group_size`` pieces at a time. Every row is placed exactly once,
+    repeated rows included. Ties in length go by ``doc_id`` and ``piece``, so with distinct ids the
+    result does not depend on partitioning. No pieces give no rows.
     """
-    own = F.struct("*").alias("row")
-    rows = pieces.drop("sequence_id", "offset").select(own, "doc_id", "piece", "length")
-    unplaced = F.monotonically_increasing_id().alias("sequence_id"), F.expr("0L AS offset")
-    rows = materialize(rows.select("*", *unplaced, F.expr("0L AS fill")), "pieces")
-
-    def placed(rows: DataFrame, lot: Column, turn: int) -> DataFrame:
-        group = F.pmod(lot, F.lit(rows.count() // group_size + 1))
-        place = partial(_place, capacity=capacity, turn=turn, n_turns=regroupings + 1)
-        grouped = rows.select(*layout.names, group.alias("group")).groupBy("group")
-        return materialize(grouped.applyInArrow(lambda table: place(table), layout), "sequences")
-
-    layout = rows.schema
-    rows = placed(_with_lots(rows), F.col("lot"), 0)
+    number, row = F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")
+    stored = materialize(pieces.drop("sequence_id", "offset").select(number, *_SIZE, row), "pieces")
+
+    def search(items: DataFrame, lot: Column, turn: int) -> DataFrame:
+        def place(group: pa.Table) -> pa.Table:
+            first_id = (group["group"][0].as_py() * (regroupings + 1) + turn) << 32
+            return _place(group, capacity, first_id)
+
+        dealt = items.withColumn("group", F.pmod(lot, F.lit(items.count() // group_size + 1)))
+        return materialize(dealt.groupBy("group").applyInArrow(place, _PLACE), "sequences")
+
+    places = search(_with_lots(stored.drop("row")), F.col("lot"), turn=0)
     for turn in range(1, regroupings + 1):
-        full, underfull = rows.filter(f"fill = {capacity}"), rows.filter(f"fill < {capacity}")
-        rows = full.union(placed(underfull, F.xxhash64("sequence_id"), turn))
-    return rows.select("row.*", "sequence_id", "offset")
+        full, underfull = places.filter(f"fill = {capacity}"), places.filter(f"fill < {capacity}")
+        places = full.union(search(underfull, F.xxhash64("sequence_id"), turn))
+    return stored.join(places.hint("merge"), "number").select("row.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
@@ -75,11 +76,12 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _with_lots(rows: DataFrame) -> DataFrame:
+def _with_lots(items: DataFrame) -> DataFrame:
     """Add the ``lot`` that decides a piece's group. Pieces that share an id draw theirs apart."""
-    named = rows.withColumn("name", F.xxhash64("doc_id", "piece"))
+    items = items.withColumns({name: F.col(name).cast("long") for name in _SIZE})
+    named = items.withColumn("name", F.xxhash64("doc_id", "piece"))
     counted = lookup(named, named.groupBy("name").count().filter("count > 1"), ["name"])
-    lot = F.when(F.isnull("count"), F.col("name")).otherwise(F.xxhash64("sequence_id"))
+    lot = F.when(F.isnull("count"), F.col("name")).otherwise(F.xxhash64("number"))
     return counted.withColumn("lot", lot)
 
 
@@ -102,26 +104,26 @@ def _cut(
         )
 
 
-def _place(group: pa.Table, capacity: int, turn: int, n_turns: int) -> pa.Table:
-    """Pack one group: from scratch in the first turn, and from its present sequences later."""
-    group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length")])
+def _place(group: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """Pack one group: starting from its present sequences if it has any, and else by best fit."""
+    group = group.sort_by([(name, "ascending") for name in _SIZE])
     lengths = group["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"The length of every piece must lie between 1 and {capacity}")
-    start = _present_bins(group) if turn else bins.best_fit(lengths, capacity)
-    packed = bins.improve(start, lengths, capacity)
+    is_packed = "sequence_id" in group.column_names
+    start = _present_bins(group) if is_packed else bins.best_fit(lengths, capacity)
+    packed = bins.search(start, lengths, capacity)
 
     placed = group.take([item for each in packed for item in sorted(each)])
     sizes = np.array([len(each) for each in packed])
-    number, before = arrays.owners(sizes), arrays.bounds_of(placed["length"].to_numpy())
+    bin_of, before = arrays.owners(sizes), arrays.bounds_of(placed["length"].to_numpy())
     bin_bounds = before[arrays.bounds_of(sizes)]
-    first_id = (group["group"][0].as_py() * n_turns + turn) << 32
     places = {
-        "sequence_id": first_id + number,
-        "offset": before[:-1] - bin_bounds[number],
-        "fill": np.diff(bin_bounds)[number],
+        "sequence_id": first_id + bin_of,
+        "offset": before[:-1] - bin_bounds[bin_of],
+        "fill": np.diff(bin_bounds)[bin_of],
     }
-    return pa.table({name: placed[name] for name in ("row", "doc_id", "piece", "length")} | places)
+    return pa.table({name: placed[name] for name in ("number", *_SIZE)} | places)
 
 
 def _present_bins(group: pa.Table) -> list[bins.Bin]:

@@ -44,6 +44,15 @@ def test_exchanges_reach_the_optimum_where_best_fit_does_not(lengths, capacity):
     assert len(bins.improve(start, lengths, capacity)) == sum(lengths) // capacity < len(start)
 
 
+def test_bins_of_equal_items_are_shaken_loose():
+    lengths = [330] * 600 + list(range(100, 600)) * 3
+    start = bins.best_fit(lengths, 2048)
+    packed = bins.search(start, lengths, 2048)
+    assert len(packed) == math.ceil(sum(lengths) / 2048) < len(bins.improve(start, lengths, 2048))
+    assert sorted(sum(packed, [])) == list(range(len(lengths)))
+    assert max(sum(lengths[n] for n in each) for each in packed) == 2048
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 30)), st.booleans())
 def test_the_search_keeps_every_item_and_never_loses_ground(lengths, from_singles):
