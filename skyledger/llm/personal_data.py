@@ -68,6 +68,7 @@ _CANDIDATE = Rule(
 
 _CUE_WORD = r"[\p{L}0-9]++"
 _CUE_CHARS = 80
+_BITMAP_SLOTS = 1 << 20
 
 # An unscored identifier after a cue is far weaker evidence against it than an ordinary word.
 _UNKNOWN_WEIGHT = 0.1
@@ -155,18 +156,30 @@ def _cues(words: Column, last: Column) -> Column:
 
 
 def _graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """How often each ``value`` follows each ``cue``, as ``n``, with the cue's ``n_uses`` overall."""
+    """How often each ``value`` follows each ``cue``, as ``n``, with all the cue's ``n_uses``."""
     pairs = mentions.select("value", F.explode("cues").alias("cue"))
     edges = materialize(pairs.groupBy("cue", "value").agg(F.count("*").alias("n")), "cue-edges")
     supported = edges.groupBy("cue").count().filter(F.col("count") >= bootstrap.min_support)
-    every_cue = spans.let(
-        _cue_words(F.col("text")),
-        lambda words: F.flatten(F.transform(words, lambda _, last: _cues(words, last))),
-    )
-    uses = docs.select(F.explode(every_cue).alias("cue"))
-    wanted = lookup(uses, supported.select("cue"), ["cue"], "left_semi")
-    counted = wanted.groupBy("cue").agg(F.count("*").alias("n_uses"))
-    return materialize(lookup(edges, counted, ["cue"], "inner"), "cue-graph")
+    return materialize(lookup(edges, _count_uses(docs, supported), ["cue"], "inner"), "cue-graph")
+
+
+def _count_uses(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """How often each ``cue`` occurs anywhere in the corpus.
+
+    A bitmap of the cues, whose size is bounded however many there are, discards most other words
+    where they stand. The rest is counted before the shuffle and then matched exactly.
+    """
+    # Both generators run in generated code. An inner one would get a filter that splits again.
+    split = docs.select(_cue_words(F.col("text")).alias("words"))
+    places = split.select("words", F.posexplode_outer("words").alias("last", "word"))
+    uses = places.select(F.explode(_cues(F.col("words"), F.col("last"))).alias("cue"))
+
+    slot = F.pmod(F.shiftright("cue", 6), F.lit(_BITMAP_SLOTS)).alias("slot")
+    bit = F.expr("shiftleft(1L, int(cue & 63))")
+    bitmap = F.broadcast(cues.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
+    likely = uses.select("cue", slot).join(bitmap, "slot").filter(bit.bitwiseAND(bitmap.bits) != 0)
+    counted = likely.groupBy("cue").agg(F.count("*").alias("n_uses"))
+    return counted.join(cues, "cue", "left_semi")
 
 
 def _spread(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
