@@ -34,6 +34,9 @@ _LETTER = r"\p{L}"
 _LENGTH_BITS = np.log2(STRETCH_BYTES)
 _SLICE_BYTES = 8 << 20
 
+# A text whose phrases are shorter than this on average is likelier in none of the languages.
+_FOREIGN_PHRASE_BYTES = 1.25
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -49,9 +52,12 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
             entropies, sizes = self.cross_entropies(texts.filter(has_letter))
+            foreign = np.full(len(sizes), self.phrase_bits.min() / _FOREIGN_PHRASE_BYTES)
+            rivals = np.vstack([entropies, foreign])
             # A lead in bits per byte is trusted in proportion to the root of the text's length.
-            odds = np.exp2((entropies.min(axis=0) - entropies) * np.sqrt(sizes))
-            choices[has_letter], scores[has_letter] = entropies.argmin(axis=0), 1 / odds.sum(axis=0)
+            odds = np.exp2((rivals.min(axis=0) - rivals) * np.sqrt(sizes))
+            choices[has_letter] = entropies.argmin(axis=0)
+            scores[has_letter] = odds[:-1].max(axis=0) / odds.sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED])
         return arrays.to_struct(lang_pred=names.take(choices), score=scores)
 
@@ -98,7 +104,7 @@ def train(labelled: DataFrame, passages_per_language: int = 256) -> LanguageMode
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winner's share of belief among the learned languages.
+    """Add ``lang_pred`` and ``score``, the belief in it over the other languages and over none.
 
     Only ``text`` is read, each row alone and whole, so null and repeated ids change nothing. A
     text that is null or has no letter is ``und`` with score 0, and so is every text if the model

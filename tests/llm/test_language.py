@@ -56,6 +56,12 @@ def test_a_tie_goes_to_the_first_name_and_a_wide_one_is_rejected(spark):
     assert_keeps(language.drop_unidentified(docs, model), docs, [(2, GERMAN)])
 
 
+def test_an_unknown_script_gets_a_learned_name_but_no_belief(spark):
+    model = trained(spark, [("en", ENGLISH), ("de", GERMAN * 2)])
+    [row] = dicts(language.with_language(documents(spark, [(1, "日本語の文章 " * 50)]), model))
+    assert row["lang_pred"] in model.languages and row["score"] < 0.01
+
+
 def test_empty_tables(spark):
     model, docs = trained(spark, []), documents(spark, [(1, ENGLISH), (2, "42")])
     assert tuples(language.with_language(docs, model), "lang_pred", "score") == [("und", 0)] * 2

@@ -31,7 +31,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder), name)
         assert docs.dtypes == before.dtypes
         gone.append([n for (n,) in tuples(before.exceptAll(docs), "doc_id")])
-    assert gone == [[None, -1, 0, 3, 1001], [2, 1006], [4], [5]]
+    assert gone == [[None, -1, 0, 3, 1001, 1003], [2, 1006], [4], [5]]
     redacted = f"{other} [EMAIL]"
     assert tuples(docs.filter("doc_id = 5"), "text", "n_chars") == [(redacted, len(redacted))]
 
