@@ -245,15 +245,3 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if last_group:
             yield rows[:last_group]
     yield from held
-
-
-def _without_matches(texts: pa.Array, matches: pa.Array) -> pa.Array:
-    words = Words.of(texts, NON_BLANK)
-    base = np.repeat(words.bounds[:-1], matches.value_lengths().to_numpy())
-    removed = words.covered(*(base + each.to_numpy() for each in matches.flatten().flatten()))
-    return arrays.to_struct(
-        n_words=words.counts,
-        n_removed=np.diff(arrays.bounds_of(removed)[words.bounds]),
-        repeats=words.stretches(removed),
-        text=words.joined(~removed),
-    )

@@ -18,7 +18,8 @@ from tests.llm.corpus import documents, odd_rows, sample_rows
 from tests.support import bag, dicts, tuples
 
 LIBRARY = Tokenizer.from_file(tokenizer_file())
-TRICKY = [*" \n\n\t\r.,'!<|>7aé日\u00a0\u0085\u2003\u3000\x1c", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*" \n\n\t\r.,'!<|>7aé日\u00a0\u0085\u2003\u3000\x1c"]
+TRICKY += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def ids_of(text, end_id, tokenizer=LIBRARY):
