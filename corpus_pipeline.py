@@ -8,16 +8,18 @@ more than some tasks of the current stage. Every stage turns no documents into n
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import decontamination, language, personal_data, queries, simhash
-from skyledger.session import materialize
+from skyledger.session import materialize, share_import_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter or are in no one language clearly."""
+    share_import_path(spark)
     return language.drop_unidentified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the least id."""
+    share_import_path(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -34,6 +36,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of at most 2,048 tokens."""
+    share_import_path(spark)
     return queries.packing_plan(docs)
 
 
