@@ -9,7 +9,8 @@ one counts, and an unknown member may have any size.
 A document that the plain parse leaves in doubt gets a second reading. There every string and
 number is first *marked*, as in ``{" humidity": "61.50 "}``: a string gets a space before it, and a
 number becomes a string with a space behind it. Read as text, each value then shows both its type
-and its exact spelling.
+and its exact spelling. A member whose name is too long for the parser is read as two, as in
+``"name": " long", "value": "1 "``. Having no space, these two names stand for nothing else.
 
 The expressions follow the schema and have hundreds of nodes, so they are written as SQL text,
 which reaches the JVM in one call.
@@ -32,11 +33,10 @@ _OPTIONS = {
 }
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
 
-# The parser refuses a name of over 50,000 UTF-16 units, so names are cut to this many characters.
-MAX_NAME_CHARS = 24_000
+# The parser refuses a name of over 50,000 UTF-16 units. One of fewer characters than this is safe.
+_LONG_NAME_CHARS = 24_000
 
 # JSON types, and the characters that their marked values begin with. The rest are numbers.
 _TYPE_STARTS = {"string": " ", "boolean": "tf", "object": "{", "array": "["}
@@ -62,12 +62,13 @@ def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     cases = " ".join(f"WHEN contains('{s}', left(m.value, 1)) THEN '{kind}'" for kind, s in starts)
     json_type = f"CASE WHEN m.value IS NULL THEN 'null' {cases} ELSE 'number' END"
     fields = f"'name', substr(m.key, 2), 'json_type', {json_type}, 'text', {_unmarked('m.value')}"
-    is_last = "NOT array_contains(slice(map_keys(doc), place + 2, size(doc)), m.key)"
+    is_last = "NOT array_contains(slice(listed.key, place + 2, size(listed)), m.key)"
     last_of_each = (
-        "if(size(array_distinct(map_keys(doc))) = size(doc), map_entries(doc),"
-        f" filter(map_entries(doc), (m, place) -> {is_last}))"
+        "if(size(array_distinct(listed.key)) = size(listed), listed,"
+        f" filter(listed, (m, place) -> {is_last}))"
     )
-    members = f"transform({last_of_each}, m -> named_struct({fields}))"
+    described = f"transform({last_of_each}, m -> named_struct({fields}))"
+    members = _let("listed", _rejoined("doc"), described)
     return _with_parsed(rows, name, text, _whole(_marked(), "map<string, string>", members))
 
 
@@ -114,16 +115,24 @@ def _doubts(value: str, kind: DataType) -> list[str]:
 
 def _marked() -> str:
     """The text with its strings and numbers marked, which is valid JSON only if the text is."""
-    long_name = rf'({_STRING_CHARACTER}{{{MAX_NAME_CHARS}}}+){_STRING_CHARACTER}*+"(?=\s*+:)'
-    cut = f"""regexp_replace({_TEXT}, r'"(?:{long_name}|({_STRING_BODY})(?:"|\\z))', '"$1$2"')"""
-    short = f"if(octet_length({_TEXT}) > {MAX_NAME_CHARS}, {cut}, {_TEXT})"
     token = rf'"({_STRING_BODY})(?:"|\z)|({_NUMBER})(?!\s*+:)'
-    return f"""regexp_replace({short}, r'{token}', '"$2 $1"')"""
+    marked = f"""regexp_replace({_TEXT}, r'{token}', '"$2 $1"')"""
+    long_name = rf'"(?:[^"\\]|\\.){{{_LONG_NAME_CHARS}}}+{_STRING_BODY}"(?=\s*+:)'
+    up_to_name = rf'\G((?:[^"]++|(?!{long_name})"{_STRING_BODY}")*+)({long_name})'
+    split = f"""regexp_replace({marked}, r'{up_to_name}', '$1"name":$2,"value"')"""
+    return f"if(octet_length({_TEXT}) > {_LONG_NAME_CHARS}, {split}, {marked})"
+
+
+def _rejoined(marked: str) -> str:
+    """The entries of a marked object, with each member that was read as two made one again."""
+    name = f"if(e.key = 'value', map_values({marked})[place - 1], e.key)"
+    entry = f"if(e.key = 'name', NULL, named_struct('key', {name}, 'value', e.value))"
+    return f"array_compact(transform(map_entries({marked}), (e, place) -> {entry}))"
 
 
 def _unmarked(marked: str) -> str:
     """A string's own text, or the JSON text of any other value."""
-    token = f'"([^ "]++) "|(") ({_STRING_BODY}")'
+    token = f'"([^ "]++) "|(") ({_STRING_BODY}")|"name":|,"value"'
     json_text = f"rtrim(regexp_replace({marked}, r'{token}', '$1$2$3'))"
     return f"if(startswith({marked}, ' '), substr({marked}, 2), {json_text})"
 

@@ -148,3 +148,20 @@ def test_a_reject_gets_the_first_reason_that_applies(spark):
 def test_schema_drift_names_the_type_of_each_last_member(spark, value, members):
     drift = topic_checks.schema_drift(frame(spark, MESSAGE, [message(0, value)]))
     assert tuples(drift, "member", "json_type", "in_schema") == members
+
+
+def test_names_of_any_length_are_kept_whole(spark):
+    stem = '"name":,"value"\\é😀' * 4000
+    first, second = (json.dumps(stem + end, ensure_ascii=False) for end in "ab")
+    value = f'{{"name": 1, {first} : 1, {second}: null, "value": [], {first}: {{{second}: 2}}}}'
+    drift = topic_checks.schema_drift(frame(spark, MESSAGE, [message(0, value)]))
+    assert tuples(drift, "member", "json_type") == [
+        (f"{stem}a", "object"),
+        (f"{stem}b", "null"),
+        ("name", "number"),
+        ("value", "array"),
+    ]
+    nested = f'{{"name":1.50,{first}:"value"}}'
+    values = [f'{{"city": {nested}}}', f'{{"city": {first}: 1}}', f'{{"city": [{first}: 1]}}']
+    (city,), *broken = decoded(spark, values, "city")
+    assert json.loads(city) == json.loads(nested) and broken == [(None,), (None,)]
