@@ -8,7 +8,11 @@ finds every pair, and the cosine of the given vectors decides.
 Each block's space is cut into cells along the signs of its first coordinates. A pair belongs to
 the first block that keeps the budget and there to the cell of its midpoint, so a vector goes only
 to cells within half the block's radius, and each link is counted once. Rotated coordinates are
-rounded to integers, with a budget widened to match, so that all tasks agree on who owns a pair.
+rounded to a *code* of one byte each, with a budget widened to match, so that all tasks agree on who
+owns a pair.
+
+Only codes go to all those cells. A vector follows its code to the few where that has a partner
+within the whole budget, so one without near-duplicates is never copied.
 
 Copies collapse into one weighted vector, and a crowded cell is joined tile by tile. Tasks return
 link counts and spanning stars, never the pairs of a group.
@@ -30,13 +34,17 @@ from skyledger.session import materialize
 
 TILE_SIZE = 20_000
 
-# Rotated unit vectors are scaled by this, so their products are integers that float32 holds.
-_SCALE = 2048
+# A code has this many steps per standard deviation of a rotated coordinate, so a byte spans four
+# to either side. The rare rest is clipped, which only brings codes closer.
+_STEPS = 32
+# Codes are no longer than this, so that their products are integers that float32 holds.
+_MAX_SCALE = 2048
 _STRIP = 128
 _PAIRS_AT_ONCE = 16_384
 
 _CELL = ["n_dims", "block", "cell"]
-_PLACED = "n_dims int, block int, cell int, node long, weight long, code binary, vector binary"
+_MEETING = [*_CELL, "left_tile", "right_tile"]
+_PLACED = "n_dims int, block int, cell int, node long, code binary"
 _FOUND = "node long, other long, n_links long"
 
 
@@ -65,7 +73,7 @@ def near_duplicates(
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    join = _Join(min_cosine, block_dims, tile_size, nodes.count(), "<f4" if is_single else "<f8")
+    join = _Join(min_cosine, block_dims, tile_size, nodes.count())
     found = materialize(join.run(nodes), "vector-links")
     roots = graphs.components(found.filter("node != other"))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -90,11 +98,10 @@ class _Join:
     block_dims: int
     tile_size: int
     n_vectors: int
-    part_type: str
 
     def run(self, nodes: DataFrame) -> DataFrame:
         """Rows that each give a ``node`` some of its ``n_links`` and an ``other`` it reaches."""
-        placed = nodes.select("node", "weight", "vector").mapInArrow(self._place, _PLACED)
+        placed = nodes.select("node", "vector").mapInArrow(self._place, _PLACED)
         sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.tile_size).alias("n_tiles"))
         tiled = lookup(placed, sizes, _CELL).withColumn("tile", F.expr("pmod(hash(node), n_tiles)"))
         paired = tiled.withColumn("partner", F.expr("explode(sequence(0, n_tiles - 1))")).select(
@@ -103,14 +110,15 @@ class _Join:
             F.least("tile", "partner").alias("left_tile"),
             F.greatest("tile", "partner").alias("right_tile"),
         )
-        meetings = paired.groupBy(*_CELL, "left_tile", "right_tile")
-        return meetings.applyInArrow(lambda rows: self._link(rows), _FOUND)
+        close = paired.groupBy(*_MEETING).applyInArrow(lambda t: self._screen(t), paired.schema)
+        loaded = close.join(nodes.select("node", "weight", "vector").hint("merge"), "node")
+        return loaded.groupBy(*_MEETING).applyInArrow(lambda t: self._link(t), _FOUND)
 
     def _blocks(self, n_dims: int) -> tuple[np.ndarray, np.ndarray]:
         """Each block's first coordinate and its share of the squared distance, in integers."""
         firsts = np.arange(0, n_dims, self.block_dims)
         # Rounding changes a difference by at most 1 in each coordinate.
-        radius = _SCALE * math.sqrt(max(2 - 2 * self.min_cosine, 0)) + math.sqrt(n_dims) + 1
+        radius = _scale(n_dims) * math.sqrt(max(2 - 2 * self.min_cosine, 0)) + math.sqrt(n_dims) + 1
         return firsts, np.ceil(radius**2 * np.diff(firsts, append=n_dims) / n_dims)
 
     def _n_cuts(self) -> int:
@@ -127,38 +135,30 @@ class _Join:
                 yield from self._place_alike(batch.filter(lengths == n_dims), n_dims)
 
     def _place_alike(self, batch: pa.RecordBatch, n_dims: int) -> Iterator[pa.RecordBatch]:
-        vectors = batch["vector"].flatten().to_numpy().reshape(-1, n_dims)
-        scaled, norms = _scaled(vectors)
-        codes = np.rint(scaled / norms[:, None] @ _rotation(n_dims) * _SCALE).astype("<i2")
+        vectors, norms = _scaled(batch["vector"])
+        rotated = vectors / norms[:, None] @ _rotation(n_dims)
+        codes = np.rint(rotated * _scale(n_dims)).clip(-127, 127).astype(np.int8)
         bounds = np.arange(len(batch) + 1) * n_dims
-        load = {
-            "node": batch["node"],
-            "weight": batch["weight"],
-            "code": arrays.to_binary(codes.ravel(), bounds),
-            "vector": arrays.to_binary(vectors.ravel(), bounds),
-        }
+        load = {"node": batch["node"], "code": arrays.to_binary(codes.ravel(), bounds)}
         n_cuts = min(self._n_cuts(), self.block_dims)
         for block, (first, budget) in enumerate(zip(*self._blocks(n_dims))):
             rows, cells = _cells_within(codes[:, first : first + n_cuts], budget / 4)
             where = zip(_CELL, np.int32(np.broadcast_arrays(n_dims, block, cells)))
             yield pa.record_batch(dict(where) | {name: load[name].take(rows) for name in load})
 
-    def _link(self, rows: pa.Table) -> pa.Table:
-        """Count and connect the links that one cell owns, within a tile or between two."""
-        head = rows.slice(0, 1).to_pylist()[0]
-        codes = _matrix(rows["code"], "<i2").astype(np.float32)
-        vectors, norms = _scaled(_matrix(rows["vector"], self.part_type))
-        nodes, weights, tiles = (rows[name].to_numpy() for name in ("node", "weight", "tile"))
-        firsts, budgets = self._blocks(head["n_dims"])
-        points = codes[:, firsts[head["block"]] :][:, : self.block_dims]
-        sides = [np.flatnonzero(tiles == head[side]) for side in ("left_tile", "right_tile")]
+    def _screen(self, rows: pa.Table) -> pa.Table:
+        """The rows whose codes leave a link possible that this meeting would own."""
+        is_close = np.zeros(len(rows), bool)
+        for a, b in self._candidates(rows, settled=is_close):
+            is_close[a] = is_close[b] = True
+        return rows.filter(is_close)
 
+    def _link(self, rows: pa.Table) -> pa.Table:
+        """Count and connect the candidates whose given vectors have the cosine."""
+        vectors, norms = _scaled(rows["vector"].combine_chunks())
+        nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for a, b in _range_join(points, *sides, budgets[head["block"]]):
-            in_budget = np.add.reduceat(np.square(codes[a] - codes[b]), firsts, axis=1) <= budgets
-            midpoint_cell = _cell((points[a] + points[b])[:, : self._n_cuts()])
-            owned = (in_budget.argmax(axis=1) == head["block"]) & (midpoint_cell == head["cell"])
-            a, b = a[owned], b[owned]
+        for a, b in self._candidates(rows, settled=np.zeros(len(rows), bool)):
             cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
             a, b = a[cosines >= self.min_cosine], b[cosines >= self.min_cosine]
             np.add.at(n_links, a, weights[b])
@@ -167,6 +167,31 @@ class _Join:
         found = pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links})
         return found.filter(n_links > 0)
 
+    def _candidates(
+        self, rows: pa.Table, settled: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of close codes that one cell owns, within a tile or between two.
+
+        Pairs of two ``settled`` rows are skipped. The caller may settle more rows as it goes.
+        """
+        head = rows.slice(0, 1).to_pylist()[0]
+        codes = arrays.to_bytes(rows["code"].combine_chunks())[0].view(np.int8)
+        codes = codes.reshape(len(rows), -1).astype(np.float32)
+        firsts, budgets = self._blocks(head["n_dims"])
+        points = codes[:, firsts[head["block"]] :][:, : self.block_dims]
+        tiles = rows["tile"].to_numpy()
+        sides = [np.flatnonzero(tiles == head[side]) for side in ("left_tile", "right_tile")]
+        for a, b in _range_join(points, *sides, budgets[head["block"]]):
+            is_open = ~(settled[a] & settled[b])
+            a, b = a[is_open], b[is_open]
+            in_cell = _cell((points[a] + points[b])[:, : self._n_cuts()]) == head["cell"]
+            a, b = a[in_cell], b[in_cell]
+            gaps = codes[a] - codes[b]
+            is_near = np.einsum("ij,ij->i", gaps, gaps) <= budgets.sum()
+            in_budget = np.add.reduceat(np.square(gaps[is_near]), firsts, axis=1) <= budgets
+            owned = np.flatnonzero(is_near)[in_budget.argmax(axis=1) == head["block"]]
+            yield a[owned], b[owned]
+
 
 def _range_join(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
@@ -212,15 +237,17 @@ def _cells_within(points: np.ndarray, budget: float) -> tuple[np.ndarray, np.nda
     return rows, cells
 
 
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _scaled(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Doubles with their norms, each vector times a power of two that keeps its squares finite."""
+    vectors = lists.flatten().to_numpy().reshape(len(lists), -1)
     exponents = np.frexp(np.abs(vectors).max(axis=1))[1]
     scaled = np.ldexp(vectors.astype(float), -exponents[:, None])
     return scaled, np.linalg.norm(scaled, axis=1)
 
 
-def _matrix(rows: pa.ChunkedArray, part_type: str) -> np.ndarray:
-    return arrays.to_bytes(rows.combine_chunks())[0].view(part_type).reshape(len(rows), -1)
+def _scale(n_dims: int) -> float:
+    """The length of a unit vector's code."""
+    return min(_STEPS * math.sqrt(n_dims), _MAX_SCALE)
 
 
 @lru_cache(maxsize=4)

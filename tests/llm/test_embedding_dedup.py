@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import embedding_dedup, queries
 from skyledger.llm.embedding_dedup import near_duplicates
 from tests.llm.corpus import least_reachable, sample_rows, with_clashes
 from tests.support import tuples
@@ -37,6 +37,22 @@ def test_clusters_around_the_threshold_with_a_crowd_and_copies(spark, n_dims, ti
     assert grouped(spark, rows, "float", tile_size=tile_size) == expected
 
 
+@pytest.mark.parametrize(("n_dims", "min_cosine"), [(64, 0.95), (384, 0.99)])
+def test_pairs_a_hair_from_the_threshold_even_where_codes_are_clipped(spark, n_dims, min_cosine):
+    draw = np.random.default_rng(n_dims)
+    # The rotation turns these first vectors onto its axes, far beyond the range of a byte.
+    bases = np.vstack([embedding_dedup._rotation(n_dims).T[:40], draw.normal(size=(160, n_dims))])
+    bases /= np.linalg.norm(bases, axis=1, keepdims=True)
+    across = draw.normal(size=bases.shape)
+    across -= bases * (across * bases).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosines = min_cosine + np.tile([[1e-9], [-1e-9]], (100, 1))
+    vectors = np.vstack([bases, bases * cosines + across * np.sqrt(1 - cosines**2)])
+    found = grouped(spark, list(enumerate(vectors.tolist())), min_cosine=min_cosine, tile_size=200)
+    assert [row[1] for row in found] == [1, 0] * 200
+    assert found == by_all_cosines(vectors, min_cosine)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
