@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import arrays
 from skyledger.llm.tokenizer import ID_TYPE, encoder
 from skyledger.session import materialize, shuffle_partitions
+from skyledger.sources.files import exists
 
 _SHARD = "shard int, name string, id_bytes int, n_documents long, n_without_id long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
@@ -50,6 +51,8 @@ def write_tokens(
     columns are ignored. No documents give an empty corpus.
     """
     spark = docs.sparkSession
+    if exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} holds a corpus already")
     rows = docs.select(F.col("doc_id").cast("long"), arrays.plain_text("text").alias("text"))
     order = F.col("doc_id"), F.xxhash64("text")
     ranges = rows.repartitionByRange(n_shards or shuffle_partitions(spark), *order)

@@ -63,6 +63,14 @@ def test_no_documents(spark, tmp_path):
     assert read_tokens(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_folder_in_use_is_refused_before_anything_is_written(spark, tmp_path):
+    write_tokens(documents(spark, [(1, "first")]), str(tmp_path), tokenizer_file(), 2)
+    before = set(tmp_path.iterdir())
+    with pytest.raises(FileExistsError):
+        write_tokens(documents(spark, [(2, "second")]), str(tmp_path), tokenizer_file(), 2)
+    assert set(tmp_path.iterdir()) == before
+
+
 def test_on_sample_data(spark, sample_dir):
     expected, start = [], 0
     for doc_id, text in sorted(sample_rows(sample_dir)):
