@@ -60,11 +60,19 @@ def drop_near_duplicates(
 
     The least id stays and a null id ranks last. Between equal ids a hash of the text decides, and
     of rows that are equal in both any one stays.
+
+    Who goes is decided on keys alone. Texts are aggregated only where a row that stays is repeated,
+    and the others are shuffled only if the keys that go are too many to broadcast.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    followers = grouped.filter(F.col("leader") != _rank()).select(*ROW_KEY).distinct()
-    rows = keyed(docs).dropDuplicates(ROW_KEY)
-    return rows.join(followers.hint("merge"), ROW_KEY, "left_anti").select("row.*")
+    by_key = _with_leaders(docs, shingle_words, max_distance).groupBy(*ROW_KEY)
+    judged = by_key.agg(F.every(F.col("leader") == _rank()).alias("leads"), F.count("*").alias("n"))
+    losing = materialize(judged.filter("NOT leads OR n > 1"), "simhash-losses")
+    single = lookup(keyed(docs), losing.select(*ROW_KEY), ROW_KEY, "left_anti")
+    repeated = losing.filter("leads").select(*ROW_KEY)
+    if repeated.isEmpty():
+        return single.select("row.*")
+    once = lookup(keyed(docs), repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    return single.union(once).select("row.*")
 
 
 def links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:

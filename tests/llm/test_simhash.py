@@ -6,8 +6,9 @@ import pytest
 import xxhash
 
 from skyledger.llm import graphs, queries, simhash
+from skyledger.session import materialize
 from tests.llm.corpus import assert_keeps, documents, least_reachable, odd_rows, prose, sample_rows
-from tests.support import bag, dicts, tuples
+from tests.support import bag, dicts, row_counts, tuples
 
 
 def fingerprint_of(text):
@@ -60,13 +61,24 @@ def test_odd_rows(spark):
     assert bag(dicts(simhash.near_duplicates(documents(spark, rows)))) == bag(expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_one_row_of_each_group_stays(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     a, b, c, d = (prose(n, 3000) for n in range(4))
     rows = [(5, a), (3, f"{a} more"), (None, a), (4, b), (4, b), (4, c), (None, d), (None, d)]
     docs = documents(spark, rows)
     assert_keeps(simhash.drop_near_duplicates(docs), docs, [rows[1], (4, b), (4, c), (None, d)])
 
 
+def test_texts_stay_where_they_are_if_few_go(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50))]
+    docs = materialize(documents(spark, rows), "documents")
+    kept = simhash.drop_near_duplicates(docs)
+    assert_keeps(kept, docs, [rows[0], rows[2]])
+    assert row_counts(kept, "Exchange", "shuffleRecordsWritten") == []
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
 
