@@ -37,6 +37,8 @@ _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infini
 
 # The parser refuses a name of over 50,000 UTF-16 units. One of fewer characters than this is safe.
 _LONG_NAME_CHARS = 24_000
+# The parser can skip a value of any depth, but give as text none that is deeper than this.
+_MAX_TEXT_DEPTH = 1000
 
 # JSON types, and the characters that their marked values begin with. The rest are numbers.
 _TYPE_STARTS = {"string": " ", "boolean": "tf", "object": "{", "array": "["}
@@ -49,7 +51,7 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     """
     doubts = " OR ".join(_doubts("doc", schema))
     plain = _whole(_TEXT, schema.simpleString(), f"if({doubts}, NULL, doc)")
-    careful = _whole(_marked(), _as_texts(schema), _fit_members("doc", schema))
+    careful = _whole(_shallow(_marked()), _as_texts(schema), _fit_members("doc", schema))
     return _with_parsed(rows, name, text, f"coalesce({plain}, {careful})")
 
 
@@ -69,7 +71,8 @@ def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
     )
     described = f"transform({last_of_each}, m -> named_struct({fields}))"
     members = _let("listed", _rejoined("doc"), described)
-    return _with_parsed(rows, name, text, _whole(_marked(), "map<string, string>", members))
+    parsed = _whole(_shallow(_marked()), "map<string, string>", members)
+    return _with_parsed(rows, name, text, parsed)
 
 
 def with_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -123,6 +126,33 @@ def _marked() -> str:
     return f"if(octet_length({_TEXT}) > {_LONG_NAME_CHARS}, {split}, {marked})"
 
 
+def _shallow(marked: str) -> str:
+    """A marked object that reads as the same texts, even if a member nests too deep.
+
+    If it has enough brackets for that, and is valid, each nested value is quoted as a string.
+    """
+    may_be_deep = rf"regexp_count(t, r'[\[{{]') > {_MAX_TEXT_DEPTH}"
+    is_valid = _whole("t", "struct<unused: int>", "true")
+    token = rf'[\[\]{{}}]|"{_STRING_BODY}"|[^"\[\]{{}}\s]++'
+    quoted = _let("tokens", f"regexp_extract_all(t, r'{token}', 0)", _nested_quoted("tokens"))
+    return _let("t", marked, f"if({may_be_deep} AND {is_valid}, {quoted}, t)")
+
+
+def _nested_quoted(tokens: str) -> str:
+    """Cut an object's tokens where a nested value opens or closes, and quote every second piece."""
+    step = "int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    cuts = (
+        f"CASE WHEN s.depth = 1 AND {step} = 1 THEN concat(s.cuts, array(s.n))"
+        f" WHEN s.depth = 2 AND {step} = -1 THEN concat(s.cuts, array(s.n + 1)) ELSE s.cuts END"
+    )
+    start = "named_struct('n', 0, 'depth', 0, 'cuts', array(0))"
+    advance = f"named_struct('n', s.n + 1, 'depth', s.depth + {step}, 'cuts', {cuts})"
+    piece = f"array_join(slice({tokens}, cut + 1, nvl(get(s.cuts, i + 1), s.n) - cut), '')"
+    quoted = rf"""concat('"', regexp_replace({piece}, r'["\\]', r'\\$0'), '"')"""
+    joined = f"array_join(transform(s.cuts, (cut, i) -> if(i % 2 = 0, {piece}, {quoted})), '')"
+    return f"aggregate({tokens}, {start}, (s, token) -> {advance}, s -> {joined})"
+
+
 def _rejoined(marked: str) -> str:
     """The entries of a marked object, with each member that was read as two made one again."""
     name = f"if(e.key = 'value', map_values({marked})[place - 1], e.key)"

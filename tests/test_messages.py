@@ -165,3 +165,18 @@ def test_names_of_any_length_are_kept_whole(spark):
     values = [f'{{"city": {nested}}}', f'{{"city": {first}: 1}}', f'{{"city": [{first}: 1]}}']
     (city,), *broken = decoded(spark, values, "city")
     assert json.loads(city) == json.loads(nested) and broken == [(None,), (None,)]
+
+
+def test_a_member_of_any_depth_costs_no_other_member(spark):
+    deep = '[{"a":' * 1500 + '[1.50,"]} \\"\\\\",null]' + "}]" * 1500
+    valid = f'{{"humidity": {deep},\n"city": {deep}, "wind_kph": 5, "{"n" * 60_000}": {{ }}}}'
+    values = [valid, valid.replace("null", "nul"), valid.replace("null]", "null}")]
+    found = decoded(spark, values, "city", "humidity", "wind_kph")
+    assert found == [(deep, None, 5.0), (None, None, None), (None, None, None)]
+    sent = frame(spark, MESSAGE, [message(*each) for each in enumerate(values)])
+    assert tuples(topic_checks.schema_drift(sent), "member", "json_type", "n_messages") == [
+        ("city", "array", 1),
+        ("humidity", "array", 1),
+        ("n" * 60_000, "object", 1),
+        ("wind_kph", "number", 1),
+    ]
