@@ -22,16 +22,12 @@ def plain_text(text: Column | str) -> Column:
 
 
 def map_texts(
-    function: Callable[..., pa.Array],
-    returns: str,
-    text: Column | str,
-    *others: Column | str,
-    slice_bytes: int = SLICE_BYTES,
+    function: Callable[..., pa.Array], returns: str, text: Column | str, *others: Column | str
 ) -> Column:
-    """Apply a function of Arrow arrays to whole texts, about ``slice_bytes`` of them at a time."""
+    """Apply a function of Arrow arrays to whole texts, about ``SLICE_BYTES`` of them at a time."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(columns[0], slice_bytes)
+        parts = text_slices(columns[0])
         return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
 
     # The mark keeps the optimizer from calling the function once more for a filter on its result.
@@ -44,9 +40,9 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in text_slices(batch["text"]))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+def text_slices(texts: pa.Array) -> list[slice]:
     """Consecutive slices of whole texts."""
-    return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
+    return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, SLICE_BYTES)
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

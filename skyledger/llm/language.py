@@ -30,9 +30,9 @@ PASSAGE_CHARS = 256
 # automaton takes at most 24 bytes per byte of its sample.
 MAX_PASSAGES = 8192
 
+_GUESS = "lang_pred string, score double"
 _LETTER = r"\p{L}"
 _LENGTH_BITS = np.log2(STRETCH_BYTES)
-_SLICE_BYTES = 8 << 20
 
 # A text whose phrases are shorter than this on average is likelier in none of the languages.
 _FOREIGN_PHRASE_BYTES = 1.25
@@ -129,12 +129,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return arrays.map_texts(
-        lambda texts: shared.value.predict(texts),
-        "lang_pred string, score double",
-        "text",
-        slice_bytes=_SLICE_BYTES,
-    )
+    return arrays.map_texts(lambda texts: shared.value.predict(texts), _GUESS, "text")
 
 
 def _normalised(texts: pa.Array) -> Words:

@@ -91,6 +91,8 @@ class Encoder:
         needed = pa.concat_batches([self._remembered.filter(places.is_valid()), learned])
         is_full = len(self._remembered) > _REMEMBERED_WORDS
         self._remembered = needed if is_full else pa.concat_batches([self._remembered, learned])
+        # The table is copied as it grows, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return needed["ids"].take(np.argsort(np.concatenate([known, unknown])))
 
     def _learn(self, words: pa.Array) -> pa.RecordBatch:
