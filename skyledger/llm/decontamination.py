@@ -5,10 +5,9 @@ Every window of a document is looked up by its hash, and each hit is compared wi
 words, so a collision cannot flag anything.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, spans
 from skyledger.llm.joins import ROW_KEY, keyed, lookup, row_key
-from skyledger.llm.words import LOWER_ALPHANUMERIC, RollingHash, Words
+from skyledger.llm.words import LOWER_ALPHANUMERIC, RollingHash, Words, without_runs
 from skyledger.session import materialize
 
 # An index takes about eight times the size of its items' text.
@@ -25,7 +24,6 @@ SHARD_BYTES = 8 << 20
 
 _OVERLAP = "n_words long, hits array<struct<start: int, end: int>>, item_ids array<string>"
 _LISTS = ("hits", "item_ids")
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SLOTS_PER_WINDOW = 16
 
 
@@ -134,7 +132,8 @@ def decontaminate(
     judged = with_overlap(wrapped, benchmark, **options)
     if not cut_spans:
         return judged.filter(~F.col("overlap.contaminated")).select("document.*")
-    cut = judged.withColumn("rest", arrays.map_texts(_cut, "string", "text", "overlap.hits"))
+    rest = partial(without_runs, alphabet=LOWER_ALPHANUMERIC)
+    cut = judged.withColumn("rest", arrays.map_texts(rest, "string", "text", "overlap.hits"))
     text = F.when(F.col("overlap.n_hit") > 0, F.col("rest")).otherwise(F.col("text"))
     return cut.select(F.col("document").withField("text", text).alias("clean")).select("clean.*")
 
@@ -162,14 +161,3 @@ def _hits(docs: DataFrame, shards: list[DataFrame], window_words: int) -> DataFr
 
     lists = [F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in _LISTS]
     return reduce(DataFrame.union, map(stored_hits, shards)).groupBy(*ROW_KEY).agg(*lists)
-
-
-def _cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    return pa.array(map(_without_runs, texts.to_pylist(), hits.to_pylist()), pa.string())
-
-
-def _without_runs(text: str, runs: list[dict]) -> str:
-    words = [word.span() for word in _WORD.finditer(text)] if runs else []
-    begins = [0, *(words[run["end"] - 1][1] for run in runs)]
-    ends = [*(words[run["start"]][0] for run in runs), len(text)]
-    return "".join(text[begin:end] for begin, end in zip(begins, ends))

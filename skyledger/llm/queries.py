@@ -38,8 +38,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of 35 words that occurs elsewhere too."""
-    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_words=35)
-    kept = F.sha2("text", 256).alias("kept_sha256")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.remove_repeats(docs, min_words=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}+|[\t-\r]", " "))
+    kept = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", kept)
 
 

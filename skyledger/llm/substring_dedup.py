@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
 from skyledger.llm.joins import ROW_KEY, row_key
-from skyledger.llm.words import NON_BLANK, RollingHash, Words
+from skyledger.llm.words import NON_BLANK, RollingHash, Words, without_runs
 from skyledger.session import materialize
 
 MAX_GROUP = 500
@@ -38,6 +38,7 @@ _CONTEXT = f"{_KEY}, start int, anchor long, lead int, context binary"
 _WINDOW = f"{_KEY}, start int, high long, low long"
 _MATCH = f"{_KEY}, start int, n_windows int"
 _RESULT = "n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string"
+_ADDED = ("n_words", "n_removed", "repeats")
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -48,17 +49,19 @@ def remove_repeats(
     """Remove every word that lies in a run of ``min_words`` words that also starts anywhere else.
 
     All occurrences go, those within one document included. Words are split at ASCII white space
-    and compared exactly. Each row gives ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` (the
-    maximal removed runs, as word positions) and ``text`` (the kept words, joined by one space).
+    and compared exactly. Every row stays with all its columns, and gains or has replaced
+    ``n_words``, ``n_removed`` and ``repeats`` (the maximal removed runs, as word positions). Its
+    ``text`` loses these runs and keeps all white space outside them, so paragraphs survive.
     ``anchor_words`` and ``max_group`` affect only the cost.
 
     A null or empty text has no words and comes back empty, and long texts count whole. Every row
-    is an occurrence of its own, even if its id is null or the row is repeated. Other columns are
-    ignored. No documents give no rows.
+    is an occurrence of its own, even if its id is null or the row is repeated. No documents give
+    no rows. Drop unwanted columns before the call, since doing so after it costs a second shuffle.
     """
-    search = _Search(min_words, anchor_words)
-    texts = docs.select("doc_id", *row_key(), arrays.plain_text("text").alias("text"))
-    seeds = _seeds(texts.mapInArrow(search.anchors, _PICK), max_group)
+    search, docs = _Search(min_words, anchor_words), docs.drop(*_ADDED)
+    others = F.struct("*").dropFields("text").alias("others")
+    texts = docs.select(others, *row_key(), arrays.plain_text("text").alias("text"))
+    seeds = _seeds(texts.drop("others").mapInArrow(search.anchors, _PICK), max_group)
 
     # The texts are shuffled once. The three joins below read that same exchange.
     placed = texts.repartition(*ROW_KEY)
@@ -79,8 +82,9 @@ def remove_repeats(
 
     listed = [F.coalesce(name, F.array()) for name in ("matches", "unique")]
     result = arrays.map_texts(search.remove, _RESULT, "text", *listed).alias("result")
-    cleaned = placed.join(found.hint("merge"), ROW_KEY, "left").select("doc_id", result)
-    return cleaned.select("doc_id", "result.*")
+    cleaned = placed.join(found.hint("merge"), ROW_KEY, "left").select("others", result)
+    own = [F.col("result" if n == "text" else "others")[n].alias(n) for n in docs.columns]
+    return cleaned.select(*own, *(f"result.{name}" for name in _ADDED))
 
 
 def _seeds(picks: DataFrame, max_group: int) -> DataFrame:
@@ -172,11 +176,12 @@ class _Search:
         is_repeat[unique.flatten().to_numpy() + _bases(words, unique)] = False
         repeats = np.flatnonzero(is_repeat)
         removed = words.covered(repeats, repeats + self.min_words)
+        runs = words.stretches(removed)
         return arrays.to_struct(
             n_words=words.counts,
             n_removed=np.diff(arrays.bounds_of(removed)[words.bounds]),
-            repeats=words.stretches(removed),
-            text=words.joined(~removed),
+            repeats=runs,
+            text=without_runs(texts, runs, NON_BLANK),
         )
 
     def _extensions(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

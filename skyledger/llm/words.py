@@ -6,7 +6,6 @@ from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from skyledger.llm import arrays
@@ -46,8 +45,7 @@ class Words:
     def of(cls, texts: pa.Array, alphabet: bytes) -> "Words":
         """Split texts, none of which is null."""
         raw, raw_bounds = arrays.to_bytes(texts)
-        spaced = np.insert(raw, raw_bounds[1:], _SPACE).tobytes().translate(alphabet)
-        normal = np.frombuffer(spaced, np.uint8)
+        normal = _normal_form(raw, raw_bounds, alphabet)
         in_word = normal != _SPACE
         ends_word = np.roll(in_word, 1) & ~in_word
         data = normal[in_word | ends_word]
@@ -105,12 +103,31 @@ class Words:
         runs = arrays.to_struct(start=np.int32(firsts - base), end=np.int32(ends - base))
         return pa.ListArray.from_arrays(np.searchsorted(firsts, self.bounds), runs)
 
-    def joined(self, kept: np.ndarray) -> pa.Array:
-        """For each text, its ``kept`` words joined by single spaces."""
-        sizes = np.diff(self.starts)
-        data = np.frombuffer(self.data, np.uint8)[np.repeat(kept, sizes)]
-        texts = arrays.to_binary(data, arrays.bounds_of(sizes * kept)[self.bounds])
-        return pc.ascii_rtrim(texts.cast(pa.string()), " ")
+
+def without_runs(texts: pa.Array, runs: pa.ListArray, alphabet: bytes) -> pa.Array:
+    """Each text as it is, less its ``runs`` of words, which are in order and do not overlap.
+
+    A run is cut from the first byte of its first word to the last of its last, so what separates
+    it from its neighbours stays.
+    """
+    raw, bounds = arrays.to_bytes(texts)
+    in_word = _normal_form(raw, bounds, alphabet) != _SPACE
+    begins, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    n_runs = runs.value_lengths().to_numpy()
+    owners = arrays.owners(n_runs)
+    bases = np.searchsorted(begins, bounds[owners] + owners)
+    firsts, afters = (each.to_numpy() + bases for each in runs.flatten().flatten())
+
+    cuts = np.column_stack([begins[firsts], ends[afters - 1]]) - owners[:, None]
+    sizes = np.diff(cuts.ravel(), prepend=0, append=len(raw))
+    kept = raw[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
+    gone_before = arrays.bounds_of(sizes[1::2])[arrays.bounds_of(n_runs)]
+    return arrays.to_binary(kept, bounds - gone_before).cast(pa.string())
+
+
+def _normal_form(raw: np.ndarray, bounds: np.ndarray, alphabet: bytes) -> np.ndarray:
+    """The bytes of some texts in an alphabet, with a space added behind each text."""
+    return np.frombuffer(np.insert(raw, bounds[1:], _SPACE).tobytes().translate(alphabet), np.uint8)
 
 
 class RollingHash:

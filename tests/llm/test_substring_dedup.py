@@ -8,23 +8,30 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.substring_dedup import remove_repeats
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows
+from tests.llm.corpus import assert_keeps, documents, odd_rows, prose, sample_rows
 from tests.support import bag, dicts
 
 
+def without(text, gone):
+    """A text less some words, and less the white space between two of them."""
+    parts = re.split(r"(\S+)", text or "", flags=re.ASCII)
+    return "".join(part for at, part in enumerate(parts) if not {(at - 1) // 2, at // 2} <= gone)
+
+
 def by_counting(rows, length):
     texts = [tuple((text or "").encode().split()) for _, text in rows]
     counts = Counter(t[at : at + length] for t in texts for at in range(len(t) - length + 1))
-    for (doc_id, _), words in zip(rows, texts):
+    for (doc_id, text), words in zip(rows, texts):
         starts = [at for at in range(len(words)) if counts[words[at : at + length]] > 1]
         gone = {at + n for at in starts for n in range(length)}
-        kept = b" ".join(word for at, word in enumerate(words) if at not in gone).decode()
+        kept = without(text, gone)
         yield {"doc_id": doc_id, "n_words": len(words), "n_removed": len(gone), "text": kept}
 
 
 def assert_as_counted(spark, rows, min_words=35, **options):
-    result = remove_repeats(documents(spark, rows), min_words, **options).drop("repeats")
-    assert bag(dicts(result)) == bag(by_counting(rows, min_words))
+    result = remove_repeats(documents(spark, rows), min_words, **options)
+    found = dicts(result.select("doc_id", "n_words", "n_removed", "text"))
+    assert bag(found) == bag(by_counting(rows, min_words))
 
 
 def test_a_passage_goes_from_35_words_on_and_is_reported_whole(spark):
@@ -32,10 +39,22 @@ def test_a_passage_goes_from_35_words_on_and_is_reported_whole(spark):
     rows = [(1, f"a {short} b {long} c"), (2, f"{long}\n\td {short} e"), (3, long.upper())]
     found = {row["doc_id"]: row for row in dicts(remove_repeats(documents(spark, rows)))}
     assert found[1]["repeats"] == [{"start": 36, "end": 116}]
-    assert found[2]["text"] == f"d {short} e"
+    assert found[2]["text"] == f"\n\td {short} e"
     assert found[3]["n_removed"] == 0
 
 
+def test_layout_and_other_columns_survive(spark):
+    untouched, passage = " Title\r\n\n\tindented  twice\n", prose(12, 40)
+    wrapped = passage.replace(" ", "\n")
+    rows = [(1, untouched), (2, f"Één\n\n{passage}\n\nend "), (3, wrapped), (4, "next")]
+    docs = documents(spark, rows)
+    odd = docs.withColumnsRenamed({"row": "a.b", "h": "others"}).selectExpr("*", "'own' AS n_words")
+    cleaned = remove_repeats(odd).withColumnsRenamed({"a.b": "row", "others": "h"})
+    assert cleaned.columns == [*docs.columns, "n_words", "n_removed", "repeats"]
+    expected = [(1, untouched), (2, "Één\n\n\n\nend "), (3, ""), (4, "next")]
+    assert_keeps(cleaned.select(docs.columns), docs, expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("anchor_words", "max_group"), [(3, 10_000), (4, 12), (1, 1), (8, 3)])
 def test_dense_partial_overlaps_with_ordinary_and_crowded_anchors(spark, anchor_words, max_group):
@@ -56,7 +75,8 @@ def test_the_texts_are_shuffled_once(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir)
     expected = list(by_counting(sample_rows(sample_dir), 35))
     for row in expected:
-        row["kept_sha256"] = hashlib.sha256(row.pop("text").encode()).hexdigest()
+        kept = b" ".join(row.pop("text").encode().split())
+        row["kept_sha256"] = hashlib.sha256(kept).hexdigest()
     assert bag(row.asDict() for row in result.collect()) == bag(expected)
     final = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(row_id.*REPARTITION_BY_COL", final)) == 1
