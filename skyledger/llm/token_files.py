@@ -33,6 +33,8 @@ from skyledger.llm.tokenizer import ID_TYPE, encoder
 from skyledger.session import materialize, shuffle_partitions
 from skyledger.sources.files import exists
 
+DOCUMENTS_PER_SHARD = 500_000
+
 _SHARD = "shard int, name string, id_bytes int, n_documents long, n_without_id long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 _IDS_PER_BATCH = 1 << 20
@@ -44,18 +46,21 @@ def write_tokens(
     """Encode every text with the ``tokenizer`` file, append ``end_id``, and store the corpus.
 
     ``folder`` must hold no corpus yet, and both Spark and Arrow must be able to reach it from
-    every executor. There are up to ``n_shards`` shards, by default one per shuffle partition.
+    every executor. There are up to ``n_shards`` shards. By default that is one per shuffle
+    partition, or as many more as keep a shard, and so a task, at about ``DOCUMENTS_PER_SHARD``.
 
     A null or empty text is the end id alone, and long texts are encoded whole. Every row is
-    written: null ids come first, and rows with one id follow the hashes of their texts. Other
-    columns are ignored. No documents give an empty corpus.
+    written: null ids come first, and rows with one id follow the hashes of their texts. A crowd of
+    equal rows spans several shards. Other columns are ignored. No documents give an empty corpus.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds a corpus already")
     rows = docs.select(F.col("doc_id").cast("long"), arrays.plain_text("text").alias("text"))
-    order = F.col("doc_id"), F.xxhash64("text")
-    ranges = rows.repartitionByRange(n_shards or shuffle_partitions(spark), *order)
+    n_shards = n_shards or max(shuffle_partitions(spark), docs.count() // DOCUMENTS_PER_SHARD + 1)
+    # Unlike a random salt, its origin leads a row to the same shard when a task is run again.
+    order = F.col("doc_id"), F.xxhash64("text"), F.col("origin")
+    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_shards, *order)
     write = partial(_write_shard, folder=folder, tokenizer=tokenizer, end_id=end_id)
     shards = materialize(ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARD), "shards")
     # This window sees one row per shard.

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from skyledger.llm import queries
+from skyledger.llm import queries, token_files
 from skyledger.llm.token_files import read_tokens, write_tokens
 from skyledger.llm.tokenizer import Encoder, encoder, tokenizer_file
 from tests.llm.corpus import documents, odd_rows, sample_rows
@@ -58,6 +58,24 @@ def test_odd_rows_come_back_in_order_and_can_be_memory_mapped(spark, tmp_path, e
     assert np.memmap(f"{folder}/{shards[1]}.offsets", "<u8", "r")[-1] == len(mapped[1])
 
 
+def shard_sizes(folder):
+    return pq.read_table(f"{folder}/manifest")["n_documents"].to_pylist()
+
+
+def test_a_larger_corpus_gets_more_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_SHARD", 50)
+    write_tokens(documents(spark, enumerate(["a"] * 1000)), str(tmp_path), tokenizer_file(), 2)
+    assert sum(shard_sizes(tmp_path)) == 1000 and max(shard_sizes(tmp_path)) <= 50
+
+
+def test_a_crowd_of_equal_rows_spans_shards(spark, tmp_path):
+    docs = documents(spark, [(7, "same")] * 900 + [(8, "same")], partitions=6)
+    write_tokens(docs, str(tmp_path), tokenizer_file(), 2, n_shards=3)
+    assert max(shard_sizes(tmp_path)) < 500
+    expected = [(n * 2, 7 + n // 900) for n in range(901)]
+    assert tuples(read_tokens(spark, str(tmp_path)), "start", "doc_id") == expected
+
+
 def test_no_documents(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
