@@ -45,9 +45,9 @@ def redact(docs: DataFrame, _: Namespace) -> DataFrame:
     return personal_data.redact(docs)
 
 
-def scan_secrets(docs: DataFrame, _: Namespace) -> DataFrame:
-    """Add the spans of each document's secrets."""
-    return secret_scan.with_secrets(docs)
+def scan_secrets(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Add the spans of each document's secrets, or put placeholders for them."""
+    return secret_scan.redact(docs) if args.redact else secret_scan.with_secrets(docs)
 
 
 def identify_languages(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -87,8 +87,9 @@ def build_parser() -> ArgumentParser:
         own.set_defaults(job=job)
         return own
 
-    for job in (remove_repeats, drop_near_duplicates, redact, scan_secrets):
+    for job in (remove_repeats, drop_near_duplicates, redact):
         command(job)
+    command(scan_secrets).add_argument("--redact", action="store_true", help="rewrite the texts")
     command(group_embeddings).add_argument("--min-cosine", type=float, default=0.95)
     command(identify_languages).add_argument("--labelled", required=True, help="text and lang")
     command(score_quality).add_argument("--trusted", required=True, help="good documents")

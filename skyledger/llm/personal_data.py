@@ -9,11 +9,12 @@ then found wherever it stands and teaches further cues.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import spans
+from skyledger.llm import redaction, spans
 from skyledger.llm.joins import lookup, row_key, with_spans
 from skyledger.llm.spans import Rule
 from skyledger.session import materialize
@@ -113,15 +114,7 @@ def redact(
     Rows without spans stay as they are. In the others ``length_column``, if the table has it, is
     set to the new number of characters.
     """
-    others = F.struct("*").withField("text", F.lit("")).alias("document")
-    found = with_personal_data(docs.select(others, "doc_id", "text"), bootstrap)
-    found = found.withColumn("text", spans.redacted(F.col("text"), F.col("spans")))
-    clean = F.col("document").withField("text", F.col("text"))
-    if length_column in docs.columns:
-        length = F.when(F.size("spans") > 0, F.length("text"))
-        length = length.cast(docs.schema[length_column].dataType)
-        clean = clean.withField(length_column, F.coalesce(length, F.col("document")[length_column]))
-    return found.select(clean.alias("clean")).select("clean.*")
+    return redaction.redact(docs, partial(with_personal_data, bootstrap=bootstrap), length_column)
 
 
 def _mentions(text: Column) -> Column:

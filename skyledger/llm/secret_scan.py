@@ -7,12 +7,12 @@ document, and reported only if ``CONFIRMED_BY`` is met.
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import spans
+from skyledger.llm import redaction, spans
 from skyledger.llm.joins import ROW_KEY, row_key, with_spans
 from skyledger.llm.spans import Rule
 from skyledger.session import materialize
@@ -82,6 +82,15 @@ def with_secrets(docs: DataFrame, max_distance: int = 300) -> DataFrame:
     return with_spans(docs, parts.filter(F.col("kind").isin(*STRONG_KINDS)).unionByName(confirmed))
 
 
+def redact(docs: DataFrame, max_distance: int = 300, length_column: str | None = None) -> DataFrame:
+    """Every row, with each span of ``with_secrets`` in ``text`` replaced by its kind.
+
+    Rows without spans stay as they are. In the others ``length_column``, if the table has it, is
+    set to the new number of characters.
+    """
+    return redaction.redact(docs, partial(with_secrets, max_distance=max_distance), length_column)
+
+
 def _parts(text: Column) -> Column:
     """The strong and weak parts of a text, each with the number of its ``scope``."""
 

@@ -28,6 +28,7 @@ def table(spark, tmp_path_factory) -> str:
         ("decontaminate --benchmark @ --cut-spans", "max(text)", ""),
         ("redact", "count(text)", 3),
         ("scan-secrets", "sum(size(spans))", 0),
+        ("scan-secrets --redact", "count(text)", 3),
         ("identify-languages --labelled @", "max(lang_pred)", "en"),
         ("score-quality --trusted @", "min(score) > 0.5", True),
         (f"pack {ENCODING}", "max(size(documents))", 3),
