@@ -51,7 +51,8 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     """
     doubts = " OR ".join(_doubts("doc", schema))
     plain = _whole(_TEXT, schema.simpleString(), f"if({doubts}, NULL, doc)")
-    careful = _whole(_shallow(_marked()), _as_texts(schema), _fit_members("doc", schema))
+    marked = _shallow(_marked(), _levels(schema))
+    careful = _whole(marked, _as_texts(schema), _fit_members("doc", schema))
     return _with_parsed(rows, name, text, f"coalesce({plain}, {careful})")
 
 
@@ -126,27 +127,36 @@ def _marked() -> str:
     return f"if(octet_length({_TEXT}) > {_LONG_NAME_CHARS}, {split}, {marked})"
 
 
-def _shallow(marked: str) -> str:
-    """A marked object that reads as the same texts, even if a member nests too deep.
+def _levels(kind: DataType) -> int:
+    """How many objects and arrays lie around the innermost value of a type."""
+    if isinstance(kind, StructType):
+        return 1 + max(_levels(field.dataType) for field in kind)
+    return 1 + _levels(kind.elementType) if isinstance(kind, ArrayType) else 0
+
+
+def _shallow(marked: str, levels: int = 1) -> str:
+    """A marked object whose values ``levels`` deep read as the same texts, however they nest.
 
-    If it has enough brackets for that, and is valid, each nested value is quoted as a string.
+    If it has enough brackets for that, and is valid, those that nest too deep become strings.
     """
     may_be_deep = rf"regexp_count(t, r'[\[{{]') > {_MAX_TEXT_DEPTH}"
     is_valid = _whole("t", "struct<unused: int>", "true")
     token = rf'[\[\]{{}}]|"{_STRING_BODY}"|[^"\[\]{{}}\s]++'
-    quoted = _let("tokens", f"regexp_extract_all(t, r'{token}', 0)", _nested_quoted("tokens"))
+    quoted = _let("tokens", f"regexp_extract_all(t, r'{token}', 0)", _deep_quoted("tokens", levels))
     return _let("t", marked, f"if({may_be_deep} AND {is_valid}, {quoted}, t)")
 
 
-def _nested_quoted(tokens: str) -> str:
-    """Cut an object's tokens where a nested value opens or closes, and quote every second piece."""
+def _deep_quoted(tokens: str, levels: int) -> str:
+    """Cut an object's tokens around each value that nests too deep, and quote these pieces."""
     step = "int(token IN ('[', '{')) - int(token IN (']', '}'))"
-    cuts = (
-        f"CASE WHEN s.depth = 1 AND {step} = 1 THEN concat(s.cuts, array(s.n))"
-        f" WHEN s.depth = 2 AND {step} = -1 THEN concat(s.cuts, array(s.n + 1)) ELSE s.cuts END"
+    closes = f"s.is_deep AND s.depth + {step} = {levels}"
+    start = "named_struct('n', 0, 'depth', 0, 'opened', 0, 'is_deep', false, 'cuts', array(0))"
+    advance = (
+        f"named_struct('n', s.n + 1, 'depth', s.depth + {step},"
+        f" 'opened', if(s.depth = {levels}, s.n, s.opened),"
+        f" 'is_deep', (s.is_deep OR s.depth >= {_MAX_TEXT_DEPTH}) AND NOT ({closes}),"
+        f" 'cuts', if({closes}, concat(s.cuts, array(s.opened, s.n + 1)), s.cuts))"
     )
-    start = "named_struct('n', 0, 'depth', 0, 'cuts', array(0))"
-    advance = f"named_struct('n', s.n + 1, 'depth', s.depth + {step}, 'cuts', {cuts})"
     piece = f"array_join(slice({tokens}, cut + 1, nvl(get(s.cuts, i + 1), s.n) - cut), '')"
     quoted = rf"""concat('"', regexp_replace({piece}, r'["\\]', r'\\$0'), '"')"""
     joined = f"array_join(transform(s.cuts, (cut, i) -> if(i % 2 = 0, {piece}, {quoted})), '')"

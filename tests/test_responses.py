@@ -84,6 +84,22 @@ def test_an_unfit_member_nulls_only_its_own_column(spark):
     assert bag(dicts(responses.observations(frame(spark, RESPONSE, rows)))) == bag(expected)
 
 
+def test_no_depth_of_nesting_costs_a_response_its_day(spark):
+    # The quoted measure sends each body to the second reading.
+    text = body(forecast_day(jan(1), humidity="61", wind_kph="@wind", condition_text="@text"))
+    cases = {}
+    for deep in (f'{"[" * depth}1.50,"]"{"]" * depth}' for depth in (*range(992, 1002), 3000)):
+        for member in ('"forecast"', '"forecastday"', '"day"', '"condition"', '"text"'):
+            cases[text.replace(member, f'"a": {deep}, "b": {deep}, {member}')] = "@text"
+        cases[text.replace('"@wind"', deep).replace('"@text"', deep)] = deep
+    landed = frame(spark, RESPONSE, [response(n, body=each) for n, each in enumerate(cases)])
+    expected = [
+        {"response_id": n, **observation(humidity=None, wind_kph=None, condition_text=condition)}
+        for n, condition in enumerate(cases.values())
+    ]
+    assert bag(dicts(responses.observations(landed))) == bag(expected)
+
+
 def test_randomly_damaged_bodies_are_read_like_python_reads_them(spark):
     hourly = forecast_day(jan(3), humidity="61") | {"hour": [{"temp_c": 1}, {"temp_c": NAN}]}
     texts = damaged(body(forecast_day(jan(3))), body(hourly, {"date": "2024-01-04"}, location={}))
