@@ -2,7 +2,10 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns of
 ``documents``. A stage's result is written as Parquet and read back, so a lost executor never costs
-more than some tasks of the current stage. Every stage turns no documents into no rows.
+more than some tasks of the current stage.
+
+Every stage reads texts whole, however long, and turns no documents into no rows. The first four
+pass on all other columns unchanged, whatever their names and even if null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +15,51 @@ from skyledger.session import materialize, share_import_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter or are in no one language clearly."""
+    """Drop the documents that are null, have no letter or are in no one language clearly.
+
+    Languages are learned from the rows that have a ``lang``, and all rows are judged by their text
+    alone, so repeated rows stay or go together. A text on which languages tie is not clearly in
+    one. If no row has a ``lang``, every text with a letter stays.
+    """
     share_import_path(spark)
     return language.drop_unidentified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, the one with the least id."""
+    """Keep one row of each group of near-duplicates, the one with the least id.
+
+    Null and blank texts form one group. A null id ranks last, a hash of the text decides between
+    equal ids, and a repeated row stays at most once.
+    """
     share_import_path(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats the benchmark."""
+    """Drop the documents of which a twentieth or more repeats the benchmark.
+
+    A null or empty text has no words, so as a document it stays and as an item it hits nothing.
+    Each row is judged alone, even if its id is null or it is repeated.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return decontamination.decontaminate(docs, benchmark, window_words=13, min_hit_percent=5)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, put placeholders for personal data, and recount ``n_chars`` where it does."""
+    """Keep every row, put placeholders for personal data, and recount ``n_chars`` where it does.
+
+    A null or empty text stays as it is. Equal texts are rewritten alike whatever their ids, and
+    findings that overlap get one placeholder, that of the first.
+    """
     return personal_data.redact(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 2,048 tokens."""
+    """Give each piece of each document its place in a sequence of at most 2,048 tokens.
+
+    A null or empty text is the end id alone. Every row is placed, even if its id is null or it is
+    repeated, and pieces of equal length go in order of id. Other columns are not read.
+    """
     share_import_path(spark)
     return queries.packing_plan(docs)
 
