@@ -1,6 +1,7 @@
 import pytest
 
 from skyledger.session import MAX_BROADCAST_BYTES, overriding
+from tests.llm.corpus import TABLES, with_clashes
 
 
 @pytest.fixture(scope="session")
@@ -9,6 +10,16 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def null_dir(spark, tmp_path_factory) -> str:
+    """A data folder in which each table has two rows of nothing but nulls, and clashing columns."""
+    folder = tmp_path_factory.mktemp("nulls")
+    for name, columns in TABLES.items():
+        rows = spark.createDataFrame([{}, {}], columns).coalesce(1)
+        with_clashes(rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths of a large corpus: nothing is broadcast, and groups span Arrow batches."""

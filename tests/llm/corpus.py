@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, dicts
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<float>",
+    "benchmark": "item_id long, text string",
+    "labels": "doc_id long, quality int",
+}
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row row_id row_tag found new guess result document clean rest anchor start end kind value "

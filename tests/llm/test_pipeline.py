@@ -4,18 +4,18 @@ import pytest
 
 import corpus_pipeline
 from skyledger.session import materialize
-from tests.llm.corpus import odd_rows, prose, with_clashes
+from tests.llm.corpus import TABLES, odd_rows, prose, with_clashes
 from tests.llm.test_packing import expected_pieces, fills
 from tests.support import dicts, tuples
 
 ITEM = prose(99, 30)
-DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def data_folder(spark, folder, rows):
     full = [(n, text, "en" if n else None, None, text and len(text) or None) for n, text in rows]
-    with_clashes(spark.createDataFrame(full, DOCUMENT)).write.parquet(f"{folder}/documents.parquet")
-    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    docs = with_clashes(spark.createDataFrame(full, TABLES["documents"]))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    items = spark.createDataFrame([(1, ITEM)], TABLES["benchmark"])
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -41,6 +41,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(fills(placed, 2048)) * 4 == sum(len(ids) for *_, ids in pieces)
 
 
+def test_each_stage_alone_on_rows_of_nothing_but_nulls(spark, null_dir):
+    docs = spark.read.parquet(f"{null_dir}/documents.parquet")
+    n_rows = [len(dicts(stage(spark, docs, null_dir))) for _, stage in corpus_pipeline.STAGES]
+    assert n_rows == [0, 1, 2, 2, 2]
+
+
 @pytest.mark.parametrize(("rows", "kept"), [([], []), ([(1, "a text"), (2, "A  text")], [(1, 0)])])
 def test_the_whole_run(spark, tmp_path, rows, kept):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
