embedding_groups: form blocks and cells after the shuffle

Symptom: Five times the vectors shuffled nearly nine times the bytes: 12.2 MB at 10,256 vectors and 106.7 MB at 51,282, a growth power of 1.35.
Evidence: Each code was shuffled once per block and nearby cell, and the cells multiply with the data: 82,048 and 1,010,123 rows, 76 MB of the larger run.
Fix: Deal the codes into meetings of about two tiles at most, exactly one of which owns each pair, and run the range joins of all blocks and cells inside the task. The pass that counted the cells is no longer needed.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 280 -> 214 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2674 -> 1032 s, shuffle 9.50 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.93 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 368 -> 223 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,17 +5,17 @@ rotated, which spreads any difference over all coordinates, and cut into blocks.
 close pair then keeps within its proportional share of that budget, so a range join on each block
 finds every pair, and the cosine of the given vectors decides.
 
-Each block's space is cut into cells along the signs of its first coordinates. A pair belongs to
-the first block that keeps the budget and there to the cell of its midpoint, so a vector goes only
-to cells within half the block's radius, and each link is counted once. Rotated coordinates are
-rounded to a *code* of one byte each, with a budget widened to match, so that all tasks agree on who
-owns a pair.
+Rotated coordinates are rounded to a *code* of one byte each, with a budget widened to match. Each
+block's space is cut into cells along the signs of its first coordinates, and a cell is joined only
+with the codes within the block's radius of it.
 
-Only codes go to all those cells. A vector follows its code to the few where that has a partner
-within the whole budget, so one without near-duplicates is never copied.
+A code is that near to many cells in every block, so blocks and cells are formed after the shuffle.
+The shuffle deals the codes into *meetings* of bounded size, of which exactly one owns each pair.
+A vector follows its code only to those where that has a partner within the whole budget, so one
+without near-duplicates is never copied.
 
-Copies collapse into one weighted vector, and a crowded cell is joined tile by tile. Tasks return
-link counts and spanning stars, never the pairs of a group.
+Copies collapse into one weighted vector, and a crowd is spread evenly over the meetings. Tasks
+return link counts and spanning stars, never the pairs of a group.
 """
 
 import math
@@ -39,14 +39,21 @@ TILE_SIZE = 20_000
 _STEPS = 32
 # Codes are no longer than this, so that their products are integers that float32 holds.
 _MAX_SCALE = 2048
+_CELL_SIZE = 1024
 _STRIP = 128
+_TESTS_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 16_384
+# A meeting's vectors are verified in this many parts, since a double takes eight times a byte.
+_PARTS = 8
 
-_CELL = ["n_dims", "block", "cell"]
-_MEETING = [*_CELL, "left_tile", "right_tile"]
-_PLACED = "n_dims int, block int, cell int, node long, code binary"
+_MEETING = ["n_dims", "meeting"]
+_PLACED = "n_dims int, node long, code binary"
+_CLOSE = f"{_PLACED}, lot int, meeting int, is_home boolean, part long"
 _FOUND = "node long, other long, n_links long"
 
+# Row numbers for the left and the right side of a comparison.
+_Sides = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def near_duplicates(
     embeddings: DataFrame, min_cosine: float = 0.95, block_dims: int = 8, tile_size: int = TILE_SIZE
@@ -55,7 +62,7 @@ def near_duplicates(
 
     Two rows link if their cosine, in double precision, is at least ``min_cosine``. A component is
     named by its least ``vec_id``, and that row is kept. ``block_dims`` and ``tile_size`` affect
-    only the cost.
+    only the cost: a task holds up to about two tiles of codes at a time.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     neither do vectors of different lengths. Copies link with each other, also in repeated rows. A
@@ -102,17 +109,10 @@ class _Join:
     def run(self, nodes: DataFrame) -> DataFrame:
         """Rows that each give a ``node`` some of its ``n_links`` and an ``other`` it reaches."""
         placed = nodes.select("node", "vector").mapInArrow(self._place, _PLACED)
-        sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.tile_size).alias("n_tiles"))
-        tiled = lookup(placed, sizes, _CELL).withColumn("tile", F.expr("pmod(hash(node), n_tiles)"))
-        paired = tiled.withColumn("partner", F.expr("explode(sequence(0, n_tiles - 1))")).select(
-            *placed.columns,
-            "tile",
-            F.least("tile", "partner").alias("left_tile"),
-            F.greatest("tile", "partner").alias("right_tile"),
-        )
-        close = paired.groupBy(*_MEETING).applyInArrow(lambda t: self._screen(t), paired.schema)
+        dealt = _deal(placed, self.n_vectors, 2 * self.tile_size)
+        close = dealt.groupBy(*_MEETING).applyInArrow(lambda t: self._screen(t), _CLOSE)
         loaded = close.join(nodes.select("node", "weight", "vector").hint("merge"), "node")
-        return loaded.groupBy(*_MEETING).applyInArrow(lambda t: self._link(t), _FOUND)
+        return loaded.groupBy(*_MEETING, "part").applyInArrow(lambda t: self._link(t), _FOUND)
 
     def _blocks(self, n_dims: int) -> tuple[np.ndarray, np.ndarray]:
         """Each block's first coordinate and its share of the squared distance, in integers."""
@@ -121,44 +121,43 @@ class _Join:
         radius = _scale(n_dims) * math.sqrt(max(2 - 2 * self.min_cosine, 0)) + math.sqrt(n_dims) + 1
         return firsts, np.ceil(radius**2 * np.diff(firsts, append=n_dims) / n_dims)
 
-    def _n_cuts(self) -> int:
-        """How many coordinates to cut along, so that an evenly filled cell is about one tile."""
-        # A cut leaves on either side half of the vectors, and those within half a radius of it.
-        kept = (1 + math.erf(math.sqrt(max(1 - self.min_cosine, 0) * self.block_dims) / 2)) / 2
-        shrinkage = max(self.n_vectors / self.tile_size, 1)
-        return math.ceil(math.log(shrinkage, 1 / kept)) if kept < 0.9 else 0
+    def _n_cuts(self, n_codes: int) -> int:
+        """How many coordinates to cut along, so that even cells have ``_CELL_SIZE`` at most."""
+        return math.ceil(math.log2(max(n_codes / _CELL_SIZE, 1)))
 
     def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             for n_dims in np.unique(lengths).tolist():
-                yield from self._place_alike(batch.filter(lengths == n_dims), n_dims)
+                yield self._place_alike(batch.filter(lengths == n_dims), n_dims)
 
-    def _place_alike(self, batch: pa.RecordBatch, n_dims: int) -> Iterator[pa.RecordBatch]:
+    def _place_alike(self, batch: pa.RecordBatch, n_dims: int) -> pa.RecordBatch:
         vectors, norms = _scaled(batch["vector"])
         rotated = vectors / norms[:, None] @ _rotation(n_dims)
         codes = np.rint(rotated * _scale(n_dims)).clip(-127, 127).astype(np.int8)
         bounds = np.arange(len(batch) + 1) * n_dims
         load = {"node": batch["node"], "code": arrays.to_binary(codes.ravel(), bounds)}
-        n_cuts = min(self._n_cuts(), self.block_dims)
-        for block, (first, budget) in enumerate(zip(*self._blocks(n_dims))):
-            rows, cells = _cells_within(codes[:, first : first + n_cuts], budget / 4)
-            where = zip(_CELL, np.int32(np.broadcast_arrays(n_dims, block, cells)))
-            yield pa.record_batch(dict(where) | {name: load[name].take(rows) for name in load})
+        return pa.record_batch({"n_dims": np.full(len(batch), n_dims, np.int32)} | load)
 
     def _screen(self, rows: pa.Table) -> pa.Table:
-        """The rows whose codes leave a link possible that this meeting would own."""
-        is_close = np.zeros(len(rows), bool)
-        for a, b in self._candidates(rows, settled=is_close):
-            is_close[a] = is_close[b] = True
-        return rows.filter(is_close)
+        """The rows whose codes leave a link possible, in parts that no such link crosses."""
+        roots = np.arange(len(rows))
+        for a, b in self._candidates(rows, groups=roots):
+            roots[:] = graphs.unite(roots, a, b)
+        is_close = np.bincount(roots)[roots] > 1
+        return rows.append_column("part", pa.array(roots % _PARTS)).filter(is_close)
 
     def _link(self, rows: pa.Table) -> pa.Table:
-        """Count and connect the candidates whose given vectors have the cosine."""
+        """Count and connect the meeting's own pairs whose given vectors have the cosine."""
         vectors, norms = _scaled(rows["vector"].combine_chunks())
         nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
+        lots, is_home = rows["lot"].to_numpy(), rows["is_home"].to_numpy()
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for a, b in self._candidates(rows, settled=np.zeros(len(rows), bool)):
+        codes, budget = _codes(rows), self._blocks(vectors.shape[1])[1].sum()
+        strips = _strips(codes, budget, self._n_cuts(len(rows)))
+        for a, b in _range_join(codes, budget, strips, groups=np.arange(len(rows))):
+            is_owned = is_home[a] | (lots[a] != lots[b])
+            a, b = a[is_owned], b[is_owned]
             cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
             a, b = a[cosines >= self.min_cosine], b[cosines >= self.min_cosine]
             np.add.at(n_links, a, weights[b])
@@ -167,58 +166,74 @@ class _Join:
         found = pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links})
         return found.filter(n_links > 0)
 
-    def _candidates(
-        self, rows: pa.Table, settled: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of close codes that one cell owns, within a tile or between two.
+    def _candidates(self, rows: pa.Table, groups: np.ndarray) -> _Sides:
+        """The pairs of close codes, from every block that finds them.
 
-        Pairs of two ``settled`` rows are skipped. The caller may settle more rows as it goes.
+        Pairs within one of the ``groups`` are skipped. The caller may merge groups as it goes.
         """
-        head = rows.slice(0, 1).to_pylist()[0]
-        codes = arrays.to_bytes(rows["code"].combine_chunks())[0].view(np.int8)
-        codes = codes.reshape(len(rows), -1).astype(np.float32)
-        firsts, budgets = self._blocks(head["n_dims"])
-        points = codes[:, firsts[head["block"]] :][:, : self.block_dims]
-        tiles = rows["tile"].to_numpy()
-        sides = [np.flatnonzero(tiles == head[side]) for side in ("left_tile", "right_tile")]
-        for a, b in _range_join(points, *sides, budgets[head["block"]]):
-            is_open = ~(settled[a] & settled[b])
-            a, b = a[is_open], b[is_open]
-            in_cell = _cell((points[a] + points[b])[:, : self._n_cuts()]) == head["cell"]
-            a, b = a[in_cell], b[in_cell]
-            gaps = codes[a] - codes[b]
-            is_near = np.einsum("ij,ij->i", gaps, gaps) <= budgets.sum()
-            in_budget = np.add.reduceat(np.square(gaps[is_near]), firsts, axis=1) <= budgets
-            owned = np.flatnonzero(is_near)[in_budget.argmax(axis=1) == head["block"]]
-            yield a[owned], b[owned]
-
-
-def _range_join(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a left and a right point within a squared distance, each once, in portions.
-
-    Both sides are swept along the last coordinate, so a strip of left points meets only the right
-    ones within the radius there.
+        codes = _codes(rows)
+        firsts, budgets = self._blocks(codes.shape[1])
+        for block, budget in zip(np.split(codes, firsts[1:], axis=1), budgets):
+            strips = _strips(block, budget, self._n_cuts(len(rows)))
+            for a, b in _range_join(block, budget, strips, groups):
+                gaps = np.subtract(codes[a], codes[b], dtype=np.float32)
+                is_near = np.einsum("ij,ij->i", gaps, gaps) <= budgets.sum()
+                yield a[is_near], b[is_near]
+
+
+def _deal(rows: DataFrame, n_rows: int, meeting_size: int) -> DataFrame:
+    """Each row with its ``lot``, once for every ``meeting`` that the lot goes to.
+
+    Lots and meetings are the points and lines of a projective plane of order ``p``: there are
+    ``p * p + p + 1`` of each, a lot goes to ``p + 1`` meetings, and two lots share exactly one.
+    That takes half the copies of pairing tiles. Pairs within a lot belong where it ``is_home``.
     """
-    is_self_join = np.array_equal(left, right)
-    left, right = (side[np.argsort(points[side, -1], kind="stable")] for side in (left, right))
-    halves = np.square(points).sum(axis=1) / 2
+    p = 0
+    while n_rows * (p + 1) > meeting_size * (p * p + p + 1) or not all(p % n for n in range(2, p)):
+        p += 1
+    # The first p * p lots form a square, whose lines of one slope all meet in a further lot. In
+    # the last turn, each column of the square is a meeting, and so are the further lots together.
+    lot, turn = F.col("lot"), F.col("turn")
+    column = F.expr(f"int(lot div {p})")
+    in_square = F.when(turn < p, turn * p + (lot + turn * column) % p).otherwise(p * p + column)
+    further = F.when(turn < p, (lot - p * p) * p + turn).otherwise(p * p + p)
+    turns = rows.withColumn("lot", F.pmod(F.hash("node"), F.lit(p * p + p + 1)))
+    turns = turns.withColumn("turn", F.expr(f"explode(sequence(0, {p}))"))
+    meeting = F.when(lot < p * p, in_square).otherwise(further)
+    return turns.withColumns({"meeting": meeting, "is_home": turn == 0}).drop("turn")
+
+
+def _range_join(points: np.ndarray, budget: float, strips: _Sides, groups: np.ndarray) -> _Sides:
+    """The pairs in ``strips`` that lie within a squared distance and in two groups, in portions."""
+    halves = np.square(points, dtype=np.float32).sum(axis=1) / 2
     # |a - b|^2 <= budget is the same as (a, budget / 2 - |a|^2 / 2, 1) . (b, 1, -|b|^2 / 2) >= 0.
-    ones = np.ones(len(points))
-    probes = np.column_stack([points, budget / 2 - halves, ones]).astype(np.float32)
-    targets = np.column_stack([points, ones, -halves]).astype(np.float32)[right]
-    along, radius = points[right, -1], math.sqrt(budget) + 1
-    for at in range(0, len(left), _STRIP):
-        strip = left[at : at + _STRIP]
-        begin, end = along.searchsorted(points[strip[[0, -1]], -1] + [-radius, radius])
-        begin = at if is_self_join else begin
-        close = np.flatnonzero(probes[strip] @ targets[begin:end].T >= 0)
-        i, j = np.divmod(close, max(end - begin, 1))
-        if is_self_join:
-            i, j = i[i < j], j[i < j]
+    ones = np.ones_like(halves)
+    targets = np.column_stack([points, ones, -halves])
+    for strip, others in strips:
+        probes = np.column_stack([points[strip], budget / 2 - halves[strip], ones[strip]])
+        margins = probes.astype(np.float32) @ targets.take(others, axis=0).T
+        is_open = groups[strip, None] != groups[others]
+        i, j = np.divmod(np.flatnonzero((margins >= 0) & is_open), len(others))
+        i, j = i[i < j], j[i < j]
         for part in arrays.slices(np.ones_like(i), _PAIRS_AT_ONCE):
-            yield strip[i[part]], right[begin + j[part]]
+            yield strip[i[part]], others[j[part]]
+
+
+def _strips(points: np.ndarray, budget: float, n_cuts: int) -> _Sides:
+    """Strips of points, each with itself and then the later ones that may be in a squared distance.
+
+    A cell and the points near it are swept along the last coordinate, so a strip meets only those
+    within the radius there.
+    """
+    order = np.argsort(points[:, -1], kind="stable")
+    along, radius = points[order, -1].astype(float), math.sqrt(budget) + 1
+    for inside, near in _cells_within(points[order, :n_cuts], budget):
+        height = min(_STRIP, math.ceil(_TESTS_AT_ONCE / (len(inside) + len(near))))
+        for at in range(0, len(inside), height):
+            strip = inside[at : at + height]
+            window = along.searchsorted(along[strip[[0, -1]]] + [-radius, radius])
+            ahead = inside[at : inside.searchsorted(window[1])]
+            yield order[strip], order[np.append(ahead, near[slice(*near.searchsorted(window))])]
 
 
 def _cell(points: np.ndarray) -> np.ndarray:
@@ -226,15 +241,18 @@ def _cell(points: np.ndarray) -> np.ndarray:
     return (points >= 0) @ (1 << np.arange(points.shape[1]))
 
 
-def _cells_within(points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's number, once with every cell that lies within a squared distance of it."""
-    rows, cells, spent = np.arange(len(points)), _cell(points), np.zeros(len(points))
-    for bit, coordinates in enumerate(points.T.astype(float)):
-        across = spent + coordinates[rows] ** 2
-        near = across <= budget
-        rows, spent = np.append(rows, rows[near]), np.append(spent, across[near])
-        cells = np.append(cells, cells[near] ^ (1 << bit))
-    return rows, cells
+def _cells_within(points: np.ndarray, budget: float) -> _Sides:
+    """Each cell's points, with those of later cells that lie within a squared distance of it."""
+    cells, axes = _cell(points), np.ascontiguousarray(points.T, np.float32)
+    signs, squares = axes >= 0, np.square(axes)
+    for cell in np.unique(cells):
+        inside = np.flatnonzero(cells == cell)
+        spent = (squares * (signs != signs[:, inside[:1]])).sum(axis=0)
+        yield inside, np.flatnonzero((cells > cell) & (spent <= budget))
+
+
+def _codes(rows: pa.Table) -> np.ndarray:
+    return arrays.to_bytes(rows["code"].combine_chunks())[0].view(np.int8).reshape(len(rows), -1)
 
 
 def _scaled(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,17 @@
 """The pigeonhole join against all cosines."""
 
 import math
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from skyledger.llm import embedding_dedup, queries
 from skyledger.llm.embedding_dedup import near_duplicates
+from skyledger.session import overriding
 from tests.llm.corpus import least_reachable, sample_rows, with_clashes
-from tests.support import tuples
+from tests.support import row_counts, tuples
 
 COLUMNS = ("vec_id", "n_links", "component_id", "kept")
 
@@ -53,8 +56,54 @@ def test_pairs_a_hair_from_the_threshold_even_where_codes_are_clipped(spark, n_d
     assert found == by_all_cosines(vectors, min_cosine)
 
 
+def test_close_pairs_are_found_across_the_cells_of_a_meeting(spark):
+    draw = np.random.default_rng(0)
+    centres = np.repeat(draw.normal(size=(1500, 20)), 3, axis=0)
+    vectors = centres + draw.normal(0, 0.23, centres.shape)
+    expected = by_all_cosines(vectors)
+    assert sum(row[1] for row in expected) > 3000
+    assert grouped(spark, list(enumerate(vectors.tolist()))) == expected
+
+
+@pytest.mark.parametrize(("n_dims", "n_cuts"), [(8, 0), (8, 5), (3, 5), (1, 2)])
+def test_the_range_join_gives_each_close_pair_once(n_dims, n_cuts):
+    points = np.random.default_rng(n_dims).integers(-6, 7, (700, n_dims))
+    close = np.square(points[:, None] - points).sum(axis=2) <= 9 * n_dims
+    strips = embedding_dedup._strips(points.astype(np.int8), 9 * n_dims, n_cuts)
+    found = embedding_dedup._range_join(points.astype(np.int8), 9 * n_dims, strips, np.arange(700))
+    pairs = np.vstack([np.sort(np.column_stack(sides)) for sides in found])
+    assert sorted(pairs.tolist()) == np.argwhere(np.triu(close, 1)).tolist()
+
+
+@pytest.mark.parametrize("meeting_size", [400, 300, 200, 130, 100, 60, 40])
+def test_exactly_one_meeting_of_bounded_size_owns_each_pair(spark, meeting_size):
+    dealt = embedding_dedup._deal(spark.range(400).toDF("node"), 400, meeting_size)
+    meetings = {}
+    for meeting, *member in tuples(dealt, "meeting", "node", "lot", "is_home"):
+        meetings.setdefault(meeting, []).append(member)
+    owned = Counter(
+        (node, other)
+        for members in meetings.values()
+        for (node, lot, is_home), (other, other_lot, _) in combinations(members, 2)
+        if is_home or lot != other_lot
+    )
+    assert owned == Counter(combinations(range(400), 2))
+    assert max(map(len, meetings.values())) < 1.5 * meeting_size
+
+
+@pytest.mark.parametrize(("n_vectors", "copies"), [(200, 1), (1000, 6), (5000, 30)])
+def test_a_code_is_shuffled_once_per_meeting_and_not_per_block_and_cell(spark, n_vectors, copies):
+    vectors = np.random.default_rng(0).normal(size=(n_vectors, 64)).tolist()
+    rows = [(node, 1, vector) for node, vector in enumerate(vectors)]
+    nodes = spark.createDataFrame(rows, "node long, weight long, vector array<double>")
+    found = embedding_dedup._Join(0.95, 8, 100, n_vectors).run(nodes)
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert max(row_counts(found, "Exchange", "shuffleRecordsWritten")) == n_vectors * copies
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows(spark):
+@pytest.mark.parametrize("tile_size", [embedding_dedup.TILE_SIZE, 1])
+def test_odd_rows(spark, tile_size):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
         *enumerate(unusable),
@@ -67,7 +116,7 @@ def test_odd_rows(spark):
         (None, [2.0, 0.1]),
         (None, [-1.0]),
     ]
-    assert grouped(spark, rows) == [
+    assert grouped(spark, rows, tile_size=tile_size) == [
         (None, 0, None, False),
         (None, 3, 30, False),
         *((n, 0, n, True) for n in range(12)),
