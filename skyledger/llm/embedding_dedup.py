embedding_groups: spend less on unrelated pairs in the range joins

Symptom: CPU seconds grew faster than the data: 4.1 at 10,256 vectors and 25.3 at 51,282, a growth power of 1.13.
Evidence: The range joins took 13 of those seconds. A profile put most of that in testing, listing and then rejecting pairs that are close in a single block by chance.
Fix: Test each block together with the next, which some block of every close pair passes and unrelated pairs hardly ever do. One maximum then dismisses a cache-sized piece of the join, and a strip meets only the codes with budget left to reach it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 280 -> 214 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2674 -> 1032 s, shuffle 9.50 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.93 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 368 -> 223 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,9 @@
 Unit vectors with a cosine of ``t`` or more lie within a squared distance of ``2 - 2t``. They are
 rotated, which spreads any difference over all coordinates, and cut into blocks. Some block of a
 close pair then keeps within its proportional share of that budget, so a range join on each block
-finds every pair, and the cosine of the given vectors decides.
+finds every pair, and the cosine of the given vectors decides. With the blocks in a ring, one such
+block also keeps within two shares together with the next: the one that follows the peak of the
+running excess over the shares. Unrelated vectors hardly ever do, so each join tests both blocks.
 
 Rotated coordinates are rounded to a *code* of one byte each, with a budget widened to match. Each
 block's space is cut into cells along the signs of its first coordinates, and a cell is joined only
@@ -22,6 +24,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +42,9 @@ TILE_SIZE = 20_000
 _STEPS = 32
 # Codes are no longer than this, so that their products are integers that float32 holds.
 _MAX_SCALE = 2048
-_CELL_SIZE = 1024
-_STRIP = 128
-_TESTS_AT_ONCE = 1 << 19
+_CELL_SIZE = 2048
+# So many points are tested against so many others at a time, which stays in a core's own cache.
+_STRIP, _WIDTH = 128, 512
 _PAIRS_AT_ONCE = 16_384
 # A meeting's vectors are verified in this many parts, since a double takes eight times a byte.
 _PARTS = 8
@@ -173,9 +176,10 @@ class _Join:
         """
         codes = _codes(rows)
         firsts, budgets = self._blocks(codes.shape[1])
-        for block, budget in zip(np.split(codes, firsts[1:], axis=1), budgets):
+        blocks = list(zip(np.split(codes, firsts[1:], axis=1), budgets))
+        for (block, budget), (following, more) in pairwise([*blocks, blocks[0]]):
             strips = _strips(block, budget, self._n_cuts(len(rows)))
-            for a, b in _range_join(block, budget, strips, groups):
+            for a, b in _range_join(np.hstack([block, following]), budget + more, strips, groups):
                 gaps = np.subtract(codes[a], codes[b], dtype=np.float32)
                 is_near = np.einsum("ij,ij->i", gaps, gaps) <= budgets.sum()
                 yield a[is_near], b[is_near]
@@ -207,33 +211,43 @@ def _range_join(points: np.ndarray, budget: float, strips: _Sides, groups: np.nd
     """The pairs in ``strips`` that lie within a squared distance and in two groups, in portions."""
     halves = np.square(points, dtype=np.float32).sum(axis=1) / 2
     # |a - b|^2 <= budget is the same as (a, budget / 2 - |a|^2 / 2, 1) . (b, 1, -|b|^2 / 2) >= 0.
-    ones = np.ones_like(halves)
+    ones, spares = np.ones_like(halves), np.float32(budget / 2) - halves
     targets = np.column_stack([points, ones, -halves])
     for strip, others in strips:
-        probes = np.column_stack([points[strip], budget / 2 - halves[strip], ones[strip]])
-        margins = probes.astype(np.float32) @ targets.take(others, axis=0).T
-        is_open = groups[strip, None] != groups[others]
-        i, j = np.divmod(np.flatnonzero((margins >= 0) & is_open), len(others))
-        i, j = i[i < j], j[i < j]
-        for part in arrays.slices(np.ones_like(i), _PAIRS_AT_ONCE):
-            yield strip[i[part]], others[j[part]]
+        probes = np.column_stack([points[strip], spares[strip], ones[strip]])
+        for at in range(0, len(others), _WIDTH):
+            right = others[at : at + _WIDTH]
+            margins = probes @ targets.take(right, axis=0).T
+            # Most points are close only to themselves, which a maximum tells faster than a search.
+            if at == 0:
+                np.fill_diagonal(margins, -1)
+            if margins.max() < 0:
+                continue
+            hits = np.flatnonzero(margins.max(axis=1) >= 0)
+            i, j = np.nonzero((margins[hits] >= 0) & (groups[strip[hits], None] != groups[right]))
+            is_later = hits[i] < at + j
+            if is_later.any():
+                a, b = strip[hits[i[is_later]]], right[j[is_later]]
+                for part in arrays.slices(np.ones_like(a), _PAIRS_AT_ONCE):
+                    yield a[part], b[part]
 
 
 def _strips(points: np.ndarray, budget: float, n_cuts: int) -> _Sides:
     """Strips of points, each with itself and then the later ones that may be in a squared distance.
 
-    A cell and the points near it are swept along the last coordinate, so a strip meets only those
-    within the radius there.
+    A cell is swept along the last coordinate, which is never cut. A strip meets only the points
+    that reach it there with what the way to the cell has left of their budget.
     """
     order = np.argsort(points[:, -1], kind="stable")
-    along, radius = points[order, -1].astype(float), math.sqrt(budget) + 1
-    for inside, near in _cells_within(points[order, :n_cuts], budget):
-        height = min(_STRIP, math.ceil(_TESTS_AT_ONCE / (len(inside) + len(near))))
-        for at in range(0, len(inside), height):
-            strip = inside[at : at + height]
-            window = along.searchsorted(along[strip[[0, -1]]] + [-radius, radius])
-            ahead = inside[at : inside.searchsorted(window[1])]
-            yield order[strip], order[np.append(ahead, near[slice(*near.searchsorted(window))])]
+    for inside, near, spent in _cells_within(points[:, :-1][order, :n_cuts], budget):
+        others = order[np.append(inside, near)]
+        along = points[others, -1].astype(np.float32)
+        reach = np.sqrt(budget - np.append(np.zeros(len(inside)), spent))
+        lows, highs = along - reach, along + reach
+        for at in range(0, len(inside), _STRIP):
+            end = min(at + _STRIP, len(inside))
+            reaches = (highs[at:] >= along[at]) & (lows[at:] <= along[end - 1])
+            yield others[at:end], others[at:].compress(reaches)
 
 
 def _cell(points: np.ndarray) -> np.ndarray:
@@ -241,14 +255,15 @@ def _cell(points: np.ndarray) -> np.ndarray:
     return (points >= 0) @ (1 << np.arange(points.shape[1]))
 
 
-def _cells_within(points: np.ndarray, budget: float) -> _Sides:
-    """Each cell's points, with those of later cells that lie within a squared distance of it."""
-    cells, axes = _cell(points), np.ascontiguousarray(points.T, np.float32)
-    signs, squares = axes >= 0, np.square(axes)
+def _cells_within(points: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each cell's points, those of later cells within a squared distance of it, and how far."""
+    cells, axes = _cell(points), np.ascontiguousarray(points.T)
+    signs, squares = axes >= 0, np.square(axes, dtype=np.float32)
     for cell in np.unique(cells):
         inside = np.flatnonzero(cells == cell)
         spent = (squares * (signs != signs[:, inside[:1]])).sum(axis=0)
-        yield inside, np.flatnonzero((cells > cell) & (spent <= budget))
+        near = np.flatnonzero((cells > cell) & (spent <= budget))
+        yield inside, near, spent[near]
 
 
 def _codes(rows: pa.Table) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import embedding_dedup, queries
@@ -14,6 +15,7 @@ from tests.llm.corpus import least_reachable, sample_rows, with_clashes
 from tests.support import row_counts, tuples
 
 COLUMNS = ("vec_id", "n_links", "component_id", "kept")
+JOIN = embedding_dedup._Join(0.95, 8, embedding_dedup.TILE_SIZE, 3000)
 
 
 def grouped(spark, rows, part="double", **options):
@@ -21,6 +23,11 @@ def grouped(spark, rows, part="double", **options):
     return tuples(near_duplicates(with_clashes(frame), **options), *COLUMNS)
 
 
+def screened(codes):
+    rows = pa.table({"code": [code.tobytes() for code in codes.astype(np.int8)]})
+    return JOIN._screen(rows)
+
+
 def by_all_cosines(vectors, min_cosine=0.95):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= min_cosine) & ~np.eye(len(units), dtype=bool)
@@ -65,16 +72,39 @@ def test_close_pairs_are_found_across_the_cells_of_a_meeting(spark):
     assert grouped(spark, list(enumerate(vectors.tolist()))) == expected
 
 
-@pytest.mark.parametrize(("n_dims", "n_cuts"), [(8, 0), (8, 5), (3, 5), (1, 2)])
+@pytest.mark.parametrize(("n_dims", "n_cuts"), [(8, 0), (8, 1), (8, 5), (3, 5), (1, 2)])
 def test_the_range_join_gives_each_close_pair_once(n_dims, n_cuts):
-    points = np.random.default_rng(n_dims).integers(-6, 7, (700, n_dims))
+    points = np.random.default_rng(n_dims).integers(-5, 6, (1200, n_dims), np.int8)
     close = np.square(points[:, None] - points).sum(axis=2) <= 9 * n_dims
-    strips = embedding_dedup._strips(points.astype(np.int8), 9 * n_dims, n_cuts)
-    found = embedding_dedup._range_join(points.astype(np.int8), 9 * n_dims, strips, np.arange(700))
+    strips = embedding_dedup._strips(points, 9 * n_dims, n_cuts)
+    found = embedding_dedup._range_join(points, 9 * n_dims, strips, np.arange(len(points)))
     pairs = np.vstack([np.sort(np.column_stack(sides)) for sides in found])
     assert sorted(pairs.tolist()) == np.argwhere(np.triu(close, 1)).tolist()
 
 
+@pytest.mark.parametrize("n_dims", [5, 13, 20, 64])
+def test_close_codes_are_found_however_their_gap_is_shared_among_the_blocks(n_dims):
+    draw = np.random.default_rng(n_dims)
+    shares = draw.dirichlet([0.3] * n_dims, 1500)
+    gaps = np.floor(np.sqrt(shares * JOIN._blocks(n_dims)[1].sum()))
+    codes = draw.integers(-127, 128, gaps.shape)
+    assert len(screened(np.vstack([codes, codes - np.sign(codes) * gaps]))) == 3000
+
+
+def test_hardly_any_unrelated_codes_come_out_of_the_range_joins(monkeypatch):
+    range_join, sizes = embedding_dedup._range_join, []
+
+    def counted(*args):
+        for a, b in range_join(*args):
+            sizes.append(len(a))
+            yield a, b
+
+    monkeypatch.setattr(embedding_dedup, "_range_join", counted)
+    codes = np.random.default_rng(0).normal(0, 32, (3000, 64)).round().clip(-127, 127)
+    assert len(screened(np.vstack([codes, codes[:1]]))) == 2
+    assert 0 < sum(sizes) < 30
+
+
 @pytest.mark.parametrize("meeting_size", [400, 300, 200, 130, 100, 60, 40])
 def test_exactly_one_meeting_of_bounded_size_owns_each_pair(spark, meeting_size):
     dealt = embedding_dedup._deal(spark.range(400).toDF("node"), 400, meeting_size)
