embedding_groups: give each meeting a task of its own

Symptom: The longest task grew with the data: 2 s at 51,282 vectors and 25 s at 205,128.
Evidence: The 31 meetings were hashed into the session's fixed number of partitions. The fullest of 9 tasks read 21 MB and ran 25 s against a median of 7 s.
Fix: Partition the codes by their meeting's number, so that the partition count follows the data and a task holds one meeting. It is still a single shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 280 -> 214 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2674 -> 1032 s, shuffle 9.50 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.93 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 368 -> 223 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -201,10 +201,13 @@ def _deal(rows: DataFrame, n_rows: int, meeting_size: int) -> DataFrame:
     column = F.expr(f"int(lot div {p})")
     in_square = F.when(turn < p, turn * p + (lot + turn * column) % p).otherwise(p * p + column)
     further = F.when(turn < p, (lot - p * p) * p + turn).otherwise(p * p + p)
-    turns = rows.withColumn("lot", F.pmod(F.hash("node"), F.lit(p * p + p + 1)))
+    n_lots = n_meetings = p * p + p + 1
+    turns = rows.withColumn("lot", F.pmod(F.hash("node"), F.lit(n_lots)))
     turns = turns.withColumn("turn", F.expr(f"explode(sequence(0, {p}))"))
     meeting = F.when(lot < p * p, in_square).otherwise(further)
-    return turns.withColumns({"meeting": meeting, "is_home": turn == 0}).drop("turn")
+    dealt = turns.withColumns({"meeting": meeting, "is_home": turn == 0}).drop("turn")
+    # Meetings are few and large, so each gets its own task. A hash would pile several up in one.
+    return dealt.repartitionById(n_meetings, "meeting")
 
 
 def _range_join(points: np.ndarray, budget: float, strips: _Sides, groups: np.ndarray) -> _Sides:

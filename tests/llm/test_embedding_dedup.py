@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import embedding_dedup, queries
 from skyledger.llm.embedding_dedup import near_duplicates
@@ -121,6 +122,15 @@ def test_exactly_one_meeting_of_bounded_size_owns_each_pair(spark, meeting_size)
     assert max(map(len, meetings.values())) < 1.5 * meeting_size
 
 
+def test_each_meeting_has_a_task_of_its_own_after_one_shuffle(spark, capsys):
+    dealt = embedding_dedup._deal(spark.range(400).selectExpr("id node", "id % 2 n_dims"), 400, 100)
+    met = dealt.groupBy("n_dims", "meeting").applyInArrow(lambda rows: rows, dealt.schema)
+    tasks = met.select("meeting", F.spark_partition_id().alias("task")).distinct()
+    assert tuples(tasks, "meeting", "task") == [(n, n) for n in range(31)]
+    met.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("n_vectors", "copies"), [(200, 1), (1000, 6), (5000, 30)])
 def test_a_code_is_shuffled_once_per_meeting_and_not_per_block_and_cell(spark, n_vectors, copies):
     vectors = np.random.default_rng(0).normal(size=(n_vectors, 64)).tolist()
