embedding_groups: keep a meeting's parts the same when its task is retried

Symptom: After a lost executor, two close vectors could have been verified in different parts, which would lose their link.
Evidence: A part's number came from the order in which the shuffle delivered the rows. The same rows in reverse gave other parts.
Fix: Sort a meeting's rows by node before the search. The notes get the present figures and limits.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 280 -> 214 s, shuffle 0.19 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2674 -> 1032 s, shuffle 9.50 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.93 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 368 -> 223 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -144,6 +144,8 @@ class _Join:
 
     def _screen(self, rows: pa.Table) -> pa.Table:
         """The rows whose codes leave a link possible, in parts that no such link crosses."""
+        # A retried task has to give the same parts, in whatever order the shuffle delivers.
+        rows = rows.sort_by("node")
         roots = np.arange(len(rows))
         for a, b in self._candidates(rows, groups=roots):
             roots[:] = graphs.unite(roots, a, b)

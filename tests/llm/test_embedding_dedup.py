@@ -24,9 +24,9 @@ def grouped(spark, rows, part="double", **options):
     return tuples(near_duplicates(with_clashes(frame), **options), *COLUMNS)
 
 
-def screened(codes):
-    rows = pa.table({"code": [code.tobytes() for code in codes.astype(np.int8)]})
-    return JOIN._screen(rows)
+def screened(codes, step=1):
+    coded = [code.tobytes() for code in codes.astype(np.int8)]
+    return JOIN._screen(pa.table({"node": range(len(codes)), "code": coded})[::step])
 
 
 def by_all_cosines(vectors, min_cosine=0.95):
@@ -92,6 +92,12 @@ def test_close_codes_are_found_however_their_gap_is_shared_among_the_blocks(n_di
     assert len(screened(np.vstack([codes, codes - np.sign(codes) * gaps]))) == 3000
 
 
+def test_a_retried_task_gives_the_same_parts_in_whatever_order_its_rows_come():
+    codes = np.repeat(np.random.default_rng(0).integers(-127, 128, (50, 64)), 3, axis=0)
+    first, retried = (screened(codes, step).sort_by("node") for step in (1, -1))
+    assert len(first) == 150 and first.equals(retried)
+
+
 def test_hardly_any_unrelated_codes_come_out_of_the_range_joins(monkeypatch):
     range_join, sizes = embedding_dedup._range_join, []
 
